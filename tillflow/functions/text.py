@@ -58,19 +58,20 @@ def double_text(value: Column) -> Column:
     return F.coalesce(F.when(extreme, tidy), value.cast("string"))
 
 
-def _field_text(field: Field) -> Column:
+def value_text(field: Field) -> Column:
+    """A field's value as it is printed."""
     value = F.col(field.column)
     if field.kind == "timestamp":
-        value = utc_text(value, CONSOLE_FORMAT)
-    elif field.kind == "double":
-        value = double_text(value)
-    quote = "'" if field.kind == "string" else ""
-    return F.concat(
-        F.lit(f"{field.wire_name}={quote}"), or_null_word(value.cast("string")), F.lit(quote)
-    )
+        return or_null_word(utc_text(value, CONSOLE_FORMAT))
+    return or_null_word(double_text(value) if field.kind == "double" else value.cast("string"))
 
 
 def record_text(layout: Layout) -> Column:
-    """Print a record like ``Title{name='text', number=1}``. Nothing is escaped."""
-    fields = F.concat_ws(", ", *map(_field_text, layout.fields))
-    return F.concat(F.lit(layout.title + "{"), fields, F.lit("}"))
+    """Set columns of :func:`value_text` into ``Title{name='text', number=1}``, unescaped."""
+    slots = [
+        f"{field.wire_name}='?'" if field.kind == "string" else f"{field.wire_name}=?"
+        for field in layout.fields
+    ]
+    head, *tails = (layout.title + "{" + ", ".join(slots) + "}").split("?")
+    pieces = [piece for column, tail in zip(layout.columns, tails) for piece in (column, F.lit(tail))]
+    return F.concat(F.lit(head), *pieces)

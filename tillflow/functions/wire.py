@@ -29,15 +29,18 @@ def topic_json(layout: Layout) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def parse_topic_json(value: Column, layout: Layout) -> list[Column]:
-    """The inverse of :func:`topic_json`, one column per field."""
+def parse_topic_json(value: Column, layout: Layout) -> Column:
+    """Read what :func:`topic_json` wrote into a struct for :func:`typed_fields`."""
     schema = ", ".join(
-        f"`{field.wire_name}` {'bigint' if field.kind == 'timestamp' else field.kind}"
-        for field in layout.fields
+        f"`{name}` {'bigint' if kind == 'timestamp' else kind}" for _, name, kind in layout.fields
     )
-    record = F.from_json(value.cast("string"), schema)
+    return F.from_json(value.cast("string"), schema)
+
+
+def typed_fields(parsed: Column, layout: Layout) -> list[Column]:
+    """The fields of a parsed topic value under their column names, with dates as instants."""
     return [
-        (F.timestamp_millis(record[name]) if kind == "timestamp" else record[name]).alias(column)
+        (F.timestamp_millis(parsed[name]) if kind == "timestamp" else parsed[name]).alias(column)
         for column, name, kind in layout.fields
     ]
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +30,11 @@ def fit_chance(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
     total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positive in (0, total):
         return lambda rows: rows.withColumn("score", F.lit((positive + 1) / (total + 2)))
-    model = LogisticRegression(regParam=1 / total, maxIter=50, tol=1e-4).fit(examples)
-    return lambda rows: model.transform(rows).select(
-        *rows.columns, vector_to_array(F.col("probability"))[1].alias("score")
+    # With so few features, reweighted least squares needs far fewer passes than gradient descent.
+    logistic = GeneralizedLinearRegression(
+        family="binomial", regParam=1 / total, tol=1e-3, predictionCol="score"
     )
+    return logistic.fit(examples).transform
 
 
 def with_clusters(points: DataFrame, clusters: int, name: str, starts: int = 1) -> DataFrame:

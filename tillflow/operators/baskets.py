@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.scale.cooccurrence import frequent_pairs
 from tillflow.scale.joins import lookup_join
+from tillflow.scale.partitions import shuffle_partitions
 from tillflow.session import checkpoint
 
 MIN_BASKETS = 3
@@ -60,8 +61,8 @@ def item_sets(
     )
     # FP-growth rounds its share of the remaining baskets up; this one lands on the needed count.
     share = (needed - 0.5) / max(baskets.count(), needed)
-    partitions = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
+    growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets))
+    found = growth.fit(baskets).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.sort_array("items").alias("item_set"),
         F.size("items").alias("set_size"),

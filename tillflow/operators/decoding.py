@@ -19,7 +19,7 @@ NULL_VALUE = "null_value"
 MALFORMED = "malformed_json"
 
 KNOWN_NAMES = [field.wire_name for field in PURCHASE.fields]
-_TEXT_NAMES = [field.wire_name for field in PURCHASE.fields if field.kind == "string"]
+_TEXT_FIELDS = [field for field in PURCHASE.fields if field.kind == "string"]
 
 _NUMBER = r"-?\d+(\.\d+)?([eE][+-]?\d+)?"
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
@@ -33,32 +33,35 @@ _STANDARD_JSON = {
 def _with_object(frame: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add the JSON object that ``text`` holds, or null if it holds anything else.
 
-    ``from_json`` stops after the first value and ignores what trails it. So the text is parsed as
-    the middle of a three-element array whose ends carry its hash, which it cannot itself contain.
+    ``from_json`` stops after the first value and ignores what trails it. Nothing can trail in a
+    flat text, whose only closing brace is its last character. Any other text is parsed as the
+    middle of a three-element array whose ends carry its hash, which it cannot itself contain.
     """
-    seal = F.xxhash64(text).cast("string")
-    end = F.concat(F.lit('{"_seal":"'), F.col("_seal"), F.lit('"}'))
-    elements = F.concat_ws(",", end, F.col("_text"), end)
+    sent, seal = F.col("_text"), F.col("_seal")
+    is_flat = sent.startswith("{") & (
+        F.octet_length(F.substring_index(sent, "}", 1)) == F.octet_length(sent) - 1
+    )
+    end = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
     parsed = F.from_json(
-        F.concat(F.lit('{"elements":['), elements, F.lit("]}")),
+        F.concat(F.lit('{"elements":['), F.concat_ws(",", end, sent, end), F.lit("]}")),
         f"elements array<{schema}>, unparsed string",
         _STANDARD_JSON,
     )
-    first, middle, last = (F.get("_parsed.elements", index) for index in range(3))
-    intact = (
-        F.isnull("_parsed.unparsed")
-        & (F.size("_parsed.elements") == 3)
-        & (first["_seal"] == F.col("_seal"))
-        & (last["_seal"] == F.col("_seal"))
-    )
-    sealed = frame.withColumns({"_text": text, "_seal": seal})
+    elements = F.when(F.isnull("_parsed.unparsed"), F.col("_parsed.elements"))
+    first, middle, last = (F.get(elements, index) for index in range(3))
+    intact = (F.size(elements) == 3) & (first["_seal"] == seal) & (last["_seal"] == seal)
     return (
-        with_computed_once(sealed, "_parsed", F.when(F.is_valid_utf8("_text"), parsed))
-        .withColumn(name, F.when(intact, middle))
-        .drop("_text", "_seal", "_parsed")
+        frame.withColumn("_text", text)
+        .withColumn("_seal", F.when(~is_flat, F.xxhash64(sent).cast("string")))
+        .withColumn("_parsed", parsed)
+        .select(*frame.columns, F.when(seal.isNull(), first).when(intact, middle).alias(name))
     )
 
 
+def _value_text() -> Column:
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+
+
 def _number(text: Column, shape: str) -> Column:
     """Read a bare or quoted number as a double: 0 if it is absent, null if it is unreadable."""
     return F.when(text.isNull() | (text == ""), 0.0).when(
@@ -72,9 +75,8 @@ def decode_values(messages: DataFrame) -> DataFrame:
     No value fails the job: unless the status is ok, the other added columns are null.
     """
     as_text = ", ".join(f"{name} string" for name in [*KNOWN_NAMES, "_seal"])
-    text = F.col("msg_value").cast("string")
     sent, typed = F.col("_sent"), F.col("_typed")
-    frame = _with_object(messages, "_sent", text, f"struct<{as_text}>")
+    frame = _with_object(messages, "_sent", _value_text(), f"struct<{as_text}>")
     frame = frame.withColumn("_form", date_form(sent["purchaseDate"]))
 
     values = {field.column: sent[field.wire_name] for field in PURCHASE.fields}
@@ -133,39 +135,49 @@ def _json_type(tagged: Column) -> Column:
     )
 
 
-def with_sent_fields(messages: DataFrame) -> DataFrame:
-    """Add ``sent_fields``, each top-level (field_name, json_type); null without a JSON object.
+def _with_tagged_entries(messages: DataFrame, text: Column) -> DataFrame:
+    """Add ``_entries``, the top-level (key, value) pairs of a JSON object, each name once.
 
-    Read as text, the string "1" and the number 1 look alike, so every string literal is tagged
-    with a leading "s" before the value is parsed.
+    Read as text, the string "1" and the number 1 look alike, so every string literal, names
+    included, is tagged with a leading "s" before the object is parsed.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     tagged = F.regexp_replace(text, _STRING_LITERAL, '"s$1')
     names, entries = F.map_keys("_tagged"), F.map_entries("_tagged")
-    last_of_each = F.filter(
-        entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry.key)
-    )
-    unique = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each)
-    fields = F.transform(
-        unique,
-        lambda entry: F.struct(
-            F.substr(entry.key, F.lit(2)).alias("field_name"),
-            _json_type(entry.value).alias("json_type"),
-        ),
-    )
+
+    def is_last(entry: Column, position: Column) -> Column:
+        return ~F.array_contains(F.slice(names, position + 2, F.size(names)), entry.key)
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    unique = F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
     frame = _with_object(messages, "_tagged", tagged, "map<string, string>")
-    return with_computed_once(frame, "sent_fields", fields).drop("_tagged")
+    return with_computed_once(frame, "_entries", unique).drop("_tagged")
+
+
+def sent_fields(messages: DataFrame, *keep: str) -> DataFrame:
+    """One row per top-level ``field_name`` of each value that is a JSON object, with its type."""
+    entries = _with_tagged_entries(messages, _value_text()).select(*keep, F.inline("_entries"))
+    return entries.select(
+        *keep,
+        F.substr("key", F.lit(2)).alias("field_name"),
+        _json_type(F.col("value")).alias("json_type"),
+    )
 
 
 def check_strictly(messages: DataFrame) -> DataFrame:
-    """Judge each message by the policy that also rejects English dates, nested values and
-    unknown names. Gives ``accepted``, the sorted ``reasons`` and the ``unknown_fields``.
+    """Judge messages by a policy that also rejects English dates, nesting and unknown names.
+
+    Gives ``accepted``, the sorted ``reasons`` and the sorted ``unknown_fields``.
     """
-    well_formed = F.col("status") == OK
-    unknown = F.array_except("sent_fields.field_name", F.lit(KNOWN_NAMES))
+    well_formed, text = F.col("status") == OK, F.col("msg_value").cast("string")
+    unknown = F.sort_array(F.array_except(F.json_object_keys(text), F.lit(KNOWN_NAMES)))
+
+    # Only a field that reads like an object or an array needs a second look at its JSON type.
+    openings = F.array(*[F.substring(field.column, 1, 1) for field in _TEXT_FIELDS])
+    suspect_text = F.when(F.arrays_overlap(openings, F.lit(["{", "["])), text)
+    tagged_names = [f"s{field.wire_name}" for field in _TEXT_FIELDS]
     nested = F.exists(
-        "sent_fields",
-        lambda sent: sent.json_type.isin("object", "array") & sent.field_name.isin(_TEXT_NAMES),
+        "_entries",
+        lambda entry: entry.key.isin(tagged_names) & _json_type(entry.value).isin("object", "array"),
     )
     objections = F.array(
         F.when(F.col("date_form") == "english", "english_date"),
@@ -174,8 +186,9 @@ def check_strictly(messages: DataFrame) -> DataFrame:
     )
     reasons = F.when(well_formed, F.array_compact(objections)).otherwise(F.array("status"))
     return (
-        with_sent_fields(decode_values(messages))
-        .withColumn("unknown_fields", F.when(well_formed, F.sort_array(unknown)).otherwise(F.array()))
+        _with_tagged_entries(decode_values(messages), suspect_text)
+        .withColumn("unknown_fields", F.when(well_formed, unknown).otherwise(F.array()))
         .withColumn("reasons", reasons)
-        .select(*MESSAGE_ID, (F.size("reasons") == 0).alias("accepted"), "reasons", "unknown_fields")
+        .withColumn("accepted", F.size("reasons") == 0)
+        .select(*MESSAGE_ID, "accepted", "reasons", "unknown_fields")
     )

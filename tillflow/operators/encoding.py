@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import wire
-from tillflow.functions.text import or_null_word, record_text
+from tillflow.functions.text import or_null_word, record_text, value_text
 from tillflow.functions.times import CONSOLE_FORMAT, utc_text
 from tillflow.operators.outputs import OUTPUTS, TOPICS, fan_out, output_records, with_derived_fields
 from tillflow.schemas import MASKED_PURCHASE, PATTERN, REWARD
@@ -52,8 +52,9 @@ def parse_topic(messages: DataFrame, topic: str, *keep: Column | str) -> DataFra
     """Read the ``key`` and ``value`` of an output topic back into typed columns."""
     output = OUTPUTS[topic]
     key = wire.bytes_to_long("key") if output.key == "time_key" else F.col("key").cast("string")
-    return messages.select(
-        *keep, key.alias(output.key), *wire.parse_topic_json(F.col("value"), output.layout)
+    parsed = messages.withColumn("value", wire.parse_topic_json(F.col("value"), output.layout))
+    return parsed.select(
+        *keep, key.alias(output.key), *wire.typed_fields(F.col("value"), output.layout)
     )
 
 
@@ -70,10 +71,16 @@ def sparse_records(masked: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _printed(derived: DataFrame) -> DataFrame:
+    """Turn each field into text once, however many records show it."""
+    fields = {field for layout in RECORD_TYPES.values() for field in layout.fields}
+    return derived.withColumns({field.column: value_text(field) for field in fields})
+
+
 def text_forms(masked: DataFrame, *keep: str) -> DataFrame:
     """Each purchase, its pattern and its reward as three columns of printed text."""
     texts = [record_text(layout).alias(f"{name}_text") for name, layout in RECORD_TYPES.items()]
-    return with_derived_fields(masked).select(*keep, *texts)
+    return _printed(with_derived_fields(masked)).select(*keep, *texts)
 
 
 def console_lines(fanned_out: DataFrame, *keep: str) -> DataFrame:
@@ -86,7 +93,7 @@ def console_lines(fanned_out: DataFrame, *keep: str) -> DataFrame:
     layouts = {**{name: OUTPUTS[name].layout for name in TOPICS}, "rewards": REWARD}
     text = _by_topic(layouts, record_text)
     line = F.concat(F.lit("["), label, F.lit("]: "), or_null_word(key), F.lit(", "), text)
-    return fanned_out.select(*keep, label.alias("label"), line.alias("line"))
+    return _printed(fanned_out).select(*keep, label.alias("label"), line.alias("line"))
 
 
 def security_notices(masked: DataFrame, *keep: str) -> DataFrame:

@@ -44,19 +44,21 @@ def session_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     joined = pieces.withColumn("opening", F.when(opens, F.col("session_start"))).withColumn(
         "joint_start", F.max("opening").over(in_time)
     )
-    changed = (
-        joined.groupBy("customer_id", F.col("joint_start").alias("session_start"))
+    # A stored session that is absorbed counts twice: in the joint session and as its own deletion.
+    absorbed = ~F.col("is_new") & (F.col("session_start") != F.col("joint_start"))
+    roles = F.when(absorbed, F.lit([False, True])).otherwise(F.lit([False]))
+    start = F.when(F.col("deleted"), F.col("session_start")).otherwise(F.col("joint_start"))
+    return (
+        joined.withColumn("deleted", F.explode(roles))
+        .groupBy("customer_id", start.alias("session_start"), "deleted")
         .agg(
             F.max("session_end").alias("session_end"),
             F.sum("purchase_count").alias("purchase_count"),
             F.sum("points").alias("points"),
             F.max("is_new").alias("is_new"),
         )
-        .where("is_new")
-    )
-    absorbed = joined.where(~F.col("is_new") & (F.col("session_start") != F.col("joint_start")))
-    return changed.select(*stored.columns, F.lit(False).alias("deleted")).unionByName(
-        absorbed.select(*stored.columns, F.lit(True).alias("deleted"))
+        .where(F.col("is_new") | F.col("deleted"))
+        .select(*stored.columns, "deleted")
     )
 
 

@@ -67,8 +67,7 @@ def reconciliation(messages: DataFrame) -> DataFrame:
 def field_profile(messages: DataFrame) -> DataFrame:
     """Each top-level name and JSON type that producers send, and when it was first and last seen."""
     return (
-        decoding.with_sent_fields(messages)
-        .select("arrived_at", F.inline("sent_fields"))
+        decoding.sent_fields(messages, "arrived_at")
         .groupBy("field_name", "json_type")
         .agg(
             F.col("field_name").isin(decoding.KNOWN_NAMES).alias("known"),

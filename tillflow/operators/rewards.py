@@ -66,8 +66,8 @@ def days_since_last_purchase(purchases: DataFrame) -> DataFrame:
     records = each_record_once(
         purchases.where(rules.has_card()), rules.reward_id().alias("reward_id"), "purchase_date"
     )
-    checkouts = records.select("reward_id", "purchase_date").distinct()
-    checkout_date = F.when(F.isnull("record_id"), F.col("purchase_date"))
+    checkouts = records.groupBy("reward_id", "purchase_date").agg(F.count("*").alias("lines"))
+    checkout_date = F.when(F.isnotnull("lines"), F.col("purchase_date"))
     days = whole_days_between("previous_purchase_date", "purchase_date")
     return ordered.as_of(
         records,

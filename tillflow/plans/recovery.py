@@ -62,9 +62,10 @@ def transaction_fanout_backfill(
     """Reprocess arrival days of the retained topic into typed tables, and list what they hold."""
     root = output_folder(spark, output_dir)
     tables = reload_days(read_messages(spark, data_dir), root, first_day, last_day)
+    contents = run_together(spark, [table.read for table in tables.values()])
     stored = [
-        table.read().select(F.lit(name).alias("output_name"), "arrival_day", "arrived_at")
-        for name, table in tables.items()
+        rows.select(F.lit(name).alias("output_name"), "arrival_day", "arrived_at")
+        for name, rows in zip(tables, contents)
     ]
     return (
         reduce(DataFrame.unionByName, stored)
@@ -77,36 +78,44 @@ def transaction_fanout_backfill(
     )
 
 
-def redrive(rejected: DataFrame, repairs: DataFrame, root: str) -> DataFrame:
-    """Screen the latest repair of each rejected message like a first delivery.
-
-    Recovered purchases are merged, masked, into a table by partition and offset, and the other
-    messages make up the remaining quarantine. Returns the outcome for each message.
-    """
-    spark, place = rejected.sparkSession, list(MESSAGE_ID)
-    latest = latest_rows(repairs, place, ["repaired_at", "repair_id"])
-    retried = rejected.select(*place, "arrived_at", "msg_key", F.col("msg_value").alias("original"))
-    retried = retried.join(latest.drop("repaired_at"), place, "left").withColumn(
-        "msg_value", F.when(F.isnull("repair_id"), F.col("original")).otherwise(F.col("msg_value"))
+def _retry(rejected: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Screen each message's latest repair like a first delivery, and give it a ``status``."""
+    latest = latest_rows(repairs, MESSAGE_ID, ["repaired_at", "repair_id"])
+    original = F.struct("msg_key", "msg_value", "reasons").alias("original")
+    repaired = rejected.select(*MESSAGE_ID, "arrived_at", "msg_key", original).join(
+        latest, list(MESSAGE_ID), "left"
     )
     status = (
         F.when(F.isnull("repair_id"), "unrepaired")
         .when(F.col("blocks_all"), "still_rejected")
         .otherwise("recovered")
     )
-    outcomes = checkpoint(screen(retried).withColumn("status", status))
+    return screen(repaired).withColumn("status", status)
+
+
+def redrive(rejected: DataFrame, repairs: DataFrame, root: str) -> DataFrame:
+    """Run quarantined messages again with their repairs, and return the outcome for each.
+
+    Recovered purchases are merged, masked, into a table by partition and offset. The other
+    messages, as they first came, make up the remaining quarantine.
+    """
+    place = list(MESSAGE_ID)
+    outcomes = checkpoint(_retry(rejected, repairs))
     is_recovered = F.col("status") == "recovered"
 
     schema = f"{MESSAGE_ID_SCHEMA}, repair_id bigint, msg_key string, {MASKED_PURCHASE.schema}"
-    table = KeyedTable(spark, f"{root}/recovered_purchases", schema, place)
+    table = KeyedTable(rejected.sparkSession, f"{root}/recovered_purchases", schema, place)
     merged = table.read().select(*place, F.col("repair_id").alias("merged_repair"))
     # A message is written when its repair is new, and withdrawn when a later repair spoils it.
     changed = ~F.when(is_recovered, F.col("repair_id")).eqNullSafe(F.col("merged_repair"))
     changes = outcomes.where(F.isnotnull("repair_id")).join(merged, place, "left").where(changed)
     table.upsert(changes.withColumn("deleted", ~is_recovered))
 
-    remaining = outcomes.where(~is_recovered).withColumn("msg_value", F.col("original"))
-    store(dead_letters(remaining), f"{root}/remaining_quarantine")
+    remaining = outcomes.where(~is_recovered)
+    store(
+        remaining.select(*place, "arrived_at", "original.*", "repair_id", "status"),
+        f"{root}/remaining_quarantine",
+    )
 
     recovered = table.read().select(
         *place,

@@ -1,6 +1,6 @@
 """Connected components by random contraction.
 
-In each pass every vertex merges into the neighbour, or stays itself, with the lowest hash. That
+In each pass every vertex merges into the vertex near it, perhaps itself, with the lowest hash. That
 shrinks a graph of any shape by a constant share, so even a long chain needs only a logarithmic
 number of ever smaller passes. See Bögeholz, Brand and Todor, "In-database connected component
 analysis" (2020).
@@ -8,10 +8,14 @@ analysis" (2020).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.session import checkpoint
+from tillflow.session import checkpoint, written_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,11 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Vertices with no edge to another vertex are left out.
     """
-    edges = checkpoint(_simplify(edges))
+    edges = written_out(_simplify(edges))
     passes = []
     while not edges.isEmpty():
         merges = checkpoint(_choose_merges(edges, seed=len(passes)))
-        edges = checkpoint(_simplify(_follow(_follow(edges, "a", merges), "b", merges)))
+        edges = written_out(_simplify(_follow(_follow(edges, "a", merges), "b", merges)))
         passes.append(merges)
 
     # Folded from the last pass back, so that each join is only as large as its own pass.
@@ -39,14 +43,29 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("vertex"))
-        for end in ("a", "b")
-    ]
+    """Give each vertex the lowest-hash vertex that one Arrow batch of edges connects it to."""
+
+    def lowest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = np.concatenate([batch.a, batch.b])
+            by_hash = np.argsort(np.concatenate([batch.hash_a, batch.hash_b]))
+            vertices = pd.Index(ends[by_hash]).unique()
+            pairs = vertices.get_indexer(ends).reshape(2, -1)
+            root = np.arange(len(vertices))
+            while (root[pairs[0]] != root[pairs[1]]).any():
+                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"vertex": vertices, "component": vertices[root]})
+
+    def hashed(vertex: str) -> Column:
+        return F.xxhash64(F.lit(seed), vertex)
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*ends).alias("lower"))
+        edges.withColumns({"hash_a": hashed("a"), "hash_b": hashed("b")})
+        .mapInPandas(lowest_in_batch, edges.toDF("vertex", "component").schema)
         .groupBy("vertex")
-        .agg(F.min("lower")["vertex"].alias("component"))
+        .agg(F.min_by("component", hashed("component")).alias("component"))
     )
 
 

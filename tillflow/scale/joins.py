@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.scale.partitions import shuffle_partitions
+
 MAX_BROADCAST_BYTES = 32 * 1024**2
 
 
 def _salted(frame: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add a salt that depends on the row alone, so that a retried task sends it the same way."""
-    salts = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    bits = (4 * shuffle_partitions(frame)).bit_length()
+    return frame.withColumn("_salt", F.shiftrightunsigned(F.xxhash64(*spread_by), 64 - bits))
 
 
 def with_group_values(
@@ -65,4 +67,7 @@ def lookup_join(
     """Join to a lookup that is usually small: broadcast if it measures so, salted otherwise."""
     if fits_broadcast(lookup):
         return frame.join(F.broadcast(lookup), list(keys), how)
+    if frame.isStreaming:
+        # Salting joins the rows to themselves, which would keep a whole stream in state.
+        return frame.join(lookup, list(keys), how)
     return salted_join(frame, lookup, keys, spread_by, how)

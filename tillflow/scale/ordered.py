@@ -100,20 +100,17 @@ def in_order(
     # Slice boundaries come from a sample, so they are fixed by a checkpoint before being reused.
     rows = checkpoint(
         frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_key", F.struct(*keys))
-    corrections = _corrections(rows, F.struct(*order), scans)
+    )
+    key = F.struct(*keys)
+    corrections = _corrections(rows.withColumn("_key", key), F.struct(*order), scans)
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    answers = [scan.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, scan in scans.items()]
     return (
-        rows.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
-        .withColumn("_key", F.struct(*keys))
+        rows.repartitionById(rows.rdd.getNumPartitions() or 1, "_slice")
+        .withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
+        .withColumn("_key", key)
         .join(F.broadcast(corrections), ["_slice", "_key"], "left")
-        .select(
-            *frame.columns,
-            *[
-                scan.combine(F.col(name), F.col(f"_{name}")).alias(name)
-                for name, scan in scans.items()
-            ],
-        )
+        .select(*frame.columns, *answers)
     )
 
 

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Into how many partitions the frame's session shuffles."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that would leave most cores idle. A large input is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillflow.operators.encoding import console_lines
-from tillflow.operators.outputs import fan_out
+from tillflow.operators.encoding import console_lines, security_notices
+from tillflow.operators.outputs import TOPICS, fan_out
 from tillflow.operators.validation import accepted
-from tillflow.scale.groups import first_rows
-from tillflow.schemas import MESSAGE_ID
 
 PREVIEW_LINES = 3
 
 
 def print_preview(screened: DataFrame, load: str) -> None:
-    """Show the first lines of each stream's batch where the application was started."""
-    leading = first_rows(fan_out(accepted(screened)), ["topic"], MESSAGE_ID, PREVIEW_LINES)
-    lines = [row.line for row in console_lines(leading).collect()]
-    print(f"Batch {load}", *lines, sep="\n", flush=True)
+    """Show a few lines of each stream's batch where the application was started."""
+    records = fan_out(accepted(screened))
+    leading = [records.where(F.col("topic") == name).limit(PREVIEW_LINES) for name in TOPICS]
+    lines = console_lines(reduce(DataFrame.union, leading)).collect()
+    print(f"Batch {load}", *(row.line for row in lines), sep="\n", flush=True)
 
 
 def print_all(screened: DataFrame, load: str) -> None:
-    """Print every line to the output of the executor that holds it."""
-    lines = console_lines(fan_out(accepted(screened)))
-    lines.foreach(lambda row: print(row.line, flush=True))
+    """Print every line, and every security notice, to the output of the executor that holds it."""
+    masked = accepted(screened)
+    lines = console_lines(fan_out(masked)).select("line")
+    lines.union(security_notices(masked).select("notice")).foreach(
+        lambda row: print(row.line + "\n", end="", flush=True)
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,7 @@ Sink = Callable[[DataFrame, str], None]
 
 
 class Load(NamedTuple):
-    """One finished write to a table."""
+    """One write to a table."""
 
     number: int
     extent: str
@@ -36,6 +36,17 @@ class Load(NamedTuple):
         return f"{self.number:010d}-{self.extent}-{self.name}"
 
 
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else StructType([*schema])
+
+
+def _names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The file names that match a glob on any Hadoop file system, in descending order."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
+    return (status.getPath().getName() for status in reversed(found))
+
+
 def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Semi or anti join in which null equals null."""
     key = F.struct(*keys)
@@ -43,7 +54,11 @@ def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
 
 
 class Table:
-    """A table whose rows are appended or replaced as a whole."""
+    """A table whose rows are appended, or replaced as a whole.
+
+    ``partition_by`` gives each value a folder, and ``sort_by`` orders the rows within a file so
+    that a filter on those columns can skip most of it.
+    """
 
     def __init__(
         self,
@@ -51,43 +66,53 @@ class Table:
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _as_struct(schema)
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
 
-    def _list(self, pattern: str) -> list[Load]:
-        """The loads whose files match a pattern, oldest first, on any Hadoop file system."""
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/load={pattern}")
-        found = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-        labels = [status.getPath().toString().rsplit("load=", 1)[1] for status in found]
-        parts = [label.split("/")[0].split("-", 2) for label in labels]
-        return sorted(Load(int(number), extent, name) for number, extent, name in parts)
+    def _attempts(self, name: str = "*") -> Iterator[Load]:
+        """The loads of this name that were begun, newest first."""
+        for folder in _names_matching(self.spark, f"{self.path}/load={'?' * 10}-????-{name}"):
+            number, extent, load_name = folder.removeprefix("load=").split("-", 2)
+            yield Load(int(number), extent, load_name)
 
-    def loads(self) -> list[Load]:
-        """The finished loads that make up the table now, oldest first."""
-        finished = self._list("*/_SUCCESS")
-        base = max((load.number for load in finished if load.extent == "full"), default=0)
-        return [load for load in finished if load.number >= base]
+    def _folder(self, load: Load) -> str:
+        return f"{self.path}/load={load.label}"
 
-    def has(self, name: str) -> bool:
-        """Whether a load of this name has been finished."""
-        return bool(self._list(f"{'?' * 10}-????-{name}/_SUCCESS"))
+    def _is_finished(self, load: Load) -> bool:
+        return any(_names_matching(self.spark, f"{self._folder(load)}/_SUCCESS"))
+
+    def loads(self) -> list[Load]:
+        """The finished loads that make up the table now, oldest first and each name once."""
+        current: dict[str, Load] = {}
+        for load in filter(self._is_finished, self._attempts()):
+            current[load.name] = load
+            if load.extent == "full":
+                break
+        return sorted(current.values())
+
+    def has(self, name: str = "*") -> bool:
+        """Whether a load of this name, or by default of any name, has been finished."""
+        return any(map(self._is_finished, self._attempts(name)))
 
     def _write(self, rows: DataFrame, extent: str, name: str | None) -> None:
-        name = name or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w.-]+", name):
+        if name is None:
+            name = uuid.uuid4().hex
+        elif not re.fullmatch(r"[\w.-]+", name):
             raise ValueError(f"a load name may hold only letters, digits and '_.-': {name!r}")
-        if self.has(name):
+        elif self.has(name):
             return
-        load = Load(max((load.number for load in self._list("*")), default=0) + 1, extent, name)
-        (
-            rows.select(*self.schema.names)
-            .write.partitionBy(*self.partition_by)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/load={load.label}")
-        )
+        newest = next(self._attempts(), None)
+        load = Load(newest.number + 1 if newest else 1, extent, name)
+        rows = rows.select(*self.schema.names)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self.partition_by).parquet(self._folder(load))
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add rows, unless a load of this name is there already."""
@@ -99,16 +124,16 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append those of the distinct ``rows`` whose key the table does not hold yet."""
-        self.append(_same_key(rows, self.read(), keys, "left_anti") if self.loads() else rows)
+        self.append(_same_key(rows, self.read(), keys, "left_anti") if self.has() else rows)
 
     def scan(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of these loads, each with the label of its ``load``."""
-        schema = StructType([*self.schema]).add("load", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        schema = _as_struct(self.schema).add("load", "string")
         if not loads:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls)
-        return reader.parquet(*[f"{self.path}/load={load.label}" for load in loads])
+            return self.spark.range(0).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, loads))
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -130,9 +155,16 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        sort_by: Sequence[str] = (),
+        compact_after: int = 32,
     ) -> None:
-        self.versions = Table(spark, path, f"{schema}, deleted boolean")
+        stored = _as_struct(schema).add("deleted", "boolean")
+        self.versions = Table(spark, path, stored, sort_by=sort_by)
         self.keys = list(keys)
         self.compact_after = compact_after
 
@@ -150,11 +182,11 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self.versions.loads()
+        return not self.versions.has()
 
     def upsert(self, changes: DataFrame, name: str | None = None) -> None:
         """Insert or replace one row per key. A true ``deleted`` column removes the key."""
-        if self.versions.has(name or ""):
+        if name and self.versions.has(name):
             return
         if len(self.versions.loads()) >= self.compact_after:
             self.versions.replace(self.read().withColumn("deleted", F.lit(False)))

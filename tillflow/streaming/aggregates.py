@@ -60,7 +60,7 @@ def reward_accumulator_stream(
         stream_table(spark, data_dir, "purchase_records"),
         stream_table(spark, data_dir, "reward_balances"),
     )
-    balances = KeyedTable(spark, f"{root}/live_balances", changes.schema.toDDL(), ["reward_id"])
+    balances = KeyedTable(spark, f"{root}/live_balances", changes.schema, ["reward_id"])
     run_stream(changes, [balances.upsert], root, "live_balances", output_mode="update")
     return balances.read()
 
@@ -89,7 +89,7 @@ def zip_demand_sliding_stream(
     root = output_folder(spark, output_dir)
     changes = sliding_demand(stream_table(spark, data_dir, "purchase_records"))
     windows = KeyedTable(
-        spark, f"{root}/zip_demand", changes.schema.toDDL(), ["zip_code", "window_start"]
+        spark, f"{root}/zip_demand", changes.schema, ["zip_code", "window_start"]
     )
     run_stream(changes, [windows.upsert], root, "zip_demand", output_mode="update")
     return windows.read()

@@ -13,6 +13,7 @@ from tillflow.functions.text import utf8_text
 from tillflow.operators.encoding import console_lines
 from tillflow.operators.outputs import OUTPUTS, fan_out
 from tillflow.operators.validation import accepted, screen
+from tillflow.scale.partitions import use_all_cores
 from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, MESSAGE_ID_SCHEMA
 from tillflow.session import output_folder
 from tillflow.sinks.broker import producer, producer_records
@@ -27,6 +28,25 @@ APPLICATION_ID = "tillflow"
 RUN_SECONDS = 135
 
 
+def screen_into(
+    messages: DataFrame,
+    sinks: Sequence[Sink],
+    output_dir: str,
+    application_id: str = APPLICATION_ID,
+    run_seconds: float | None = None,
+    outputs: Collection[str] = tuple(OUTPUTS),
+) -> None:
+    """Decode, screen and mask each batch of a message stream once, and hand it to every sink."""
+    run_stream(
+        messages,
+        sinks,
+        output_dir,
+        application_id,
+        run_seconds=run_seconds,
+        prepare=lambda batch: screen(use_all_cores(batch), outputs),
+    )
+
+
 def run_application(
     messages: DataFrame,
     output_dir: str,
@@ -44,7 +64,7 @@ def run_application(
     """
     folders = OutputFolders(messages.sparkSession, output_dir)
     sinks = [*folders.sinks(outputs), *also]
-    run_stream(screen(messages, outputs), sinks, output_dir, application_id, run_seconds=run_seconds)
+    screen_into(messages, sinks, output_dir, application_id, run_seconds, outputs)
     return folders
 
 
@@ -67,8 +87,7 @@ def relay(
 
     folders = OutputFolders(records.sparkSession, output_dir)
     sinks = [publish, *folders.sinks(["security"]), *also]
-    screened = screen(as_messages(records))
-    run_stream(screened, sinks, output_dir, application_id, run_seconds=run_seconds)
+    screen_into(as_messages(records), sinks, output_dir, application_id, run_seconds)
     return folders
 
 
@@ -182,9 +201,8 @@ def dead_letter_stream(
 ) -> DataFrame:
     """Set aside, with its reasons, each message that some output cannot take."""
     folders = OutputFolders(spark, output_folder(spark, output_dir))
-    screened = screen(stream_table(spark, data_dir, "txn_messages"))
-    rejected = screened.where(F.isnotnull("reasons"))
-    run_stream(rejected, folders.sinks(outputs=[]), folders.root, "dead_letters")
+    messages = stream_table(spark, data_dir, "txn_messages")
+    screen_into(messages, folders.sinks(outputs=[]), folders.root, "dead_letters")
     return folders.quarantine.read().select(
         *MESSAGE_ID, utf8_text(F.col("msg_key")).alias("msg_key"), "reasons", "blocks_all"
     )
@@ -200,6 +218,6 @@ def console_feed_stream(
     def write_log(screened: DataFrame, load: str) -> None:
         log.append(console_lines(fan_out(accepted(screened)), *MESSAGE_ID), load)
 
-    screened = screen(stream_table(spark, data_dir, "txn_messages"))
-    run_stream(screened, [write_log, print_preview], root, "console")
+    messages = stream_table(spark, data_dir, "txn_messages")
+    screen_into(messages, [write_log, print_preview], root, "console")
     return log.read()

@@ -16,7 +16,7 @@ from tillflow.functions.times import DAY, period_number
 from tillflow.operators import journeys
 from tillflow.scale.joins import salted_join
 from tillflow.session import output_folder
-from tillflow.sinks.tables import KeyedTable, Table
+from tillflow.sinks.tables import KeyedTable
 from tillflow.sources.tables import stream_table
 from tillflow.streaming.deduplication import first_deliveries
 from tillflow.streaming.runner import run_stream
@@ -48,13 +48,12 @@ def _customer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _update_sessions(sessions: KeyedTable, batch: DataFrame, load: str) -> None:
     def near_batch(versions: DataFrame) -> DataFrame:
-        if sessions.is_new():
-            return versions
         # A session's end only ever moves later, so its newer versions pass this filter too.
         near = versions.where(_within_a_day_of(batch, "session_start", "session_end"))
         return near.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
 
-    sessions.upsert(journeys.session_changes(sessions.read(near_batch), batch), load)
+    stored = sessions.read() if sessions.is_new() else sessions.read(near_batch)
+    sessions.upsert(journeys.session_changes(stored, batch), load)
 
 
 def customer_sessions_stream(
@@ -63,7 +62,11 @@ def customer_sessions_stream(
     """Group each customer's purchases into shopping trips as they arrive, with their points."""
     root = output_folder(spark, output_dir)
     sessions = KeyedTable(
-        spark, f"{root}/sessions", journeys.SESSION_SCHEMA, ["customer_id", "session_start"]
+        spark,
+        f"{root}/sessions",
+        journeys.SESSION_SCHEMA,
+        keys=["customer_id", "session_start"],
+        sort_by=["session_start"],
     )
     records = first_deliveries(
         _customer_purchases(spark, data_dir),
@@ -75,18 +78,20 @@ def customer_sessions_stream(
     return sessions.read()
 
 
-def _update_matches(history: Table, matches: KeyedTable, batch: DataFrame, load: str) -> None:
-    records = batch.withColumn("is_new", F.lit(True))
-    if history.loads():
+def _update_matches(history: KeyedTable, matches: KeyedTable, batch: DataFrame, load: str) -> None:
+    def near_batch(versions: DataFrame) -> DataFrame:
         slot = period_number("purchase_date", journeys.FOLLOW_UP_TIME)
         slots = batch.select("customer_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        near = history.read().where(_within_a_day_of(batch, "purchase_date", "purchase_date"))
-        neighbours = salted_join(
+        near = versions.where(_within_a_day_of(batch, "purchase_date", "purchase_date"))
+        return salted_join(
             near.withColumn("slot", slot), slots.distinct(), ["customer_id", "slot"], ["record_id"]
-        )
-        records = records.unionByName(neighbours.drop("slot").withColumn("is_new", F.lit(False)))
+        ).drop("slot")
+
+    records = batch.withColumn("is_new", F.lit(True))
+    if not history.is_new():
+        records = records.unionByName(history.read(near_batch).withColumn("is_new", F.lit(False)))
     matches.upsert(journeys.new_follow_ups(records), load)
-    history.append(batch, load)
+    history.upsert(batch.distinct(), load)
 
 
 def coffee_then_electronics_stream(
@@ -99,7 +104,9 @@ def coffee_then_electronics_stream(
         .select("record_id", "customer_id", "purchase_date", rules.branch().alias("topic"))
         .where(F.isnotnull("topic"))
     )
-    history = Table(spark, f"{root}/branch_history", records.schema)
+    history = KeyedTable(
+        spark, f"{root}/branch_history", records.schema, ["record_id"], sort_by=["purchase_date"]
+    )
     matches = KeyedTable(
         spark, f"{root}/follow_ups", journeys.FOLLOW_UP_SCHEMA, ["electronics_record_id"]
     )

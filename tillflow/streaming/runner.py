@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -55,18 +56,26 @@ def run_stream(
     *,
     output_mode: str = "append",
     run_seconds: float | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
-    """Feed a stream to the sinks for ``run_seconds``, or else until the present input is done.
+    """Feed a stream to the sinks, each batch after one pass through ``prepare``.
 
-    Progress is saved in ``<root>/progress/<name>``, and the next run goes on from there. A batch
-    that was cut short is delivered again under the same load name.
+    The run ends when the present input is done or, given ``run_seconds``, with the batch in hand
+    at that time. Progress is saved in ``<root>/progress/<name>``, and the next run goes on from
+    there. A batch that was cut short is delivered again under the same load name.
     """
     spark = stream.sparkSession
+    idle = threading.Event()
+    idle.set()
 
     def handle(batch: DataFrame, number: int) -> None:
         # Batch numbers begin anew with a new progress folder; the query's id tells them apart.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        deliver(batch, sinks, f"{query_id}-{number}")
+        idle.clear()
+        try:
+            deliver(prepare(batch), sinks, f"{query_id}-{number}")
+        finally:
+            idle.set()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     if run_seconds is None:
@@ -75,5 +84,6 @@ def run_stream(
         query = writer.option("checkpointLocation", f"{root}/progress/{name}").start()
     try:
         query.awaitTermination(run_seconds)
+        idle.wait()
     finally:
         query.stop()
