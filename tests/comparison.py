@@ -2,60 +2,75 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillflow.schemas import TABLES
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB over the input tables of a folder."""
-    with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return database.sql(statement).to_arrow_table()
-
-
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, with timestamps as aware instants."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
-def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is not None, value) for value in row if not isinstance(value, float | None)]
-    nulls = [value is None for value in row]
-    return nulls, exact, [repr(value) for value in row if isinstance(value, float)]
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """The result holds exactly these rows, in any order. NaN equals NaN, but 0.0 is not -0.0."""
 
+    def tally(rows: Iterable[tuple]) -> Counter:
+        spelt = ([repr(v) if isinstance(v, float | list | dict) else v for v in r] for r in rows)
+        return Counter(map(tuple, spelt))
 
-def _same(left: object, right: object) -> bool:
-    if not (isinstance(left, float) and isinstance(right, float)):
-        return left == right
-    return repr(left) == repr(right) or (left != 0 and math.isclose(left, right, rel_tol=1e-11))
+    actual, wanted = tally(rows_of(result)), tally(expected)
+    assert actual == wanted, f"surplus: {list(actual - wanted)}\nmissing: {list(wanted - actual)}"
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """Equal as multisets. Doubles may differ in their last digits, but not in the sign of zero."""
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+def _differing_rows(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> list[int]:
+    """Doubles may differ in their last digits, but not in the sign of zero."""
+    if pa.types.is_floating(got.type):
+        left, right = (column.fill_null(1.0).to_numpy() for column in (got, wanted))
+        same = np.isclose(left, right, rtol=1e-11, atol=0, equal_nan=True)
+        same &= (left != 0) | (np.signbit(left) == np.signbit(right))
+        same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
+        return np.flatnonzero(~same).tolist()
+    if got.equals(wanted):
+        return []
+    return [at for at, (left, right) in enumerate(zip(got, wanted)) if left != right]
 
 
-def _kinds(table: pa.Table) -> list[tuple[str, int]]:
-    return [(field.name, field.type.id) for field in table.schema]
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
+    """The result has the columns, types and rows that DuckDB gives over the same tables."""
+    with duckdb.connect() as database:
+        for name in TABLES:
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        database.register("result", result.toArrow())
+        exact = [f'"{name}"' for name, kind in result.dtypes if kind != "double"]
+        doubles = [
+            f'"{name}", "{name}" = 0 AND signbit("{name}")'
+            for name, kind in result.dtypes
+            if kind == "double"
+        ]
+        actual, expected = (
+            database.sql(f"FROM ({query}) ORDER BY {', '.join(exact + doubles)}").to_arrow_table()
+            for query in ("FROM result", statement)
+        )
+
+    assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for name in actual.column_names:
+        rows = _differing_rows(actual[name], expected[name])[:2]
+        assert not rows, f"{actual.take(rows).to_pylist()}\n!=\n{expected.take(rows).to_pylist()}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the statement's columns, types and rows."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert _kinds(actual) == _kinds(expected), f"{actual.schema}\n!=\n{expected.schema}"
-    assert_same_rows(rows_of(actual), rows_of(expected))
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
