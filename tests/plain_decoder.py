@@ -1,0 +1,69 @@
+"""The message format in plain Python, one value at a time, to compare the Spark decoder with."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import re
+
+from tillflow.schemas import PURCHASE
+
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
+
+
+def _reject(constant: str) -> None:
+    raise ValueError(f"{constant} is not standard JSON")
+
+
+def json_object(value: bytes | None) -> dict | None:
+    """The one JSON object that a value holds, if it does."""
+    try:
+        parsed = json.loads((value or b"").decode(), parse_constant=_reject)
+    except ValueError:
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def _number(text: str, *words: str) -> float:
+    if text not in words and not re.fullmatch(r"-?\d+(\.\d+)?([eE][+-]?\d+)?", text, re.ASCII):
+        raise ValueError(text)
+    return float(text)
+
+
+def _instant(text: str) -> dt.datetime:
+    if re.fullmatch(r"-?\d+", text, re.ASCII):
+        return _EPOCH + dt.timedelta(milliseconds=int(text))
+    if re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,3})?(Z|[+-][01]\d:[0-5]\d)?", text):
+        instant = dt.datetime.fromisoformat(text)
+    elif re.fullmatch(r"\w{3} \d\d?, \d{4} \d\d?:\d\d:\d\d [AP]M", text):
+        instant = dt.datetime.strptime(text, "%b %d, %Y %I:%M:%S %p")
+    else:
+        raise ValueError(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=dt.UTC)
+
+
+def _typed(sent: object, kind: str) -> object:
+    is_text = sent is None or isinstance(sent, str)
+    text = sent if is_text else json.dumps(sent, separators=(",", ":"))
+    if kind == "string":
+        # Half of an escaped surrogate pair has no UTF-8 form and reads as "?".
+        return text and text.encode(errors="replace").decode()
+    if kind == "timestamp":
+        return _instant(text) if text else None
+    if kind == "double":
+        return _number(text or "0", "NaN", "Infinity", "-Infinity")
+    whole = int(_number(text or "0"))
+    if not -(2**31) <= whole < 2**31:
+        raise OverflowError(text)
+    return whole
+
+
+def decode(value: bytes | None) -> dict | None:
+    """The purchase columns of a well-formed value, else None."""
+    sent = json_object(value)
+    if sent is None:
+        return None
+    try:
+        return {column: _typed(sent.get(name), kind) for column, name, kind in PURCHASE.fields}
+    except (ValueError, OverflowError):
+        return None

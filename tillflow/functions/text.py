@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 
 from pyspark.sql import Column
@@ -42,7 +43,9 @@ def _irregular_letters() -> dict[str, str]:
 def fold_case(text: Column | str) -> Column:
     """A join key that is equal for texts that are equal letter by letter, ignoring case."""
     letters = _irregular_letters()
-    return F.lower(F.translate(text, "".join(letters), "".join(letters.values())))
+    regular = F.translate(text, "".join(letters), "".join(letters.values()))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.lower(regular))
 
 
 def double_text(value: Column) -> Column:
@@ -73,5 +76,4 @@ def record_text(layout: Layout) -> Column:
         for field in layout.fields
     ]
     head, *tails = (layout.title + "{" + ", ".join(slots) + "}").split("?")
-    pieces = [piece for column, tail in zip(layout.columns, tails) for piece in (column, F.lit(tail))]
-    return F.concat(F.lit(head), *pieces)
+    return F.concat(F.lit(head), *itertools.chain(*zip(layout.columns, map(F.lit, tails))))

@@ -64,5 +64,8 @@ def predict_departments(purchases: DataFrame) -> DataFrame:
 
 
 def missing_department_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn departments from item text, so that purchases without one can still be routed."""
+    """Learn departments from item text, so that purchases without one can still be routed.
+
+    One row per record with an item but no department. The guess depends on the item text alone.
+    """
     return predict_departments(read_purchases(spark, data_dir))

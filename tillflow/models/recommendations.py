@@ -19,6 +19,7 @@ from tillflow.models.fitting import with_clusters
 from tillflow.scale import ordered
 from tillflow.scale.groups import first_rows
 from tillflow.scale.joins import lookup_join
+from tillflow.scale.partitions import numbered_copies
 from tillflow.session import checkpoint
 from tillflow.sources.tables import read_purchases
 
@@ -59,18 +60,15 @@ def _tastes(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def _rankings(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each item's share of each taste's purchases as ``score``, and its ``rank`` there."""
-    everything = catalogue.agg(F.sum("customers")).scalar()
-    prior = catalogue.withColumn("weight", F.col("customers") * PRIOR_PURCHASES / everything).select(
+    chain_share = F.col("customers") / catalogue.agg(F.sum("customers")).scalar()
+    prior = catalogue.withColumn("weight", chain_share * PRIOR_PURCHASES).select(
         F.explode(F.sequence(F.lit(0), F.lit(_NO_TASTE))).alias("taste"), "item", "weight"
     )
     bought = owned.groupBy("taste", "item").agg(F.count("*").alias("bought"))
     weight = F.col("weight") + F.coalesce("bought", F.lit(0))
-    ranked = ordered.in_order(
-        prior.join(bought, ["taste", "item"], "left").withColumn("descending", -weight),
-        ["taste"],
-        ["descending", "item"],
-        rank=ordered.running_sum(F.lit(1)),
-        all_bought=ordered.key_sum(F.col("bought")),
+    items = checkpoint(prior.join(bought, ["taste", "item"], "left").withColumn("lack", -weight))
+    ranked = ordered.Ordering(items, ["taste"], ["lack", "item"]).scan(
+        items, rank=ordered.running_sum(F.lit(1)), all_bought=ordered.key_sum(F.col("bought"))
     )
     score = weight / (F.col("all_bought") + PRIOR_PURCHASES)
     return ranked.select("taste", "item", "rank", score.alias("score"))
@@ -101,9 +99,8 @@ def recommend_items(purchases: DataFrame, cutoff: dt.date = CUTOFF, offers: int
 
     # Whoever owns n items finds all their offers among the first n + offers of the ranking.
     taken = lookup_join(owned, rankings.drop("score"), ["taste", "item"], ["customer_id"])
-    free = customers.select(
-        "customer_id", "taste", F.explode(F.sequence(F.lit(1), F.col("items") + offers)).alias("rank")
-    ).join(taken, ["customer_id", "rank"], "left_anti")
+    within_reach = numbered_copies(customers, F.col("items") + offers, "rank").drop("items")
+    free = within_reach.join(taken, ["customer_id", "rank"], "left_anti")
     chosen = first_rows(free, ["customer_id"], ["rank"], offers)
     return lookup_join(chosen, rankings, ["taste", "rank"], ["customer_id"]).select(
         "customer_id", "place", "item", "score"
@@ -111,5 +108,9 @@ def recommend_items(purchases: DataFrame, cutoff: dt.date = CUTOFF, offers: int
 
 
 def item_recommendations(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """Pick ten items that each customer has not bought, as offers for the reward programme."""
+    """Pick ten items that each customer has not bought, as offers for the reward programme.
+
+    Only sales that arrived before the cutoff count, and an item is offered only if at least three
+    customers bought it.
+    """
     return recommend_items(read_purchases(spark, data_dir), cutoff)

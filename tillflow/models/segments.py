@@ -31,7 +31,8 @@ def segment_accounts(purchases: DataFrame, segments: int = 5) -> DataFrame:
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
     moments = accounts.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     position = [
-        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
     ]
     points = accounts.withColumn("features", feature_vector(position))
     return with_clusters(points, segments, "segment", starts=3).select(
@@ -40,5 +41,8 @@ def segment_accounts(purchases: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def reward_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the reward accounts into five segments that offers can be tailored to."""
+    """Sort the reward accounts into five segments that offers can be tailored to.
+
+    One row per account, with its idle days, purchases and points. Segment numbers have no order.
+    """
     return segment_accounts(read_purchases(spark, data_dir))

@@ -37,7 +37,9 @@ def _features(cashier_excess: Column) -> Column:
     )
 
 
-def score_purchases(purchases: DataFrame, reviews: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
+def score_purchases(
+    purchases: DataFrame, reviews: DataFrame, cutoff: dt.date = CUTOFF
+) -> DataFrame:
     """Score the records that arrive from the cutoff on, learning from verdicts on earlier ones.
 
     A logistic regression weighs size, refunds, night hours, deep discounts and how the cashier's
@@ -80,6 +82,10 @@ def score_purchases(purchases: DataFrame, reviews: DataFrame, cutoff: dt.date =
 def suspicious_purchase_scores(
     spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF
 ) -> DataFrame:
-    """Learn from the security team's verdicts which new purchases deserve a closer look."""
+    """Learn from the security team's verdicts which new purchases deserve a closer look.
+
+    Every record that arrived from the cutoff on gets the chance of a suspicious verdict. Only the
+    latest decided verdict on each earlier record is learned from.
+    """
     reviews = read_table(spark, data_dir, "purchase_reviews")
     return score_purchases(read_purchases(spark, data_dir), reviews, cutoff)

@@ -23,43 +23,27 @@ _TEXT_FIELDS = [field for field in PURCHASE.fields if field.kind == "string"]
 
 _NUMBER = r"-?\d+(\.\d+)?([eE][+-]?\d+)?"
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+# Bad bytes read as U+FFFD, and nothing can trail an object whose only closing brace comes last.
+_FLAT_VALID_OBJECT = r"\A\{[^}\uFFFD]*\}\z"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
+    "columnNameOfCorruptRecord": "_unparsed",
 }
 
 
-def _with_object(frame: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add the JSON object that ``text`` holds, or null if it holds anything else.
+def _value_text() -> Column:
+    """The value as text, or null if it is not valid UTF-8 or holds more than one JSON value.
 
-    ``from_json`` stops after the first value and ignores what trails it. Nothing can trail in a
-    flat text, whose only closing brace is its last character. Any other text is parsed as the
-    middle of a three-element array whose ends carry its hash, which it cannot itself contain.
+    ``from_json`` notices neither. Text is a single value if it counts as one element of an array
+    whether or not another follows. Flat objects, which nearly all messages are, skip both tests.
     """
-    sent, seal = F.col("_text"), F.col("_seal")
-    is_flat = sent.startswith("{") & (
-        F.octet_length(F.substring_index(sent, "}", 1)) == F.octet_length(sent) - 1
-    )
-    end = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
-    parsed = F.from_json(
-        F.concat(F.lit('{"elements":['), F.concat_ws(",", end, sent, end), F.lit("]}")),
-        f"elements array<{schema}>, unparsed string",
-        _STANDARD_JSON,
+    text = F.col("msg_value").cast("string")
+    alone, followed = (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]")
     )
-    elements = F.when(F.isnull("_parsed.unparsed"), F.col("_parsed.elements"))
-    first, middle, last = (F.get(elements, index) for index in range(3))
-    intact = (F.size(elements) == 3) & (first["_seal"] == seal) & (last["_seal"] == seal)
-    return (
-        frame.withColumn("_text", text)
-        .withColumn("_seal", F.when(~is_flat, F.xxhash64(sent).cast("string")))
-        .withColumn("_parsed", parsed)
-        .select(*frame.columns, F.when(seal.isNull(), first).when(intact, middle).alias(name))
-    )
-
-
-def _value_text() -> Column:
-    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+    is_single = F.is_valid_utf8(text) & (alone == 1) & (followed == 2)
+    return F.when(text.rlike(_FLAT_VALID_OBJECT) | is_single, text)
 
 
 def _number(text: Column, shape: str) -> Column:
@@ -74,9 +58,10 @@ def decode_values(messages: DataFrame) -> DataFrame:
 
     No value fails the job: unless the status is ok, the other added columns are null.
     """
-    as_text = ", ".join(f"{name} string" for name in [*KNOWN_NAMES, "_seal"])
+    # Fields are read as text first, because a typed parse would reject quoted numbers.
+    as_text = ", ".join(f"{name} string" for name in [*KNOWN_NAMES, "_unparsed"])
     sent, typed = F.col("_sent"), F.col("_typed")
-    frame = _with_object(messages, "_sent", _value_text(), f"struct<{as_text}>")
+    frame = messages.withColumn("_sent", F.from_json(_value_text(), as_text, _STANDARD_JSON))
     frame = frame.withColumn("_form", date_form(sent["purchaseDate"]))
 
     values = {field.column: sent[field.wire_name] for field in PURCHASE.fields}
@@ -87,7 +72,8 @@ def decode_values(messages: DataFrame) -> DataFrame:
         date_form=F.col("_form"),
     )
     record = F.struct(*[value.alias(name) for name, value in values.items()])
-    frame = frame.withColumn("_typed", F.when(sent.isNotNull(), record))
+    is_object = sent.isNotNull() & sent["_unparsed"].isNull()
+    frame = frame.withColumn("_typed", F.when(is_object, record))
     readable = (
         typed["quantity"].isNotNull()
         & typed["price"].isNotNull()
@@ -149,7 +135,8 @@ def _with_tagged_entries(messages: DataFrame, text: Column) -> DataFrame:
 
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
     unique = F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
-    frame = _with_object(messages, "_tagged", tagged, "map<string, string>")
+    as_map = F.from_json(tagged, "map<string, string>", _STANDARD_JSON)
+    frame = messages.withColumn("_tagged", as_map)
     return with_computed_once(frame, "_entries", unique).drop("_tagged")
 
 
@@ -175,13 +162,13 @@ def check_strictly(messages: DataFrame) -> DataFrame:
     openings = F.array(*[F.substring(field.column, 1, 1) for field in _TEXT_FIELDS])
     suspect_text = F.when(F.arrays_overlap(openings, F.lit(["{", "["])), text)
     tagged_names = [f"s{field.wire_name}" for field in _TEXT_FIELDS]
-    nested = F.exists(
-        "_entries",
-        lambda entry: entry.key.isin(tagged_names) & _json_type(entry.value).isin("object", "array"),
-    )
+
+    def is_nested(entry: Column) -> Column:
+        return entry.key.isin(tagged_names) & _json_type(entry.value).isin("object", "array")
+
     objections = F.array(
         F.when(F.col("date_form") == "english", "english_date"),
-        F.when(nested, "nested_value"),
+        F.when(F.exists("_entries", is_nested), "nested_value"),
         F.when(F.size("unknown_fields") > 0, "unknown_field"),
     )
     reasons = F.when(well_formed, F.array_compact(objections)).otherwise(F.array("status"))

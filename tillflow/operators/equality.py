@@ -5,13 +5,11 @@ Null equals null and NaN equals NaN, as in any grouping, but 0.0 and -0.0 are di
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import is_negative_zero
 from tillflow.operators.outputs import masked_purchases, with_derived_fields
+from tillflow.scale.groups import group_exactly
 from tillflow.schemas import PATTERN, PURCHASE, REWARD, Layout
 
 
@@ -25,15 +23,9 @@ def purchase_fingerprint() -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*compared_columns(PURCHASE))), 256))
 
 
-def _collapse(records: DataFrame, layout: Layout, aggregates: Sequence[Column] = ()) -> DataFrame:
-    (number,) = (field.column for field in layout.fields if field.kind == "double")
-    negative_zero = is_negative_zero(F.col(number)).alias("negative_zero")
-    return (
-        records.groupBy(*compared_columns(layout), negative_zero)
-        .agg(*aggregates, F.count("*").alias("row_count"))
-        .withColumn(number, F.when(F.col("negative_zero"), -0.0).otherwise(F.col(number)))
-        .drop("negative_zero")
-    )
+def _collapse(records: DataFrame, layout: Layout, *aggregates: Column) -> DataFrame:
+    size = F.count("*").alias("row_count")
+    return group_exactly(records, compared_columns(layout), *aggregates, size)
 
 
 def _first_date() -> Column:
@@ -42,12 +34,12 @@ def _first_date() -> Column:
 
 def collapse_purchases(purchases: DataFrame) -> DataFrame:
     """One row per set of purchases equal in all but the date, with its first date and size."""
-    return _collapse(purchases, PURCHASE, [_first_date()])
+    return _collapse(purchases, PURCHASE, _first_date())
 
 
 def collapse_patterns(purchases: DataFrame) -> DataFrame:
     """One row per zip code, item and amount, with its first date and number of rows."""
-    return _collapse(with_derived_fields(masked_purchases(purchases)), PATTERN, [_first_date()])
+    return _collapse(with_derived_fields(masked_purchases(purchases)), PATTERN, _first_date())
 
 
 def collapse_rewards(purchases: DataFrame) -> DataFrame:

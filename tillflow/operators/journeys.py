@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import MILLISECOND, MINUTE, micros_between, period_number, whole_units
-from tillflow.scale.ordered import as_of, running_max
+from tillflow.scale.ordered import Ordering, running_max
 
 SESSION_GAP = 30 * MINUTE
 SESSION_SCHEMA = (
@@ -65,34 +65,19 @@ def session_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
 def new_follow_ups(records: DataFrame) -> DataFrame:
     """Pair each electronics record with its customer's latest coffee of the 20 minutes before.
 
-    Only pairs with a record marked ``is_new`` are returned. Records may repeat.
+    Only pairs with a record marked ``is_new`` are returned. Records may repeat. Both departments
+    form one timeline that carries the latest coffee forward, so no other pair is ever formed.
     """
-    moment = ["customer_id", "purchase_date"]
-    electronics = (
-        records.where(F.col("topic") == "electronics")
-        .groupBy("record_id", *moment)
-        .agg(F.max("is_new").alias("is_new"))
-    )
-    coffees = (
-        records.where(F.col("topic") == "coffee")
-        .groupBy(*moment)
-        .agg(F.max("record_id").alias("coffee_id"), F.max("is_new").alias("coffee_is_new"))
-    )
-    coffee = F.when(F.isnotnull("coffee_id"), F.struct("purchase_date", "coffee_id", "coffee_is_new"))
-    matched = as_of(
-        electronics,
-        coffees,
-        ["customer_id"],
-        "purchase_date",
-        "record_id",
-        inclusive=True,
-        coffee=running_max(coffee),
-    )
+    order = ["purchase_date", "is_electronics", "record_id"]
+    timeline = records.withColumn("is_electronics", F.col("topic") == "electronics")
+    distinct = timeline.groupBy("customer_id", *order).agg(F.max("is_new").alias("is_new"))
+    coffee = F.when(~F.col("is_electronics"), F.struct("purchase_date", "record_id", "is_new"))
+    matched = Ordering(timeline, ["customer_id"], order).scan(distinct, coffee=running_max(coffee))
     gap = micros_between("coffee.purchase_date", "purchase_date")
-    changed = F.col("is_new") | F.col("coffee.coffee_is_new")
-    return matched.where((gap <= FOLLOW_UP_TIME) & changed).select(
+    changed = F.col("is_new") | F.col("coffee.is_new")
+    return matched.where(F.col("is_electronics") & (gap <= FOLLOW_UP_TIME) & changed).select(
         F.col("record_id").alias("electronics_record_id"),
         "customer_id",
-        F.col("coffee.coffee_id").alias("coffee_record_id"),
+        F.col("coffee.record_id").alias("coffee_record_id"),
         whole_units(gap, MILLISECOND).alias("gap_ms"),
     )

@@ -35,7 +35,9 @@ OUTPUTS = {
         name: Output(partial(rules.in_department, name), MASKED_PURCHASE, "msg_key")
         for name in rules.BRANCHES
     },
-    "security": Output(lambda: rules.by_watched_employee() & rules.is_dated(), SECURITY_ENTRY, None),
+    "security": Output(
+        lambda: rules.by_watched_employee() & rules.is_dated(), SECURITY_ENTRY, None
+    ),
 }
 # Outputs with a key are topics; the security output is a table.
 TOPICS = tuple(name for name, output in OUTPUTS.items() if output.key)

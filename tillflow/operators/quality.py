@@ -65,7 +65,7 @@ def reconciliation(messages: DataFrame) -> DataFrame:
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
-    """Each top-level name and JSON type that producers send, and when it was first and last seen."""
+    """Each top-level name and JSON type that is sent, and when it was first and last seen."""
     return (
         decoding.sent_fields(messages, "arrived_at")
         .groupBy("field_name", "json_type")
@@ -95,14 +95,11 @@ def date_forms_by_store(messages: DataFrame) -> DataFrame:
 
 def partition_health(messages: DataFrame) -> DataFrame:
     """Each partition's size, offset gaps, time stamps out of order and busiest key."""
-    offset = F.col("msg_offset")
+    offset, stamps = F.col("msg_offset"), messages.select(*MESSAGE_ID, "arrived_at")
+    steps_back = F.col("arrived_at") < F.col("previous.arrived_at")
     sequence = (
-        ordered.in_order(
-            messages.select(*MESSAGE_ID, "arrived_at"),
-            ["msg_partition"],
-            ["msg_offset"],
-            previous=ordered.previous("msg_offset", "arrived_at"),
-        )
+        ordered.Ordering(stamps, ["msg_partition"], ["msg_offset"])
+        .scan(stamps, previous=ordered.previous("msg_offset", "arrived_at"))
         .groupBy("msg_partition")
         .agg(
             F.count("*").alias("message_count"),
@@ -110,7 +107,7 @@ def partition_health(messages: DataFrame) -> DataFrame:
             F.max(offset).alias("last_offset"),
             F.count_if(offset > F.col("previous.msg_offset") + 1).alias("gap_count"),
             (F.max(offset) - F.min(offset) - (F.count("*") - 1)).alias("missing_offsets"),
-            F.count_if(F.col("arrived_at") < F.col("previous.arrived_at")).alias("out_of_order_count"),
+            F.count_if(steps_back).alias("out_of_order_count"),
         )
     )
     keyless, uses = F.isnull("msg_key"), F.col("uses")
@@ -130,10 +127,11 @@ def partition_health(messages: DataFrame) -> DataFrame:
 def arrival_delays(purchases: DataFrame) -> DataFrame:
     """Per store, exact percentiles of the time from purchase to arrival, in milliseconds."""
     delay = whole_units(micros_between("purchase_date", "arrived_at"), MILLISECOND)
-    records = each_record_once(purchases.where(rules.is_dated()), "store_id", delay.alias("delay"))
+    dated = purchases.where(rules.is_dated()).withColumn("delay", delay)
     delay, frequency = F.col("delay"), F.col("frequency")
     return (
-        ordered.with_ranks(records, ["store_id"], "delay")
+        ordered.Ordering(dated, ["store_id"], ["delay"])
+        .ranks(each_record_once(dated, "store_id", "delay"))
         .groupBy("store_id")
         .agg(
             F.sum(frequency).alias("record_count"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tillflow.functions import money, rules
 from tillflow.functions.times import utc_month, whole_days_between
 from tillflow.scale import ordered
-from tillflow.scale.groups import each_record_once, first_rows, latest_rows
+from tillflow.scale.groups import first_rows, latest_rows, without_repeats
 from tillflow.scale.joins import with_group_values
+from tillflow.session import checkpoint
 
 
 def reward_columns() -> list[Column]:
@@ -21,9 +22,13 @@ def reward_columns() -> list[Column]:
     return [rules.reward_id().alias("reward_id"), money.points(money.amount()).alias("points")]
 
 
+def _credits(purchases: DataFrame, *columns: Column | str) -> DataFrame:
+    return purchases.where(rules.has_card()).select("record_id", *reward_columns(), *columns)
+
+
 def earned_points(purchases: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per record with a card: its id, account, points and these columns."""
-    return each_record_once(purchases.where(rules.has_card()), *reward_columns(), *columns)
+    return without_repeats(_credits(purchases, *columns))
 
 
 def account_totals(purchases: DataFrame) -> DataFrame:
@@ -42,42 +47,31 @@ def account_totals(purchases: DataFrame) -> DataFrame:
 
 def running_totals(purchases: DataFrame) -> DataFrame:
     """Each record with its account's points up to its date. Undated records come first."""
-    records = earned_points(purchases, "purchase_date")
-    checkouts = records.groupBy("reward_id", "purchase_date").agg(F.sum("points").alias("credit"))
-    return ordered.as_of(
-        records,
-        checkouts,
-        ["reward_id"],
-        "purchase_date",
-        "record_id",
-        inclusive=True,
-        total_reward_points=ordered.running_sum(F.col("credit")),
-    ).select(
+    deliveries, points = _credits(purchases, "purchase_date"), F.col("points")
+    by_date = ordered.Ordering(deliveries, ["reward_id"], ["purchase_date"])
+    return by_date.scan(without_repeats(deliveries), total=ordered.running_sum(points)).select(
         "record_id",
         "reward_id",
         "purchase_date",
-        F.col("points").alias("current_reward_points"),
-        "total_reward_points",
+        points.alias("current_reward_points"),
+        F.col("total").alias("total_reward_points"),
     )
 
 
 def days_since_last_purchase(purchases: DataFrame) -> DataFrame:
     """Each record with its account's latest strictly earlier date and the whole days since."""
-    records = each_record_once(
-        purchases.where(rules.has_card()), rules.reward_id().alias("reward_id"), "purchase_date"
-    )
-    checkouts = records.groupBy("reward_id", "purchase_date").agg(F.count("*").alias("lines"))
-    checkout_date = F.when(F.isnotnull("lines"), F.col("purchase_date"))
-    days = whole_days_between("previous_purchase_date", "purchase_date")
-    return ordered.as_of(
-        records,
-        checkouts,
-        ["reward_id"],
-        "purchase_date",
+    deliveries = _credits(purchases, F.unix_micros("purchase_date").alias("time")).drop("points")
+    by_time = ordered.Ordering(deliveries, ["reward_id"], ["time"])
+    records = by_time.scan(without_repeats(deliveries), before=ordered.earlier_max(F.col("time")))
+    date, previous_date = F.timestamp_micros("time"), F.timestamp_micros("before")
+    days = F.coalesce(whole_days_between(previous_date, date), F.lit(0))
+    return records.select(
         "record_id",
-        inclusive=False,
-        previous_purchase_date=ordered.running_max(checkout_date),
-    ).withColumn("days_from_last_purchase", F.coalesce(days, F.lit(0)))
+        "reward_id",
+        date.alias("purchase_date"),
+        previous_date.alias("previous_purchase_date"),
+        days.alias("days_from_last_purchase"),
+    )
 
 
 def monthly_leaders(purchases: DataFrame, count: int = 10) -> DataFrame:
@@ -129,40 +123,29 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
 
 def name_history(purchases: DataFrame) -> DataFrame:
     """One version per run of a customer's records under one name, in order of arrival."""
-    records = each_record_once(
-        purchases.where(rules.has_card() & F.isnotnull("customer_id")),
-        "customer_id",
-        "arrived_at",
-        rules.reward_id().alias("reward_id"),
-    )
-    run_ends = ordered.in_order(
-        records,
-        ["customer_id"],
-        ["arrived_at", "record_id"],
+    known = purchases.where(F.isnotnull("customer_id"))
+    deliveries = _credits(known, "customer_id", "arrived_at").drop("points")
+    by_arrival = ordered.Ordering(deliveries, ["customer_id"], ["arrived_at", "record_id"])
+    records = by_arrival.scan(
+        without_repeats(deliveries),
         position=ordered.running_sum(F.lit(1)),
-        first_arrival=ordered.running_min(F.col("arrived_at")),
-        after=ordered.following("reward_id", "arrived_at"),
-    ).where(~F.col("after.reward_id").eqNullSafe(F.col("reward_id")))
-    versions = ordered.in_order(
-        run_ends.select(
-            "customer_id",
-            "reward_id",
-            "position",
-            "first_arrival",
-            F.col("after.arrived_at").alias("valid_until"),
-        ),
-        ["customer_id"],
-        ["position"],
+        last_position=ordered.key_sum(F.lit(1)),
+        before=ordered.previous("reward_id"),
+    )
+    run_starts = records.where(~F.col("before.reward_id").eqNullSafe(F.col("reward_id")))
+    versions = by_arrival.scan(
+        checkpoint(run_starts.drop("before")),
         version_no=ordered.running_sum(F.lit(1)),
-        before=ordered.previous("position", "valid_until"),
+        next=ordered.following("position", "arrived_at"),
     )
+    run_end = F.coalesce("next.position", F.col("last_position") + 1)
     return versions.select(
         "customer_id",
         "version_no",
         "reward_id",
-        F.coalesce("before.valid_until", "first_arrival").alias("valid_from"),
-        "valid_until",
-        (F.col("position") - F.coalesce("before.position", F.lit(0))).alias("record_count"),
+        F.col("arrived_at").alias("valid_from"),
+        F.col("next.arrived_at").alias("valid_until"),
+        (run_end - F.col("position")).alias("record_count"),
     )
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillflow.functions import rules
@@ -12,19 +13,49 @@ from tillflow.functions.money import is_above
 from tillflow.functions.text import fold_case
 from tillflow.scale.groups import each_record_once
 from tillflow.scale.joins import lookup_join
+from tillflow.scale.ordered import Ordering, running_min
 from tillflow.scale.partitions import with_computed_once
+from tillflow.session import checkpoint
 
+MAX_INLINE_RULES = 64
 MAX_TYPOS = 2
 
 
-def _listed_by(entries: DataFrame, key: Column, name: str, *columns: str) -> DataFrame:
-    """One row per key with its entries in an ordered array, so that a join multiplies nothing."""
-    listed = F.sort_array(F.collect_list(F.struct(*columns)))
-    return entries.groupBy(key.alias("_match")).agg(listed.alias(name))
+def _try_each_rule(purchases: DataFrame, listed: Sequence[Row]) -> DataFrame:
+    """Find each purchase's ``_winner`` with one CASE expression, without a shuffle."""
+    winner = F.when(F.lit(False), F.lit(None).cast("struct<rule_id: bigint, topic: string>"))
+    for rule in listed:
+        holds = F.lit(True) if rule.department is None else F.col("_department") == rule.department
+        if rule.price_above is not None:
+            holds &= is_above(F.col("price"), rule.price_above)
+        outcome = F.struct(F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.topic).alias("topic"))
+        winner = winner.when(holds, outcome)
+    return with_computed_once(purchases, "_winner", winner)
 
 
-def _first(entries: Column | str, holds: Callable[[Column], Column]) -> Column:
-    return F.get(F.filter(entries, holds), 0)
+def _sweep_by_price(purchases: DataFrame, route_rules: DataFrame) -> DataFrame:
+    """Find each purchase's ``_winner`` among any number of rules.
+
+    Rules and purchases are lined up by price, and a purchase takes the lowest rule that lies before
+    it: first among the rules of its department, then among those that name none.
+    """
+    bounds = route_rules.select(
+        F.col("department").alias("_department"),
+        F.col("price_above").alias("_price"),
+        F.struct("rule_id", "topic").alias("_rule"),
+    )
+    # Null sorts first. So a rule without a price precedes all purchases, and a purchase, which has
+    # no ``_rule``, precedes a rule of its own price. Like NaN, -Infinity is above nothing.
+    purchases = purchases.withColumn("_price", F.nanvl("price", F.lit(-math.inf)))
+    for name, scope in [("_own", F.isnotnull("_department")), ("_any", F.isnull("_department"))]:
+        line_up = checkpoint(purchases.unionByName(bounds.where(scope), allowMissingColumns=True))
+        purchases = (
+            Ordering(line_up, ["_department"], ["_price", "_rule"])
+            .scan(line_up, **{name: running_min(F.col("_rule"))})
+            .where(F.isnull("_rule"))
+            .withColumn("_department", F.lit(None).cast("string"))
+        )
+    return purchases.withColumn("_winner", F.least("_own", "_any"))
 
 
 def route_by_rules(masked: DataFrame, route_rules: DataFrame) -> DataFrame:
@@ -32,25 +63,14 @@ def route_by_rules(masked: DataFrame, route_rules: DataFrame) -> DataFrame:
 
     A rule names a department, a price to exceed, both or neither.
     """
-    fields = ("rule_id", "price_above", "topic")
-    specific = _listed_by(
-        route_rules.where(F.isnotnull("department")), fold_case("department"), "_rules", *fields
-    )
-    general = route_rules.where(F.isnull("department")).agg(
-        F.sort_array(F.collect_list(F.struct(*fields)))
-    )
-
-    def price_holds(rule: Column) -> Column:
-        return rule.price_above.isNull() | is_above(F.col("price"), rule.price_above)
-
-    keyed = masked.withColumn("_match", fold_case("department"))
-    candidates = lookup_join(keyed, specific, ["_match"], ["record_id"], "left")
-    winner = F.least(_first("_rules", price_holds), _first("_general", price_holds))
-    return (
-        with_computed_once(candidates.withColumn("_general", general.scalar()), "_winner", winner)
-        .where(F.isnotnull("_winner"))
-        .select(*masked.columns, "_winner.rule_id", "_winner.topic")
-    )
+    route_rules = route_rules.withColumn("department", fold_case("department"))
+    purchases = masked.withColumn("_department", fold_case("department"))
+    listed = route_rules.orderBy("rule_id").take(MAX_INLINE_RULES + 1)
+    if len(listed) <= MAX_INLINE_RULES:
+        decided = _try_each_rule(purchases, listed)
+    else:
+        decided = _sweep_by_price(purchases, route_rules)
+    return decided.where(F.isnotnull("_winner")).select(*masked.columns, "_winner.*")
 
 
 def watched_purchases(purchases: DataFrame, watch_list: DataFrame) -> DataFrame:
@@ -61,13 +81,13 @@ def watched_purchases(purchases: DataFrame, watch_list: DataFrame) -> DataFrame:
         begun = period.watch_from.isNull() | (period.watch_from <= date)
         return begun & (period.watch_until.isNull() | (date < period.watch_until))
 
-    periods = _listed_by(
-        watch_list, fold_case("employee_id"), "_periods", "watch_id", "watch_from", "watch_until"
-    )
-    keyed = purchases.withColumn("_match", fold_case("employee_id"))
-    listed = lookup_join(keyed, periods, ["_match"], ["record_id"])
+    # With an employee's periods in one row, the join multiplies nothing.
+    employee = fold_case("employee_id").alias("_employee")
+    periods = F.sort_array(F.collect_list(F.struct("watch_id", "watch_from", "watch_until")))
+    watched = watch_list.groupBy(employee).agg(periods.alias("_periods"))
+    listed = lookup_join(purchases.select("*", employee), watched, ["_employee"], ["record_id"])
     return (
-        with_computed_once(listed, "watch_id", _first("_periods", covers)["watch_id"])
+        with_computed_once(listed, "watch_id", F.get(F.filter("_periods", covers), 0)["watch_id"])
         .where(F.isnotnull("watch_id"))
         .select(*purchases.columns, "watch_id")
     )
@@ -83,6 +103,8 @@ def unrouted_departments(purchases: DataFrame) -> DataFrame:
     return (
         each_record_once(dropped, "department", "store_id")
         .groupBy("department")
-        .agg(F.count("*").alias("purchase_count"), F.count_distinct("store_id").alias("store_count"))
+        .agg(
+            F.count("*").alias("purchase_count"), F.count_distinct("store_id").alias("store_count")
+        )
         .withColumn("near_topic", F.coalesce(*near))
     )

@@ -9,8 +9,9 @@ from tillflow.functions import cards, money, rules
 from tillflow.functions.times import MILLISECOND, MINUTE, micros_between, utc_month, whole_units
 from tillflow.operators.equality import purchase_fingerprint
 from tillflow.scale import ordered
-from tillflow.scale.groups import each_record_once, first_rows
+from tillflow.scale.groups import each_record_once, first_rows, without_repeats
 from tillflow.scale.joins import salted_join, with_group_values
+from tillflow.scale.partitions import with_computed_once
 
 DOUBLE_CHARGE_TIME = MINUTE
 STORE_HOP_TIME = 10 * MINUTE
@@ -32,12 +33,13 @@ def card_leaks(purchases: DataFrame) -> DataFrame:
     return leaks.distinct()
 
 
-def _soon_after_previous(records: DataFrame, key: str, within: int, *carry: str) -> DataFrame:
+def _soon_after_previous(deliveries: DataFrame, key: str, within: int, *carry: str) -> DataFrame:
     """The records dated at most ``within`` after the ``previous`` one of their key."""
     order = ["purchase_date", "record_id"]
     gap = micros_between("previous.purchase_date", "purchase_date")
     return (
-        ordered.in_order(records, [key], order, previous=ordered.previous(*order, *carry))
+        ordered.Ordering(deliveries, [key], order)
+        .scan(without_repeats(deliveries), previous=ordered.previous(*order, *carry))
         .where(gap <= within)
         .withColumn("previous_record_id", F.col("previous.record_id"))
         .withColumn("gap_ms", whole_units(gap, MILLISECOND))
@@ -46,36 +48,37 @@ def _soon_after_previous(records: DataFrame, key: str, within: int, *carry: str)
 
 def double_charges(purchases: DataFrame) -> DataFrame:
     """The records that follow an equal purchase within a minute: re-sent, or rung up twice."""
-    records = each_record_once(
-        purchases.where(rules.has_card() & rules.is_dated()),
+    deliveries = purchases.where(rules.has_card() & rules.is_dated()).select(
+        "record_id",
         purchase_fingerprint().alias("fingerprint"),
         "purchase_date",
         money.amount().alias("amount"),
     )
     same_date = F.col("previous.purchase_date") == F.col("purchase_date")
     kind = F.when(same_date, "resent").otherwise("rung_twice").alias("kind")
-    return _soon_after_previous(records, "fingerprint", DOUBLE_CHARGE_TIME).select(
+    return _soon_after_previous(deliveries, "fingerprint", DOUBLE_CHARGE_TIME).select(
         "record_id", "previous_record_id", "gap_ms", kind, "amount"
     )
 
 
 def store_hops(purchases: DataFrame) -> DataFrame:
     """The uses of a card that come within ten minutes of its last use, in another store."""
-    card = cards.card_identity("card_number")
-    records = each_record_once(
-        purchases.where(rules.is_dated() & F.isnotnull("store_id") & card.isNotNull()),
-        card.alias("card"),
+    placed = purchases.where(rules.is_dated() & F.isnotnull("store_id"))
+    uses = with_computed_once(placed, "card", cards.card_identity("card_number"))
+    deliveries = uses.where(F.isnotnull("card")).select(
+        "record_id",
+        "card",
         "purchase_date",
         "store_id",
         cards.masked_card("card_number").alias("masked_card"),
     )
-    return (
-        _soon_after_previous(records, "card", STORE_HOP_TIME, "store_id")
+    hops = (
+        _soon_after_previous(deliveries, "card", STORE_HOP_TIME, "store_id")
         .withColumn("previous_store_id", F.col("previous.store_id"))
         .where(F.col("previous_store_id") != F.col("store_id"))
-        .select(
-            "record_id", "store_id", "previous_record_id", "previous_store_id", "gap_ms", "masked_card"
-        )
+    )
+    return hops.select(
+        "record_id", "store_id", "previous_record_id", "previous_store_id", "gap_ms", "masked_card"
     )
 
 
@@ -128,9 +131,10 @@ def price_deviations(purchases: DataFrame) -> DataFrame:
     ).withColumn("month", utc_month("purchase_date"))
     is_watched = rules.by_watched_employee()
     watched = each_record_once(priced.where(is_watched), *market, "price")
-    peers = each_record_once(priced.where(~is_watched.eqNullSafe(True)), *market, "price")
+    peers = priced.where(~is_watched.eqNullSafe(True))
     usual = (
-        ordered.with_ranks(peers, market, "price")
+        ordered.Ordering(peers, market, ["price"])
+        .ranks(each_record_once(peers, *market, "price"))
         .groupBy(*market)
         .agg(
             F.sum("frequency").alias("peer_count"),

@@ -51,9 +51,9 @@ def daily_customer_sketches(purchases: DataFrame) -> DataFrame:
 
 def customer_reach(sketches: DataFrame, days: int = 28) -> DataFrame:
     """Distinct customers per store on each day and in the ``days`` that end with it."""
-    period = (
-        Window.partitionBy("store_id").orderBy(F.unix_date("purchase_day")).rangeBetween(1 - days, 0)
-    )
+    # Even the busiest store has only one row per day.
+    calendar = Window.partitionBy("store_id").orderBy(F.unix_date("purchase_day"))
+    period = calendar.rangeBetween(1 - days, 0)
     return sketches.select(
         "store_id",
         "purchase_day",
@@ -72,7 +72,10 @@ def add_to_tallies(
     """
     tally, is_total = F.col("tally"), F.isnull(keys[0])
     counted = rows.groupingSets([keys, []], *keys).agg(F.count("*").alias("tally"))
-    merged = checkpoint(summary.unionByName(counted).groupBy(*keys).agg(F.sum(tally).alias("tally")))
+    merged = checkpoint(
+        summary.unionByName(counted).groupBy(*keys).agg(F.sum(tally).alias("tally"))
+    )
+    # All tallies are lowered by the highest one for which there is no counter.
     highest = merged.where(~is_total).groupBy("tally").count().orderBy(tally.desc())
     decrement, taken = 0, 0
     for height, tallies in highest.take(counters + 1):

@@ -13,40 +13,67 @@ from tillflow.sources.tables import read_purchases
 def zip_item_daily_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the table of daily demand by zip code and item."""
+    """Replace the table of daily demand by zip code and item.
+
+    Sales and refunds are summed apart. Amounts that are NaN or infinite are only counted.
+    """
     daily = demand.daily_demand(read_purchases(spark, data_dir))
     return store(daily, f"{output_folder(spark, output_dir)}/daily_demand")
 
 
 def top_items_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each zip code's five most bought items and how much more popular they are there."""
+    """List each zip code's five most bought items and how much more popular they are there.
+
+    Refunds are left out. Lift is the item's share of the zip code's records over its share of all
+    records.
+    """
     return demand.top_items(read_purchases(spark, data_dir))
 
 
 def department_store_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report takings by branch and store, with subtotals for each and a grand total."""
+    """Report takings by branch and store, with subtotals for each and a grand total.
+
+    Departments without a branch are reported as "other". The grain tells a subtotal from the group
+    of records without a store.
+    """
     return demand.takings_cube(read_purchases(spark, data_dir))
 
 
 def basket_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of items that are bought in one checkout, with their lift."""
+    """Find the pairs of items that are bought in one checkout, with their lift.
+
+    A checkout is one customer, store and instant. A pair is listed from three checkouts on, and its
+    lift is how many times more often it occurs than chance would have it.
+    """
     return baskets.item_pairs(read_purchases(spark, data_dir))
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all sets of items, of any size, that are often bought in one checkout."""
+    """Find all sets of items, of any size, that are often bought in one checkout.
+
+    A set of two or more items is listed if at least three checkouts, and one in a thousand, hold
+    it.
+    """
     return baskets.item_sets(read_purchases(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of purchase amounts in each branch and overall."""
+    """Estimate the spread of purchase amounts in each branch and overall.
+
+    Gives six percentiles of the finite amounts. Each is a real amount whose rank is off by at most
+    one part in ten thousand.
+    """
     return sketches.amount_quantiles(read_purchases(spark, data_dir))
 
 
 def approx_rolling_customer_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a customer sketch per store and day, and estimate daily and 28-day reach from them."""
+    """Store a customer sketch per store and day, and estimate daily and 28-day reach from them.
+
+    Reach is the number of distinct customers. A sketch takes at most 8 kB, and its estimates have a
+    standard error of about 1.2%.
+    """
     daily = sketches.daily_customer_sketches(read_purchases(spark, data_dir))
     stored = store(daily, f"{output_folder(spark, output_dir)}/customer_sketches")
     return sketches.customer_reach(stored)

@@ -100,7 +100,11 @@ def merge_by_time_key(purchases: DataFrame, root: str) -> DataFrame:
 def reward_balance_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add newly earned points to each account's saved balance, crediting no record twice."""
+    """Add newly earned points to each account's saved balance, crediting no record twice.
+
+    One row per account, marked as inserted if it had no saved balance, as kept if it bought
+    nothing, and otherwise as updated.
+    """
     return merge_balances(
         read_purchases(spark, data_dir),
         read_table(spark, data_dir, "reward_balances"),
@@ -111,7 +115,11 @@ def reward_balance_merge(
 def security_table_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the watched employee's purchases into the security table, saving nothing twice."""
+    """Merge the watched employee's purchases into the security table, saving nothing twice.
+
+    An entry is a date, an employee and an item. Its origin says whether the earlier table held it
+    or a merge inserted it.
+    """
     return merge_security_entries(
         read_purchases(spark, data_dir),
         read_table(spark, data_dir, "security_records"),
@@ -122,7 +130,11 @@ def security_table_merge(
 def purchases_latest_by_time_key(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep one purchase per time key, and show how many others a keyed store would lose."""
+    """Keep one purchase per time key, and show how many others a keyed store would lose.
+
+    Lines of one checkout share a millisecond and so a key. The latest arrival wins, then the
+    highest record id, in whatever order the loads come.
+    """
     latest = merge_by_time_key(read_purchases(spark, data_dir), output_folder(spark, output_dir))
     shown = ["masked_card", "item_purchased", "quantity", "price", "store_id"]
     return latest.select("time_key", "record_id", *shown, "replaced_count")

@@ -17,7 +17,9 @@ def _messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_transactions(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
     """Decode every message into a typed purchase and a status.
 
-    A malformed value fails the run only if ``fail_fast`` is set.
+    The status is ok, null_value or malformed_json. A missing quantity or price reads as 0, quoted
+    numbers are accepted, and a date may be epoch milliseconds, ISO text or English text. Cards are
+    not masked yet. A malformed value fails the run only if ``fail_fast`` is set.
     """
     decode = decoding.decode_or_fail if fail_fast else decoding.decode_messages
     decoded = decode(_messages_to_parse(spark, data_dir))
@@ -25,39 +27,62 @@ def decode_transactions(spark: SparkSession, data_dir: str, fail_fast: bool = Fa
 
 
 def decode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which messages a strict decoder would reject, and why."""
+    """Say which messages a strict decoder would reject, and why.
+
+    Besides null and malformed values it objects to English dates, to objects or arrays in text
+    fields, and to unknown names, which it lists. Run it before tightening a consumer.
+    """
     return decoding.check_strictly(_messages_to_parse(spark, data_dir))
 
 
-def decode_fail_fast(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+def decode_fail_fast(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
     """Show where a decoder that stops at a malformed value would halt in each partition.
 
-    With ``fail``, the run does stop there, and the error names the partition and offset.
+    One row per partition, with the messages decoded before the halt and those held up behind it.
+    With ``fail_fast``, the run does stop there, and the error names the partition and offset.
     """
     halts = quality.partition_halts(_messages_to_parse(spark, data_dir))
-    return decoding.fail_at(halts, "stop_offset") if fail else halts
+    return decoding.fail_at(halts, "stop_offset") if fail_fast else halts
 
 
 def output_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every message of each partition, so that none goes missing unnoticed."""
+    """Account for every message of each partition, so that none goes missing unnoticed.
+
+    Messages split into null, malformed, cardless and accepted ones. The accepted ones split once by
+    price and once by department, and each split adds up to its whole.
+    """
     return quality.reconciliation(_messages_to_parse(spark, data_dir))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect schema drift by listing the names and JSON types that producers really send."""
+    """Detect schema drift by listing the names and JSON types that producers really send.
+
+    Every value that is a JSON object counts, even one whose fields cannot be read. One row per
+    top-level name and type, with the first and last arrival that had it.
+    """
     return quality.field_profile(_messages_to_parse(spark, data_dir))
 
 
 def date_format_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which stores still send which date form, so that they can be moved to one."""
+    """Show which stores still send which date form, so that they can be moved to one.
+
+    One row per store and form (epoch, iso, english or none) among the well-formed messages.
+    """
     return quality.date_forms_by_store(_messages_to_parse(spark, data_dir))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each partition of the input topic for gaps, disorder, size and key skew."""
+    """Check each partition of the input topic for gaps, disorder, size and key skew.
+
+    A message is compared with the one at the next lower offset. Values are measured, not decoded.
+    """
     return quality.partition_health(read_messages(spark, data_dir))
 
 
 def arrival_delay_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each store's purchases arrive and how often its clocks run ahead."""
+    """Measure how late each store's purchases arrive and how often its clocks run ahead.
+
+    Gives the exact median, 99th percentile and maximum of the delay, and counts the records that
+    came before their purchase date or more than an hour after it.
+    """
     return quality.arrival_delays(read_purchases(spark, data_dir))

@@ -53,24 +53,38 @@ def security_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_topic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode all five topics as one feed of topic, key bytes in hex, and JSON value."""
+    """Encode all five topics as one feed of topic, key bytes in hex, and JSON value.
+
+    This is the form that consumers get: nulls are written, dates are epoch milliseconds, and NaN
+    and the infinities are quoted.
+    """
     return encoding.topic_feed(_masked_to_render(spark, data_dir), "record_id").select(
         "record_id", "topic", F.hex("key").alias("key_hex"), F.col("value").alias("payload")
     )
 
 
 def encode_sparse_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode purchases, patterns and rewards as JSON without nulls and with English dates."""
+    """Encode purchases, patterns and rewards as JSON without nulls and with English dates.
+
+    Each purchase gives three rows. A record with NaN or an infinity has no payload in this form.
+    """
     return encoding.sparse_records(_masked_to_render(spark, data_dir), "record_id")
 
 
 def record_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each purchase, pattern and reward as the console and the logs show them."""
+    """Render each purchase, pattern and reward as the console and the logs show them.
+
+    A record prints like ``PurchasePattern{zipCode='01234', item='Mug', date=null, amount=5.0}``.
+    """
     return encoding.text_forms(_masked_to_render(spark, data_dir), "record_id")
 
 
 def distinct_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse purchases, with or without a card, that are equal in every field but the date."""
+    """Collapse purchases, with or without a card, that are equal in every field but the date.
+
+    Each class comes with its earliest date and its number of rows. Cards are compared, and shown,
+    unmasked.
+    """
     return equality.collapse_purchases(read_purchases(spark, data_dir))
 
 
@@ -87,7 +101,10 @@ def distinct_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_purchase_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the archive of masked purchases. Those without a card go to a quarantine table."""
+    """Replace the archive of masked purchases. Those without a card go to a quarantine table.
+
+    Only the fourth group of a card number is kept; all other columns are copied as they are.
+    """
     root = output_folder(spark, output_dir)
     purchases = read_purchases(spark, data_dir)
     cardless = purchases.where(~rules.has_card()).drop("card_number")
@@ -96,7 +113,11 @@ def masked_purchase_archive(
 
 
 def route_by_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each masked purchase to the topic folder that its first matching rule names."""
+    """Write each masked purchase to the topic folder that its first matching rule names.
+
+    Rules are tried from the lowest id. Each may ask for a department, in any case, and for a price
+    above a bound. A purchase that meets no rule is dropped.
+    """
     routed = routing.route_by_rules(
         _masked(spark, data_dir), read_table(spark, data_dir, "route_rules")
     )
@@ -107,5 +128,9 @@ def route_by_rules(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def unrouted_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the department branch drops, and which spellings were likely meant for a topic."""
+    """Show what the department branch drops, and which spellings were likely meant for a topic.
+
+    One row per spelling, counting each record once. A spelling is near a topic if at most two
+    single-character edits lead there.
+    """
     return routing.unrouted_departments(read_purchases(spark, data_dir))

@@ -15,7 +15,7 @@ from tillflow.operators.validation import accepted, dead_letters, screen
 from tillflow.scale.groups import latest_rows
 from tillflow.scale.partitions import use_all_cores
 from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, MESSAGE_ID_SCHEMA
-from tillflow.session import checkpoint, output_folder, run_together
+from tillflow.session import checkpoint, output_folder, run_together, written_out
 from tillflow.sinks.tables import DailyTable, KeyedTable, store
 from tillflow.sources.tables import read_messages, read_table
 
@@ -33,8 +33,8 @@ def reload_days(
     if last_day:
         messages = messages.where(arrival < utc_midnight(F.date_add(F.lit(last_day), 1)))
 
-    # Ranges of arrival time give each task few days to write, and a busy day many tasks.
-    screened = screen(messages.repartitionByRange(arrival, *MESSAGE_ID)).persist()
+    # A retained topic lies roughly in order of arrival, so each task has few days to write.
+    screened = written_out(screen(use_all_cores(messages, "arrived_at", *MESSAGE_ID)))
     contents = {
         name: output_records(accepted(screened), name, *MESSAGE_ID, arrival) for name in OUTPUTS
     }
@@ -44,11 +44,7 @@ def reload_days(
         dated = rows.withColumn("arrival_day", utc_day(arrival))
         tables[name] = DailyTable(spark, f"{root}/daily_{name}", dated.schema, "arrival_day")
         writes.append(partial(tables[name].replace_days, dated, first_day, last_day))
-    try:
-        screened.count()
-        run_together(spark, writes)
-    finally:
-        screened.unpersist()
+    run_together(spark, writes)
     return tables
 
 
@@ -59,7 +55,11 @@ def transaction_fanout_backfill(
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
 ) -> DataFrame:
-    """Reprocess arrival days of the retained topic into typed tables, and list what they hold."""
+    """Reprocess arrival days of the retained topic into typed tables, and list what they hold.
+
+    The six outputs and the rejected messages each get a table with a folder per UTC arrival day.
+    The chosen days, by default all, are replaced, and the other days stay as they are.
+    """
     root = output_folder(spark, output_dir)
     tables = reload_days(read_messages(spark, data_dir), root, first_day, last_day)
     contents = run_together(spark, [table.read for table in tables.values()])
@@ -132,7 +132,11 @@ def redrive(rejected: DataFrame, repairs: DataFrame, root: str) -> DataFrame:
 def dead_letter_redrive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run rejected messages again with their corrected payloads and track which are recovered."""
+    """Run rejected messages again with their corrected payloads and track which are recovered.
+
+    Only a message's latest repair is tried. One row per rejected message: unrepaired,
+    still_rejected, or recovered with its account, amount and masked card.
+    """
     screened = screen(use_all_cores(read_messages(spark, data_dir)))
     return redrive(
         dead_letters(screened).where("blocks_all"),

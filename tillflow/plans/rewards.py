@@ -12,43 +12,71 @@ from tillflow.sources.tables import read_purchases
 
 
 def reward_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up the points of every reward account."""
+    """Add up the points of every reward account.
+
+    An account is "last name,first name". Each record with a card earns its amount without the
+    fraction, once, and a refund takes points away.
+    """
     return rewards.account_totals(read_purchases(spark, data_dir))
 
 
 def reward_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every reward record the points that its account had gathered by then."""
+    """Give every reward record the points that its account had gathered by then.
+
+    Records of one instant share a total, and undated records come before all others.
+    """
     return rewards.running_totals(read_purchases(spark, data_dir))
 
 
 def reward_days_since_last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every reward record the days since its account's previous checkout."""
+    """Give every reward record the days since its account's previous checkout.
+
+    Days are whole 24-hour periods. A first or an undated purchase has no previous date and 0 days.
+    """
     return rewards.days_since_last_purchase(read_purchases(spark, data_dir))
 
 
 def reward_monthly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten accounts that earned the most points in each month."""
+    """List the ten accounts that earned the most points in each month.
+
+    Months are UTC months of the purchase date. Accounts with equal points are placed by name.
+    """
     return rewards.monthly_leaders(read_purchases(spark, data_dir))
 
 
 def reward_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts that pool namesakes, and split their points by customer."""
+    """Find the accounts that pool namesakes, and split their points by customer.
+
+    One row per customer id of each account that has several, beside the account's own totals.
+    """
     return rewards.shared_accounts(read_purchases(spark, data_dir))
 
 
 def reward_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many accounts keep buying in the months after they first appear."""
+    """Show how many accounts keep buying in the months after they first appear.
+
+    Months go by arrival, which a wrong till clock cannot shift. One row per cohort and later month
+    in which any of its accounts bought.
+    """
     return rewards.cohort_retention(read_purchases(spark, data_dir))
 
 
 def customer_name_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the versions of each customer's name, as every change moves them to a new account."""
+    """Store the versions of each customer's name, as every change moves them to a new account.
+
+    A version lasts from the arrival of its first record until that of the next version's first; the
+    last stays open. A name that comes back starts a new version.
+    """
     history = rewards.name_history(read_purchases(spark, data_dir))
     return store(history, f"{output_folder(spark, output_dir)}/name_history")
 
 
 def shared_card_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customers that shared cards connect, so that their rewards can be pooled."""
+    """Group the customers that shared cards connect, so that their rewards can be pooled.
+
+    A card is its 13 or more digits, whatever separates them, and links carry on through chains of
+    any length. A household is named after its lowest customer id. No card number is shown.
+    """
     return households(read_purchases(spark, data_dir))

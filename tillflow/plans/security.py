@@ -9,30 +9,54 @@ from tillflow.sources.tables import read_purchases
 
 
 def card_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find card numbers that survive masking, in the kept group or in any other text."""
+    """Find card numbers that survive masking, in the kept group or in any other text.
+
+    A leak is a run of 13 or more digits, in which a space or a hyphen may part two digits. One row
+    per record and column with leaks; the digits themselves are not shown.
+    """
     return security.card_leaks(read_purchases(spark, data_dir))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag purchases that repeat an equal purchase within a minute."""
+    """Flag purchases that repeat an equal purchase within a minute.
+
+    Purchases are equal if only their dates differ. A repeat with the very same date was re-sent; a
+    later one was rung up twice.
+    """
     return security.double_charges(read_purchases(spark, data_dir))
 
 
 def card_store_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when one card is used in two stores within ten minutes."""
+    """Raise an alert when one card is used in two stores within ten minutes.
+
+    Each use is compared with the card's use just before it. A card is its 13 or more digits, and is
+    shown only masked.
+    """
     return security.store_hops(read_purchases(spark, data_dir))
 
 
 def employee_refund_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose for the watch list the cashiers who refund far more often than their colleagues."""
+    """Propose for the watch list the cashiers who refund far more often than their colleagues.
+
+    One row per store and cashier. A cashier is flagged with at least three refunds and more than
+    three times the refund rate of the rest of the store.
+    """
     return security.refund_outliers(read_purchases(spark, data_dir))
 
 
 def security_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the watched employee's prices with what the other cashiers charged."""
+    """Compare the watched employee's prices with what the other cashiers charged.
+
+    The usual price is the exact lower median of the others' prices for the item in that UTC month,
+    in any store. Only finite prices above zero take part.
+    """
     return security.price_deviations(read_purchases(spark, data_dir))
 
 
 def security_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a repeatable random sample of twenty purchases per cashier for inspection."""
+    """Draw a repeatable random sample of twenty purchases per cashier for inspection.
+
+    Every dated record with a card is equally likely, however often it was delivered. The same seed
+    gives the same sample.
+    """
     return security.audit_sample(read_purchases(spark, data_dir), seed=seed)

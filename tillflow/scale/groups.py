@@ -7,15 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.money import is_negative_zero
 
-def each_record_once(purchases: DataFrame, *columns: Column | str) -> DataFrame:
-    """Select ``record_id`` and these columns, without the repeated deliveries of a record.
 
-    Repeats are exact copies, so the other columns may join the grouping key, which allows a hash
-    aggregate. Doubles stay out of it because grouping turns -0.0 into 0.0.
-    """
-    narrow = purchases.select("record_id", *columns)
-    return narrow.dropDuplicates([name for name, kind in narrow.dtypes if kind != "double"])
+def group_exactly(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by ``keys`` and keep -0.0 apart from 0.0, into which grouping would turn it."""
+    flags = {name: f"_{name}" for name, kind in frame.select(*keys).dtypes if kind == "double"}
+    signs = [is_negative_zero(F.col(name)).alias(flag) for name, flag in flags.items()]
+    if aggregates:
+        groups = frame.groupBy(*keys, *signs).agg(*aggregates)
+    else:
+        groups = frame.select(*keys, *signs).distinct()
+    for name, flag in flags.items():
+        groups = groups.withColumn(name, F.when(F.col(flag), -0.0).otherwise(F.col(name)))
+    return groups.drop(*flags.values())
+
+
+def without_repeats(deliveries: DataFrame) -> DataFrame:
+    """Each record once. Its deliveries are exact copies, down to their ``record_id``."""
+    return group_exactly(deliveries, deliveries.columns)
+
+
+def each_record_once(purchases: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select ``record_id`` and these columns, without the repeated deliveries of a record."""
+    return without_repeats(purchases.select("record_id", *columns))
 
 
 def first_rows(

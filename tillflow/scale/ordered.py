@@ -1,9 +1,9 @@
 """Window functions over keys of any size.
 
-``Window.partitionBy(key)`` sorts all rows of a key in one task. Here the rows are cut into slices
-of equal size by (key, order), so a hot key spans as many slices as it needs. Each slice is
-windowed by itself and corrected with a summary of the key's other slices. Only the first and the
-last key of a slice can continue elsewhere, so there are at most two corrections per slice.
+``Window.partitionBy(key)`` sorts all rows of a key in one task. Here a sample shows which keys are
+too large for that and where to cut them. Each slice of such a key is windowed by itself and then
+corrected with a summary of the key's other slices. The sample decides only how the work is spread,
+never the result, and the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillflow.session import checkpoint
+from tillflow.scale.partitions import shuffle_partitions
+
+SLICES_PER_PARTITION = 4
+SAMPLED_ROWS_PER_SLICE = 25
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -25,151 +28,166 @@ class Scan(NamedTuple):
     within: Callable[[WindowSpec], Column]
     """The answer from the row's own slice, given the window over that slice."""
     summary: Callable[[Column], Column]
-    """The aggregate that other slices need of this one, given the sort key."""
+    """The aggregate that other slices need of this one, given a row's place in the order."""
     across: Callable[[Column, WindowSpec], Column]
     """The correction for a slice, given the summary and the window over the key's slices."""
     combine: Callable[[Column, Column], Column]
-    """The final answer from the slice's own answer and its correction, which may be null."""
+    """The final answer from the slice's own answer and its correction. Either may be null."""
+
+
+def _on_a_cut() -> Column:
+    """Odd slices hold the rows that equal a cut point, even ones the rows between two."""
+    return F.col("_slice") % 2 == 1
 
 
-def _plus(value: Column, correction: Column) -> Column:
-    return F.coalesce(value, F.lit(0)) + F.coalesce(correction, F.lit(0))
+def _plus(left: Column, right: Column) -> Column:
+    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
 
 def _running(value: Column, aggregate: Callable, combine: Callable) -> Scan:
-    return Scan(
-        lambda rows: aggregate(value).over(rows.rowsBetween(_START, 0)),
-        lambda _: aggregate(value),
-        lambda summary, slices: aggregate(summary).over(slices.rowsBetween(_START, -1)),
-        combine,
-    )
+    def across(summary: Column, slices: WindowSpec) -> Column:
+        earlier = aggregate(summary).over(slices.rowsBetween(_START, -1))
+        return combine(earlier, F.when(_on_a_cut(), summary))
+
+    return Scan(aggregate(value).over, lambda _: aggregate(value), across, combine)
 
 
 def _neighbour(columns: Sequence[str], shift: Callable, nearest_by: Callable) -> Scan:
     row = F.struct(*columns)
     return Scan(
-        lambda rows: shift(row).over(rows),
-        lambda sort_key: nearest_by(row, sort_key),
+        shift(row).over,
+        lambda place: nearest_by(row, place),
         lambda summary, slices: shift(summary).over(slices),
         F.coalesce,
     )
 
 
 def previous(*columns: str) -> Scan:
-    """A struct of these columns from the key's preceding row; null for its first row."""
+    """A struct of these columns from the key's preceding row. The order must have no ties."""
     return _neighbour(columns, F.lag, F.max_by)
 
 
 def following(*columns: str) -> Scan:
-    """A struct of these columns from the key's next row; null for its last row."""
+    """A struct of these columns from the key's next row. The order must have no ties."""
     return _neighbour(columns, F.lead, F.min_by)
 
 
 def running_sum(value: Column) -> Scan:
-    """The sum over the key's rows up to and including this one."""
+    """The sum over the key's rows up to this one and all that tie with it."""
     return _running(value, F.sum, _plus)
 
 
 def running_min(value: Column) -> Scan:
-    """The least non-null value of the key's rows up to and including this one."""
+    """The least non-null value of the key's rows up to this one and all that tie with it."""
     return _running(value, F.min, F.least)
 
 
 def running_max(value: Column) -> Scan:
-    """The greatest non-null value of the key's rows up to and including this one."""
+    """The greatest non-null value of the key's rows up to this one and all that tie with it."""
     return _running(value, F.max, F.greatest)
 
 
+def earlier_max(value: Column) -> Scan:
+    """The greatest value of the key's strictly earlier rows. The order must be one whole number."""
+    return Scan(
+        lambda rows: F.max(value).over(rows.rangeBetween(_START, -1)),
+        lambda _: F.max(value),
+        lambda summary, slices: F.max(summary).over(slices.rowsBetween(_START, -1)),
+        F.greatest,
+    )
+
+
 def key_sum(value: Column) -> Scan:
-    """The sum of a whole number over all rows of the key."""
+    """The sum over all rows of the key."""
     return Scan(
         lambda rows: F.sum(value).over(rows.rowsBetween(_START, _END)),
-        lambda _: F.coalesce(F.sum(value), F.lit(0)),
-        lambda summary, slices: F.sum(summary).over(slices.rowsBetween(_START, _END)) - summary,
-        _plus,
+        lambda _: F.sum(value),
+        lambda summary, slices: F.sum(summary).over(slices.rowsBetween(_START, _END)),
+        lambda own_slice, all_slices: F.coalesce(all_slices, own_slice, F.lit(0)),
     )
 
 
-def in_order(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
-) -> DataFrame:
-    """Add one column per scan, taking the rows of each key in ascending ``order``, nulls first.
+class Ordering:
+    """The rows of each key in ascending ``order``, nulls first. Null is a key like any other.
 
-    ``order`` must tell the rows of a key apart. Null is a key like any other.
+    ``like`` is counted and sampled at once to find the cut points. It need only resemble the rows
+    that will be scanned, so pass it from before any shuffle. However large it is, there are about
+    ``SLICES_PER_PARTITION`` cut points per shuffle partition, which bounds both broadcasts here.
     """
-    # Slice boundaries come from a sample, so they are fixed by a checkpoint before being reused.
-    rows = checkpoint(
-        frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    key = F.struct(*keys)
-    corrections = _corrections(rows.withColumn("_key", key), F.struct(*order), scans)
-    one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    answers = [scan.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, scan in scans.items()]
-    return (
-        rows.repartitionById(rows.rdd.getNumPartitions() or 1, "_slice")
-        .withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
-        .withColumn("_key", key)
-        .join(F.broadcast(corrections), ["_slice", "_key"], "left")
-        .select(*frame.columns, *answers)
-    )
 
-
-def _corrections(rows: DataFrame, sort_key: Column, scans: dict[str, Scan]) -> DataFrame:
-    """What the first and last key of each slice need from other slices: two rows per slice."""
-    edge_keys = (
-        rows.groupBy("_slice")
-        .agg(F.array(F.min("_key"), F.max("_key")).alias("_edges"))
-        .select("_slice", F.explode("_edges").alias("_key"))
-    )
-    slices = Window.partitionBy("_key").orderBy("_slice")
-    return (
-        rows.join(F.broadcast(edge_keys), ["_slice", "_key"], "left_semi")
-        .groupBy("_slice", "_key")
-        .agg(*[scan.summary(sort_key).alias(name) for name, scan in scans.items()])
-        .select(
-            "_slice",
-            "_key",
-            *[scan.across(F.col(name), slices).alias(f"_{name}") for name, scan in scans.items()],
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        self.keys, self.order = list(keys), list(order)
+        wanted = SAMPLED_ROWS_PER_SLICE * SLICES_PER_PARTITION * shuffle_partitions(like)
+        position = F.row_number().over(Window.partitionBy("_hash").orderBy("_place"))
+        cuts = (
+            like.sample(wanted / max(like.count(), wanted), seed=0)
+            .select(F.xxhash64(*keys).alias("_hash"), F.struct(*order).alias("_place"))
+            .withColumn("_position", position)
+            .where(F.col("_position") % SAMPLED_ROWS_PER_SLICE == 0)
+            .groupBy("_hash")
+            .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
+            .toArrow()
+        )
+        self._cuts = like.sparkSession.createDataFrame(cuts)
+        self._most_cuts = max(map(len, cuts["_cuts"]), default=0)
+
+    def sliced(self, frame: DataFrame) -> DataFrame:
+        """Number each row's ``_slice`` by binary search. It is null where the key is not cut."""
+        place, below = F.struct(*self.order), F.col("_cuts_below")
+        rows = frame.withColumns({"_hash": F.xxhash64(*self.keys), "_cuts_below": F.lit(0)})
+        rows = rows.join(F.broadcast(self._cuts), "_hash", "left")
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            step = F.when(F.get("_cuts", below + (2**bit - 1)) < place, 2**bit).otherwise(0)
+            rows = rows.withColumn("_cuts_below", below + step)
+        number = 2 * below + F.get("_cuts", below).eqNullSafe(place).cast("int")
+        return rows.select(*frame.columns, F.when(F.isnotnull("_cuts"), number).alias("_slice"))
+
+    def scan(self, frame: DataFrame, **scans: Scan) -> DataFrame:
+        """Add one column per scan."""
+        if not self._most_cuts:
+            whole_key = Window.partitionBy(*self.keys).orderBy(*self.order)
+            return frame.withColumns({name: scan.within(whole_key) for name, scan in scans.items()})
+
+        # A tie too large for one task is bound to be a cut point. The correction alone answers the
+        # rows on a cut, so they need not meet, and are scattered.
+        scatter = F.when(_on_a_cut(), F.xxhash64(*frame.columns))
+        one_slice = Window.partitionBy(*self.keys, "_slice", "_scatter").orderBy(*self.order)
+        answers = [
+            scan.combine(F.when(F.isnull("_scatter"), F.col(name)), F.col(f"_{name}")).alias(name)
+            for name, scan in scans.items()
+        ]
+        return (
+            self.sliced(frame)
+            .withColumn("_scatter", scatter)
+            .withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
+            .withColumn("_key", F.struct(*self.keys, "_slice"))
+            .join(F.broadcast(self._corrections(frame, scans)), "_key", "left")
+            .select(*frame.columns, *answers)
         )
-    )
-
-
-def as_of(
-    rows: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    row_id: str,
-    *,
-    inclusive: bool,
-    **scans: Scan,
-) -> DataFrame:
-    """Give each row running scans over the events of its key up to the row's time.
-
-    ``events`` holds one row per key and time, and ``inclusive`` says whether an event at a row's
-    very time counts. Both sides are merged into one ordered list, so no pairs are formed, and
-    ``row_id`` lets the rows of a single instant be sliced too.
-    """
-    merged = rows.withColumn("_second", F.lit(inclusive)).unionByName(
-        events.withColumn("_second", F.lit(not inclusive)), allowMissingColumns=True
-    )
-    return (
-        in_order(merged, keys, [time, "_second", row_id], **scans)
-        .where(F.col("_second") == inclusive)
-        .select(*rows.columns, *scans)
-    )
 
+    def _corrections(self, frame: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """One row per slice of a cut key, with what each scan needs from the other slices."""
+        cut_keys = F.broadcast(self._cuts.select("_hash"))
+        rows = frame.join(cut_keys, F.xxhash64(*self.keys) == F.col("_hash")).drop("_hash")
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        return (
+            self.sliced(rows)
+            .groupBy(*self.keys, "_slice")
+            .agg(*[scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()])
+            .select(
+                F.struct(*self.keys, "_slice").alias("_key"),
+                *[s.across(F.col(name), slices).alias(f"_{name}") for name, s in scans.items()],
+            )
+        )
 
-def with_ranks(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Count each distinct value of a key, as the input of :func:`exact_percentile`.
+    def ranks(self, frame: DataFrame) -> DataFrame:
+        """Count each distinct value of a key, as the input of :func:`exact_percentile`.
 
-    Adds ``frequency``, ``at_or_below`` (the key's rows up to this value) and ``population``.
-    """
-    counts = frame.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
-    frequency = F.col("frequency")
-    return in_order(
-        counts, keys, [value], at_or_below=running_sum(frequency), population=key_sum(frequency)
-    )
+        Gives ``frequency``, ``at_or_below`` (the key's rows up to this value) and ``population``.
+        """
+        counts = frame.groupBy(*self.keys, *self.order).agg(F.count("*").alias("frequency"))
+        frequency = F.col("frequency")
+        return self.scan(counts, at_or_below=running_sum(frequency), population=key_sum(frequency))
 
 
 def exact_percentile(value: str, percent: int) -> Column:

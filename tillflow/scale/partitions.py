@@ -11,10 +11,15 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle. A large input is left as it is."""
+def use_all_cores(scan: DataFrame, *ranges_of: str) -> DataFrame:
+    """Spread a scan that would leave most cores idle. A large input is never shuffled.
+
+    Rows are dealt out in turn or, given columns, by ranges of those.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartitionByRange(cores, *ranges_of) if ranges_of else scan.repartition(cores)
 
 
 def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -23,3 +28,15 @@ def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     A filter cannot be pushed below the generator that produces its column.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
+
+
+def numbered_copies(frame: DataFrame, count: Column, name: str, chunk: int = 10_000) -> DataFrame:
+    """Copy each row ``count`` times, at least once, and number the copies from 1.
+
+    The copies are made in chunks, so that one row with a huge count is shared by many tasks.
+    """
+    first = F.col(name)
+    chunks = frame.withColumn(name, F.explode(F.sequence(F.lit(1), count, F.lit(chunk))))
+    return chunks.repartition(shuffle_partitions(frame), *chunks.columns).withColumn(
+        name, F.explode(F.sequence(first, F.least(first + chunk - 1, count)))
+    )

@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow import filesystem
+
 T = TypeVar("T")
 
 SETTINGS = {
@@ -19,6 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each stream runs in a copy of the session. Isolated, it would compile all its code anew and
+    # start Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,17 +39,19 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return this application's folder under ``spark.checkpoint.dir``, which all executors reach.
+    """Return the folder named in ``spark.checkpoint.dir``, which all executors reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillflow-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="tillflow-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -58,13 +66,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def written_out(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as a Parquet table, whose true size the planner knows.
+    """Like :func:`checkpoint`, but as a Parquet table that lasts until the application ends.
 
-    A checkpoint inherits its plan's estimate, which in a loop of joins grows without bound.
+    Readers can skip columns and rows, and the planner knows its true size. A checkpoint inherits
+    its plan's estimate, which in a loop of joins grows without bound.
     """
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    path = filesystem.new_scratch_folder(spark, shared_folder(spark))
+    frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.filesystem import names_matching
 from tillflow.scale.groups import latest_rows
 
 Sink = Callable[[DataFrame, str], None]
@@ -40,13 +41,6 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else StructType([*schema])
 
 
-def _names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The file names that match a glob on any Hadoop file system, in descending order."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-    return (status.getPath().getName() for status in reversed(found))
-
-
 def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Semi or anti join in which null equals null."""
     key = F.struct(*keys)
@@ -76,20 +70,23 @@ class Table:
 
     def _attempts(self, name: str = "*") -> Iterator[Load]:
         """The loads of this name that were begun, newest first."""
-        for folder in _names_matching(self.spark, f"{self.path}/load={'?' * 10}-????-{name}"):
+        for folder in names_matching(self.spark, f"{self.path}/load={'?' * 10}-????-{name}"):
             number, extent, load_name = folder.removeprefix("load=").split("-", 2)
             yield Load(int(number), extent, load_name)
 
     def _folder(self, load: Load) -> str:
         return f"{self.path}/load={load.label}"
 
-    def _is_finished(self, load: Load) -> bool:
-        return any(_names_matching(self.spark, f"{self._folder(load)}/_SUCCESS"))
+    def finished(self, name: str = "*") -> Iterator[Load]:
+        """The finished loads whose name matches a glob, superseded ones included, newest first."""
+        for load in self._attempts(name):
+            if any(names_matching(self.spark, f"{self._folder(load)}/_SUCCESS")):
+                yield load
 
     def loads(self) -> list[Load]:
         """The finished loads that make up the table now, oldest first and each name once."""
         current: dict[str, Load] = {}
-        for load in filter(self._is_finished, self._attempts()):
+        for load in self.finished():
             current[load.name] = load
             if load.extent == "full":
                 break
@@ -97,7 +94,7 @@ class Table:
 
     def has(self, name: str = "*") -> bool:
         """Whether a load of this name, or by default of any name, has been finished."""
-        return any(map(self._is_finished, self._attempts(name)))
+        return any(self.finished(name))
 
     def _write(self, rows: DataFrame, extent: str, name: str | None) -> None:
         if name is None:
@@ -195,7 +192,7 @@ class KeyedTable:
         self.versions.append(changes, name)
 
     def merge(self, additions: DataFrame, aggregates: Sequence[Column], name: str) -> None:
-        """Upsert the ``aggregates`` over each key's one row of ``additions`` and its stored row."""
+        """Upsert the ``aggregates`` of each key's stored row and its one row of ``additions``."""
         if not self.is_new():
             stored = self.read(lambda rows: _same_key(rows, additions, self.keys, "left_semi"))
             additions = stored.unionByName(additions).groupBy(*self.keys).agg(*aggregates)
@@ -208,8 +205,8 @@ class KeyedTable:
         aggregates: Sequence[Column],
     ) -> None:
         """Merge in a summary of every load of ``journal`` that has not been merged yet."""
-        names = [load.name for load in self.versions.loads()]
-        done = max((int(n.split("-")[1]) for n in names if n.startswith("journal-")), default=0)
+        merged = next(self.versions.finished("journal-*"), None)
+        done = int(merged.name.removeprefix("journal-")) if merged else 0
         pending = [load for load in journal.loads() if load.number > done]
         if pending:
             additions = summarise(journal.scan(pending).drop("load"))
@@ -224,8 +221,9 @@ class DailyTable:
         self.day = day
 
     def replace_days(self, rows: DataFrame, first: dt.date | None, last: dt.date | None) -> None:
-        """Make ``rows`` all that the table holds from ``first`` to ``last``; None is an open end."""
-        self.versions.append(rows, f"{first or ''}_{last or ''}_{uuid.uuid4().hex}")
+        """Make ``rows`` all the table holds from ``first`` to ``last``; None is an open end."""
+        write = self.versions.append if first or last else self.versions.replace
+        write(rows, f"{first or ''}_{last or ''}_{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         """Each day from the newest load that covers it. The other folders are not opened."""

@@ -8,7 +8,7 @@ from tillflow.schemas import TABLES
 
 # The session setting that limits the input of one micro-batch, and its default for each core.
 BATCH_BYTES_SETTING = "spark.tillflow.maxBytesPerBatch"
-BATCH_BYTES_PER_CORE = 256 * 1024**2
+BATCH_BYTES_PER_CORE = 128 * 1024**2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

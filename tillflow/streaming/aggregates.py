@@ -54,14 +54,18 @@ def live_balances(purchases: DataFrame, snapshots: DataFrame) -> DataFrame:
 def reward_accumulator_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep reward balances live by adding each arriving purchase to its account's total."""
-    root = output_folder(spark, output_dir)
+    """Keep reward balances live by adding each arriving purchase to its account's total.
+
+    An account opens with its latest saved balance, and a record is credited once however often it
+    is delivered. One row per account that has bought, with the points of its latest arrival.
+    """
+    root = f"{output_folder(spark, output_dir)}/reward_accumulator"
     changes = live_balances(
         stream_table(spark, data_dir, "purchase_records"),
         stream_table(spark, data_dir, "reward_balances"),
     )
-    balances = KeyedTable(spark, f"{root}/live_balances", changes.schema, ["reward_id"])
-    run_stream(changes, [balances.upsert], root, "live_balances", output_mode="update")
+    balances = KeyedTable(spark, f"{root}/balances", changes.schema, ["reward_id"])
+    run_stream(changes, [balances.upsert], root, output_mode="update")
     return balances.read()
 
 
@@ -85,13 +89,15 @@ def sliding_demand(
 def zip_demand_sliding_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track demand per zip code over 24-hour windows that advance every six hours."""
-    root = output_folder(spark, output_dir)
+    """Track demand per zip code over 24-hour windows that advance every six hours.
+
+    Each dated record with a card counts once in each of its four windows, however late it comes.
+    Changed windows are upserted after every batch.
+    """
+    root = f"{output_folder(spark, output_dir)}/zip_demand"
     changes = sliding_demand(stream_table(spark, data_dir, "purchase_records"))
-    windows = KeyedTable(
-        spark, f"{root}/zip_demand", changes.schema, ["zip_code", "window_start"]
-    )
-    run_stream(changes, [windows.upsert], root, "zip_demand", output_mode="update")
+    windows = KeyedTable(spark, f"{root}/windows", changes.schema, ["zip_code", "window_start"])
+    run_stream(changes, [windows.upsert], root, output_mode="update")
     return windows.read()
 
 
@@ -108,11 +114,15 @@ def hourly_takings(records: DataFrame) -> DataFrame:
 def department_hourly_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly takings of the two branches; purchases over a day late go to a side table."""
-    root = output_folder(spark, output_dir)
+    """Keep hourly takings of the two branches; purchases over a day late go to a side table.
+
+    Lateness is a record's own time from purchase to arrival, so it does not depend on other records
+    or on batch boundaries. Late records are counted per hour but add nothing to its takings.
+    """
+    root = f"{output_folder(spark, output_dir)}/department_takings"
     hours = KeyedTable(
         spark,
-        f"{root}/department_hours",
+        f"{root}/hours",
         "topic string, hour_start timestamp, purchase_count bigint, late_count bigint, "
         + _TAKINGS_SCHEMA,
         ["topic", "hour_start"],
@@ -139,7 +149,7 @@ def department_hourly_stream(
         (micros_between("purchase_date", "arrived_at") > ALLOWED_LATENESS).alias("late"),
         *MASKED_PURCHASE.columns,
     )
-    run_stream(records, [add_to_hours, set_late_aside], root, "department_hours")
+    run_stream(records, [add_to_hours, set_late_aside], root)
     return hours.read()
 
 
@@ -151,14 +161,14 @@ def approx_frequent_patterns_stream(
     Of N rows, every pair with more than 2N / ``counters`` is listed, and each estimate falls short
     by less than N / ``counters``.
     """
-    root = output_folder(spark, output_dir)
+    root = f"{output_folder(spark, output_dir)}/frequent_patterns"
     pair = ["zip_code", "item"]
-    summary = Table(spark, f"{root}/frequent_patterns", "zip_code string, item string, tally bigint")
+    summary = Table(spark, f"{root}/summary", "zip_code string, item string, tally bigint")
 
     def add_to_summary(batch: DataFrame, load: str) -> None:
         summary.replace(sketches.add_to_tallies(summary.read(), batch, pair, counters), load)
 
     purchases = stream_table(spark, data_dir, "purchase_records").where(rules.has_card())
     patterns = purchases.select("zip_code", F.col("item_purchased").alias("item")).dropna()
-    run_stream(patterns, [add_to_summary], root, "frequent_patterns")
+    run_stream(patterns, [add_to_summary], root)
     return sketches.frequent_tallies(summary.read(), pair, counters)

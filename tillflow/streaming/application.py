@@ -31,20 +31,16 @@ RUN_SECONDS = 135
 def screen_into(
     messages: DataFrame,
     sinks: Sequence[Sink],
-    output_dir: str,
-    application_id: str = APPLICATION_ID,
+    root: str,
     run_seconds: float | None = None,
     outputs: Collection[str] = tuple(OUTPUTS),
 ) -> None:
     """Decode, screen and mask each batch of a message stream once, and hand it to every sink."""
-    run_stream(
-        messages,
-        sinks,
-        output_dir,
-        application_id,
-        run_seconds=run_seconds,
-        prepare=lambda batch: screen(use_all_cores(batch), outputs),
-    )
+
+    def screened(batch: DataFrame) -> DataFrame:
+        return screen(use_all_cores(batch), outputs)
+
+    run_stream(messages, sinks, root, run_seconds=run_seconds, prepare=screened)
 
 
 def run_application(
@@ -56,15 +52,15 @@ def run_application(
     outputs: Collection[str] = tuple(OUTPUTS),
     also: Sequence[Sink] = (print_preview,),
 ) -> OutputFolders:
-    """Decode and mask a stream of messages and write each output to its folder.
+    """Follow the input topic: decode and mask each message and write it to its outputs.
 
-    The run ends after ``run_seconds`` or, if that is None, when the present input is done. The
-    next run under the same application id goes on from there, without loss or doubles. Messages
-    that cannot reach an output go to the quarantine, and the sinks in ``also`` see every batch.
+    Outputs and progress are kept in ``<output_dir>/<application_id>``. The run ends after
+    ``run_seconds`` or, if that is None, when the present input is done. The next run under the same
+    application id goes on from there, without loss or doubles. Messages that cannot reach an output
+    go to the quarantine, and the sinks in ``also`` see every batch.
     """
-    folders = OutputFolders(messages.sparkSession, output_dir)
-    sinks = [*folders.sinks(outputs), *also]
-    screen_into(messages, sinks, output_dir, application_id, run_seconds, outputs)
+    folders = OutputFolders(messages.sparkSession, f"{output_dir}/{application_id}")
+    screen_into(messages, [*folders.sinks(outputs), *also], folders.root, run_seconds, outputs)
     return folders
 
 
@@ -79,15 +75,15 @@ def relay(
 ) -> OutputFolders:
     """Run the application on consumed broker records, handing all five topics to ``produce``.
 
-    The security table, the quarantine and the progress are kept in ``output_dir``.
+    Security table, quarantine and progress are kept in ``<output_dir>/<application_id>``.
     """
 
     def publish(screened: DataFrame, load: str) -> None:
         produce(producer_records(screened), load)
 
-    folders = OutputFolders(records.sparkSession, output_dir)
+    folders = OutputFolders(records.sparkSession, f"{output_dir}/{application_id}")
     sinks = [publish, *folders.sinks(["security"]), *also]
-    screen_into(as_messages(records), sinks, output_dir, application_id, run_seconds)
+    screen_into(as_messages(records), sinks, folders.root, run_seconds)
     return folders
 
 
@@ -96,21 +92,17 @@ def run_on_broker(spark: SparkSession, broker: Broker, output_dir: str, **run) -
     return relay(subscribe(spark, broker), producer(broker), output_dir, **run)
 
 
-def _run_on_table(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    outputs: Collection[str],
-    also: Sequence[Sink] = (),
+def _publish(
+    outputs: Collection[str], spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> OutputFolders:
-    """Take the message table to its present end. Each choice of outputs has its own progress."""
+    """Take the message table to its present end, as an application with only these outputs."""
     return run_application(
         stream_table(spark, data_dir, "txn_messages"),
         output_folder(spark, output_dir),
-        application_id=APPLICATION_ID if set(outputs) == set(OUTPUTS) else "-".join(outputs),
+        application_id="-".join([APPLICATION_ID, *outputs]),
         run_seconds=None,
         outputs=outputs,
-        also=also,
+        also=[],
     )
 
 
@@ -152,29 +144,47 @@ def delivery_audit(folders: OutputFolders) -> DataFrame:
 def transaction_fanout_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole application and list which message reached which output."""
-    return deliveries(_run_on_table(spark, data_dir, output_dir, OUTPUTS, also=[print_preview]))
+    """Run the whole application and list which message reached which output.
+
+    Every purchase with a card goes to patterns and rewards. It also goes to purchases if it is
+    dated and priced above 5.00, to coffee or electronics by its department, and to security if it
+    is dated and employee 50 rang it up. The result is read back from the stored outputs.
+    """
+    messages = stream_table(spark, data_dir, "txn_messages")
+    return deliveries(run_application(messages, output_folder(spark, output_dir), run_seconds=None))
 
 
 def patterns_topic_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish where, what, when and for how much each purchase was, without who made it."""
-    return _run_on_table(spark, data_dir, output_dir, ["patterns"]).read("patterns")
+    """Publish where, what, when and for how much each purchase was, without who made it.
+
+    Each message with a card gives one pattern under its own key. The amount is price times
+    quantity, unrounded.
+    """
+    return _publish(["patterns"], spark, data_dir, output_dir).read("patterns")
 
 
 def rewards_topic_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the points that each purchase earns for its buyer's account."""
-    return _run_on_table(spark, data_dir, output_dir, ["rewards"]).read("rewards")
+    """Publish the points that each purchase earns for its buyer's account.
+
+    The account is "last name,first name", and the points are the amount without its fraction.
+    Nothing is added up here; ``reward_accumulator_stream`` keeps the balances.
+    """
+    return _publish(["rewards"], spark, data_dir, output_dir).read("rewards")
 
 
 def purchases_topic_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the masked purchases above the price threshold, keyed by their time."""
-    folders = _run_on_table(spark, data_dir, output_dir, ["purchases"])
+    """Publish the masked purchases above the price threshold, keyed by their time.
+
+    The key is the purchase date in epoch milliseconds, as eight big-endian bytes. A purchase that
+    is dear enough but has no date cannot be keyed and is quarantined.
+    """
+    folders = _publish(["purchases"], spark, data_dir, output_dir)
     return folders.read("purchases", F.hex("key").alias("key_hex")).select(
         *MESSAGE_ID, "time_key", "key_hex", *MASKED_PURCHASE.columns
     )
@@ -183,8 +193,11 @@ def purchases_topic_stream(
 def department_topics_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish coffee and electronics purchases to their own topics; drop other departments."""
-    folders = _run_on_table(spark, data_dir, output_dir, BRANCHES)
+    """Publish coffee and electronics purchases to their own topics; drop other departments.
+
+    Case is ignored, but nothing is trimmed. A purchase without a department is quarantined.
+    """
+    folders = _publish(BRANCHES, spark, data_dir, output_dir)
     topics = [folders.read(name, F.lit(name).alias("topic")) for name in BRANCHES]
     return reduce(DataFrame.unionByName, topics)
 
@@ -192,32 +205,44 @@ def department_topics_stream(
 def security_table_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the date, employee and item of each purchase rung up by the watched employee."""
-    return _run_on_table(spark, data_dir, output_dir, ["security"]).read("security")
+    """Save the date, employee and item of each purchase rung up by the watched employee.
+
+    The table holds no names or cards. A purchase without an employee is quarantined, and so is an
+    undated one of the watched employee.
+    """
+    return _publish(["security"], spark, data_dir, output_dir).read("security")
 
 
 def dead_letter_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Set aside, with its reasons, each message that some output cannot take."""
-    folders = OutputFolders(spark, output_folder(spark, output_dir))
+    """Set aside, with its reasons, each message that some output cannot take.
+
+    A null value, malformed JSON or a null card blocks all outputs. A null department, employee or
+    date blocks only the outputs that need it. The quarantine keeps the original bytes.
+    """
+    folders = OutputFolders(spark, f"{output_folder(spark, output_dir)}/dead_letters")
     messages = stream_table(spark, data_dir, "txn_messages")
-    screen_into(messages, folders.sinks(outputs=[]), folders.root, "dead_letters")
+    screen_into(messages, folders.sinks(outputs=[]), folders.root)
     return folders.quarantine.read().select(
         *MESSAGE_ID, utf8_text(F.col("msg_key")).alias("msg_key"), "reasons", "blocks_all"
     )
 
 
 def console_feed_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, echo: bool = False
 ) -> DataFrame:
-    """Print each record of the five streams to the console log, and the first ones on screen."""
-    root = output_folder(spark, output_dir)
-    log = Table(spark, f"{root}/console_log", f"{MESSAGE_ID_SCHEMA}, label string, line string")
+    """Print every record of the five streams as a line with its stream's label and its key.
+
+    All lines go to a log table, which is the result, and the first of each stream are shown on
+    screen. With ``echo``, the executors print every line instead.
+    """
+    root = f"{output_folder(spark, output_dir)}/console_feed"
+    log = Table(spark, f"{root}/log", f"{MESSAGE_ID_SCHEMA}, label string, line string")
 
     def write_log(screened: DataFrame, load: str) -> None:
         log.append(console_lines(fan_out(accepted(screened)), *MESSAGE_ID), load)
 
     messages = stream_table(spark, data_dir, "txn_messages")
-    screen_into(messages, [write_log, print_preview], root, "console")
+    screen_into(messages, [write_log, print_all if echo else print_preview], root)
     return log.read()

@@ -45,11 +45,15 @@ def drop_resent(messages: DataFrame) -> DataFrame:
 def resent_message_filter_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pass each payload of the input topic on once, so that a retry earns no second reward."""
-    root = output_folder(spark, output_dir)
+    """Pass each payload of the input topic on once, so that a retry earns no second reward.
+
+    Messages are copies if they have the same key text and the same value bytes, in whichever
+    partition. The result names each passed message and the SHA-256 of its value.
+    """
+    root = f"{output_folder(spark, output_dir)}/resent_filter"
     passed = Table(spark, f"{root}/passed_messages", TABLES["txn_messages"])
     messages = stream_table(spark, data_dir, "txn_messages")
-    run_stream(drop_resent(messages), [passed.append], root, "resent_filter")
+    run_stream(drop_resent(messages), [passed.append], root)
     return passed.read().select(
         utf8_text(F.col("msg_key")).alias("msg_key"),
         F.sha2("msg_value", 256).alias("value_sha256"),

@@ -19,6 +19,9 @@ from tillflow.sources.tables import stream_table
 from tillflow.streaming.runner import deliver, run_stream
 
 PREMIUM_AMOUNT = 100.0
+_TIER_SCHEMA = (
+    "record_id bigint, tier string, key string, item string, masked_card string, amount double"
+)
 
 
 @dataclass(frozen=True)
@@ -75,8 +78,8 @@ def run_flows(
     """
     masked = masked_purchases(purchases).withColumnRenamed("msg_key", "key")
     if masked.isStreaming:
-        root = output_folder(purchases.sparkSession, output_dir)
-        run_stream(masked, sinks, root, application_id, run_seconds=run_seconds)
+        root = f"{output_folder(purchases.sparkSession, output_dir)}/{application_id}"
+        run_stream(masked, sinks, root, run_seconds=run_seconds)
     else:
         deliver(masked, sinks, uuid.uuid4().hex)
 
@@ -103,8 +106,7 @@ def user_function_topology(
         refund=amount < 0, premium=amount >= PREMIUM_AMOUNT, regular=amount > 0
     )
     root = output_folder(spark, output_dir)
-    schema = "record_id bigint, tier string, key string, item string, masked_card string, amount double"
-    tables = {tier: Table(spark, f"{root}/{tier}_feed", schema) for tier in tiers}
+    tables = {tier: Table(spark, f"{root}/price_tiers/{tier}", _TIER_SCHEMA) for tier in tiers}
     sinks = [
         flow.map_values(tier=F.lit(tier), item=composed("item_purchased")).to(tables[tier].append)
         for tier, flow in tiers.items()

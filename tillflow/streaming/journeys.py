@@ -15,7 +15,7 @@ from tillflow.functions import money, rules
 from tillflow.functions.times import DAY, period_number
 from tillflow.operators import journeys
 from tillflow.scale.joins import salted_join
-from tillflow.session import output_folder
+from tillflow.session import checkpoint, output_folder
 from tillflow.sinks.tables import KeyedTable
 from tillflow.sources.tables import stream_table
 from tillflow.streaming.deduplication import first_deliveries
@@ -26,7 +26,11 @@ _MAX_SPANS = 16
 
 
 def _within_a_day_of(batch: DataFrame, start: str, end: str) -> Column:
-    """A filter that Parquet can prune by. It keeps at least the rows within a day of the batch."""
+    """A filter that Parquet can prune by. It keeps at least the rows within a day of the batch.
+
+    The batch's days are parted at their widest gaps into a few spans, so that one wrong till clock
+    does not make the filter cover the whole history.
+    """
     dated = batch.select(period_number("purchase_date", DAY)).distinct()
     days = sorted(day for (day,) in dated.take(_MAX_DAYS + 1))
     if not days or len(days) > _MAX_DAYS:
@@ -59,8 +63,12 @@ def _update_sessions(sessions: KeyedTable, batch: DataFrame, load: str) -> None:
 def customer_sessions_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group each customer's purchases into shopping trips as they arrive, with their points."""
-    root = output_folder(spark, output_dir)
+    """Group each customer's purchases into shopping trips as they arrive, with their points.
+
+    A trip ends after more than 30 minutes without a purchase. A late record may bridge two stored
+    trips, which are then replaced by one. Trips that are still open are listed too.
+    """
+    root = f"{output_folder(spark, output_dir)}/shopping_trips"
     sessions = KeyedTable(
         spark,
         f"{root}/sessions",
@@ -74,7 +82,7 @@ def customer_sessions_stream(
         "purchase_date",
         money.points(money.amount()).alias("points"),
     )
-    run_stream(records, [partial(_update_sessions, sessions)], root, "sessions")
+    run_stream(records, [partial(_update_sessions, sessions)], root)
     return sessions.read()
 
 
@@ -89,7 +97,8 @@ def _update_matches(history: KeyedTable, matches: KeyedTable, batch: DataFrame,
 
     records = batch.withColumn("is_new", F.lit(True))
     if not history.is_new():
-        records = records.unionByName(history.read(near_batch).withColumn("is_new", F.lit(False)))
+        earlier = checkpoint(history.read(near_batch))
+        records = records.unionByName(earlier.withColumn("is_new", F.lit(False)))
     matches.upsert(journeys.new_follow_ups(records), load)
     history.upsert(batch.distinct(), load)
 
@@ -97,18 +106,22 @@ def _update_matches(history: KeyedTable, matches: KeyedTable, batch: DataFrame,
 def coffee_then_electronics_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Match each electronics purchase to the customer's last coffee of the 20 minutes before."""
-    root = output_folder(spark, output_dir)
+    """Match each electronics purchase to the customer's last coffee of the 20 minutes before.
+
+    Either may arrive first. A closer coffee that arrives later replaces the stored match, and of
+    coffees bought at the same instant the one with the highest record id is taken.
+    """
+    root = f"{output_folder(spark, output_dir)}/follow_ups"
     records = (
         _customer_purchases(spark, data_dir)
         .select("record_id", "customer_id", "purchase_date", rules.branch().alias("topic"))
         .where(F.isnotnull("topic"))
     )
     history = KeyedTable(
-        spark, f"{root}/branch_history", records.schema, ["record_id"], sort_by=["purchase_date"]
+        spark, f"{root}/history", records.schema, ["record_id"], sort_by=["purchase_date"]
     )
     matches = KeyedTable(
-        spark, f"{root}/follow_ups", journeys.FOLLOW_UP_SCHEMA, ["electronics_record_id"]
+        spark, f"{root}/matches", journeys.FOLLOW_UP_SCHEMA, ["electronics_record_id"]
     )
-    run_stream(records, [partial(_update_matches, history, matches)], root, "follow_ups")
+    run_stream(records, [partial(_update_matches, history, matches)], root)
     return matches.read()

@@ -52,7 +52,6 @@ def run_stream(
     stream: DataFrame,
     sinks: Sequence[Sink],
     root: str,
-    name: str,
     *,
     output_mode: str = "append",
     run_seconds: float | None = None,
@@ -61,8 +60,8 @@ def run_stream(
     """Feed a stream to the sinks, each batch after one pass through ``prepare``.
 
     The run ends when the present input is done or, given ``run_seconds``, with the batch in hand
-    at that time. Progress is saved in ``<root>/progress/<name>``, and the next run goes on from
-    there. A batch that was cut short is delivered again under the same load name.
+    at that time. Progress is saved in ``<root>/progress``, and the next run goes on from there. A
+    batch that was cut short is delivered again under the same load name.
     """
     spark = stream.sparkSession
     idle = threading.Event()
@@ -77,11 +76,11 @@ def run_stream(
         finally:
             idle.set()
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.queryName(root).outputMode(output_mode).foreachBatch(handle)
     if run_seconds is None:
         writer = writer.trigger(availableNow=True)
     with _state_settings(spark):
-        query = writer.option("checkpointLocation", f"{root}/progress/{name}").start()
+        query = writer.option("checkpointLocation", f"{root}/progress").start()
     try:
         query.awaitTermination(run_seconds)
         idle.wait()

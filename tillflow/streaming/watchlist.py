@@ -17,14 +17,18 @@ from tillflow.streaming.runner import run_stream
 def watchlist_security_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save each purchase that an employee rang up while on the watch list."""
-    root = output_folder(spark, output_dir)
+    """Save each purchase that an employee rang up while on the watch list.
+
+    Employee ids match whatever their case. A period includes its start but not its end, and a
+    missing bound is open. A record is saved once, with the lowest watch id that covers it.
+    """
+    root = f"{output_folder(spark, output_dir)}/watchlist"
     purchases = stream_table(spark, data_dir, "purchase_records")
     covered = watched_purchases(
         purchases.where(rules.has_card() & rules.is_dated()),
         read_table(spark, data_dir, "watched_employees"),
     )
     entries = first_deliveries(covered, "watch_id", *SECURITY_ENTRY.columns)
-    security = Table(spark, f"{root}/watched_purchases", entries.schema)
-    run_stream(entries, [security.append], root, "watchlist")
+    security = Table(spark, f"{root}/security", entries.schema)
+    run_stream(entries, [security.append], root)
     return security.read()
