@@ -1,6 +1,7 @@
 """Sketches and samples stay within their stated bounds of a brute-force count."""
 
 import bisect
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -28,9 +29,10 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, tmp_path):
     amounts = defaultdict(list)
     for row in records_with(rows, "card_number"):
         amount, department = row["price"] * row["quantity"], (row["department"] or "").lower()
-        if abs(amount) < float("inf"):
-            for route in ("all", department if department in ("coffee", "electronics") else "other"):
-                bisect.insort(amounts[route], amount)
+        route = department if department in ("coffee", "electronics") else "other"
+        if math.isfinite(amount):
+            bisect.insort(amounts[route], amount)
+            bisect.insort(amounts["all"], amount)
 
     quantiles = rows_of(approx_amount_quantiles(spark, str(tmp_path)))
     assert len({row[:2] for row in quantiles}) == 4 * 6

@@ -1,6 +1,7 @@
 """The models: their accuracy on held-out data, what they may not see, and awkward input."""
 
 import datetime as dt
+import random
 
 import numpy as np
 import pandas as pd
@@ -126,14 +127,23 @@ def test_offers_hit_more_customers_than_best_sellers_do(spark, large_dir):
     assert hits > best_seller_hits
 
 
-def test_offers_are_new_items_in_order_of_score(spark, awkward_dir):
-    result = recommendations.item_recommendations(spark, awkward_dir)
+@pytest.mark.parametrize("items", [2, 60])
+def test_offers_are_new_items_in_order_of_score(spark, tmp_path, items):
+    rng = random.Random(0)
+    bought = [(f"buyer{rng.randrange(80)}", rng.randrange(items)) for _ in range(500)]
+    bought += [("house", item) for item in range(1, items)] + [("loner", -1)]
+    rows = [
+        purchase(10_000 + number, customer_id=customer, item_purchased=f"item{item}")
+        for number, (customer, item) in enumerate(bought)
+    ]
+    samples.add_file(tmp_path, "purchase_records", rows + samples.awkward_purchases())
+
+    result = recommendations.item_recommendations(spark, str(tmp_path))
     offers = as_pandas(result, "customer_id", "place").reset_index()
-    owned, _, catalogue = sales_around_cutoff(awkward_dir)
-    assert len(catalogue) <= 10 and len(offers)
+    owned, _, catalogue = sales_around_cutoff(tmp_path)
     for customer, have in owned.items():
-        own = offers[offers.customer_id == customer]
-        assert sorted(own.item) == sorted(set(catalogue) - have)
+        own, lacking = offers[offers.customer_id == customer], set(catalogue) - have
+        assert len(own) == len(lacking.intersection(own.item)) == min(10, len(lacking))
         assert list(own.place) == list(range(1, len(own) + 1))
         assert own.score.is_monotonic_decreasing
 

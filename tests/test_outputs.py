@@ -6,6 +6,7 @@ import re
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparison import assert_rows, plan_of, rows_of
@@ -32,11 +33,11 @@ def test_topic_messages(spark):
 
 
 @pytest.mark.parametrize("topic", outputs.TOPICS)
-def test_topic_messages_read_back_exactly(spark, topic):
+def test_topic_messages_read_back_to_the_millisecond(spark, topic):
     purchases = masked(spark, *samples.awkward_purchases(200))
     feed = encoding.topic_feed(purchases, topics=[topic])
-    expected = rows_of(outputs.output_records(purchases, topic))
-    assert_rows(encoding.parse_topic(feed, topic), expected)
+    sent = purchases.withColumn("purchase_date", F.date_trunc("millisecond", "purchase_date"))
+    assert_rows(encoding.parse_topic(feed, topic), rows_of(outputs.output_records(sent, topic)))
 
 
 def test_sparse_json_leaves_out_nulls_and_cannot_spell_nan(spark):

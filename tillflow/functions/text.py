@@ -51,14 +51,11 @@ def fold_case(text: Column | str) -> Column:
 def double_text(value: Column) -> Column:
     """Print a double with the fewest digits that identify it: 5.0, 4.0E-4, 7.25E11, NaN.
 
-    Before Java 19 a cast gives needless digits for some very large and very small numbers, so
-    for those the shorter roundings are tried first.
+    Before Java 19 a cast gives needless or inexact last digits for some very large and very small
+    numbers. The JSON library that Spark ships with has a writer that gets them right.
     """
-    extreme = (value != 0) & ~F.abs(value).between(1e-7, 1e15)
-    roundings = [F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17)]
-    shortest = F.coalesce(*[F.when(text.try_cast("double") == value, text) for text in roundings])
-    tidy = F.regexp_replace(shortest, r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
-    return F.coalesce(F.when(extreme, tidy), value.cast("string"))
+    writer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
+    return F.when(value.isNotNull(), F.java_method(writer, F.lit("toString"), value, F.lit(True)))
 
 
 def value_text(field: Field) -> Column:

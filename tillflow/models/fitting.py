@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.session import checkpoint
+from tillflow.session import checkpoint, run_together
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
@@ -41,8 +42,8 @@ def with_clusters(points: DataFrame, clusters: int, name: str, starts: int = 1)
     """Add the k-means cluster of each row's ``features``, from the best of several starts."""
     if points.isEmpty():
         return points.withColumn(name, F.lit(0))
-    models = [
-        KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, predictionCol=name).fit(points)
-        for seed in range(starts)
-    ]
+    # The default block solver fails on fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, maxIter=30, tol=0.01, solver="row", predictionCol=name)
+    fits = [partial(k_means.copy().setSeed(seed).fit, points) for seed in range(starts)]
+    models = run_together(points.sparkSession, fits)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -8,6 +8,7 @@ WITH ordered AS (
     WHERE purchase_date IS NOT NULL AND store_id IS NOT NULL AND length(digits) >= 13
     WINDOW card AS (PARTITION BY digits ORDER BY purchase_date, record_id)
 )
-SELECT record_id, store_id, previous_record_id, previous_store_id, gap // 1000 AS gap_ms, masked_card
+SELECT record_id, store_id, previous_record_id, previous_store_id, gap // 1000 AS gap_ms,
+       masked_card
 FROM ordered
 WHERE gap <= 600000000 AND store_id <> previous_store_id

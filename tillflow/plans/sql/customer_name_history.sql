@@ -1,6 +1,6 @@
 WITH marked AS (
-    SELECT *, reward_id IS DISTINCT FROM
-              lag(reward_id) OVER (PARTITION BY customer_id ORDER BY arrived_at, record_id) AS changed
+    SELECT *, reward_id IS DISTINCT FROM lag(reward_id)
+              OVER (PARTITION BY customer_id ORDER BY arrived_at, record_id) AS changed
     FROM carded_records
     WHERE customer_id IS NOT NULL
 ), numbered AS (

@@ -2,11 +2,12 @@ WITH checked AS (
     SELECT *,
            ['firstName', 'lastName', 'customerId', 'creditCardNumber', 'itemPurchased',
             'department', 'employeeId', 'zipCode', 'storeId'] AS text_names,
+           text_names || ['quantity', 'price', 'purchaseDate'] AS known_names,
            list_sort(list_distinct(list_filter(
-               coalesce(json_keys(doc), []),
-               lambda name: NOT list_contains(text_names || ['quantity', 'price', 'purchaseDate'], name)
+               coalesce(json_keys(doc), []), lambda name: NOT list_contains(known_names, name)
            ))) AS unknown_fields,
-           list_filter(text_names, lambda name: json_type(doc, name) IN ('OBJECT', 'ARRAY')) AS nested
+           list_filter(text_names, lambda name: json_type(doc, name) IN ('OBJECT', 'ARRAY'))
+               AS nested
     FROM decoded_messages
 ), judged AS (
     SELECT *, list_filter([

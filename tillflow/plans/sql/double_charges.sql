@@ -5,7 +5,8 @@ WITH ordered AS (
     WHERE purchase_date IS NOT NULL
     WINDOW equal AS (
         PARTITION BY first_name, last_name, customer_id, card_number, item_purchased, department,
-                     employee_id, quantity, replace(price::VARCHAR, '-nan', 'nan'), zip_code, store_id
+                     employee_id, quantity, replace(price::VARCHAR, '-nan', 'nan'),
+                     zip_code, store_id
         ORDER BY purchase_date, record_id
     )
 )

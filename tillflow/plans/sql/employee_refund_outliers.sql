@@ -9,7 +9,9 @@ WITH cashiers AS (
            sum(refund_count) OVER (PARTITION BY store_id) - refund_count AS peer_refunds
     FROM cashiers
 )
-SELECT store_id, employee_id, record_count, refund_count, refund_count / record_count AS refund_rate,
+SELECT store_id, employee_id, record_count, refund_count,
+       refund_count / record_count AS refund_rate,
        peer_refunds / nullif(peer_records, 0) AS peer_rate,
-       refund_count >= 3 AND refund_count * peer_records > 3 * peer_refunds * record_count AS flagged
+       refund_count >= 3
+           AND refund_count * peer_records > 3 * peer_refunds * record_count AS flagged
 FROM compared

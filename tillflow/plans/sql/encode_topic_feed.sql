@@ -17,7 +17,8 @@ SELECT record_id, 'patterns' AS topic, key_hex,
 FROM encoded
 UNION ALL
 SELECT record_id, 'rewards', key_hex,
-       printf('{"customerId":%s,"purchaseTotal":%s,"totalRewardPoints":%d,"currentRewardPoints":%d}',
+       printf('{"customerId":%s,"purchaseTotal":%s,'
+              || '"totalRewardPoints":%d,"currentRewardPoints":%d}',
               to_json(reward_id)::VARCHAR, amount_json, points, points)
 FROM encoded
 UNION ALL

@@ -6,7 +6,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT month_start,
-       (row_number() OVER (PARTITION BY month_start ORDER BY points DESC, reward_id))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY month_start ORDER BY points DESC, reward_id))::INTEGER
+           AS place,
        reward_id, points, purchase_count
 FROM totals
 QUALIFY place <= 10

@@ -2,7 +2,8 @@
 SELECT department, count(*) AS purchase_count, count(DISTINCT store_id) AS store_count,
        list_filter(
            ['coffee', 'electronics'],
-           lambda topic: levenshtein(regexp_replace(lower(department), '[^ -~]', '?', 'g'), topic) <= 2
+           lambda topic:
+               levenshtein(regexp_replace(lower(department), '[^ -~]', '?', 'g'), topic) <= 2
        )[1] AS near_topic
 FROM carded_records
 WHERE branch IS NULL

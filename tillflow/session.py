@@ -79,6 +79,13 @@ def written_out(frame: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
+
+    def in_session(action: Callable[[], T]) -> T:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions
+        ]
     return [action.result() for action in running]

@@ -9,7 +9,7 @@ SELECT *,
        if(isfinite(amount) AND amount > 0, amount, 0) AS sold,
        if(isfinite(amount) AND amount < 0, amount, 0) AS refunded,
        price > 5 AND NOT isnan(price) AS above_threshold,
-       CASE WHEN lower(department) IN ('coffee', 'electronics') THEN lower(department) END AS branch,
+       if(lower(department) IN ('coffee', 'electronics'), lower(department), NULL) AS branch,
        timezone('UTC', purchase_date) AS utc_date,
        floor(epoch_us(purchase_date) / 1000)::BIGINT AS time_key
 FROM purchase_records

@@ -25,7 +25,8 @@ WITH sent AS (
                 WHEN 'iso' THEN try_cast(
                     date_text || if(regexp_matches(date_text, '(Z|[+-]\d\d:\d\d)$'), '', 'Z')
                     AS TIMESTAMPTZ)
-                WHEN 'english' THEN timezone('UTC', try_strptime(date_text, '%b %d, %Y %I:%M:%S %p'))
+                WHEN 'english'
+                THEN timezone('UTC', try_strptime(date_text, '%b %d, %Y %I:%M:%S %p'))
            END AS purchase_date
     FROM sent
 ), judged AS (
