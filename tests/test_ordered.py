@@ -26,7 +26,8 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id int, key string, time bigint, value int").cache()
 
 
-def test_running_scans_treat_ties_as_one(skewed):
+@pytest.mark.parametrize("sampled", ["true", "false"])
+def test_running_scans_treat_ties_as_one(skewed, sampled):
     value, zero = F.col("value"), F.lit(0)
     plain = Window.partitionBy("key").orderBy("time")
     expected = skewed.select(
@@ -37,7 +38,7 @@ def test_running_scans_treat_ties_as_one(skewed):
         F.max("time").over(plain.rangeBetween(Window.unboundedPreceding, -1)),
         F.coalesce(F.sum(value).over(Window.partitionBy("key")), zero),
     )
-    actual = ordered.Ordering(skewed, ["key"], ["time"]).scan(
+    actual = ordered.Ordering(skewed.where(sampled), ["key"], ["time"]).scan(
         skewed,
         total=ordered.running_sum(value),
         least=ordered.running_min(value * F.col("id")),

@@ -145,8 +145,10 @@ class Ordering:
     def scan(self, frame: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan."""
         if not self._most_cuts:
-            whole_key = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return frame.withColumns({name: scan.within(whole_key) for name, scan in scans.items()})
+            key = Window.partitionBy(*self.keys).orderBy(*self.order)
+            return frame.withColumns(
+                {name: scan.combine(scan.within(key), F.lit(None)) for name, scan in scans.items()}
+            )
 
         # A tie too large for one task is bound to be a cut point. The correction alone answers the
         # rows on a cut, so they need not meet, and are scattered.
