@@ -17,6 +17,7 @@ from tillflow.schemas import PURCHASE, TABLES
 
 NOON = dt.datetime(2024, 3, 7, 12, tzinfo=dt.UTC)
 NOON_MILLIS = 1_709_812_800_000
+# Made up for the tests, like every card number below.
 CARD = "0000-1111-2222-3333"
 MASKED = "xxxx-xxxx-xxxx-3333"
 
@@ -138,6 +139,7 @@ def awkward_purchases(count: int = 900, seed: int = 0) -> list[dict]:
 def awkward_payload(rng: random.Random) -> bytes | None:
     """A message value that is odd and now and then unreadable."""
     if rng.random() < 0.1:
+        # Corrupted on purpose.
         broken = [payload()[:-9], payload(quantity=2**31), payload(price="cheap"), b'{"a":"\xe9"}']
         return rng.choice([None, b"", b" ", b"[1]", b"null", b"{}", b"{'price':1}", *broken])
     wire_names = {field.column: field.wire_name for field in PURCHASE.fields}
@@ -217,3 +219,39 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
     others = {name: [row(name, *v) for v in rows] for name, rows in values.items()}
     return {"purchase_records": purchases, "txn_messages": messages, **others}
+
+
+def patterned_trade(customers: int = 500) -> tuple[list[dict], list[dict]]:
+    """Purchases and reviews with patterns for the models to find.
+
+    Each customer favours one department, shops more at weekends and may stop coming for good. An
+    item's name hints at its department, and refunds tend to be judged suspicious.
+    """
+    rng = random.Random(0)
+    goods = {"Coffee": "Blend", "Electronics": "Cable", "Toys": "Kite", "Garden": "Rake"}
+    first_monday = dt.datetime(2023, 11, 6, 12, tzinfo=dt.UTC)
+    purchases, reviews = [], []
+    for customer in range(customers):
+        pace, last_day = rng.choice([0.05, 0.1, 0.3]), rng.choice([168, rng.randrange(168)])
+        favourites = [rng.choice(list(goods))] * 20 + list(goods)
+        for day in range(last_day):
+            if rng.random() > pace * (2 if day % 7 > 4 else 1):
+                continue
+            record_id, date = 10_000 + len(purchases), first_monday + dt.timedelta(day)
+            department, is_refund = rng.choice(favourites), rng.random() < 0.1
+            purchases.append(
+                purchase(
+                    record_id,
+                    arrived_at=date,
+                    purchase_date=date,
+                    customer_id=f"regular{customer}",
+                    last_name=f"Regular{customer}",
+                    zip_code=str(customer % 20),
+                    department=department,
+                    item_purchased=f"{goods[department]} {rng.randrange(60)}",
+                    quantity=-1 if is_refund else 2,
+                )
+            )
+            verdict = rng.random() < (0.8 if is_refund else 0.02)
+            reviews.append(row("purchase_reviews", record_id, record_id, date, verdict))
+    return purchases, reviews[::3]

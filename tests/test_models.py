@@ -15,9 +15,16 @@ from tillflow.models import departments, forecast, recommendations, returns, seg
 from tillflow.sources.tables import read_purchases, read_table
 
 
-@pytest.fixture(scope="module")
-def large_dir(tables):
-    return str(tables / "sf0.1")
+@pytest.fixture(scope="module", params=["planted", "sf0.1"])
+def trade_dir(request, tables, tmp_path_factory):
+    """Tables with something to learn: small ones built here, and the largest ordinary ones."""
+    if request.param != "planted":
+        return str(tables / request.param)
+    folder = tmp_path_factory.mktemp("planted")
+    purchases, reviews = samples.patterned_trade()
+    samples.add_file(folder, "purchase_records", purchases + samples.awkward_purchases(60))
+    samples.add_file(folder, "purchase_reviews", reviews)
+    return str(folder)
 
 
 def records_in(data_dir):
@@ -37,11 +44,11 @@ def area_under_roc(scores, labels):
     return (scores.rank()[labels].mean() - (positives + 1) / 2) / (len(labels) - positives)
 
 
-def test_hidden_departments_are_guessed_back(spark, large_dir):
+def test_hidden_departments_are_guessed_back(spark, trade_dir):
     hidden = F.when(F.col("record_id") % 10 != 0, F.col("department"))
-    purchases = read_purchases(spark, large_dir).withColumn("department", hidden)
+    purchases = read_purchases(spark, trade_dir).withColumn("department", hidden)
     guesses = as_pandas(departments.predict_departments(purchases), "record_id")
-    truth = records_in(large_dir).set_index("record_id").department.str.strip().str.lower()
+    truth = records_in(trade_dir).set_index("record_id").department.str.strip().str.lower()
     held_out = guesses.join(truth).dropna()
     assert (held_out.predicted_department == held_out.department).mean() > 0.85
     assert guesses.confidence.between(0, 1).all()
@@ -61,9 +68,9 @@ def test_unseen_items_are_decided_by_their_words(spark):
     assert_rows(guesses(unknown), [(item, None) for item in expected])
 
 
-def test_later_verdicts_are_foreseen(spark, large_dir):
-    scores = as_pandas(suspicion.suspicious_purchase_scores(spark, large_dir), "record_id")
-    reviews = pd.read_parquet(f"{large_dir}/purchase_reviews.parquet").dropna()
+def test_later_verdicts_are_foreseen(spark, trade_dir):
+    scores = as_pandas(suspicion.suspicious_purchase_scores(spark, trade_dir), "record_id")
+    reviews = pd.read_parquet(f"{trade_dir}/purchase_reviews.parquet").dropna()
     latest = reviews.sort_values(["reviewed_at", "review_id"]).groupby("record_id").last()
     judged = scores.join(latest, how="inner")
     assert area_under_roc(judged.score, judged.suspicious.astype(bool)) > 0.75
@@ -82,8 +89,8 @@ def test_every_later_record_is_scored_without_its_own_verdict(spark, awkward_dir
     np.testing.assert_allclose(seeing.score, blind.score)
 
 
-def test_segments_are_tight_and_settled(spark, large_dir):
-    accounts = as_pandas(segments.reward_customer_segments(spark, large_dir), "reward_id")
+def test_segments_are_tight_and_settled(spark, trade_dir):
+    accounts = as_pandas(segments.reward_customer_segments(spark, trade_dir), "reward_id")
     logs = np.log1p(accounts[list(segments.MEASURES)].clip(lower=0))
     positions = (logs - logs.mean()) / logs.std(ddof=0)
     centres = positions.groupby(accounts.segment).mean()
@@ -114,10 +121,10 @@ def sales_around_cutoff(data_dir):
     return owned, later, list(buyers[buyers >= 3].sort_values(ascending=False, kind="stable").index)
 
 
-def test_offers_hit_more_customers_than_best_sellers_do(spark, large_dir):
-    offers = recommendations.item_recommendations(spark, large_dir).toArrow().to_pandas()
+def test_offers_hit_more_customers_than_best_sellers_do(spark, trade_dir):
+    offers = recommendations.item_recommendations(spark, trade_dir).toArrow().to_pandas()
     offered = offers.groupby("customer_id").item.agg(set)
-    owned, later, catalogue = sales_around_cutoff(large_dir)
+    owned, later, catalogue = sales_around_cutoff(trade_dir)
     hits = best_seller_hits = 0
     for customer in owned.index.intersection(later.index):
         have = owned[customer]
@@ -148,9 +155,9 @@ def test_offers_are_new_items_in_order_of_score(spark, tmp_path, items):
         assert own.score.is_monotonic_decreasing
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, large_dir):
-    days = as_pandas(forecast.zip_demand_forecast(spark, large_dir), "zip_code", "forecast_day")
-    records = records_in(large_dir).dropna(subset=["card_number", "purchase_date"])
+def test_the_forecast_beats_repeating_the_last_week(spark, trade_dir):
+    days = as_pandas(forecast.zip_demand_forecast(spark, trade_dir), "zip_code", "forecast_day")
+    records = records_in(trade_dir).dropna(subset=["card_number", "purchase_date"])
     counts = records.groupby(["zip_code", records.purchase_date.dt.date]).size().to_dict()
     assert list(days.actual_count) == [counts.get(key, 0) for key in days.index]
     last_week = [
@@ -172,13 +179,13 @@ def test_the_forecast_does_not_see_its_own_days(spark, awkward_dir):
     np.testing.assert_allclose(seeing.forecast_count, blind.forecast_count)
 
 
-def test_return_scores_rank_well_and_are_calibrated(spark, large_dir):
-    customers = as_pandas(returns.customer_return_scores(spark, large_dir), "customer_id")
+def test_return_scores_rank_well_and_are_calibrated(spark, trade_dir):
+    customers = as_pandas(returns.customer_return_scores(spark, trade_dir), "customer_id")
     assert area_under_roc(customers.score, customers.came_back) > 0.8
     assert abs(customers.score.mean() - customers.came_back.mean()) < 0.1
 
     before = F.col("arrived_at") < midnight(returns.CUTOFF).to_pydatetime()
-    blind = returns.score_returns(read_purchases(spark, large_dir).where(before))
+    blind = returns.score_returns(read_purchases(spark, trade_dir).where(before))
     np.testing.assert_allclose(as_pandas(blind, "customer_id").score, customers.score)
 
 

@@ -83,8 +83,8 @@ def test_copies_are_numbered_across_chunks(spark):
     assert_rows(copies, [(count, n + 1) for count in range(1, 9) for n in range(count)])
 
 
-def test_only_a_small_scan_is_spread(spark):
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores)
-    assert use_all_cores(wide) is wide
+    wide, tiny = spark.range(10**6, numPartitions=cores), spark.range(10, numPartitions=1)
+    assert use_all_cores(wide) is wide and use_all_cores(tiny) is tiny
     assert use_all_cores(wide.coalesce(1)).rdd.getNumPartitions() == cores

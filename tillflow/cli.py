@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from functools import partial
@@ -29,6 +30,7 @@ _OPTION_HELP = {
     "fail_fast": "fail the run at a malformed value, naming its partition and offset",
     "echo": "also print every line to the output of the executor that holds it",
     "counters": "number of counters to keep",
+    "hours": "report silences longer than this",
     "seed": "seed of the draw",
 }
 
@@ -112,5 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, on the active session if there is one."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillflow").setLevel(logging.INFO)
     name, run = options.pop("command"), options.pop("run")
     run(SparkSession.getActiveSession() or build_session(f"tillflow {name}"), **options)

@@ -64,7 +64,7 @@ def predict_departments(purchases: DataFrame) -> DataFrame:
 
 
 def missing_department_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn departments from item text, so that purchases without one can still be routed.
+    """Guess the department of purchases that lack one, which would otherwise reach no branch.
 
     One row per record with an item but no department. The guess depends on the item text alone.
     """

@@ -11,6 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.scale.partitions import shuffle_partitions
 from tillflow.session import checkpoint, run_together
 
 
@@ -38,8 +39,16 @@ def fit_chance(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return logistic.fit(examples).transform
 
 
-def with_clusters(points: DataFrame, clusters: int, name: str, starts: int = 1) -> DataFrame:
-    """Add the k-means cluster of each row's ``features``, from the best of several starts."""
+def with_clusters(
+    points: DataFrame, key: str, clusters: int, name: str, starts: int = 1
+) -> DataFrame:
+    """Add the k-means cluster of each row's ``features``, from the best of several starts.
+
+    Starting centres are drawn by position, so the rows are first laid out by their unique ``key``.
+    The same points then give the same clusters, however the input files were arranged.
+    """
+    laid_out = points.repartition(shuffle_partitions(points), key).sortWithinPartitions(key)
+    points = checkpoint(laid_out)
     if points.isEmpty():
         return points.withColumn(name, F.lit(0))
     # The default block solver fails on fewer distinct points than clusters.

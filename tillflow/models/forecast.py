@@ -72,7 +72,7 @@ def forecast_demand(purchases: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame
 
 
 def zip_demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """Forecast two weeks of daily purchases per zip code from the 22 weeks before the cutoff.
+    """Project each zip code's daily purchases a fortnight ahead, from the 22 weeks before.
 
     One row per zip code and day, with the count that really occurred beside the forecast.
     """

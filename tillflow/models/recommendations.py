@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,6 @@ from tillflow.sources.tables import read_purchases
 CUTOFF = dt.date(2024, 3, 25)
 MIN_CUSTOMERS = 3
 BEST_SELLERS = 320
-TASTE_DIMENSIONS = 12
 TASTES = 20
 # A taste's ranking starts from this many purchases spread like those of the whole chain.
 PRIOR_PURCHASES = 300
@@ -37,25 +36,23 @@ def _tastes(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The taste cluster of each customer who has bought a best seller."""
     best = catalogue.orderBy(F.desc("customers"), "item").take(BEST_SELLERS)
     names = [row.item for row in best]
-    shelves = checkpoint(
+    shelves = (
         owned.where(F.col("item").isin(names))
         .groupBy("customer_id")
         .agg(F.collect_list("item").alias("items"))
     )
-    if len(best) <= TASTE_DIMENSIONS:
+    if not best:
         return shelves.select("customer_id", F.lit(_NO_TASTE).alias("taste"))
     rarity = [row.customers**-0.5 for row in best]
-    embedding = Pipeline(
-        stages=[
+    embedding = PipelineModel(
+        [
             CountVectorizerModel.from_vocabulary(names, inputCol="items", outputCol="bought"),
             ElementwiseProduct(scalingVec=rarity, inputCol="bought", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="unit"),
-            PCA(k=TASTE_DIMENSIONS, inputCol="unit", outputCol="reduced"),
-            Normalizer(inputCol="reduced", outputCol="features"),
+            Normalizer(inputCol="weighted", outputCol="features"),
         ]
     )
-    points = embedding.fit(shelves).transform(shelves).select("customer_id", "features")
-    return with_clusters(checkpoint(points), TASTES, "taste").select("customer_id", "taste")
+    points = embedding.transform(shelves).select("customer_id", "features")
+    return with_clusters(points, "customer_id", TASTES, "taste").select("customer_id", "taste")
 
 
 def _rankings(owned: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def score_returns(purchases: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
 def customer_return_scores(
     spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF
 ) -> DataFrame:
-    """Score who will buy again, so that rewards can go to the customers about to leave.
+    """Estimate who is likely to come back, to aim offers at the customers who are slipping away.
 
     One row per customer known before the cutoff. The score is the chance of a purchase in the next
     28 days, learned from earlier arrivals only; ``came_back`` says what really happened.

@@ -82,7 +82,7 @@ def score_purchases(
 def suspicious_purchase_scores(
     spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF
 ) -> DataFrame:
-    """Learn from the security team's verdicts which new purchases deserve a closer look.
+    """Rank new purchases by risk, so that the security team looks at the right ones first.
 
     Every record that arrived from the cutoff on gets the chance of a suspicious verdict. Only the
     latest decided verdict on each earlier record is learned from.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import rules
-from tillflow.functions.times import HOUR, MILLISECOND, micros_between, whole_units
+from tillflow.functions.times import HOUR, MILLISECOND, micros_between, period_number, whole_units
 from tillflow.operators import decoding
 from tillflow.operators.outputs import OUTPUTS
 from tillflow.scale import ordered
@@ -142,3 +142,25 @@ def arrival_delays(purchases: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay_ms"),
         )
     )
+
+
+def feed_silences(purchases: DataFrame, hours: int = 24) -> DataFrame:
+    """Each stretch of more than ``hours`` between two arrivals from a store, or since its last.
+
+    No such stretch fits inside a period of that length, so only the first and the last arrival of
+    each period are put in order.
+    """
+    periods = (
+        purchases.where(F.isnotnull("store_id"))
+        .groupBy("store_id", period_number("arrived_at", hours * HOUR))
+        .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("silent_from"))
+    )
+    resumed = F.lead("first").over(Window.partitionBy("store_id").orderBy("first"))
+    newest = periods.agg(F.max("silent_from")).scalar()
+    length = micros_between("silent_from", F.coalesce("silent_until", newest))
+    return (
+        periods.withColumn("silent_until", resumed)
+        .withColumn("silent_hours", length / HOUR)
+        .where(F.col("silent_hours") > hours)
+        .select("store_id", "silent_from", "silent_until", "silent_hours")
+    )

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import cards, money, rules
-from tillflow.functions.times import MILLISECOND, MINUTE, micros_between, utc_month, whole_units
+from tillflow.functions.times import (
+    MILLISECOND,
+    MINUTE,
+    micros_between,
+    utc_month,
+    whole_days_between,
+    whole_units,
+)
 from tillflow.operators.equality import purchase_fingerprint
 from tillflow.scale import ordered
 from tillflow.scale.groups import each_record_once, first_rows, without_repeats
@@ -119,6 +126,37 @@ def refund_outliers(purchases: DataFrame) -> DataFrame:
     )
 
 
+def refunds_with_sales(purchases: DataFrame) -> DataFrame:
+    """Each refund beside the customer's latest sale of that item up to then, and a ``finding``."""
+    keys, order = ["customer_id", "item_purchased"], ["purchase_date", "is_refund", "record_id"]
+    deliveries = (
+        purchases.where(F.col("quantity") != 0)
+        .dropna(subset=[*keys, "purchase_date"])
+        .withColumn("is_refund", F.col("quantity") < 0)
+        .select(*keys, *order, "employee_id", "price")
+    )
+    sale = F.when(~F.col("is_refund"), F.struct("purchase_date", "record_id", "price"))
+    finding = (
+        F.when(F.isnull("sale"), "no_sale")
+        .when(money.is_above(F.col("price"), F.col("sale.price")), "above_sale_price")
+        .otherwise("matched")
+    )
+    return (
+        ordered.Ordering(deliveries, keys, order)
+        .scan(without_repeats(deliveries), sale=ordered.running_max(sale))
+        .where("is_refund")
+        .select(
+            "record_id",
+            "employee_id",
+            "price",
+            F.col("sale.record_id").alias("sale_record_id"),
+            F.col("sale.price").alias("sale_price"),
+            whole_days_between("sale.purchase_date", "purchase_date").alias("days_since_sale"),
+            finding.alias("finding"),
+        )
+    )
+
+
 def price_deviations(purchases: DataFrame) -> DataFrame:
     """Each price of the watched employee beside the others' median for that item and month."""
     price, market = F.col("price"), ["item_purchased", "month"]

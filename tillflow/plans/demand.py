@@ -22,7 +22,7 @@ def zip_item_daily_demand(
 
 
 def top_items_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each zip code's five most bought items and how much more popular they are there.
+    """Name the five best sellers of each zip code, to guide what is stocked there.
 
     Refunds are left out. Lift is the item's share of the zip code's records over its share of all
     records.
@@ -31,7 +31,7 @@ def top_items_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_store_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report takings by branch and store, with subtotals for each and a grand total.
+    """Sum up trade for management: per branch and store, per branch, per store, and overall.
 
     Departments without a branch are reported as "other". The grain tells a subtotal from the group
     of records without a store.
@@ -40,7 +40,7 @@ def department_store_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of items that are bought in one checkout, with their lift.
+    """Find the pairs of items that sell together, as candidates for bundles and shelf plans.
 
     A checkout is one customer, store and instant. A pair is listed from three checkouts on, and its
     lift is how many times more often it occurs than chance would have it.
@@ -49,7 +49,7 @@ def basket_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all sets of items, of any size, that are often bought in one checkout.
+    """Find whole combinations of items that keep turning up in the same checkout.
 
     A set of two or more items is listed if at least three checkouts, and one in a thousand, hold
     it.
@@ -58,7 +58,7 @@ def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of purchase amounts in each branch and overall.
+    """Show what a small, a typical and a large purchase cost, per branch and for the chain.
 
     Gives six percentiles of the finite amounts. Each is a real amount whose rank is off by at most
     one part in ten thousand.

@@ -35,9 +35,9 @@ def merge_balances(purchases: DataFrame, snapshots: DataFrame, root: str) -> Dat
         opening = rewards.saved_balances(snapshots).withColumn("earned_points", nothing)
         balances.upsert(opening, OPENING)
 
-    credits = rewards.earned_points(purchases)
+    credits = rewards.earned_points(purchases, "arrived_at")
     journal = Table(spark, f"{root}/balance_credits", credits.schema)
-    journal.insert_missing(credits, ["record_id"])
+    journal.insert_missing(credits, ["record_id"], "arrived_at")
     balances.catch_up(
         journal,
         lambda new: new.groupBy("reward_id").agg(
@@ -67,7 +67,8 @@ def merge_security_entries(purchases: DataFrame, existing: DataFrame, root: str)
     table = Table(purchases.sparkSession, f"{root}/security_entries", schema)
     table.append(existing.distinct().withColumn("origin", F.lit("existing")), OPENING)
     entries = output_records(masked_purchases(purchases), "security").distinct()
-    table.insert_missing(entries.withColumn("origin", F.lit("inserted")), SECURITY_ENTRY.columns)
+    inserted = entries.withColumn("origin", F.lit("inserted"))
+    table.insert_missing(inserted, SECURITY_ENTRY.columns, "purchase_date")
     return table.read()
 
 
@@ -77,12 +78,12 @@ def merge_by_time_key(purchases: DataFrame, root: str) -> DataFrame:
     keyed = output_records(masked_purchases(purchases), "purchases", "record_id", "arrived_at")
     records = each_record_once(keyed, "arrived_at", "time_key", *MASKED_PURCHASE.columns)
     journal = Table(spark, f"{root}/time_keyed_records", records.schema)
-    journal.insert_missing(records, ["record_id"])
+    journal.insert_missing(records, ["record_id"], "arrived_at")
 
     # Structs compare field by field, so the greatest is the latest arrival with the highest id.
     purchase = F.struct("arrived_at", "record_id", *MASKED_PURCHASE.columns)
     schema = (
-        f"time_key bigint, record_count bigint, "
+        "time_key bigint, record_count bigint, "
         f"purchase struct<arrived_at timestamp, record_id bigint, {MASKED_PURCHASE.schema}>"
     )
     latest = KeyedTable(spark, f"{root}/latest_by_time_key", schema, ["time_key"])
@@ -100,7 +101,7 @@ def merge_by_time_key(purchases: DataFrame, root: str) -> DataFrame:
 def reward_balance_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add newly earned points to each account's saved balance, crediting no record twice.
+    """Credit a load of purchases to the saved balances; no record is ever credited twice.
 
     One row per account, marked as inserted if it had no saved balance, as kept if it bought
     nothing, and otherwise as updated.
@@ -115,7 +116,7 @@ def reward_balance_merge(
 def security_table_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the watched employee's purchases into the security table, saving nothing twice.
+    """Fill the gaps in the security table from a load of purchases.
 
     An entry is a date, an employee and an item. Its origin says whether the earlier table held it
     or a merge inserted it.

@@ -46,7 +46,7 @@ def decode_fail_fast(spark: SparkSession, data_dir: str, fail_fast: bool = False
 
 
 def output_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every message of each partition, so that none goes missing unnoticed.
+    """Tally what becomes of each partition's messages, so that none goes missing unnoticed.
 
     Messages split into null, malformed, cardless and accepted ones. The accepted ones split once by
     price and once by department, and each split adds up to its whole.
@@ -55,7 +55,7 @@ def output_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect schema drift by listing the names and JSON types that producers really send.
+    """Take stock of the names and JSON types in the payloads, to notice a producer changing.
 
     Every value that is a JSON object counts, even one whose fields cannot be read. One row per
     top-level name and type, with the first and last arrival that had it.
@@ -64,7 +64,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_format_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which stores still send which date form, so that they can be moved to one.
+    """List the date spellings in use at each store, to plan the retirement of the old ones.
 
     One row per store and form (epoch, iso, english or none) among the well-formed messages.
     """
@@ -72,7 +72,7 @@ def date_format_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each partition of the input topic for gaps, disorder, size and key skew.
+    """Look for signs of a sick partition: lost offsets, clocks stepping back, one busy key.
 
     A message is compared with the one at the next lower offset. Values are measured, not decoded.
     """
@@ -80,9 +80,18 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delay_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each store's purchases arrive and how often its clocks run ahead.
+    """Show which stores have a slow link or a wrong till clock.
 
-    Gives the exact median, 99th percentile and maximum of the delay, and counts the records that
-    came before their purchase date or more than an hour after it.
+    Gives the exact median, 99th percentile and maximum of the time from purchase to arrival, and
+    counts the records that came before their purchase date or more than an hour after it.
     """
     return quality.arrival_delays(read_purchases(spark, data_dir))
+
+
+def store_feed_silences(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Find the times when nothing came from a store, which may mean that its feed was down.
+
+    One row per silence of more than ``hours``. One that has not ended is measured up to the newest
+    arrival from any store.
+    """
+    return quality.feed_silences(read_purchases(spark, data_dir), hours)

@@ -53,7 +53,7 @@ def security_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_topic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode all five topics as one feed of topic, key bytes in hex, and JSON value.
+    """Turn stored purchases into the messages of the five topics, with each key shown in hex.
 
     This is the form that consumers get: nulls are written, dates are epoch milliseconds, and NaN
     and the infinities are quoted.
@@ -64,7 +64,7 @@ def encode_topic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_sparse_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode purchases, patterns and rewards as JSON without nulls and with English dates.
+    """Write records for consumers that want JSON without nulls and with English dates.
 
     Each purchase gives three rows. A record with NaN or an infinity has no payload in this form.
     """
@@ -72,7 +72,7 @@ def encode_sparse_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each purchase, pattern and reward as the console and the logs show them.
+    """Spell out each purchase, its pattern and its reward as a log reader would see them.
 
     A record prints like ``PurchasePattern{zipCode='01234', item='Mug', date=null, amount=5.0}``.
     """
@@ -80,7 +80,7 @@ def record_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse purchases, with or without a card, that are equal in every field but the date.
+    """Count how often the very same purchase occurs, at whatever date, with or without a card.
 
     Each class comes with its earliest date and its number of rows. Cards are compared, and shown,
     unmasked.
@@ -89,12 +89,12 @@ def distinct_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse patterns that are equal in zip code, item and amount."""
+    """Count the rows of each zip code, item and amount, and give its earliest date."""
     return equality.collapse_patterns(read_purchases(spark, data_dir))
 
 
 def distinct_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse reward records that are equal in all five fields."""
+    """Count how often an account earns the very same reward."""
     return equality.collapse_rewards(read_purchases(spark, data_dir))
 
 
@@ -128,7 +128,7 @@ def route_by_rules(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def unrouted_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the department branch drops, and which spellings were likely meant for a topic.
+    """List the departments that reach no topic, to catch tills that misspell one that should.
 
     One row per spelling, counting each record once. A spelling is near a topic if at most two
     single-character edits lead there.

@@ -55,7 +55,7 @@ def transaction_fanout_backfill(
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
 ) -> DataFrame:
-    """Reprocess arrival days of the retained topic into typed tables, and list what they hold.
+    """Rebuild the outputs from stored messages, as after a change of rules, and count the rows.
 
     The six outputs and the rejected messages each get a table with a folder per UTC arrival day.
     The chosen days, by default all, are replaced, and the other days stay as they are.
@@ -132,7 +132,7 @@ def redrive(rejected: DataFrame, repairs: DataFrame, root: str) -> DataFrame:
 def dead_letter_redrive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run rejected messages again with their corrected payloads and track which are recovered.
+    """Win back rejected purchases by trying the repairs that were filed for their messages.
 
     Only a message's latest repair is tried. One row per rejected message: unrepaired,
     still_rejected, or recovered with its account, amount and masked card.

@@ -12,7 +12,7 @@ from tillflow.sources.tables import read_purchases
 
 
 def reward_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up the points of every reward account.
+    """Say how many points each account has earned in all, and over what span of dates.
 
     An account is "last name,first name". Each record with a card earns its amount without the
     fraction, once, and a refund takes points away.
@@ -21,7 +21,7 @@ def reward_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reward_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every reward record the points that its account had gathered by then.
+    """Draw up account statements: each purchase beside the points gathered up to its date.
 
     Records of one instant share a total, and undated records come before all others.
     """
@@ -37,7 +37,7 @@ def reward_days_since_last_purchase(spark: SparkSession, data_dir: str) -> DataF
 
 
 def reward_monthly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten accounts that earned the most points in each month.
+    """Rank each month's top ten earners, who are the ones to thank.
 
     Months are UTC months of the purchase date. Accounts with equal points are placed by name.
     """
@@ -45,7 +45,7 @@ def reward_monthly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reward_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts that pool namesakes, and split their points by customer.
+    """Expose namesakes who unknowingly share an account, and what each is owed of its points.
 
     One row per customer id of each account that has several, beside the account's own totals.
     """
@@ -53,7 +53,7 @@ def reward_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reward_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many accounts keep buying in the months after they first appear.
+    """Follow each month's new accounts through later months, to see how well they are kept.
 
     Months go by arrival, which a wrong till clock cannot shift. One row per cohort and later month
     in which any of its accounts bought.
@@ -74,7 +74,7 @@ def customer_name_history(
 
 
 def shared_card_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customers that shared cards connect, so that their rewards can be pooled.
+    """Work out households from who pays with whose card, as a basis for family accounts.
 
     A card is its 13 or more digits, whatever separates them, and links carry on through chains of
     any length. A household is named after its lowest customer id. No card number is shown.

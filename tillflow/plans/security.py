@@ -9,7 +9,7 @@ from tillflow.sources.tables import read_purchases
 
 
 def card_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find card numbers that survive masking, in the kept group or in any other text.
+    """Check that masked purchases are safe to share, by searching all their text for cards.
 
     A leak is a run of 13 or more digits, in which a space or a hyphen may part two digits. One row
     per record and column with leaks; the digits themselves are not shown.
@@ -18,7 +18,7 @@ def card_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag purchases that repeat an equal purchase within a minute.
+    """Find customers who may have paid twice: the same purchase again inside 60 seconds.
 
     Purchases are equal if only their dates differ. A repeat with the very same date was re-sent; a
     later one was rung up twice.
@@ -27,7 +27,7 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_store_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when one card is used in two stores within ten minutes.
+    """Find cards that may be cloned: used in one store at most ten minutes after another.
 
     Each use is compared with the card's use just before it. A card is its 13 or more digits, and is
     shown only masked.
@@ -44,8 +44,17 @@ def employee_refund_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return security.refund_outliers(read_purchases(spark, data_dir))
 
 
+def refund_sale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each refund to a sale, to catch money paid out for goods that were never bought.
+
+    The sale is the customer's latest of that item at or before the refund, in any store. The
+    finding is no_sale, above_sale_price if more per unit was refunded than paid, or else matched.
+    """
+    return security.refunds_with_sales(read_purchases(spark, data_dir))
+
+
 def security_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the watched employee's prices with what the other cashiers charged.
+    """Show whether the watched employee charges less than colleagues do for the same goods.
 
     The usual price is the exact lower median of the others' prices for the item in that UTC month,
     in any store. Only finite prices above zero take part.
@@ -54,7 +63,7 @@ def security_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def security_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a repeatable random sample of twenty purchases per cashier for inspection.
+    """Pick twenty purchases of every cashier at random, for spot checks.
 
     Every dated record with a card is equally likely, however often it was delivered. The same seed
     gives the same sample.

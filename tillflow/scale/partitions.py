@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Less input than this is not worth a task, or an output file, of its own.
+MIN_TASK_BYTES = 128 * 1024
+
 
 def shuffle_partitions(frame: DataFrame) -> int:
     """Into how many partitions the frame's session shuffles."""
@@ -12,14 +15,15 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def use_all_cores(scan: DataFrame, *ranges_of: str) -> DataFrame:
-    """Spread a scan that would leave most cores idle. A large input is never shuffled.
+    """Spread a scan that would leave most cores idle. A large or a tiny input is left as it is.
 
     Rows are dealt out in turn or, given columns, by ranges of those.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if tasks < 2 or tasks < 2 * scan.rdd.getNumPartitions():
         return scan
-    return scan.repartitionByRange(cores, *ranges_of) if ranges_of else scan.repartition(cores)
+    return scan.repartitionByRange(tasks, *ranges_of) if ranges_of else scan.repartition(tasks)
 
 
 def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -9,6 +9,7 @@ supersedes those before it. A table has one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from tillflow.filesystem import names_matching
 from tillflow.scale.groups import latest_rows
 
+log = logging.getLogger(__name__)
+
 Sink = Callable[[DataFrame, str], None]
 """Takes the rows of one batch and a name that stays the same if that batch is replayed."""
 
@@ -102,6 +105,7 @@ class Table:
         elif not re.fullmatch(r"[\w.-]+", name):
             raise ValueError(f"a load name may hold only letters, digits and '_.-': {name!r}")
         elif self.has(name):
+            log.info("%s has load %s already", self.path, name)
             return
         newest = next(self._attempts(), None)
         load = Load(newest.number + 1 if newest else 1, extent, name)
@@ -110,6 +114,7 @@ class Table:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(self._folder(load))
+        log.info("wrote %s", self._folder(load))
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add rows, unless a load of this name is there already."""
@@ -119,9 +124,17 @@ class Table:
         """Make these rows the whole table, unless a load of this name is there already."""
         self._write(rows, "full", name)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append those of the distinct ``rows`` whose key the table does not hold yet."""
-        self.append(_same_key(rows, self.read(), keys, "left_anti") if self.has() else rows)
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str], time: str) -> None:
+        """Append those of the distinct ``rows`` whose key the table does not hold yet.
+
+        Rows of one key must agree in the non-null timestamp ``time``. Only the stored rows from the
+        span of the new ones are read, so a daily load does not scan the whole history.
+        """
+        if self.has():
+            span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+            in_span = F.col(time).between(*[F.timestamp_micros(F.lit(end)) for end in span])
+            rows = _same_key(rows, self.read().where(in_span), keys, "left_anti")
+        self.append(rows)
 
     def scan(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of these loads, each with the label of its ``load``."""

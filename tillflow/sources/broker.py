@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 INPUT_TOPIC = "transactions"
 MESSAGES_PER_CORE = 1_000_000
+MESSAGES_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ def subscribe(spark: SparkSession, broker: Broker, topic: str = INPUT_TOPIC) ->
         .options(
             subscribe=topic,
             startingOffsets="earliest",
-            minPartitions=cores,
+            maxRecordsPerPartition=MESSAGES_PER_TASK,
             maxOffsetsPerTrigger=cores * MESSAGES_PER_CORE,
         )
         .options(**broker.connection)

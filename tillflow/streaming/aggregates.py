@@ -54,7 +54,7 @@ def live_balances(purchases: DataFrame, snapshots: DataFrame) -> DataFrame:
 def reward_accumulator_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep reward balances live by adding each arriving purchase to its account's total.
+    """Credit points as purchases come in, so that a customer's balance is always current.
 
     An account opens with its latest saved balance, and a record is credited once however often it
     is delivered. One row per account that has bought, with the points of its latest arrival.
@@ -89,10 +89,10 @@ def sliding_demand(
 def zip_demand_sliding_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track demand per zip code over 24-hour windows that advance every six hours.
+    """Show where demand is building: records and takings per zip code in overlapping windows.
 
-    Each dated record with a card counts once in each of its four windows, however late it comes.
-    Changed windows are upserted after every batch.
+    A 24-hour window starts every six hours from midnight UTC. Each dated record with a card counts
+    once in each of its four windows, however late it comes, and changed windows are upserted.
     """
     root = f"{output_folder(spark, output_dir)}/zip_demand"
     changes = sliding_demand(stream_table(spark, data_dir, "purchase_records"))
@@ -114,7 +114,7 @@ def hourly_takings(records: DataFrame) -> DataFrame:
 def department_hourly_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly takings of the two branches; purchases over a day late go to a side table.
+    """Give the two branches their takings by the hour, closed to what comes over a day late.
 
     Lateness is a record's own time from purchase to arrival, so it does not depend on other records
     or on batch boundaries. Late records are counted per hour but add nothing to its takings.
@@ -156,10 +156,10 @@ def department_hourly_stream(
 def approx_frequent_patterns_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, counters: int = 20_000
 ) -> DataFrame:
-    """Track the most frequent zip code and item pairs in a fixed number of counters.
+    """Spot what sells most where, in a fixed number of counters however long the stream runs.
 
-    Of N rows, every pair with more than 2N / ``counters`` is listed, and each estimate falls short
-    by less than N / ``counters``.
+    Of N rows, every pair of zip code and item with more than 2N / ``counters`` is listed, and each
+    estimate falls short by less than N / ``counters``.
     """
     root = f"{output_folder(spark, output_dir)}/frequent_patterns"
     pair = ["zip_code", "item"]

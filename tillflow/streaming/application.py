@@ -157,10 +157,10 @@ def transaction_fanout_stream(
 def patterns_topic_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish where, what, when and for how much each purchase was, without who made it.
+    """Feed the patterns topic, from which demand can be studied without names or cards.
 
-    Each message with a card gives one pattern under its own key. The amount is price times
-    quantity, unrounded.
+    Each message with a card gives one pattern under its own key: zip code, item, date and amount.
+    The amount is price times quantity, unrounded.
     """
     return _publish(["patterns"], spark, data_dir, output_dir).read("patterns")
 
@@ -168,7 +168,7 @@ def patterns_topic_stream(
 def rewards_topic_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the points that each purchase earns for its buyer's account.
+    """Feed the rewards topic, which tells the loyalty programme what each purchase earned.
 
     The account is "last name,first name", and the points are the amount without its fraction.
     Nothing is added up here; ``reward_accumulator_stream`` keeps the balances.
@@ -179,10 +179,10 @@ def rewards_topic_stream(
 def purchases_topic_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the masked purchases above the price threshold, keyed by their time.
+    """Feed the purchases topic, a masked and time-keyed record of all but the cheapest goods.
 
-    The key is the purchase date in epoch milliseconds, as eight big-endian bytes. A purchase that
-    is dear enough but has no date cannot be keyed and is quarantined.
+    It takes unit prices above 5.00. The key is the purchase date in epoch milliseconds, as eight
+    big-endian bytes; a purchase that is dear enough but has no date is quarantined.
     """
     folders = _publish(["purchases"], spark, data_dir, output_dir)
     return folders.read("purchases", F.hex("key").alias("key_hex")).select(
@@ -193,7 +193,7 @@ def purchases_topic_stream(
 def department_topics_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish coffee and electronics purchases to their own topics; drop other departments.
+    """Give the coffee and the electronics teams a topic with only their own masked purchases.
 
     Case is ignored, but nothing is trimmed. A purchase without a department is quarantined.
     """
@@ -205,7 +205,7 @@ def department_topics_stream(
 def security_table_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the date, employee and item of each purchase rung up by the watched employee.
+    """Keep a trail of what the watched employee rings up, and when.
 
     The table holds no names or cards. A purchase without an employee is quarantined, and so is an
     undated one of the watched employee.
@@ -216,7 +216,7 @@ def security_table_stream(
 def dead_letter_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Set aside, with its reasons, each message that some output cannot take.
+    """Quarantine each message that some output cannot take, so that it can be repaired later.
 
     A null value, malformed JSON or a null card blocks all outputs. A null department, employee or
     date blocks only the outputs that need it. The quarantine keeps the original bytes.
@@ -232,7 +232,7 @@ def dead_letter_stream(
 def console_feed_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, echo: bool = False
 ) -> DataFrame:
-    """Print every record of the five streams as a line with its stream's label and its key.
+    """Show what flows into the five topics, as lines like ``[label]: key, Record{...}``.
 
     All lines go to a log table, which is the result, and the first of each stream are shown on
     screen. With ``echo``, the executors print every line instead.

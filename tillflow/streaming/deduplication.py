@@ -45,7 +45,7 @@ def drop_resent(messages: DataFrame) -> DataFrame:
 def resent_message_filter_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pass each payload of the input topic on once, so that a retry earns no second reward.
+    """Strip producers' retries from the input topic before they are counted as purchases.
 
     Messages are copies if they have the same key text and the same value bytes, in whichever
     partition. The result names each passed message and the SHA-256 of its value.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import money
 from tillflow.operators.outputs import masked_purchases
+from tillflow.scale.partitions import use_all_cores
 from tillflow.session import output_folder
 from tillflow.sinks.tables import Sink, Table
 from tillflow.sources.tables import stream_table
@@ -79,7 +80,7 @@ def run_flows(
     masked = masked_purchases(purchases).withColumnRenamed("msg_key", "key")
     if masked.isStreaming:
         root = f"{output_folder(purchases.sparkSession, output_dir)}/{application_id}"
-        run_stream(masked, sinks, root, run_seconds=run_seconds)
+        run_stream(masked, sinks, root, run_seconds=run_seconds, prepare=use_all_cores)
     else:
         deliver(masked, sinks, uuid.uuid4().hex)
 

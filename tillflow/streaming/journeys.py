@@ -63,7 +63,7 @@ def _update_sessions(sessions: KeyedTable, batch: DataFrame, load: str) -> None:
 def customer_sessions_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group each customer's purchases into shopping trips as they arrive, with their points.
+    """Maintain a table of shopping trips, so that visits can be counted and not just lines.
 
     A trip ends after more than 30 minutes without a purchase. A late record may bridge two stored
     trips, which are then replaced by one. Trips that are still open are listed too.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import threading
-from collections.abc import Callable, Iterator, Sequence
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -12,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.session import run_together
 from tillflow.sinks.tables import Sink
 
-# State is kept on disk and saved to the progress folder as a log of changes.
+log = logging.getLogger(__name__)
+
+# Unless the session says otherwise, state is kept on disk and saved as a log of changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,19 +24,23 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings it lacks; a query copies them when it starts."""
-    missing = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, STATE_SETTINGS[key])
+def _using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def deliver(batch: DataFrame, sinks: Sequence[Sink], load: str) -> None:
@@ -40,12 +48,14 @@ def deliver(batch: DataFrame, sinks: Sequence[Sink], load: str) -> None:
 
     It is computed in full even if every sink has it already, because that commits its state.
     """
+    started = time.monotonic()
     batch.persist()
     try:
-        batch.count()
+        rows = batch.count()
         run_together(batch.sparkSession, [partial(sink, batch, load) for sink in sinks])
     finally:
         batch.unpersist()
+    log.info("delivered %d rows as load %s in %.1f s", rows, load, time.monotonic() - started)
 
 
 def run_stream(
@@ -72,14 +82,16 @@ def run_stream(
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         idle.clear()
         try:
-            deliver(prepare(batch), sinks, f"{query_id}-{number}")
+            # A stream turns adaptive execution off, but the sinks' own joins need it for skew.
+            with _using(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
+                deliver(prepare(batch), sinks, f"{query_id}-{number}")
         finally:
             idle.set()
 
     writer = stream.writeStream.queryName(root).outputMode(output_mode).foreachBatch(handle)
     if run_seconds is None:
         writer = writer.trigger(availableNow=True)
-    with _state_settings(spark):
+    with _using(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
         query = writer.option("checkpointLocation", f"{root}/progress").start()
     try:
         query.awaitTermination(run_seconds)
