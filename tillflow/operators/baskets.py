@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.scale.cooccurrence import frequent_pairs
+from tillflow.scale.cooccurrence import PAIR, frequent_pairs
 from tillflow.scale.joins import lookup_join
 from tillflow.scale.partitions import shuffle_partitions
 from tillflow.session import checkpoint
@@ -26,19 +26,25 @@ def basket_lines(purchases: DataFrame) -> DataFrame:
     return lines.select(F.struct(*_CHECKOUT).alias("basket"), "item")
 
 
+def _items_in_at_least(lines: DataFrame, baskets: int) -> DataFrame:
+    return checkpoint(lines.groupBy("item").count().where(F.col("count") >= baskets))
+
+
 def item_pairs(purchases: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
-    """The pairs of items that share at least ``min_baskets`` baskets, with their lift."""
+    """The pairs of items that share at least ``min_baskets`` baskets, with their lift.
+
+    An item in fewer baskets than that is in no such pair, and is dropped before pairing.
+    """
     lines = checkpoint(basket_lines(purchases))
     all_baskets = lines.select("basket").distinct().count()
-    item_counts = lines.groupBy("item").count().where(F.col("count") >= min_baskets)
+    items = _items_in_at_least(lines, min_baskets)
+    common = lookup_join(lines, items.select("item"), ["item"], ["basket"])
+    pairs = frequent_pairs(common, min_baskets)
+    pairs = lookup_join(pairs, items.toDF("item_a", "a_baskets"), ["item_a"], ["item_b"])
+    pairs = lookup_join(pairs, items.toDF("item_b", "b_baskets"), ["item_b"], ["item_a"])
     expected = F.col("a_baskets").cast("double") * F.col("b_baskets")
     lift = F.col("pair_baskets").cast("double") * all_baskets / expected
-    return (
-        frequent_pairs(lines, min_baskets)
-        .join(item_counts.toDF("item_a", "a_baskets"), "item_a")
-        .join(item_counts.toDF("item_b", "b_baskets"), "item_b")
-        .select("item_a", "item_b", "pair_baskets", "a_baskets", "b_baskets", lift.alias("lift"))
-    )
+    return pairs.select(*PAIR, "pair_baskets", "a_baskets", "b_baskets", lift.alias("lift"))
 
 
 def item_sets(
@@ -52,9 +58,9 @@ def item_sets(
     lines = checkpoint(basket_lines(purchases))
     all_baskets = lines.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets * min_support))
-    frequent = lines.groupBy("item").count().where(F.col("count") >= needed).select("item")
+    frequent = _items_in_at_least(lines, needed).select("item")
     baskets = checkpoint(
-        lookup_join(lines, checkpoint(frequent), ["item"], ["basket"])
+        lookup_join(lines, frequent, ["item"], ["basket"])
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .where(F.size("items") > 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import money, rules
 from tillflow.functions.times import utc_day
 from tillflow.scale.groups import each_record_once, first_rows
+from tillflow.scale.joins import salted_join
 
 
 def daily_demand(purchases: DataFrame) -> DataFrame:
@@ -43,10 +44,11 @@ def top_items(purchases: DataFrame, count: int = 5) -> DataFrame:
     total = F.sum("purchase_count")
     zip_share = F.col("purchase_count") / F.col("zip_total")
     chain_share = F.col("item_total") / counts.agg(total).scalar()
+    leaders = first_rows(counts, ["zip_code"], [F.desc("purchase_count"), "item"], count)
+    item_totals = counts.groupBy("item").agg(total.alias("item_total"))
     return (
-        first_rows(counts, ["zip_code"], [F.desc("purchase_count"), "item"], count)
+        salted_join(leaders, item_totals, ["item"], ["zip_code"])
         .join(counts.groupBy("zip_code").agg(total.alias("zip_total")), "zip_code")
-        .join(counts.groupBy("item").agg(total.alias("item_total")), "item")
         .select(
             "zip_code",
             "place",

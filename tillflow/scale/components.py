@@ -1,9 +1,9 @@
 """Connected components by random contraction.
 
-In each pass every vertex merges into the vertex near it, perhaps itself, with the lowest hash. That
-shrinks a graph of any shape by a constant share, so even a long chain needs only a logarithmic
-number of ever smaller passes. See Bögeholz, Brand and Todor, "In-database connected component
-analysis" (2020).
+In each pass, every Arrow batch of edges is solved by itself, and each piece found there is named
+after its vertex with the lowest hash. Only these roots go on to the next pass, linked wherever two
+pieces share a vertex. With a new hash each time, even a long chain shrinks by a constant share per
+pass, and a hub appears only once per batch however many edges it has.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.session import checkpoint, written_out
+from tillflow.session import written_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,17 +23,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Vertices with no edge to another vertex are left out.
     """
+    own_roots = Window.partitionBy("vertex").orderBy("root")
+    choice = {"chosen": F.first("root").over(own_roots), "place": F.row_number().over(own_roots)}
     edges = written_out(_simplify(edges))
     passes = []
     while not edges.isEmpty():
-        merges = checkpoint(_choose_merges(edges, seed=len(passes)))
-        edges = written_out(_simplify(_follow(_follow(edges, "a", merges), "b", merges)))
-        passes.append(merges)
+        roots = written_out(_local_roots(edges, seed=len(passes)).withColumns(choice))
+        passes.append(roots.where(F.col("place") == 1).select("vertex", "root"))
+        edges = written_out(_simplify(roots.select("root", "chosen").toDF("a", "b")))
 
     # Folded from the last pass back, so that each join is only as large as its own pass.
     components = edges.toDF("vertex", "component")
-    for merges in reversed(passes):
-        components = _follow(merges, "component", components)
+    for roots in reversed(passes):
+        components = roots.join(components.toDF("root", "component"), "root", "left").select(
+            "vertex", F.coalesce("component", "root").alias("component")
+        )
     return components
 
 
@@ -42,41 +46,23 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each vertex the lowest-hash vertex that one Arrow batch of edges connects it to."""
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """One row per ``vertex`` and batch of edges, with the ``root`` of its piece there."""
 
-    def lowest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            # Number the vertices in order of their hash.
             ends = np.concatenate([batch.a, batch.b])
             by_hash = np.argsort(np.concatenate([batch.hash_a, batch.hash_b]))
             vertices = pd.Index(ends[by_hash]).unique()
             pairs = vertices.get_indexer(ends).reshape(2, -1)
+            # Hang the higher root of each edge below the lower one, and flatten the trees.
             root = np.arange(len(vertices))
             while (root[pairs[0]] != root[pairs[1]]).any():
                 np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
                 while (root != root[root]).any():
                     root = root[root]
-            yield pd.DataFrame({"vertex": vertices, "component": vertices[root]})
+            yield pd.DataFrame({"vertex": vertices, "root": vertices[root]})
 
-    def hashed(vertex: str) -> Column:
-        return F.xxhash64(F.lit(seed), vertex)
-
-    return (
-        edges.withColumns({"hash_a": hashed("a"), "hash_b": hashed("b")})
-        .mapInPandas(lowest_in_batch, edges.toDF("vertex", "component").schema)
-        .groupBy("vertex")
-        .agg(F.min_by("component", hashed("component")).alias("component"))
-    )
-
-
-def _follow(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the vertices in a column by what they merge into.
-
-    Both sides are plain shuffles, so adaptive execution splits the partition of a hub.
-    """
-    targets = merges.toDF(column, "_target")
-    return (
-        frame.join(targets, column, "left")
-        .withColumn(column, F.coalesce("_target", column))
-        .select(*frame.columns)
-    )
+    hashes = {f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    return edges.withColumns(hashes).mapInPandas(solve, edges.toDF("vertex", "root").schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.scale.groups import first_rows
-from tillflow.scale.joins import lookup_join
+from tillflow.scale.joins import lookup_join, salted_join
 from tillflow.session import checkpoint
 
 PAIR = ["item_a", "item_b"]
@@ -53,7 +53,7 @@ def _count_with_large_baskets(sized: DataFrame, min_baskets: int, block_size: in
     found = checkpoint(_count(_small_basket_pairs(small).unionByName(paired)))
 
     def missed(item: str, partner: str) -> DataFrame:
-        skipped = found.join(sat_out.toDF("basket", item), item)
+        skipped = salted_join(found, sat_out.toDF("basket", item), [item], [partner])
         shared = skipped.join(large.select(*line).toDF("basket", partner), ["basket", partner])
         return shared.select(*PAIR, "basket")
 
