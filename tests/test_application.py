@@ -58,15 +58,24 @@ def test_a_partly_written_batch_is_completed_and_finished_ones_are_not_read(spar
     assert application.delivery_audit(folders).where("row_count != message_count").isEmpty()
 
 
-def test_a_bounded_run_waits_for_input_and_each_id_starts_afresh(tmp_path, run):
-    samples.add_file(tmp_path, "txn_messages", [message(0, payload())])
-    assert run(outputs=["rewards"]).read("rewards").count() == 1
+def test_a_bounded_run_commits_the_batch_in_hand_and_ends(spark, tmp_path, run):
+    samples.add_file(tmp_path, "txn_messages", [message(0, payload(employeeId="50"))])
+    loads = []
+
+    def outlast_the_run(batch, load):
+        loads.append(load)
+        time.sleep(5)
+
+    run(outputs=["rewards"], run_seconds=5, also=[outlast_the_run, print_all])
+    assert len(loads) == 1 and not spark.streams.active
+    assert run(outputs=["rewards"], also=[outlast_the_run]).read("rewards").count() == 1
+    assert len(loads) == 1
 
-    started = time.monotonic()
-    other = run(outputs=["rewards"], application_id="other", run_seconds=6, also=[print_all])
-    assert time.monotonic() - started >= 6
-    assert other.read("rewards").count() == 1
-    assert not other.spark.streams.active
+
+def test_each_application_id_reads_the_topic_from_its_start(tmp_path, run):
+    samples.add_file(tmp_path, "txn_messages", [message(0, payload())])
+    for name in ("first", "second"):
+        assert run(outputs=["rewards"], application_id=name).read("rewards").count() == 1
 
 
 def test_cards_are_masked_in_every_output_and_on_the_console(spark, tmp_path, capsys):

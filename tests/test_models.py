@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.samples import purchase
 from tillflow.models import departments, forecast, recommendations, returns, segments, suspicion
 from tillflow.sources.tables import read_purchases, read_table
@@ -155,6 +155,16 @@ def test_offers_are_new_items_in_order_of_score(spark, tmp_path, items):
         assert own.score.is_monotonic_decreasing
 
 
+def test_offers_depend_on_neither_later_purchases_nor_row_order(spark):
+    rows, _ = samples.patterned_trade(customers=100)
+    earlier = [row for row in rows[::-1] if row["arrived_at"] < midnight(recommendations.CUTOFF)]
+    seeing, blind = (
+        recommendations.recommend_items(samples.frame(spark, "purchase_records", known))
+        for known in (rows, earlier)
+    )
+    assert_rows(seeing, rows_of(blind))
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, trade_dir):
     days = as_pandas(forecast.zip_demand_forecast(spark, trade_dir), "zip_code", "forecast_day")
     records = records_in(trade_dir).dropna(subset=["card_number", "purchase_date"])

@@ -10,6 +10,7 @@ from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.failures import failing_write
 from tests.samples import at, purchase
 from tillflow.jobs import JOBS
+from tillflow.session import using
 from tillflow.sources.tables import BATCH_BYTES_SETTING
 from tillflow.specs import statements
 
@@ -108,10 +109,7 @@ def test_each_payload_is_passed_on_once_across_restarts(feed):
 def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path, feed):
     job = "zip_demand_sliding_stream"
     samples.add_file(tmp_path, "purchase_records", [purchase(1)])
-    spark.conf.set(BATCH_BYTES_SETTING, "1")
-    try:
+    with using(spark, {BATCH_BYTES_SETTING: "1"}):
         windows = feed(job, [purchase(2)])
-    finally:
-        spark.conf.unset(BATCH_BYTES_SETTING)
     assert len(list(tmp_path.glob("out/zip_demand/windows/load=*"))) == 2
     assert_matches_sql(windows, statements()[job], tmp_path)

@@ -17,6 +17,7 @@ from tillflow.scale.components import connected_components
 from tillflow.scale.cooccurrence import frequent_pairs
 from tillflow.scale.groups import group_exactly
 from tillflow.scale.partitions import numbered_copies, use_all_cores
+from tillflow.session import using
 from tillflow.sources.tables import read_purchases
 
 
@@ -39,11 +40,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     groups = [range(0, 2000), range(2000, 3000), *[range(n, n + 2) for n in range(3000, 3100, 2)]]
     edges = [(2500, leaf) for leaf in groups[1]]
     edges += [edge for group in (groups[0], *groups[2:]) for edge in itertools.pairwise(group)]
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
-    try:
+    with using(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         found = rows_of(connected_components(spark.createDataFrame(edges, "a int, b int")))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     members = {}
     for vertex, component in sorted(found):
         members.setdefault(component, []).append(vertex)

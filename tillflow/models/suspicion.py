@@ -37,6 +37,18 @@ def _features(cashier_excess: Column) -> Column:
     )
 
 
+def _usual_prices(records: DataFrame) -> DataFrame:
+    """Each item's most common price, in steps of about a tenth. Unlike a mean, no typo moves it."""
+    price = F.col("price")
+    return (
+        records.where(money.is_finite(price) & (price > 0))
+        .groupBy("item_purchased", F.exp(F.round(F.log(price), 1)).alias("level"))
+        .count()
+        .groupBy("item_purchased")
+        .agg(F.max(F.struct("count", "level"))["level"].alias("usual_price"))
+    )
+
+
 def score_purchases(
     purchases: DataFrame, reviews: DataFrame, cutoff: dt.date = CUTOFF
 ) -> DataFrame:
@@ -56,14 +68,9 @@ def score_purchases(
     )
 
     excess = F.col("label") - (labelled.agg(F.avg("label")).first()[0] or 0.0)
-    cashiers = labelled.groupBy("employee_id").agg(
-        F.sum(excess).alias("excess"), F.count("*").alias("verdicts")
-    )
-    prices = (
-        labelled.where(money.is_finite(F.col("price")) & (F.col("price") > 0))
-        .groupBy("item_purchased")
-        .agg(F.percentile_approx("price", 0.6, 1000).alias("usual_price"))
-    )
+    track_record = [F.sum(excess).alias("excess"), F.count("*").alias("verdicts")]
+    cashiers = checkpoint(labelled.groupBy("employee_id").agg(*track_record))
+    prices = checkpoint(_usual_prices(labelled))
 
     def with_history(records: DataFrame) -> DataFrame:
         records = lookup_join(records, cashiers, ["employee_id"], ["record_id"], "left")

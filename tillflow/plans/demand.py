@@ -18,7 +18,8 @@ def zip_item_daily_demand(
     Sales and refunds are summed apart. Amounts that are NaN or infinite are only counted.
     """
     daily = demand.daily_demand(read_purchases(spark, data_dir))
-    return store(daily, f"{output_folder(spark, output_dir)}/daily_demand")
+    path = f"{output_folder(spark, output_dir)}/daily_demand"
+    return store(daily, path, sort_by=["purchase_day"])
 
 
 def top_items_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,7 +143,7 @@ class Ordering:
         return rows.select(*frame.columns, F.when(F.isnotnull("_cuts"), number).alias("_slice"))
 
     def scan(self, frame: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan."""
+        """Add one column per scan. ``frame`` is read twice and must give the same rows."""
         if not self._most_cuts:
             key = Window.partitionBy(*self.keys).orderBy(*self.order)
             return frame.withColumns(

@@ -150,9 +150,11 @@ class Table:
         return self.scan(self.loads()).select(*self.schema.names)
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and read that table back."""
-    table = Table(rows.sparkSession, path, rows.schema, partition_by)
+    table = Table(rows.sparkSession, path, rows.schema, partition_by, sort_by)
     table.replace(rows)
     return table.read()
 

@@ -22,7 +22,11 @@ from tillflow.streaming.deduplication import first_deliveries
 from tillflow.streaming.runner import run_stream
 
 ALLOWED_LATENESS = DAY
-_TAKINGS_SCHEMA = "sold_amount double, refunded_amount double"
+_HOURS_SCHEMA = (
+    "topic string, hour_start timestamp, purchase_count bigint, late_count bigint, "
+    "sold_amount double, refunded_amount double"
+)
+_LATE_SCHEMA = f"record_id bigint, topic string, arrived_at timestamp, {MASKED_PURCHASE.schema}"
 
 
 def live_balances(purchases: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -101,13 +105,25 @@ def zip_demand_sliding_stream(
     return windows.read()
 
 
+def branch_records(purchases: DataFrame) -> DataFrame:
+    """Each dated record of the two branches once. Only a ``late`` one carries all its fields."""
+    is_late = micros_between("purchase_date", "arrived_at") > ALLOWED_LATENESS
+    return first_deliveries(
+        masked_purchases(purchases).where(rules.is_dated() & rules.branch().isNotNull()),
+        rules.branch().alias("topic"),
+        period_start("purchase_date", HOUR).alias("hour_start"),
+        money.amount().alias("amount"),
+        F.when(is_late, F.struct("arrived_at", *MASKED_PURCHASE.columns)).alias("late"),
+    )
+
+
 def hourly_takings(records: DataFrame) -> DataFrame:
     """Per branch and hour, the takings of the records on time and the number of late ones."""
-    late = F.col("late")
-    return records.groupBy("topic", period_start("purchase_date", HOUR).alias("hour_start")).agg(
-        F.count_if(~late).alias("purchase_count"),
-        F.count_if(late).alias("late_count"),
-        *money.takings(F.when(~late, money.amount())),
+    on_time = F.isnull("late")
+    return records.groupBy("topic", "hour_start").agg(
+        F.count_if(on_time).alias("purchase_count"),
+        F.count_if(~on_time).alias("late_count"),
+        *money.takings(F.when(on_time, F.col("amount"))),
     )
 
 
@@ -120,18 +136,8 @@ def department_hourly_stream(
     or on batch boundaries. Late records are counted per hour but add nothing to its takings.
     """
     root = f"{output_folder(spark, output_dir)}/department_takings"
-    hours = KeyedTable(
-        spark,
-        f"{root}/hours",
-        "topic string, hour_start timestamp, purchase_count bigint, late_count bigint, "
-        + _TAKINGS_SCHEMA,
-        ["topic", "hour_start"],
-    )
-    late_records = Table(
-        spark,
-        f"{root}/late_purchases",
-        f"record_id bigint, arrived_at timestamp, topic string, {MASKED_PURCHASE.schema}",
-    )
+    hours = KeyedTable(spark, f"{root}/hours", _HOURS_SCHEMA, ["topic", "hour_start"])
+    late_records = Table(spark, f"{root}/late_purchases", _LATE_SCHEMA)
 
     def add_to_hours(batch: DataFrame, load: str) -> None:
         additions = hourly_takings(batch)
@@ -139,16 +145,9 @@ def department_hourly_stream(
         hours.merge(additions, [F.sum(name).alias(name) for name in figures], load)
 
     def set_late_aside(batch: DataFrame, load: str) -> None:
-        late_records.append(batch.where("late"), load)
+        late_records.append(batch.where(F.isnotnull("late")).select("*", "late.*"), load)
 
-    masked = masked_purchases(stream_table(spark, data_dir, "purchase_records"))
-    records = first_deliveries(
-        masked.where(rules.is_dated() & rules.branch().isNotNull()),
-        "arrived_at",
-        rules.branch().alias("topic"),
-        (micros_between("purchase_date", "arrived_at") > ALLOWED_LATENESS).alias("late"),
-        *MASKED_PURCHASE.columns,
-    )
+    records = branch_records(stream_table(spark, data_dir, "purchase_records"))
     run_stream(records, [add_to_hours, set_late_aside], root)
     return hours.read()
 

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-import threading
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tillflow.session import run_together
+from tillflow.filesystem import names_matching
+from tillflow.session import run_together, using
 from tillflow.sinks.tables import Sink
 
 log = logging.getLogger(__name__)
@@ -27,34 +26,20 @@ STATE_SETTINGS = {
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
-@contextmanager
-def _using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a session for a while."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def deliver(batch: DataFrame, sinks: Sequence[Sink], load: str) -> None:
     """Compute a batch once and hand it to all sinks side by side.
 
     It is computed in full even if every sink has it already, because that commits its state.
     """
     started = time.monotonic()
-    batch.persist()
-    try:
-        rows = batch.count()
-        run_together(batch.sparkSession, [partial(sink, batch, load) for sink in sinks])
-    finally:
-        batch.unpersist()
+    # Compressing the short-lived copy would cost more than decoding the batch does.
+    with using(batch.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        batch.persist()
+        try:
+            rows = batch.count()
+            run_together(batch.sparkSession, [partial(sink, batch, load) for sink in sinks])
+        finally:
+            batch.unpersist()
     log.info("delivered %d rows as load %s in %.1f s", rows, load, time.monotonic() - started)
 
 
@@ -69,32 +54,32 @@ def run_stream(
 ) -> None:
     """Feed a stream to the sinks, each batch after one pass through ``prepare``.
 
-    The run ends when the present input is done or, given ``run_seconds``, with the batch in hand
-    at that time. Progress is saved in ``<root>/progress``, and the next run goes on from there. A
-    batch that was cut short is delivered again under the same load name.
+    The run ends when the present input is done or, given ``run_seconds``, once the batch in hand at
+    that time is committed. Progress is saved in ``<root>/progress``, and the next run goes on from
+    there. A batch that was cut short is delivered again under the same load name.
     """
-    spark = stream.sparkSession
-    idle = threading.Event()
-    idle.set()
+    spark, progress = stream.sparkSession, f"{root}/progress"
+    in_hand = None
 
     def handle(batch: DataFrame, number: int) -> None:
+        nonlocal in_hand
+        in_hand = number
         # Batch numbers begin anew with a new progress folder; the query's id tells them apart.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        idle.clear()
-        try:
-            # A stream turns adaptive execution off, but the sinks' own joins need it for skew.
-            with _using(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
-                deliver(prepare(batch), sinks, f"{query_id}-{number}")
-        finally:
-            idle.set()
+        # A stream turns adaptive execution off, but the sinks' own joins need it for skew.
+        with using(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
+            deliver(prepare(batch), sinks, f"{query_id}-{number}")
 
     writer = stream.writeStream.queryName(root).outputMode(output_mode).foreachBatch(handle)
     if run_seconds is None:
         writer = writer.trigger(availableNow=True)
-    with _using(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
-        query = writer.option("checkpointLocation", f"{root}/progress").start()
+    with using(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
+        query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination(run_seconds)
-        idle.wait()
+        if in_hand is not None:
+            commit, ended = f"{progress}/commits/{in_hand}", False
+            while not ended and not any(names_matching(spark, commit)):
+                ended = query.awaitTermination(0.05)
     finally:
         query.stop()
