@@ -1,10 +1,12 @@
-"""The message format in plain Python, one value at a time, to compare the Spark decoder with."""
+"""The application in plain Python, one message at a time, to compare the Spark jobs with."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import re
+from decimal import Decimal
 
 from tillflow.schemas import PURCHASE
 
@@ -67,3 +69,48 @@ def decode(value: bytes | None) -> dict | None:
         return {column: _typed(sent.get(name), kind) for column, name, kind in PURCHASE.fields}
     except (ValueError, OverflowError):
         return None
+
+
+def masked(card: str) -> str:
+    fourth = re.match(r"(?:[^-]*-){3}([^-]*)", card.rstrip("-"))
+    return f"xxxx-xxxx-xxxx-{fourth[1]}" if fourth else "xxxx"
+
+
+def topic_records(message: dict) -> dict[str, tuple[str | int | None, dict]]:
+    """The key and the record that a message gives each topic it reaches."""
+    purchase = decode(message["msg_value"])
+    if not purchase or purchase["card_number"] is None:
+        return {}
+    purchase["card_number"] = masked(purchase["card_number"])
+    whole = {name: purchase[column] for column, name, _ in PURCHASE.fields}
+    date, amount = purchase["purchase_date"], purchase["price"] * purchase["quantity"]
+    points = 0 if math.isnan(amount) else int(max(-(2**31), min(amount, 2**31 - 1)))
+    pattern = {"zipCode": purchase["zip_code"], "item": purchase["item_purchased"], "date": date}
+    reward = {
+        "customerId": f"{printed(purchase['last_name'])},{printed(purchase['first_name'])}",
+        "purchaseTotal": amount,
+        "totalRewardPoints": points,
+        "currentRewardPoints": points,
+    }
+
+    key = None if message.get("msg_key") is None else message["msg_key"].decode(errors="replace")
+    records = {"patterns": (key, {**pattern, "amount": amount}), "rewards": (key, reward)}
+    if purchase["price"] > 5 and date:
+        records["purchases"] = epoch_millis(date), whole
+    if (department := printed(purchase["department"]).lower()) in ("coffee", "electronics"):
+        records[department] = key, whole
+    return records
+
+
+def epoch_millis(instant: dt.datetime) -> int:
+    return (instant - _EPOCH) // dt.timedelta(milliseconds=1)
+
+
+def printed(value: object) -> str:
+    """A value as the console shows it."""
+    if isinstance(value, dt.datetime):
+        return value.astimezone(dt.UTC).strftime("%a %b %d %H:%M:%S UTC %Y")
+    if isinstance(value, float) and (0 < abs(value) < 1e-3 or 1e7 <= abs(value) < math.inf):
+        digits, exponent = f"{Decimal(repr(value)).normalize():E}".split("E")
+        return f"{digits}{'' if '.' in digits else '.0'}E{int(exponent)}"
+    return value if isinstance(value, str) else json.dumps(value)

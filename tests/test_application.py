@@ -13,10 +13,11 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tests import samples
+from tests import plain, samples
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.failures import failing_write
 from tests.samples import CARD, MASKED, NOON, message, payload
+from tillflow.operators.encoding import CONSOLE_LABELS
 from tillflow.operators.outputs import OUTPUTS
 from tillflow.sinks.console import print_all
 from tillflow.sinks.folders import OutputFolders
@@ -94,18 +95,20 @@ def test_cards_are_masked_in_every_output_and_on_the_console(spark, tmp_path, ca
 
 
 def test_the_console_log_has_a_line_for_every_topic_record(spark, awkward_dir):
-    lines = application.console_feed_stream(spark, awkward_dir)
-    heads = f"""
-        SELECT msg_partition, msg_offset,
-               CASE output_name WHEN 'patterns' THEN 'purchasePatterns' WHEN 'coffee' THEN 'Coffe'
-                    WHEN 'rewards' THEN 'rewardAccumulator' WHEN 'electronics' THEN 'Electronics'
-                    ELSE output_name END AS label,
-               printf('[%s]: %s', label, coalesce(out_key, 'null')) AS head
-        FROM ({statements()["transaction_fanout_stream"]})
-        WHERE output_name <> 'security'
-    """
-    head = "substring_index(line, ', ', 1) AS head"
-    assert_matches_sql(lines.selectExpr("* EXCEPT (line)", head), heads, awkward_dir)
+    titles = {"patterns": "PurchasePattern", "rewards": "RewardAccumulator"}
+    unquoted = {"quantity", "price", "purchaseDate", "date", "amount", "purchaseTotal"}
+    unquoted |= {"totalRewardPoints", "currentRewardPoints"}
+    expected = []
+    for sent in samples.awkward_messages():
+        for topic, (key, record) in plain.topic_records(sent).items():
+            texts = {name: plain.printed(value) for name, value in record.items()}
+            fields = [f"{n}={t}" if n in unquoted else f"{n}='{t}'" for n, t in texts.items()]
+            fields += ["daysFromLastPurchase=0"] * (topic == "rewards")
+            body = titles.get(topic, "Purchase") + "{" + ", ".join(fields) + "}"
+            label = CONSOLE_LABELS[topic]
+            line = f"[{label}]: {plain.printed(key)}, {body}"
+            expected.append((sent["msg_partition"], sent["msg_offset"], label, line))
+    assert_rows(application.console_feed_stream(spark, awkward_dir), expected)
 
 
 def folder_connector(records):

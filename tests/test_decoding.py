@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
-from tests import plain_decoder, samples
+from tests import plain, samples
 from tests.comparison import assert_rows, plan_of, rows_of
 from tests.samples import NOON, payload
 from tillflow.operators import decoding
@@ -84,7 +84,7 @@ def test_malformed_values_give_no_fields(spark):
 
 def test_damaged_payloads_decode_as_in_plain_python(spark):
     values = list(damaged_payloads(4000))
-    purchases = {offset: plain_decoder.decode(value) for offset, value in enumerate(values)}
+    purchases = {offset: plain.decode(value) for offset, value in enumerate(values)}
     decoded = decoding.decode_values(messages_of(spark, values)).where("status = 'ok'")
     assert_rows(
         decoded.select("msg_offset", *PURCHASE.columns),
@@ -97,7 +97,7 @@ def test_damaged_payloads_show_the_fields_that_plain_python_finds(spark):
     expected = [
         (offset, name, JSON_TYPES.get(type(sent), "number"))
         for offset, value in enumerate(values)
-        for name, sent in (plain_decoder.json_object(value) or {}).items()
+        for name, sent in (plain.json_object(value) or {}).items()
     ]
     assert_rows(decoding.sent_fields(messages_of(spark, values), "msg_offset"), expected)
 

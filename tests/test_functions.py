@@ -4,10 +4,10 @@ import datetime as dt
 import math
 import random
 import struct
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tests import plain
 from tests.comparison import assert_rows
 from tests.samples import CARD, MASKED
 from tillflow.functions import cards, money, text, times, wire
@@ -64,19 +64,14 @@ def test_case_is_ignored_letter_by_letter(spark):
 
 
 def test_doubles_print_with_the_fewest_digits(spark):
-    def shortest(number):
-        if 1e-3 <= abs(number) < 1e7:
-            return repr(number)
-        digits, exponent = f"{Decimal(repr(number)).normalize():E}".split("E")
-        return f"{digits}{'' if '.' in digits else '.0'}E{int(exponent)}"
-
     rng = random.Random(0)
     numbers = [rng.randrange(1, 10**6) / 100 * rng.choice([3, -7, 2**31 - 1]) for _ in range(3000)]
     numbers += [rng.uniform(1, 10) * 10.0 ** rng.randrange(-30, 30) for _ in range(3000)]
     numbers += [2.0**n for n in range(-80, 80)] + [float(f"2e{n}") for n in range(-300, 300)]
     cases = [(0.0, "0.0"), (-0.0, "-0.0"), (math.nan, "NaN"), (-math.inf, "-Infinity")]
     cases += [(5.0, "5.0"), (4e-4, "4.0E-4"), (1e7, "1.0E7"), (7.25e11, "7.25E11")]
-    assert_maps(spark, text.double_text, "double", cases + [(n, shortest(n)) for n in numbers])
+    cases += [(number, plain.printed(number)) for number in numbers]
+    assert_maps(spark, text.double_text, "double", cases)
 
 
 def test_calendar_and_print_use_utc_and_round_down(spark):

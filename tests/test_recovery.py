@@ -1,6 +1,6 @@
 """Reloading arrival days and running repaired messages again."""
 
-from tests import plain_decoder, samples
+from tests import plain, samples
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.samples import MASKED, NOON, at, message, payload
 from tillflow.plans.recovery import dead_letter_redrive, transaction_fanout_backfill
@@ -24,13 +24,12 @@ def test_reloading_a_day_replaces_only_that_day(spark, tmp_path):
 
 
 def recovered_fields(value):
-    purchase = plain_decoder.decode(value)
-    if not purchase or purchase["card_number"] is None:
+    records = plain.topic_records({"msg_value": value})
+    if not records:
         return None
-    names = ("null" if purchase[n] is None else purchase[n] for n in ("last_name", "first_name"))
-    groups = purchase["card_number"].rstrip("-").split("-")
-    card = f"xxxx-xxxx-xxxx-{groups[3]}" if len(groups) > 3 else "xxxx"
-    return ",".join(names), purchase["price"] * purchase["quantity"], card
+    _, reward = records["rewards"]
+    card = plain.masked(plain.decode(value)["card_number"])
+    return reward["customerId"], reward["purchaseTotal"], card
 
 
 def test_redrive_agrees_with_plain_python(spark, awkward_dir):

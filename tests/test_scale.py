@@ -14,7 +14,7 @@ from tillflow.operators import routing
 from tillflow.operators.outputs import masked_purchases
 from tillflow.scale import joins
 from tillflow.scale.components import connected_components
-from tillflow.scale.cooccurrence import frequent_pairs
+from tillflow.scale.cooccurrence import frequent_pairs, frequent_sets
 from tillflow.scale.groups import group_exactly
 from tillflow.scale.partitions import numbered_copies, use_all_cores
 from tillflow.session import using
@@ -59,6 +59,21 @@ def test_pairs_are_exact_with_baskets_too_large_for_one_task(spark, min_baskets)
     assert_rows(found, [(*pair, n) for pair, n in counts.items() if n >= min_baskets])
 
 
+def test_sets_are_exact_with_a_basket_that_holds_every_frequent_item(spark):
+    rng = random.Random(0)
+    baskets = [sorted(rng.sample(range(3000), 5)) for _ in range(3000)]
+    baskets += [sorted(rng.sample(range(9), rng.randrange(1, 7))) for _ in range(60)]
+    counts = Counter(
+        subset
+        for items in baskets
+        for size in range(2, len(items) + 1)
+        for subset in itertools.combinations(items, size)
+    )
+    lines = [(n, item) for n, items in enumerate([*baskets, range(3000)]) for item in items]
+    found = frequent_sets(spark.createDataFrame(lines, "basket int, item int"), 3)
+    assert_rows(found, [(list(subset), n + 1) for subset, n in counts.items() if n + 1 >= 3])
+
+
 def test_many_rules_route_like_few(spark, awkward_dir, monkeypatch):
     rng = random.Random(3)
     departments = [None, "coffee", "COFFEE", "toys", "", "Electronics"]

@@ -50,19 +50,29 @@ def test_upserts_survive_compaction(spark, tmp_path, rows):
     assert_rows(table.read(), [("a", 1), (None, 2), ("c", 2)])
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+    table.upsert(spark.range(10_000).selectExpr("string(id) AS key", "id AS total"))
+    for total in (1, 2):
+        table.upsert(rows(("0", total)))
+    assert [load.extent for load in table.versions.loads()] == ["part"] * 3
+
+
 def test_a_failure_after_compaction_merges_nothing_twice(spark, tmp_path, rows):
     journal = Table(spark, f"{tmp_path}/log", SCHEMA)
-    totals = KeyedTable(spark, f"{tmp_path}/totals", SCHEMA, ["key"], compact_after=1)
+    totals = KeyedTable(spark, f"{tmp_path}/totals", SCHEMA, ["key"], compact_after=2)
     summed = F.sum("total").alias("total")
 
     def catch_up():
         totals.catch_up(journal, lambda new: new.groupBy("key").agg(summed), [summed])
 
-    journal.append(rows(("a", 1), (None, 10)))
-    catch_up()
+    for entry in [("a", 1), (None, 10)]:
+        journal.append(rows(entry))
+        catch_up()
     journal.append(rows((None, 20)))
-    with failing_write("journal-2"):
+    with failing_write("journal-3"):
         catch_up()
+    assert [load.extent for load in totals.versions.loads()] == ["full"]
     catch_up()
     assert_rows(totals.read(), [("a", 1), (None, 30)])
 

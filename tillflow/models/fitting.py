@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tillflow.scale.partitions import shuffle_partitions
 from tillflow.session import checkpoint, run_together
 
+MIN_POINTS_PER_TASK = 2_000
+
 
 def feature_vector(features: Sequence[Column]) -> Column:
     """Numbers and flags as an MLlib vector, with 0 for what is null or NaN."""
@@ -47,10 +50,10 @@ def with_clusters(
     Starting centres are drawn by position, so the rows are first laid out by their unique ``key``.
     The same points then give the same clusters, however the input files were arranged.
     """
-    laid_out = points.repartition(shuffle_partitions(points), key).sortWithinPartitions(key)
-    points = checkpoint(laid_out)
-    if points.isEmpty():
+    tasks = min(shuffle_partitions(points), math.ceil(points.count() / MIN_POINTS_PER_TASK))
+    if not tasks:
         return points.withColumn(name, F.lit(0))
+    points = checkpoint(points.repartition(tasks, key).sortWithinPartitions(key))
     # The default block solver fails on fewer distinct points than clusters.
     k_means = KMeans(k=clusters, maxIter=30, tol=0.01, solver="row", predictionCol=name)
     fits = [partial(k_means.copy().setSeed(seed).fit, points) for seed in range(starts)]

@@ -5,13 +5,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.scale.cooccurrence import PAIR, frequent_pairs
+from tillflow.scale.cooccurrence import PAIR, frequent_pairs, frequent_sets
 from tillflow.scale.joins import lookup_join
-from tillflow.scale.partitions import shuffle_partitions
 from tillflow.session import checkpoint
 
 MIN_BASKETS = 3
@@ -50,28 +48,19 @@ def item_pairs(purchases: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFram
 def item_sets(
     purchases: DataFrame, min_baskets: int = MIN_BASKETS, min_support: Fraction = MIN_SUPPORT
 ) -> DataFrame:
-    """All sets of two or more items that reach both thresholds, found by parallel FP-growth.
+    """All sets of two or more items that reach both thresholds.
 
-    Rare items are dropped before baskets are gathered. At most (mean basket size / support) items
-    remain, which bounds the largest gathered basket too.
+    Rare items are dropped first. At most (mean basket size / support) items remain, however many
+    baskets there are.
     """
     lines = checkpoint(basket_lines(purchases))
     all_baskets = lines.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets * min_support))
-    frequent = _items_in_at_least(lines, needed).select("item")
-    baskets = checkpoint(
-        lookup_join(lines, frequent, ["item"], ["basket"])
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .where(F.size("items") > 1)
-    )
-    # FP-growth rounds its share of the remaining baskets up; this one lands on the needed count.
-    share = (needed - 0.5) / max(baskets.count(), needed)
-    growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets))
-    found = growth.fit(baskets).freqItemsets
-    return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.sort_array("items").alias("item_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        (F.col("freq") / all_baskets).alias("support"),
+    items = _items_in_at_least(lines, needed)
+    common = lookup_join(lines, items.select("item"), ["item"], ["basket"])
+    return frequent_sets(common, needed).select(
+        "item_set",
+        F.size("item_set").alias("set_size"),
+        "basket_count",
+        (F.col("basket_count") / all_baskets).alias("support"),
     )

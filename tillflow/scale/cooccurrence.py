@@ -1,15 +1,19 @@
-"""Exact counts of the items that share baskets, without ever holding a large basket whole."""
+"""Exact counts of the items that share baskets, without pairing a large basket in one task."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.scale.groups import first_rows
 from tillflow.scale.joins import lookup_join, salted_join
-from tillflow.session import checkpoint
+from tillflow.session import checkpoint, written_out
 
 PAIR = ["item_a", "item_b"]
+# Looking pairs up in a basket beats pairing its items only for an item's few largest baskets.
+_MOST_SAT_OUT = 8
 
 
 def frequent_pairs(lines: DataFrame, min_baskets: int, block_size: int = 64) -> DataFrame:
@@ -41,14 +45,15 @@ def _small_basket_pairs(lines: DataFrame) -> DataFrame:
 
 
 def _count_with_large_baskets(sized: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    """Count pairs while each item sits out its ``min_baskets - 1`` largest baskets.
+    """Count pairs while each item sits out its largest baskets, fewer than ``min_baskets``.
 
     A frequent pair still meets in its smallest common basket, where neither item sits out. So the
     very largest baskets make no pairs at all; they are only looked up for pairs found elsewhere.
     """
     line = ["basket", "item"]
     small, large = sized.where(F.isnull("size")), sized.where(F.isnotnull("size"))
-    sat_out = first_rows(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1).select(*line)
+    skips = min(min_baskets - 1, _MOST_SAT_OUT)
+    sat_out = first_rows(large, ["item"], [F.desc("size"), "basket"], skips).select(*line)
     paired = _large_basket_pairs(large.join(sat_out, line, "left_anti"), block_size)
     found = checkpoint(_count(_small_basket_pairs(small).unionByName(paired)))
 
@@ -80,3 +85,52 @@ def _large_basket_pairs(lines: DataFrame, block_size: int) -> DataFrame:
         .select("item_a", F.explode("right").alias("item_b"))
         .where(F.col("item_a") < F.col("item_b"))
     )
+
+
+def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
+    """The ``basket_count`` of each sorted ``item_set`` of two or more in ``min_baskets`` baskets.
+
+    Sets grow by one item per pass, as in Eclat (Zaki, 2000). A basket is a set ``prefix`` that it
+    holds and the ``rest`` of its items that are frequent with that prefix. Baskets that come to
+    look alike are merged. ``lines`` must hold frequent items only, as that bounds every array.
+    """
+    pairs = frequent_pairs(lines, min_baskets).toDF("prefix", "item", "baskets")
+    levels = [_by_prefix(pairs.withColumn("prefix", F.array("prefix")))]
+    baskets = lines.groupBy("basket").agg(
+        F.array().alias("prefix"),
+        F.sort_array(F.collect_list("item")).alias("rest"),
+        F.lit(1).alias("baskets"),
+    )
+    total = F.sum("baskets").alias("baskets")
+    while not (forks := levels[-1].where(F.size("counts") > 1)).isEmpty():
+        baskets = written_out(
+            lookup_join(_lengthen(baskets), forks, ["prefix"], ["basket"])
+            .withColumn("rest", F.array_intersect("rest", F.map_keys("counts")))
+            .where(F.size("rest") > 1)
+            .groupBy("prefix", "rest")
+            .agg(total, F.xxhash64("rest").alias("basket"))
+        )
+        longer = _lengthen(baskets).withColumn("item", F.explode("rest"))
+        counted = longer.groupBy("prefix", "item").agg(total)
+        levels.append(_by_prefix(counted.where(F.col("baskets") >= min_baskets)))
+    return (
+        reduce(DataFrame.union, levels)
+        .select("prefix", F.explode("counts").alias("item", "basket_count"))
+        .select(F.array_append("prefix", F.col("item")).alias("item_set"), "basket_count")
+    )
+
+
+def _by_prefix(counted: DataFrame) -> DataFrame:
+    """One row per prefix, with the ``counts`` of the items that make it a frequent set."""
+    counts = F.map_from_entries(F.collect_list(F.struct("item", "baskets")))
+    return checkpoint(counted.groupBy("prefix").agg(counts.alias("counts")))
+
+
+def _lengthen(baskets: DataFrame) -> DataFrame:
+    """Move each item of the rest in turn to the prefix, and keep the items after it."""
+    return baskets.select("*", F.posexplode("rest").alias("position", "item")).select(
+        "basket",
+        "baskets",
+        F.concat("prefix", F.array("item")).alias("prefix"),
+        F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
+    )

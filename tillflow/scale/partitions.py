@@ -14,13 +14,18 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, as the planner knows it. No job is run."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def use_all_cores(scan: DataFrame, *ranges_of: str) -> DataFrame:
     """Spread a scan that would leave most cores idle. A large or a tiny input is left as it is.
 
     Rows are dealt out in turn or, given columns, by ranges of those.
     """
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, scanned_bytes(scan) // MIN_TASK_BYTES)
     if tasks < 2 or tasks < 2 * scan.rdd.getNumPartitions():
         return scan
     return scan.repartitionByRange(tasks, *ranges_of) if ranges_of else scan.repartition(tasks)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillflow.filesystem import names_matching
 from tillflow.scale.groups import latest_rows
+from tillflow.scale.partitions import scanned_bytes
 
 log = logging.getLogger(__name__)
 
@@ -162,8 +163,9 @@ def store(
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
-    An upsert writes only the changed rows, and a reader takes each key's newest version. Once
-    ``compact_after`` loads have piled up they are folded into one.
+    An upsert writes only the changed rows, and a reader takes each key's newest version. The loads
+    are folded into one when there are ``compact_after`` of them and the changes have grown to a
+    quarter of the first, so small upserts never keep rewriting a large table.
     """
 
     def __init__(
@@ -196,11 +198,18 @@ class KeyedTable:
         """Whether nothing has been written yet."""
         return not self.versions.has()
 
+    def _is_worth_compacting(self) -> bool:
+        loads = self.versions.loads()
+        if len(loads) < self.compact_after:
+            return False
+        first, later = (scanned_bytes(self.versions.scan(some)) for some in (loads[:1], loads[1:]))
+        return 4 * later >= first
+
     def upsert(self, changes: DataFrame, name: str | None = None) -> None:
         """Insert or replace one row per key. A true ``deleted`` column removes the key."""
         if name and self.versions.has(name):
             return
-        if len(self.versions.loads()) >= self.compact_after:
+        if self._is_worth_compacting():
             self.versions.replace(self.read().withColumn("deleted", F.lit(False)))
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
