@@ -23,6 +23,14 @@ def test_reloading_a_day_replaces_only_that_day(spark, tmp_path):
     assert_matches_sql(backfill(), statements()["transaction_fanout_backfill"], tmp_path)
 
 
+def test_a_topic_stored_in_no_order_gives_few_files(spark, tmp_path):
+    for partition in range(4):
+        rows = [message(n, None, msg_partition=partition, arrived_at=at(days=n)) for n in range(12)]
+        samples.add_file(tmp_path, "txn_messages", rows)
+    transaction_fanout_backfill(spark, str(tmp_path), str(tmp_path))
+    assert 12 <= len(list(tmp_path.glob("daily_rejected/**/*.parquet"))) < 16
+
+
 def recovered_fields(value):
     records = plain.topic_records({"msg_value": value})
     if not records:

@@ -14,7 +14,7 @@ from tillflow.operators import routing
 from tillflow.operators.outputs import masked_purchases
 from tillflow.scale import joins
 from tillflow.scale.components import connected_components
-from tillflow.scale.cooccurrence import frequent_pairs, frequent_sets
+from tillflow.scale.cooccurrence import Baskets
 from tillflow.scale.groups import group_exactly
 from tillflow.scale.partitions import numbered_copies, use_all_cores
 from tillflow.session import using
@@ -55,7 +55,9 @@ def test_pairs_are_exact_with_baskets_too_large_for_one_task(spark, min_baskets)
     baskets = [sorted(rng.sample(range(130), size)) for size in sizes]
     counts = Counter(pair for items in baskets for pair in itertools.combinations(items, 2))
     lines = [(number, item) for number, items in enumerate(baskets) for item in items]
-    found = frequent_pairs(spark.createDataFrame(lines, "basket int, item int"), min_baskets, 8)
+    gathered = Baskets(spark.createDataFrame(lines + lines[-1:] * 2000, "basket int, item int"), 8)
+    assert gathered.count == len(baskets)
+    found = gathered.frequent_pairs(min_baskets)
     assert_rows(found, [(*pair, n) for pair, n in counts.items() if n >= min_baskets])
 
 
@@ -70,7 +72,7 @@ def test_sets_are_exact_with_a_basket_that_holds_every_frequent_item(spark):
         for subset in itertools.combinations(items, size)
     )
     lines = [(n, item) for n, items in enumerate([*baskets, range(3000)]) for item in items]
-    found = frequent_sets(spark.createDataFrame(lines, "basket int, item int"), 3)
+    found = Baskets(spark.createDataFrame(lines, "basket int, item int")).frequent_sets(3)
     assert_rows(found, [(list(subset), n + 1) for subset, n in counts.items() if n + 1 >= 3])
 
 

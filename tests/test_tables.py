@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.failures import failing_write
+from tests.samples import at
 from tillflow.sinks.tables import DailyTable, KeyedTable, Table
 
 SCHEMA = "key string, total bigint"
@@ -41,6 +43,14 @@ def test_an_interrupted_replacement_leaves_the_old_rows(spark, tmp_path, rows):
     assert_rows(table.read(), [("new", 2)])
 
 
+def test_files_carry_the_time_range_by_which_readers_skip_them(spark, tmp_path):
+    times = spark.createDataFrame([(at(days=1),), (at(),)], "time timestamp").coalesce(1)
+    Table(spark, str(tmp_path), times.schema).append(times)
+    (file,) = tmp_path.glob("*/*.parquet")
+    statistics = pq.read_metadata(file).row_group(0).column(0).statistics
+    assert (statistics.min, statistics.max) == (at(), at(days=1))
+
+
 def test_upserts_survive_compaction(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
     table.upsert(rows(("a", 1), ("b", 1), (None, 1)))

@@ -8,59 +8,40 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.scale.cooccurrence import PAIR, frequent_pairs, frequent_sets
+from tillflow.scale.cooccurrence import PAIR, Baskets
 from tillflow.scale.joins import lookup_join
-from tillflow.session import checkpoint
 
 MIN_BASKETS = 3
 MIN_SUPPORT = Fraction(1, 1000)
 _CHECKOUT = ("customer_id", "store_id", "purchase_date")
 
 
-def basket_lines(purchases: DataFrame) -> DataFrame:
-    """The distinct (``basket``, ``item``) rows of all sales. Refunds are no part of a basket."""
+def checkout_baskets(purchases: DataFrame) -> Baskets:
+    """The baskets of all sales. Refunds are no part of a basket."""
     sales = purchases.where(F.col("quantity") > 0).dropna(subset=[*_CHECKOUT, "item_purchased"])
-    lines = sales.select(*_CHECKOUT, F.col("item_purchased").alias("item")).distinct()
-    return lines.select(F.struct(*_CHECKOUT).alias("basket"), "item")
-
-
-def _items_in_at_least(lines: DataFrame, baskets: int) -> DataFrame:
-    return checkpoint(lines.groupBy("item").count().where(F.col("count") >= baskets))
+    return Baskets(sales.select(F.struct(*_CHECKOUT), "item_purchased").toDF("basket", "item"))
 
 
 def item_pairs(purchases: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
-    """The pairs of items that share at least ``min_baskets`` baskets, with their lift.
-
-    An item in fewer baskets than that is in no such pair, and is dropped before pairing.
-    """
-    lines = checkpoint(basket_lines(purchases))
-    all_baskets = lines.select("basket").distinct().count()
-    items = _items_in_at_least(lines, min_baskets)
-    common = lookup_join(lines, items.select("item"), ["item"], ["basket"])
-    pairs = frequent_pairs(common, min_baskets)
+    """The pairs of items that share at least ``min_baskets`` baskets, with their lift."""
+    baskets = checkout_baskets(purchases)
+    items, pairs = baskets.frequent_items(min_baskets), baskets.frequent_pairs(min_baskets)
     pairs = lookup_join(pairs, items.toDF("item_a", "a_baskets"), ["item_a"], ["item_b"])
     pairs = lookup_join(pairs, items.toDF("item_b", "b_baskets"), ["item_b"], ["item_a"])
     expected = F.col("a_baskets").cast("double") * F.col("b_baskets")
-    lift = F.col("pair_baskets").cast("double") * all_baskets / expected
+    lift = F.col("pair_baskets").cast("double") * baskets.count / expected
     return pairs.select(*PAIR, "pair_baskets", "a_baskets", "b_baskets", lift.alias("lift"))
 
 
 def item_sets(
     purchases: DataFrame, min_baskets: int = MIN_BASKETS, min_support: Fraction = MIN_SUPPORT
 ) -> DataFrame:
-    """All sets of two or more items that reach both thresholds.
-
-    Rare items are dropped first. At most (mean basket size / support) items remain, however many
-    baskets there are.
-    """
-    lines = checkpoint(basket_lines(purchases))
-    all_baskets = lines.select("basket").distinct().count()
-    needed = max(min_baskets, math.ceil(all_baskets * min_support))
-    items = _items_in_at_least(lines, needed)
-    common = lookup_join(lines, items.select("item"), ["item"], ["basket"])
-    return frequent_sets(common, needed).select(
+    """All sets of two or more items that reach both thresholds."""
+    baskets = checkout_baskets(purchases)
+    needed = max(min_baskets, math.ceil(baskets.count * min_support))
+    return baskets.frequent_sets(needed).select(
         "item_set",
         F.size("item_set").alias("set_size"),
         "basket_count",
-        (F.col("basket_count") / all_baskets).alias("support"),
+        (F.col("basket_count") / baskets.count).alias("support"),
     )

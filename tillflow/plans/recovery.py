@@ -20,6 +20,18 @@ from tillflow.sinks.tables import DailyTable, KeyedTable, store
 from tillflow.sources.tables import read_messages, read_table
 
 
+def _few_days_per_task(messages: DataFrame) -> DataFrame:
+    """Keep every task from writing a small file for every day.
+
+    A topic is usually stored in order of arrival, and then a large one is not shuffled.
+    """
+    order = ["arrived_at", *MESSAGE_ID]
+    files = messages.select(F.spark_partition_id(), utc_day("arrived_at")).toDF("task", "day")
+    fewest = F.count_distinct("task") + F.count_distinct("day")
+    (is_scattered,) = files.distinct().agg(F.count("*") > 2 * fewest).first()
+    return messages.repartitionByRange(*order) if is_scattered else use_all_cores(messages, *order)
+
+
 def reload_days(
     messages: DataFrame,
     root: str,
@@ -33,8 +45,7 @@ def reload_days(
     if last_day:
         messages = messages.where(arrival < utc_midnight(F.date_add(F.lit(last_day), 1)))
 
-    # A retained topic lies roughly in order of arrival, so each task has few days to write.
-    screened = written_out(screen(use_all_cores(messages, "arrived_at", *MESSAGE_ID)))
+    screened = written_out(screen(_few_days_per_task(messages)))
     contents = {
         name: output_records(accepted(screened), name, *MESSAGE_ID, arrival) for name in OUTPUTS
     }

@@ -1,4 +1,4 @@
-"""Exact counts of the items that share baskets, without pairing a large basket in one task."""
+"""Exact counts of the items that share baskets, however large some baskets are."""
 
 from __future__ import annotations
 
@@ -8,54 +8,100 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.scale.groups import first_rows
-from tillflow.scale.joins import lookup_join, salted_join
+from tillflow.scale.joins import lookup_join, salted_join, with_group_values
 from tillflow.session import checkpoint, written_out
 
 PAIR = ["item_a", "item_b"]
+MAX_GATHERED_LINES = 1_000
 # Looking pairs up in a basket beats pairing its items only for an item's few largest baskets.
 _MOST_SAT_OUT = 8
 
 
-def frequent_pairs(lines: DataFrame, min_baskets: int, block_size: int = 64) -> DataFrame:
-    """Count the baskets of each pair ``item_a`` < ``item_b`` found in at least ``min_baskets``.
+class Baskets:
+    """Lines of (``basket``, ``item``), which may repeat, gathered once for all that is counted.
 
-    ``lines`` holds distinct (``basket``, ``item``) rows. Items are paired inside one task only in
-    blocks of about ``block_size``, so ordinary baskets cost a fixed multiple of their lines.
+    A basket of at most ``block_size`` items becomes one array, so pairing it costs a fixed multiple
+    of its lines. A larger one is never paired in a single task.
     """
-    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
-    large = checkpoint(sizes.where(F.col("size") > block_size))
-    if large.isEmpty():
-        counts = _count(_small_basket_pairs(lines))
-    else:
-        sized = checkpoint(lookup_join(lines, large, ["basket"], ["item"], "left"))
-        counts = _count_with_large_baskets(sized, min_baskets, block_size)
-    return counts.where(F.col("pair_baskets") >= min_baskets)
+
+    def __init__(self, lines: DataFrame, block_size: int = 64) -> None:
+        self.block_size = block_size
+        self._pieces = written_out(_gather(lines, block_size))
+        self._small = self._pieces.where(F.isnull("basket")).select("items")
+        sizes = self._pieces.agg(F.count_if(F.isnull("basket")), F.count_distinct("basket")).first()
+        self.count, self._has_large = sum(sizes), sizes[1] > 0
+
+    def frequent_items(self, min_baskets: int) -> DataFrame:
+        """Each ``item`` that is in at least ``min_baskets`` baskets, with their ``count``."""
+        counts = self._pieces.select(F.explode("items").alias("item")).groupBy("item").count()
+        return checkpoint(counts.where(F.col("count") >= min_baskets))
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """The ``pair_baskets`` of each pair ``item_a`` < ``item_b`` in at least ``min_baskets``."""
+        return self._pairs(self._large_lines(min_baskets), min_baskets)
+
+    def frequent_sets(self, min_baskets: int) -> DataFrame:
+        """The ``basket_count`` of each sorted ``item_set`` of two or more that is as frequent.
+
+        The frequent items of a large basket are gathered here. There are at most as many as the
+        mean basket size divided by the share of baskets that ``min_baskets`` stands for.
+        """
+        large, baskets = self._large_lines(min_baskets), self._small
+        if large is not None:
+            gathered = large.groupBy("basket").agg(F.sort_array(F.collect_list("item")))
+            baskets = baskets.union(gathered.drop("basket"))
+        return _grow_sets(baskets, self._pairs(large, min_baskets), min_baskets)
+
+    def _large_lines(self, min_baskets: int) -> DataFrame | None:
+        """The frequent items of the large baskets, and as ``size`` how many each basket has."""
+        if not self._has_large:
+            return None
+        lines = self._pieces.dropna().select("basket", F.explode("items").alias("item"))
+        items = self.frequent_items(min_baskets).select("item")
+        frequent = lookup_join(lines, items, ["item"], ["basket"])
+        return written_out(with_group_values(frequent, ["basket"], ["item"], size=F.count("*")))
+
+    def _pairs(self, large: DataFrame | None, min_baskets: int) -> DataFrame:
+        pairs = _lengthen(_unopened(self._small)).select(
+            F.get("prefix", 0).alias("item_a"), F.explode("rest").alias("item_b")
+        )
+        if large is None:
+            counts = _count(pairs)
+        else:
+            counts = _count_with_large_baskets(pairs, large, min_baskets, self.block_size)
+        return counts.where(F.col("pair_baskets") >= min_baskets)
+
+
+def _gather(lines: DataFrame, block_size: int) -> DataFrame:
+    """Arrays of distinct ``items``: whole small baskets, and pieces of a large ``basket``."""
+    lines = lines.withColumn("_hash", F.xxhash64("basket"))
+    crowded = checkpoint(lines.groupBy("_hash").count().where(F.col("count") > MAX_GATHERED_LINES))
+    is_large = F.isnotnull("_piece") | (F.size("items") > block_size)
+    return (
+        lookup_join(lines, crowded, ["_hash"], ["item"], "left")
+        .groupBy("basket", F.when(F.isnotnull("count"), F.col("item")).alias("_piece"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select(F.when(is_large, F.col("basket")).alias("basket"), "items")
+    )
 
 
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*PAIR).agg(F.count("*").alias("pair_baskets"))
 
 
-def _small_basket_pairs(lines: DataFrame) -> DataFrame:
-    baskets = lines.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    return baskets.select("items", F.posexplode("items").alias("position", "item_a")).select(
-        "item_a", F.explode(later_items).alias("item_b")
-    )
-
-
-def _count_with_large_baskets(sized: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+def _count_with_large_baskets(
+    small_pairs: DataFrame, large: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
     """Count pairs while each item sits out its largest baskets, fewer than ``min_baskets``.
 
     A frequent pair still meets in its smallest common basket, where neither item sits out. So the
     very largest baskets make no pairs at all; they are only looked up for pairs found elsewhere.
     """
-    line = ["basket", "item"]
-    small, large = sized.where(F.isnull("size")), sized.where(F.isnotnull("size"))
-    skips = min(min_baskets - 1, _MOST_SAT_OUT)
+    line, skips = ["basket", "item"], min(min_baskets - 1, _MOST_SAT_OUT)
     sat_out = first_rows(large, ["item"], [F.desc("size"), "basket"], skips).select(*line)
     paired = _large_basket_pairs(large.join(sat_out, line, "left_anti"), block_size)
-    found = checkpoint(_count(_small_basket_pairs(small).unionByName(paired)))
+    within_reach = F.col("pair_baskets") + 2 * skips >= min_baskets
+    found = checkpoint(_count(small_pairs.unionByName(paired)).where(within_reach))
 
     def missed(item: str, partner: str) -> DataFrame:
         skipped = salted_join(found, sat_out.toDF("basket", item), [item], [partner])
@@ -87,30 +133,24 @@ def _large_basket_pairs(lines: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
-    """The ``basket_count`` of each sorted ``item_set`` of two or more in ``min_baskets`` baskets.
+def _grow_sets(baskets: DataFrame, pairs: DataFrame, min_baskets: int) -> DataFrame:
+    """Grow the frequent pairs by one item per pass, until no set is frequent any more.
 
-    Sets grow by one item per pass, as in Eclat (Zaki, 2000). A basket is a set ``prefix`` that it
-    holds and the ``rest`` of its items that are frequent with that prefix. Baskets that come to
-    look alike are merged. ``lines`` must hold frequent items only, as that bounds every array.
+    A row stands for the ``baskets`` that hold a set ``prefix`` and the same ``rest`` of items that
+    are frequent with it. Each pass keeps less of each basket and merges those that look alike.
     """
-    pairs = frequent_pairs(lines, min_baskets).toDF("prefix", "item", "baskets")
-    levels = [_by_prefix(pairs.withColumn("prefix", F.array("prefix")))]
-    baskets = lines.groupBy("basket").agg(
-        F.array().alias("prefix"),
-        F.sort_array(F.collect_list("item")).alias("rest"),
-        F.lit(1).alias("baskets"),
-    )
+    pairs = pairs.toDF("prefix", "item", "baskets").withColumn("prefix", F.array("prefix"))
+    levels, rows = [_by_prefix(pairs)], _unopened(baskets.where(F.size("items") > 2))
     total = F.sum("baskets").alias("baskets")
     while not (forks := levels[-1].where(F.size("counts") > 1)).isEmpty():
-        baskets = written_out(
-            lookup_join(_lengthen(baskets), forks, ["prefix"], ["basket"])
+        rows = written_out(
+            lookup_join(_lengthen(rows), forks, ["prefix"], ["rest"])
             .withColumn("rest", F.array_intersect("rest", F.map_keys("counts")))
             .where(F.size("rest") > 1)
             .groupBy("prefix", "rest")
-            .agg(total, F.xxhash64("rest").alias("basket"))
+            .agg(total)
         )
-        longer = _lengthen(baskets).withColumn("item", F.explode("rest"))
+        longer = _lengthen(rows).withColumn("item", F.explode("rest"))
         counted = longer.groupBy("prefix", "item").agg(total)
         levels.append(_by_prefix(counted.where(F.col("baskets") >= min_baskets)))
     return (
@@ -126,10 +166,13 @@ def _by_prefix(counted: DataFrame) -> DataFrame:
     return checkpoint(counted.groupBy("prefix").agg(counts.alias("counts")))
 
 
-def _lengthen(baskets: DataFrame) -> DataFrame:
+def _unopened(baskets: DataFrame) -> DataFrame:
+    return baskets.toDF("rest").withColumns({"prefix": F.array(), "baskets": F.lit(1)})
+
+
+def _lengthen(rows: DataFrame) -> DataFrame:
     """Move each item of the rest in turn to the prefix, and keep the items after it."""
-    return baskets.select("*", F.posexplode("rest").alias("position", "item")).select(
-        "basket",
+    return rows.select("*", F.posexplode("rest").alias("position", "item")).select(
         "baskets",
         F.concat("prefix", F.array("item")).alias("prefix"),
         F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),

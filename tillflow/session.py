@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark's default timestamp encoding has no statistics, so no reader could skip rows by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Each stream runs in a copy of the session. Isolated, it would compile all its code anew and
     # start Python workers of its own.
     "spark.sql.artifact.isolation.enabled": "false",
