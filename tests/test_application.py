@@ -6,6 +6,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceWriter,
@@ -20,11 +21,11 @@ from tests.samples import CARD, MASKED, NOON, message, payload
 from tillflow.operators.encoding import CONSOLE_LABELS
 from tillflow.operators.outputs import OUTPUTS
 from tillflow.sinks.console import print_all
-from tillflow.sinks.folders import OutputFolders
 from tillflow.sources.broker import Broker
-from tillflow.sources.tables import stream_table
+from tillflow.sources.tables import stream_messages
 from tillflow.specs import statements
-from tillflow.streaming import application
+from tillflow.streaming.application import Application, deliveries, delivery_audit
+from tillflow.streaming.topics import console_feed_stream, transaction_fanout_stream
 
 
 @pytest.fixture
@@ -32,9 +33,9 @@ def run(spark, tmp_path):
     """Runs the application on the message files in ``tmp_path``."""
 
     def run_once(**options):
-        messages = stream_table(spark, str(tmp_path), "txn_messages")
+        messages = stream_messages(spark, str(tmp_path))
         options = {"run_seconds": None, "also": [], **options}
-        return application.run_application(messages, f"{tmp_path}/out", **options)
+        return Application(spark, str(tmp_path), **options).run(messages)
 
     return run_once
 
@@ -46,7 +47,7 @@ def test_a_partly_written_batch_is_completed_and_finished_ones_are_not_read(spar
     samples.add_file(tmp_path, "txn_messages", messages[200:300])
     with failing_write("/(rewards|security)/"):
         run()
-    folders = OutputFolders(spark, f"{tmp_path}/out/{application.APPLICATION_ID}")
+    folders = Application(spark, str(tmp_path)).folders
     assert folders.read("rewards").count() < folders.read("patterns").count()
 
     samples.add_file(tmp_path, "txn_messages", messages[300:])
@@ -55,8 +56,8 @@ def test_a_partly_written_batch_is_completed_and_finished_ones_are_not_read(spar
         run(also=[lambda batch, load: batch_sizes.append(batch.count())])
     assert batch_sizes == [100, len(messages) - 300]
     statement = statements()["transaction_fanout_stream"]
-    assert_matches_sql(application.deliveries(folders), statement, tmp_path)
-    assert application.delivery_audit(folders).where("row_count != message_count").isEmpty()
+    assert_matches_sql(deliveries(folders), statement, tmp_path)
+    assert delivery_audit(folders).where("row_count != message_count").isEmpty()
 
 
 def test_a_bounded_run_commits_the_batch_in_hand_and_ends(spark, tmp_path, run):
@@ -79,16 +80,25 @@ def test_each_application_id_reads_the_topic_from_its_start(tmp_path, run):
         assert run(outputs=["rewards"], application_id=name).read("rewards").count() == 1
 
 
+def test_failing_fast_writes_nothing_of_the_batch_until_the_policy_is_eased(spark, tmp_path, run):
+    rows = [message(0, payload()), message(9, payload(employeeId=None), msg_partition=2)]
+    samples.add_file(tmp_path, "txn_messages", rows)
+    with pytest.raises(StreamingQueryException, match="null_employee in partition 2 at offset 9"):
+        run(fail_fast=True)
+    assert deliveries(Application(spark, str(tmp_path)).folders).isEmpty()
+    assert run().read("rewards").count() == 2
+
+
 def test_cards_are_masked_in_every_output_and_on_the_console(spark, tmp_path, capsys):
     values = [payload(employeeId="50"), payload(department="ELECTRONICS")]
     samples.add_file(tmp_path, "txn_messages", [message(*pair) for pair in enumerate(values)])
-    application.transaction_fanout_stream(spark, str(tmp_path), str(tmp_path))
+    transaction_fanout_stream(spark, str(tmp_path), str(tmp_path))
 
     printed = capsys.readouterr().out
     for label in ("purchasePatterns", "rewardAccumulator", "purchases", "Coffe", "Electronics"):
         assert f"[{label}]: " in printed
     assert MASKED in printed and CARD not in printed
-    folders = OutputFolders(spark, f"{tmp_path}/{application.APPLICATION_ID}")
+    folders = Application(spark, str(tmp_path)).folders
     for name in OUTPUTS:
         stored = rows_of(folders.table(name).read())
         assert stored and CARD not in str(stored)
@@ -108,7 +118,7 @@ def test_the_console_log_has_a_line_for_every_topic_record(spark, awkward_dir):
             label = CONSOLE_LABELS[topic]
             line = f"[{label}]: {plain.printed(key)}, {body}"
             expected.append((sent["msg_partition"], sent["msg_offset"], label, line))
-    assert_rows(application.console_feed_stream(spark, awkward_dir), expected)
+    assert_rows(console_feed_stream(spark, awkward_dir), expected)
 
 
 def folder_connector(records):
@@ -155,7 +165,7 @@ def test_the_broker_path_consumes_produces_and_resumes(spark, tmp_path):
     spark.dataSource.register(folder_connector(records))
     broker = Broker(str(tmp_path), connector="FolderConnector")
     for _ in range(2):
-        folders = application.run_on_broker(spark, broker, str(tmp_path), run_seconds=None, also=[])
+        folders = Application(spark, str(tmp_path), run_seconds=None, also=[]).run_on_broker(broker)
 
     sent = sorted(json.loads(file.read_text()) for file in tmp_path.glob("*.sent"))
     time_key = f"{samples.NOON_MILLIS:016x}"

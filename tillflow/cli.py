@@ -16,8 +16,8 @@ from tillflow.jobs import JOBS, Job
 from tillflow.session import build_session
 from tillflow.sinks.console import print_all, print_preview
 from tillflow.sources.broker import Broker
-from tillflow.sources.tables import stream_table
-from tillflow.streaming import application
+from tillflow.sources.tables import stream_messages
+from tillflow.streaming.application import Application
 
 _CONSOLES = {"preview": [print_preview], "all": [print_all], "off": []}
 _OPTION_TYPES = {str: str, int: int, dt.date: dt.date.fromisoformat}
@@ -36,13 +36,18 @@ _OPTION_HELP = {
 
 
 def _run_application(
-    spark: SparkSession, data_dir: str | None, broker: str | None, console: str, **run
+    spark: SparkSession,
+    data_dir: str | None,
+    broker: str | None,
+    broker_option: list[list[str]],
+    console: str,
+    **settings,
 ) -> None:
+    application = Application(spark, also=_CONSOLES[console], **settings)
     if broker:
-        application.run_on_broker(spark, Broker(broker), also=_CONSOLES[console], **run)
+        application.run_on_broker(Broker(broker, dict(broker_option)))
     else:
-        messages = stream_table(spark, data_dir, "txn_messages")
-        application.run_application(messages, also=_CONSOLES[console], **run)
+        application.run(stream_messages(spark, data_dir))
 
 
 def _run_job(job: Job, spark: SparkSession, save: str | None, **options) -> None:
@@ -57,10 +62,18 @@ def _describe_application(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="follow txn_messages.parquet in this folder")
     source.add_argument("--broker", metavar="HOST:PORT", help="consume from and produce to Kafka")
+    command.add_argument(
+        "--broker-option",
+        action="append",
+        nargs=2,
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of the Kafka connector, such as kafka.security.protocol SSL",
+    )
     command.add_argument("--output-dir", required=True, help=_OPTION_HELP["output_dir"])
     command.add_argument(
         "--application-id",
-        default=application.APPLICATION_ID,
+        default=Application.application_id,
         help="name under which progress is saved (default: %(default)s)",
     )
     length = command.add_mutually_exclusive_group()
@@ -78,7 +91,10 @@ def _describe_application(command: argparse.ArgumentParser) -> None:
         default="preview",
         help="print a few lines per batch here, every line on the executors, or nothing",
     )
-    command.set_defaults(run=_run_application, run_seconds=application.RUN_SECONDS)
+    command.add_argument(
+        "--fail-fast", action="store_true", help="stop at a bad message instead of quarantining it"
+    )
+    command.set_defaults(run=_run_application, run_seconds=Application.run_seconds)
 
 
 def _describe_job(command: argparse.ArgumentParser, job: Job) -> None:
@@ -105,7 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(function)
         return commands.add_parser(name, help=text.splitlines()[0], description=text)
 
-    _describe_application(add("application", application.run_application))
+    _describe_application(add("application", Application.run))
     for name, job in JOBS.items():
         _describe_job(add(name, job), job)
     return parser

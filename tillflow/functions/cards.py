@@ -26,7 +26,8 @@ def masked_card(card: Column | str) -> Column:
 
 def card_identity(card: Column | str) -> Column:
     """The digits of a card without their separators; null if there are too few for a card."""
-    digits = F.regexp_replace(card, "[^0-9]+", "")
+    # Dropping the usual separator first leaves the slower pattern almost nothing to do.
+    digits = F.regexp_replace(F.replace(card, F.lit("-")), "[^0-9]+", "")
     return F.when(F.length(digits) >= MIN_CARD_DIGITS, digits)
 
 

@@ -21,6 +21,7 @@ def has_card() -> Column:
 
 
 def is_dated() -> Column:
+    """Any date counts, however wrong the till's clock was."""
     return F.isnotnull("purchase_date")
 
 
@@ -35,6 +36,7 @@ def by_watched_employee() -> Column:
 
 
 def in_department(name: str) -> Column:
+    """Case is ignored, but padding and misspellings are not."""
     return equals_ignoring_case(F.col("department"), name)
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from tillflow.models import departments, forecast, recommendations, returns, segments, suspicion
 from tillflow.plans import demand, merges, messages, records, recovery, rewards, security
-from tillflow.streaming import aggregates, application, deduplication, flows, journeys, watchlist
+from tillflow.streaming import aggregates, deduplication, flows, journeys, topics, watchlist
 
 Job = Callable[..., DataFrame]
 
-_STREAMS = (application, flows, deduplication, aggregates, journeys, watchlist)
+_STREAMS = (topics, flows, deduplication, aggregates, journeys, watchlist)
 _PLANS = (messages, records, recovery, merges, rewards, security, demand)
 _MODELS = (departments, suspicion, segments, recommendations, forecast, returns)
 

@@ -95,11 +95,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_values(messages).withColumns({"raw_key": key, "msg_key": utf8_text(key)})
 
 
-def fail_at(frame: DataFrame, offset: Column | str) -> DataFrame:
+def fail_at(frame: DataFrame, offset: Column | str, problem: Column | None = None) -> DataFrame:
     """Fail the run at any row whose ``offset`` is not null, naming that partition and offset."""
-    complaint = F.format_string(
-        "malformed value in partition %d at offset %d", "msg_partition", offset
-    )
+    problem = F.lit(MALFORMED) if problem is None else problem
+    complaint = F.format_string("%s in partition %d at offset %d", problem, "msg_partition", offset)
     return frame.where(F.when(F.isnull(offset), True).otherwise(F.raise_error(complaint)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import rules
-from tillflow.operators.decoding import OK, decode_messages
+from tillflow.operators.decoding import OK, decode_messages, fail_at
 from tillflow.operators.outputs import OUTPUTS, mask_cards
 from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, TABLES
 
@@ -46,6 +46,12 @@ def screen(messages: DataFrame, outputs: Collection[str] = tuple(OUTPUTS)) -> Da
     return mask_cards(judged.withColumns(raw)).drop("status", "date_form")
 
 
+def require_sound(screened: DataFrame) -> DataFrame:
+    """Fail the run at a message that has a reason, naming it and the message's place."""
+    unsound_at = F.when(F.isnotnull("reasons"), F.col("msg_offset"))
+    return fail_at(screened, unsound_at, F.array_join("reasons", ", "))
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     """The masked purchases that flow on, with the place and key of their messages."""
     return screened.where(~F.col("blocks_all")).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ PRODUCER_SCHEMA = (
 )
 
 
-def producer_records(screened: DataFrame) -> DataFrame:
-    """The records of all five topics, for one write.
+def producer_records(screened: DataFrame, topics: Collection[str]) -> DataFrame:
+    """The records of all these topics, for one write.
 
     A replayed batch is produced again, so the headers name the source message, by which consumers
     can drop repeats.
@@ -26,7 +28,7 @@ def producer_records(screened: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in MESSAGE_ID
     ]
-    feed = topic_feed(accepted(screened), *MESSAGE_ID)
+    feed = topic_feed(accepted(screened), *MESSAGE_ID, topics=topics)
     return feed.select("topic", "key", "value", F.array(*headers).alias("headers"))
 
 

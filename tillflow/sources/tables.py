@@ -37,3 +37,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         # A stream takes a plain path for a folder; the braces let it match a single file too.
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
+
+
+def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw input topic as a stream."""
+    return stream_table(spark, data_dir, "txn_messages")

@@ -3,107 +3,79 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.rules import BRANCHES
-from tillflow.functions.text import utf8_text
-from tillflow.operators.encoding import console_lines
-from tillflow.operators.outputs import OUTPUTS, fan_out
-from tillflow.operators.validation import accepted, screen
+from tillflow.operators.outputs import OUTPUTS, TOPICS
+from tillflow.operators.validation import require_sound, screen
 from tillflow.scale.partitions import use_all_cores
-from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, MESSAGE_ID_SCHEMA
-from tillflow.session import output_folder
+from tillflow.schemas import MESSAGE_ID
 from tillflow.sinks.broker import producer, producer_records
 from tillflow.sinks.console import print_preview
 from tillflow.sinks.folders import OutputFolders
-from tillflow.sinks.tables import Sink, Table
+from tillflow.sinks.tables import Sink
 from tillflow.sources.broker import Broker, as_messages, subscribe
-from tillflow.sources.tables import stream_table
 from tillflow.streaming.runner import run_stream
 
-APPLICATION_ID = "tillflow"
-RUN_SECONDS = 135
 
+@dataclass(frozen=True)
+class Application:
+    """The application's settings. Each of its ``run`` methods makes one bounded run.
 
-def screen_into(
-    messages: DataFrame,
-    sinks: Sequence[Sink],
-    root: str,
-    run_seconds: float | None = None,
-    outputs: Collection[str] = tuple(OUTPUTS),
-) -> None:
-    """Decode, screen and mask each batch of a message stream once, and hand it to every sink."""
+    Outputs and progress are kept in ``<output_dir>/<application_id>``, and the next run under the
+    same id goes on from there without loss or doubles.
+    """
 
-    def screened(batch: DataFrame) -> DataFrame:
-        return screen(use_all_cores(batch), outputs)
+    spark: SparkSession
+    output_dir: str
+    application_id: str = "tillflow"
+    run_seconds: float | None = 135
+    """How long a run lasts. With None it ends when the present input is done."""
+    outputs: Collection[str] = tuple(OUTPUTS)
+    fail_fast: bool = False
+    """Stop at a message that some output cannot take, instead of quarantining it."""
+    also: Sequence[Sink] = (print_preview,)
+    """Further sinks that see every screened batch."""
 
-    run_stream(messages, sinks, root, run_seconds=run_seconds, prepare=screened)
+    @property
+    def folders(self) -> OutputFolders:
+        """Where the outputs are written and read back."""
+        return OutputFolders(self.spark, f"{self.output_dir}/{self.application_id}")
 
+    def run(self, messages: DataFrame) -> OutputFolders:
+        """Follow the input topic: decode and mask each message and write it to its outputs."""
+        return self.run_into(messages, self.folders.sinks(self.outputs))
 
-def run_application(
-    messages: DataFrame,
-    output_dir: str,
-    *,
-    application_id: str = APPLICATION_ID,
-    run_seconds: float | None = RUN_SECONDS,
-    outputs: Collection[str] = tuple(OUTPUTS),
-    also: Sequence[Sink] = (print_preview,),
-) -> OutputFolders:
-    """Follow the input topic: decode and mask each message and write it to its outputs.
+    def run_on_broker(self, broker: Broker) -> OutputFolders:
+        """Subscribe to the input topic from its start, and produce to the same broker."""
+        return self.run_as_relay(subscribe(self.spark, broker), producer(broker))
 
-    Outputs and progress are kept in ``<output_dir>/<application_id>``. The run ends after
-    ``run_seconds`` or, if that is None, when the present input is done. The next run under the same
-    application id goes on from there, without loss or doubles. Messages that cannot reach an output
-    go to the quarantine, and the sinks in ``also`` see every batch.
-    """
-    folders = OutputFolders(messages.sparkSession, f"{output_dir}/{application_id}")
-    screen_into(messages, [*folders.sinks(outputs), *also], folders.root, run_seconds, outputs)
-    return folders
-
-
-def relay(
-    records: DataFrame,
-    produce: Sink,
-    output_dir: str,
-    *,
-    application_id: str = APPLICATION_ID,
-    run_seconds: float | None = RUN_SECONDS,
-    also: Sequence[Sink] = (print_preview,),
-) -> OutputFolders:
-    """Run the application on consumed broker records, handing all five topics to ``produce``.
-
-    Security table, quarantine and progress are kept in ``<output_dir>/<application_id>``.
-    """
+    def run_as_relay(self, records: DataFrame, produce: Sink) -> OutputFolders:
+        """Turn consumed broker records into those of the output topics, for ``produce``.
 
-    def publish(screened: DataFrame, load: str) -> None:
-        produce(producer_records(screened), load)
+        Only the security table and the quarantine are written to folders.
+        """
+        topics = [name for name in self.outputs if name in TOPICS]
+        tables = [name for name in self.outputs if name not in TOPICS]
 
-    folders = OutputFolders(records.sparkSession, f"{output_dir}/{application_id}")
-    sinks = [publish, *folders.sinks(["security"]), *also]
-    screen_into(as_messages(records), sinks, folders.root, run_seconds)
-    return folders
+        def publish(screened: DataFrame, load: str) -> None:
+            produce(producer_records(screened, topics), load)
 
+        return self.run_into(as_messages(records), [publish, *self.folders.sinks(tables)])
 
-def run_on_broker(spark: SparkSession, broker: Broker, output_dir: str, **run) -> OutputFolders:
-    """Subscribe to the input topic and produce to the same broker. Takes :func:`relay` options."""
-    return relay(subscribe(spark, broker), producer(broker), output_dir, **run)
+    def run_into(self, messages: DataFrame, sinks: Sequence[Sink]) -> OutputFolders:
+        """Decode, screen and mask each batch of messages once, and hand it to these sinks."""
 
+        def prepare(batch: DataFrame) -> DataFrame:
+            screened = screen(use_all_cores(batch), self.outputs)
+            return require_sound(screened) if self.fail_fast else screened
 
-def _publish(
-    outputs: Collection[str], spark: SparkSession, data_dir: str, output_dir: str | None
-) -> OutputFolders:
-    """Take the message table to its present end, as an application with only these outputs."""
-    return run_application(
-        stream_table(spark, data_dir, "txn_messages"),
-        output_folder(spark, output_dir),
-        application_id="-".join([APPLICATION_ID, *outputs]),
-        run_seconds=None,
-        outputs=outputs,
-        also=[],
-    )
+        folders, sinks = self.folders, [*sinks, *self.also]
+        run_stream(messages, sinks, folders.root, run_seconds=self.run_seconds, prepare=prepare)
+        return folders
 
 
 def deliveries(folders: OutputFolders) -> DataFrame:
@@ -139,110 +111,3 @@ def delivery_audit(folders: OutputFolders) -> DataFrame:
             F.max("msg_offset").alias("last_offset"),
         )
     )
-
-
-def transaction_fanout_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Run the whole application and list which message reached which output.
-
-    Every purchase with a card goes to patterns and rewards. It also goes to purchases if it is
-    dated and priced above 5.00, to coffee or electronics by its department, and to security if it
-    is dated and employee 50 rang it up. The result is read back from the stored outputs.
-    """
-    messages = stream_table(spark, data_dir, "txn_messages")
-    return deliveries(run_application(messages, output_folder(spark, output_dir), run_seconds=None))
-
-
-def patterns_topic_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Feed the patterns topic, from which demand can be studied without names or cards.
-
-    Each message with a card gives one pattern under its own key: zip code, item, date and amount.
-    The amount is price times quantity, unrounded.
-    """
-    return _publish(["patterns"], spark, data_dir, output_dir).read("patterns")
-
-
-def rewards_topic_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Feed the rewards topic, which tells the loyalty programme what each purchase earned.
-
-    The account is "last name,first name", and the points are the amount without its fraction.
-    Nothing is added up here; ``reward_accumulator_stream`` keeps the balances.
-    """
-    return _publish(["rewards"], spark, data_dir, output_dir).read("rewards")
-
-
-def purchases_topic_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Feed the purchases topic, a masked and time-keyed record of all but the cheapest goods.
-
-    It takes unit prices above 5.00. The key is the purchase date in epoch milliseconds, as eight
-    big-endian bytes; a purchase that is dear enough but has no date is quarantined.
-    """
-    folders = _publish(["purchases"], spark, data_dir, output_dir)
-    return folders.read("purchases", F.hex("key").alias("key_hex")).select(
-        *MESSAGE_ID, "time_key", "key_hex", *MASKED_PURCHASE.columns
-    )
-
-
-def department_topics_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Give the coffee and the electronics teams a topic with only their own masked purchases.
-
-    Case is ignored, but nothing is trimmed. A purchase without a department is quarantined.
-    """
-    folders = _publish(BRANCHES, spark, data_dir, output_dir)
-    topics = [folders.read(name, F.lit(name).alias("topic")) for name in BRANCHES]
-    return reduce(DataFrame.unionByName, topics)
-
-
-def security_table_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Keep a trail of what the watched employee rings up, and when.
-
-    The table holds no names or cards. A purchase without an employee is quarantined, and so is an
-    undated one of the watched employee.
-    """
-    return _publish(["security"], spark, data_dir, output_dir).read("security")
-
-
-def dead_letter_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Quarantine each message that some output cannot take, so that it can be repaired later.
-
-    A null value, malformed JSON or a null card blocks all outputs. A null department, employee or
-    date blocks only the outputs that need it. The quarantine keeps the original bytes.
-    """
-    folders = OutputFolders(spark, f"{output_folder(spark, output_dir)}/dead_letters")
-    messages = stream_table(spark, data_dir, "txn_messages")
-    screen_into(messages, folders.sinks(outputs=[]), folders.root)
-    return folders.quarantine.read().select(
-        *MESSAGE_ID, utf8_text(F.col("msg_key")).alias("msg_key"), "reasons", "blocks_all"
-    )
-
-
-def console_feed_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, echo: bool = False
-) -> DataFrame:
-    """Show what flows into the five topics, as lines like ``[label]: key, Record{...}``.
-
-    All lines go to a log table, which is the result, and the first of each stream are shown on
-    screen. With ``echo``, the executors print every line instead.
-    """
-    root = f"{output_folder(spark, output_dir)}/console_feed"
-    log = Table(spark, f"{root}/log", f"{MESSAGE_ID_SCHEMA}, label string, line string")
-
-    def write_log(screened: DataFrame, load: str) -> None:
-        log.append(console_lines(fan_out(accepted(screened)), *MESSAGE_ID), load)
-
-    messages = stream_table(spark, data_dir, "txn_messages")
-    screen_into(messages, [write_log, print_all if echo else print_preview], root)
-    return log.read()

@@ -10,7 +10,7 @@ from tillflow.functions.text import utf8_text
 from tillflow.schemas import MESSAGE_ID, TABLES
 from tillflow.session import output_folder
 from tillflow.sinks.tables import Table
-from tillflow.sources.tables import stream_table
+from tillflow.sources.tables import stream_messages
 from tillflow.streaming.runner import run_stream
 
 
@@ -52,8 +52,7 @@ def resent_message_filter_stream(
     """
     root = f"{output_folder(spark, output_dir)}/resent_filter"
     passed = Table(spark, f"{root}/passed_messages", TABLES["txn_messages"])
-    messages = stream_table(spark, data_dir, "txn_messages")
-    run_stream(drop_resent(messages), [passed.append], root)
+    run_stream(drop_resent(stream_messages(spark, data_dir)), [passed.append], root)
     return passed.read().select(
         utf8_text(F.col("msg_key")).alias("msg_key"),
         F.sha2("msg_value", 256).alias("value_sha256"),

@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 from tillflow.functions import money
 from tillflow.operators.outputs import masked_purchases
 from tillflow.scale.partitions import use_all_cores
-from tillflow.session import output_folder
+from tillflow.session import output_folder, run_together
 from tillflow.sinks.tables import Sink, Table
 from tillflow.sources.tables import stream_table
-from tillflow.streaming.runner import deliver, run_stream
+from tillflow.streaming.runner import run_stream
 
 PREMIUM_AMOUNT = 100.0
 _TIER_SCHEMA = (
@@ -73,16 +74,18 @@ def run_flows(
     application_id: str = "flows",
     run_seconds: float | None = None,
 ) -> None:
-    """Mask a batch or a stream of purchases once and feed every flow from it.
+    """Mask a table or a stream of purchases and feed every flow from it.
 
-    A stream keeps its progress in ``output_dir`` under the application id.
+    A stream is read once, and keeps its progress in ``output_dir`` under the application id. A
+    table may be too large to cache, so each flow scans just the rows and columns that it needs.
     """
     masked = masked_purchases(purchases).withColumnRenamed("msg_key", "key")
     if masked.isStreaming:
         root = f"{output_folder(purchases.sparkSession, output_dir)}/{application_id}"
         run_stream(masked, sinks, root, run_seconds=run_seconds, prepare=use_all_cores)
     else:
-        deliver(masked, sinks, uuid.uuid4().hex)
+        load = uuid.uuid4().hex
+        run_together(masked.sparkSession, [partial(sink, masked, load) for sink in sinks])
 
 
 def user_function_topology(

@@ -26,7 +26,7 @@ STATE_SETTINGS = {
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
-def deliver(batch: DataFrame, sinks: Sequence[Sink], load: str) -> None:
+def _deliver(batch: DataFrame, sinks: Sequence[Sink], load: str) -> None:
     """Compute a batch once and hand it to all sinks side by side.
 
     It is computed in full even if every sink has it already, because that commits its state.
@@ -68,7 +68,7 @@ def run_stream(
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A stream turns adaptive execution off, but the sinks' own joins need it for skew.
         with using(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
-            deliver(prepare(batch), sinks, f"{query_id}-{number}")
+            _deliver(prepare(batch), sinks, f"{query_id}-{number}")
 
     writer = stream.writeStream.queryName(root).outputMode(output_mode).foreachBatch(handle)
     if run_seconds is None:
