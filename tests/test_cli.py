@@ -1,6 +1,7 @@
 """The command line and the session helpers behind it."""
 
 import datetime as dt
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -19,6 +20,11 @@ def test_help_explains_every_job(capsys):
     assert all(name in listing and job.__doc__ for name, job in JOBS.items())
 
 
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_follow_the_parameters_of_a_job():
     parse = cli.build_parser().parse_args
     options = parse("transaction_fanout_backfill --data-dir in --last-day 2024-03-07".split())

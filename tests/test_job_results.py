@@ -1,9 +1,11 @@
 """Every job that has a SQL statement returns what that statement does."""
 
+import re
+
 import pytest
 
 from tests import samples
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 from tillflow.jobs import JOBS
 from tillflow.schemas import TABLES
 from tillflow.specs import statements
@@ -19,7 +21,9 @@ def test_ordinary_tables(spark, tables, name):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+    result = JOBS[name](spark, awkward_dir)
+    assert_matches_sql(result, STATEMENTS[name], awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -1,6 +1,7 @@
 """Sliced window functions give what plain windows give, with no key left in one task."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, plan_of, rows_of
 from tillflow.scale import ordered
+from tillflow.session import using
 
 
 @pytest.fixture(scope="module")
@@ -59,10 +61,14 @@ def test_neighbours_do_not_depend_on_the_sample(skewed, sampled):
     assert_rows(actual, rows_of(rows.select("*", F.lag(row).over(plain), F.lead(row).over(plain))))
 
 
-def test_no_slice_between_two_cuts_is_large(skewed):
-    slices = ordered.Ordering(skewed, ["key"], ["time"]).sliced(skewed)
-    sizes = slices.where("_slice is null or _slice % 2 = 0").groupBy("key", "_slice").count()
-    assert sizes.agg(F.max("count")).first()[0] < skewed.count() / 7
+def test_neither_a_hot_key_nor_a_huge_tie_lands_in_one_task(spark, skewed):
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with using(spark, many_tasks):
+        by_time = ordered.Ordering(skewed, ["key"], ["time"])
+        scanned = by_time.scan(skewed, total=ordered.running_sum(F.col("value")))
+        placed = rows_of(scanned.select(F.spark_partition_id(), "total"))
+    tasks = Counter(task for task, _ in placed)
+    assert max(tasks.values()) < tasks.total() / 12
 
 
 def test_even_keys_take_a_plain_window(spark):

@@ -13,6 +13,7 @@ from tillflow.jobs import JOBS
 from tillflow.session import using
 from tillflow.sources.tables import BATCH_BYTES_SETTING
 from tillflow.specs import statements
+from tillflow.streaming.deduplication import FORGET_AFTER_SETTING
 
 # Each job, and the table in whose write its second run fails.
 FAILING_TABLES = {
@@ -106,6 +107,16 @@ def test_each_payload_is_passed_on_once_across_restarts(feed):
     assert all(payloads[row[2:]] == row[:2] for row in passed)
 
 
+@pytest.mark.parametrize(("horizon", "counted"), [("1 day", 2), ("1 millisecond", 3)])
+def test_a_copy_counts_again_only_beyond_the_horizon(spark, feed, horizon, counted):
+    job, years_ahead = "zip_demand_sliding_stream", purchase(3, purchase_date=at(days=6000))
+    with using(spark, {FORGET_AFTER_SETTING: horizon}):
+        feed(job, [purchase(1)])
+        feed(job, [years_ahead])
+        windows = feed(job, [purchase(1), purchase(2)])
+    assert_rows(windows.select("purchase_count"), [(1,), (counted,)] * 4)
+
+
 def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path, feed):
     job = "zip_demand_sliding_stream"
     samples.add_file(tmp_path, "purchase_records", [purchase(1)])

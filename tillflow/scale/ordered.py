@@ -131,7 +131,7 @@ class Ordering:
         self._cuts = like.sparkSession.createDataFrame(cuts)
         self._most_cuts = max(map(len, cuts["_cuts"]), default=0)
 
-    def sliced(self, frame: DataFrame) -> DataFrame:
+    def _sliced(self, frame: DataFrame) -> DataFrame:
         """Number each row's ``_slice`` by binary search. It is null where the key is not cut."""
         place, below = F.struct(*self.order), F.col("_cuts_below")
         rows = frame.withColumns({"_hash": F.xxhash64(*self.keys), "_cuts_below": F.lit(0)})
@@ -159,7 +159,7 @@ class Ordering:
             for name, scan in scans.items()
         ]
         return (
-            self.sliced(frame)
+            self._sliced(frame)
             .withColumn("_scatter", scatter)
             .withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
             .withColumn("_key", F.struct(*self.keys, "_slice"))
@@ -173,7 +173,7 @@ class Ordering:
         rows = frame.join(cut_keys, F.xxhash64(*self.keys) == F.col("_hash")).drop("_hash")
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
         return (
-            self.sliced(rows)
+            self._sliced(rows)
             .groupBy(*self.keys, "_slice")
             .agg(*[scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()])
             .select(

@@ -1,7 +1,7 @@
 """Running figures over the purchase stream, upserted into tables after each batch.
 
-None of them uses a watermark: till clocks may run years ahead, and one such record would make a
-watermark drop everything after it.
+None of them puts a watermark on the purchase date: till clocks may run years ahead, and one such
+record would make it drop everything that follows.
 """
 
 from __future__ import annotations

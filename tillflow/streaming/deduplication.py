@@ -13,6 +13,9 @@ from tillflow.sinks.tables import Table
 from tillflow.sources.tables import stream_messages
 from tillflow.streaming.runner import run_stream
 
+# A session setting like "30 days". Without it, keys are remembered for ever and results are exact.
+FORGET_AFTER_SETTING = "spark.tillflow.forgetCopiesAfter"
+
 
 def first_of_each(stream: DataFrame, key: str) -> DataFrame:
     """Keep one row per value of ``key``. The state store holds the keys and nothing else.
@@ -26,7 +29,13 @@ def first_of_each(stream: DataFrame, key: str) -> DataFrame:
             keys = batch.column(key)
             yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
 
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+    thinned = stream.mapInArrow(drop_nearby_copies, stream.schema)
+    horizon = stream.sparkSession.conf.get(FORGET_AFTER_SETTING, None)
+    if horizon is None:
+        return thinned.dropDuplicates([key])
+    # Keys age by the time of their batch, not by any till's clock, so no row is ever too late.
+    timed = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", horizon)
+    return timed.dropDuplicatesWithinWatermark([key]).drop("_seen")
 
 
 def first_deliveries(purchases: DataFrame, *columns: Column | str) -> DataFrame:
