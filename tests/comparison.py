@@ -64,6 +64,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
         )
 
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
+    assert len(expected), "the tables give this job nothing to find"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for name in actual.column_names:
         rows = _differing_rows(actual[name], expected[name])[:2]

@@ -1,4 +1,4 @@
-"""Making a run fail at a chosen write, as if its process had been lost there."""
+"""Staging failures: a run that dies at a chosen write, and the loss of an executor."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 @contextmanager
@@ -26,3 +26,12 @@ def failing_write(pattern: str) -> Iterator[None]:
         patch.setattr(DataFrameWriter, "parquet", write_and_fail)
         with pytest.raises(Exception, match="staged failure"):
             yield
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop all cached blocks and shuffle output, as the loss of the executor holding them would."""
+    environment = spark.sparkContext._jsc.sc().env()
+    blocks = environment.blockManager()
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        blocks.master().removeRdd(cached, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(blocks.blockManagerId().executorId())

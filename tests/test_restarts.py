@@ -4,10 +4,11 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.failures import failing_write
+from tests.failures import failing_write, lose_executor_data
 from tests.samples import at, purchase
 from tillflow.jobs import JOBS
 from tillflow.session import using
@@ -54,6 +55,27 @@ def test_three_instalments_and_a_failure(tmp_path, feed, name):
     assert_matches_sql(feed(name, rows[800:]), statements()[name], tmp_path)
 
 
+@pytest.mark.parametrize(
+    "name", ["reward_accumulator_stream", "customer_name_history", "shared_card_households"]
+)
+def test_losing_an_executor_before_each_write_changes_nothing(spark, tmp_path, monkeypatch, name):
+    write = DataFrameWriter.parquet
+
+    def write_after_a_loss(writer, path):
+        lose_executor_data(spark)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
+    rows = samples.awkward_purchases()
+    samples.add_file(tmp_path, "reward_balances", [])
+    samples.add_file(tmp_path, "purchase_records", rows[:700])
+    samples.add_file(tmp_path, "purchase_records", rows[500:])
+    with using(spark, {BATCH_BYTES_SETTING: "1"}):
+        result = JOBS[name](spark, str(tmp_path))
+    lose_executor_data(spark)
+    assert_matches_sql(result, statements()[name], tmp_path)
+
+
 def test_a_batch_that_was_written_but_not_committed_counts_once(tmp_path, feed):
     job = "department_hourly_stream"
     feed(job, [purchase(1)])
