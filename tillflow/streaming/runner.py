@@ -15,6 +15,7 @@ from tillflow.sinks.tables import Sink
 
 log = logging.getLogger(__name__)
 
+POLL_INTERVAL = "1 second"
 # Unless the session says otherwise, state is kept on disk and saved as a log of changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -73,6 +74,8 @@ def run_stream(
     writer = stream.writeStream.queryName(root).outputMode(output_mode).foreachBatch(handle)
     if run_seconds is None:
         writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=POLL_INTERVAL)
     with using(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
         query = writer.option("checkpointLocation", progress).start()
     try:
