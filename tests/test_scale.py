@@ -40,7 +40,7 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     groups = [range(0, 2000), range(2000, 3000), *[range(n, n + 2) for n in range(3000, 3100, 2)]]
     edges = [(2500, leaf) for leaf in groups[1]]
     edges += [edge for group in (groups[0], *groups[2:]) for edge in itertools.pairwise(group)]
-    with using(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+    with using(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         found = rows_of(connected_components(spark.createDataFrame(edges, "a int, b int")))
     members = {}
     for vertex, component in sorted(found):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillflow.scale.partitions import shuffle_partitions
 from tillflow.session import checkpoint, run_together
 
+K_MEANS_STARTS = 3
 MIN_POINTS_PER_TASK = 2_000
 
 
@@ -42,9 +43,7 @@ def fit_chance(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return logistic.fit(examples).transform
 
 
-def with_clusters(
-    points: DataFrame, key: str, clusters: int, name: str, starts: int = 1
-) -> DataFrame:
+def with_clusters(points: DataFrame, key: str, clusters: int, name: str) -> DataFrame:
     """Add the k-means cluster of each row's ``features``, from the best of several starts.
 
     Starting centres are drawn by position, so the rows are first laid out by their unique ``key``.
@@ -56,6 +55,6 @@ def with_clusters(
     points = checkpoint(points.repartition(tasks, key).sortWithinPartitions(key))
     # The default block solver fails on fewer distinct points than clusters.
     k_means = KMeans(k=clusters, maxIter=30, tol=0.01, solver="row", predictionCol=name)
-    fits = [partial(k_means.copy().setSeed(seed).fit, points) for seed in range(starts)]
+    fits = [partial(k_means.copy().setSeed(seed).fit, points) for seed in range(K_MEANS_STARTS)]
     models = run_together(points.sparkSession, fits)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -35,7 +35,7 @@ def segment_accounts(purchases: DataFrame, segments: int = 5) -> DataFrame:
         for log, (mean, spread) in zip(logs, moments)
     ]
     points = accounts.withColumn("features", feature_vector(position))
-    return with_clusters(points, "reward_id", segments, "segment", starts=3).select(
+    return with_clusters(points, "reward_id", segments, "segment").select(
         "reward_id", *MEASURES, "segment"
     )
 

@@ -1,14 +1,16 @@
 """Connected components by random contraction.
 
-In each pass, every Arrow batch of edges is solved by itself, and each piece found there is named
-after its vertex with the lowest hash. Only these roots go on to the next pass, linked wherever two
-pieces share a vertex. With a new hash each time, even a long chain shrinks by a constant share per
-pass, and a hub appears only once per batch however many edges it has.
+In each pass, every chunk of edges is solved by itself, and each piece found there is named after
+its vertex with the lowest hash. Only these roots go on to the next pass, linked wherever two pieces
+share a vertex. With a new hash each time, even a long chain shrinks by a constant share per pass,
+and a hub appears only once per chunk however many edges it has.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,10 @@ from pyspark.sql import functions as F
 
 from tillflow.session import written_out
 
+# Ten Arrow batches of the default size make one chunk.
+_BATCHES_PER_CHUNK = 10
+_EDGES_PER_CHUNK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``vertex`` of the edges (``a``, ``b``) to one vertex of its ``component``.
@@ -27,8 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     choice = {"chosen": F.first("root").over(own_roots), "place": F.row_number().over(own_roots)}
     edges = written_out(_simplify(edges))
     passes = []
-    while not edges.isEmpty():
-        roots = written_out(_local_roots(edges, seed=len(passes)).withColumns(choice))
+    while remaining := edges.count():
+        chunks = edges.coalesce(math.ceil(remaining / _EDGES_PER_CHUNK))
+        roots = written_out(_local_roots(chunks, seed=len(passes)).withColumns(choice))
         passes.append(roots.where(F.col("place") == 1).select("vertex", "root"))
         edges = written_out(_simplify(roots.select("root", "chosen").toDF("a", "b")))
 
@@ -47,13 +54,14 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """One row per ``vertex`` and batch of edges, with the ``root`` of its piece there."""
+    """One row per ``vertex`` and chunk of edges, with the ``root`` of its piece there."""
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        while taken := list(islice(batches, _BATCHES_PER_CHUNK)):
+            chunk = pd.concat(taken)
             # Number the vertices in order of their hash.
-            ends = np.concatenate([batch.a, batch.b])
-            by_hash = np.argsort(np.concatenate([batch.hash_a, batch.hash_b]))
+            ends = np.concatenate([chunk.a, chunk.b])
+            by_hash = np.argsort(np.concatenate([chunk.hash_a, chunk.hash_b]))
             vertices = pd.Index(ends[by_hash]).unique()
             pairs = vertices.get_indexer(ends).reshape(2, -1)
             # Hang the higher root of each edge below the lower one, and flatten the trees.
