@@ -102,7 +102,7 @@ def user_function_topology(
         return text.str.normalize("NFC")
 
     def report_unpriced(record: Row) -> None:
-        logging.getLogger("tillflow").info("record %s has no finite amount", record.record_id)
+        logging.getLogger("tillflow").warning("record %s has no finite amount", record.record_id)
 
     amount = F.col("amount")
     priced = Flow().map_values(amount=money.amount()).select_key(F.col("store_id"))
