@@ -17,6 +17,12 @@ def _locate(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, address: str) -> bool:
+    """Whether there is a file or folder at this address."""
+    files, path = _locate(spark, address)
+    return files.exists(path)
+
+
 def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the files and folders that match a glob, in descending order."""
     files, glob = _locate(spark, pattern)
