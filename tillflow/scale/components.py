@@ -48,6 +48,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def lowest_roots(pairs: np.ndarray, vertices: int) -> np.ndarray:
+    """For each numbered vertex, the lowest one that it reaches over the columns of ``pairs``."""
+    # Hang the higher root of each edge below the lower one, and flatten the trees.
+    root = np.arange(vertices)
+    while (root[pairs[0]] != root[pairs[1]]).any():
+        np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -63,13 +74,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
             ends = np.concatenate([chunk.a, chunk.b])
             by_hash = np.argsort(np.concatenate([chunk.hash_a, chunk.hash_b]))
             vertices = pd.Index(ends[by_hash]).unique()
-            pairs = vertices.get_indexer(ends).reshape(2, -1)
-            # Hang the higher root of each edge below the lower one, and flatten the trees.
-            root = np.arange(len(vertices))
-            while (root[pairs[0]] != root[pairs[1]]).any():
-                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = lowest_roots(vertices.get_indexer(ends).reshape(2, -1), len(vertices))
             yield pd.DataFrame({"vertex": vertices, "root": vertices[root]})
 
     hashes = {f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
