@@ -11,8 +11,9 @@ shorter one. It is stored as a table of 64-bit hashes and values, and searched a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillflow.llm.rows import map_batches, pieces
 from tillflow.scale.joins import salted_join
@@ -75,6 +76,13 @@ def with_all_orders(counts: DataFrame, order: int) -> DataFrame:
     return orders.withColumn("gram", last_bytes(F.col("gram"), F.col("order")))
 
 
+class Measures(NamedTuple):
+    """Further columns to take from the texts while they are in Python anyway."""
+
+    declarations: Sequence[str] = ()
+    take: Callable[[pa.Array], Sequence] = lambda texts: ()
+
+
 @dataclass(frozen=True)
 class ByteModel:
     """Frozen statistics: a ``table`` of ``key`` and ``value``, and how to combine the orders.
@@ -110,6 +118,7 @@ class ByteModel:
         self,
         texts: DataFrame,
         languages: Sequence[int] | None = None,
+        also: Measures = Measures(),
         max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
     ) -> DataFrame:
         """Replace ``text`` by ``bits``: its code length, end included, under each of the languages.
@@ -118,7 +127,7 @@ class ByteModel:
         pruned from a model that is too large to broadcast. Instead, each block of texts is joined to
         just those entries that it can ask for, with the same result.
         """
-        coder = _Coder(self.order, self.interpolated, languages)
+        coder = _Coder(self.order, self.interpolated, languages, also)
         kept = [name for name in texts.columns if name != "text"]
         if self.table.count() > max_broadcast_entries:
             return self._measured_in_blocks(texts, kept, coder)
@@ -128,14 +137,13 @@ class ByteModel:
             for batch in batches:
                 yield from coder.measured(batch, kept, *arrays.value)
 
-        return map_batches(texts, measure, kept, "bits array<double>")
+        return map_batches(texts, measure, kept, coder.added)
 
     def _measured_in_blocks(self, texts: DataFrame, kept: list[str], coder: _Coder) -> DataFrame:
         size = texts.agg(F.sum(F.octet_length("text") + self.order)).first()[0] or 0
         block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(size // BLOCK_BYTES + 1))
         blocks = written_out(texts.withColumn("block", block))
-        bits = StructField("bits", ArrayType(DoubleType()))
-        schema = StructType([*texts.select(*kept).schema, bits])
+        schema = StructType([*texts.select(*kept).schema, *StructType.fromDDL(coder.added)])
 
         def requests(rows: pa.Table) -> pa.Table:
             keys = np.unique(np.concatenate(list(coder.wanted_keys(rows.to_batches()))))
@@ -161,6 +169,12 @@ class _Coder:
     order: int
     interpolated: bool
     languages: Sequence[int] | None
+    also: Measures
+
+    @property
+    def added(self) -> str:
+        """The declaration of the columns that follow the kept ones."""
+        return ", ".join(["bits array<double>", *self.also.declarations])
 
     def measured(
         self, batch: pa.RecordBatch, kept: list[str], keys: np.ndarray, values: np.ndarray
@@ -174,8 +188,8 @@ class _Coder:
             for column, language in enumerate(languages):
                 cost = -np.log2(self._probabilities(language, levels, keys, values))
                 bits[:, column] = np.add.reduceat(cost[places], starts)
-            rows = np.arange(len(piece) + 1) * len(languages)
-            yield [*piece.select(kept).columns, pa.ListArray.from_arrays(rows, bits.ravel())]
+            rows = pa.ListArray.from_arrays(np.arange(len(bits) + 1) * len(languages), bits.ravel())
+            yield [*piece.select(kept).columns, rows, *self.also.take(piece["text"])]
 
     def wanted_keys(self, batches: Sequence[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """All the keys that measuring these texts will look up."""

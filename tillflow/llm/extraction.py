@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.markup import END, Block, Page
+from tillflow.llm.markup import END, Block, Page, page_reader
 from tillflow.llm.rows import map_batches, packed, pieces, text_or_empty, unpacked
 from tillflow.llm.templates import TemplateCriteria, classes_of_rows, deduce_templates
 from tillflow.scale.joins import lookup_join
@@ -33,8 +33,9 @@ def extract_articles(
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        read = page_reader()
         for piece in pieces(batches, "html"):
-            parsed = map(Page, piece["html"].to_pylist())
+            parsed = map(read, piece["html"].to_pylist())
             texts = map(article_text, parsed, classes_of_rows(piece), piece["content"].to_pylist())
             yield [piece["row"], list(texts)]
 

@@ -7,7 +7,9 @@ path of the elements around it, so the same tag or words in two roles are two to
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Callable
+from functools import lru_cache, partial
 from html import unescape
 from typing import NamedTuple
 
@@ -56,6 +58,7 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""")
 _LETTER_RUN = re.compile("[a-z]+")
+_REMEMBERED_ELEMENTS = 20_000
 
 
 class Element(NamedTuple):
@@ -86,21 +89,23 @@ class Block(NamedTuple):
 class Page:
     """The ``tokens`` and ``blocks`` of a page. Every start token gets its end."""
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, child: Callable[[Element, str, str], Element]) -> None:
+        self._child = child
         self.tokens: list[int] = []
         self.blocks: list[Block] = []
         self._open = [Element("", 0, "", "")]
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, int] = defaultdict(int)
         self._parts: list[str] = []
         self._link_chars = 0
 
         in_link = False
-        first, *rest = _MARKUP.split(html.removeprefix("﻿"))
+        first, *rest = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         self._parts.append(unescape(first))
         for slash, tag, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5]):
             tag = tag and tag.lower()
             if tag in _BLOCKS:
-                self._end_block()
+                if self._parts:
+                    self._end_block()
                 if slash:
                     self._close(tag)
                     in_link = False
@@ -120,9 +125,10 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1].tag in _IMPLIED_ENDS.get(tag, ("p",)):
             self._pop()
-        self._open.append(_child(self._open[-1], tag, attributes))
+        element = self._child(self._open[-1], tag, attributes)
+        self._open.append(element)
         self._open_tags[tag] += 1
-        self.tokens.append(self._open[-1].token)
+        self.tokens.append(element.token)
 
     def _close(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -142,6 +148,11 @@ class Page:
         self._parts, self._link_chars = [], 0
 
 
+def page_reader() -> Callable[[str], Page]:
+    """A function that reads pages, and remembers the elements that they have in common."""
+    return partial(Page, child=lru_cache(_REMEMBERED_ELEMENTS)(_child))
+
+
 def _token(parent: Element, content: str, kind: int) -> int:
     return xxh64_intdigest(content.encode(), parent.token) >> 3 << 2 | kind
 

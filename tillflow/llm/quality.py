@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.byte_models import (
     ByteModel,
+    Measures,
     context_of,
     count_grams,
     language_key,
     with_all_orders,
 )
-from tillflow.llm.rows import map_batches, packed, pieces, text_or_empty, unpacked, utf8_of
+from tillflow.llm.rows import packed, text_or_empty, unpacked, utf8_of
 from tillflow.scale.joins import lookup_join
 from tillflow.session import written_out
 
@@ -47,7 +48,7 @@ class Band:
     """
 
     low: float = 0.5
-    high: float = 1.35
+    high: float = 1.3
     spreads: float = 3.0
 
 
@@ -64,11 +65,11 @@ def judge_quality(
     earlier one) and ``n_repeat_words`` (words in a three-word window that occurs more than once).
     ``base_failed`` marks texts of under 50 words, or with over half of them in repeats.
 
-    The others are judged by ``log_perplexity``, the bits per word under their ``lang``'s model. It
-    must lie from ``band_low`` to ``band_high``, which are set by all such texts of the language.
-    Without a ``model``, one is counted from all the documents.
+    The others are judged by ``log_perplexity``: their bits under their ``lang``'s model, for each
+    word that has a letter or digit. It must lie from ``band_low`` to ``band_high``, which are set by
+    all such texts of the language. Without a ``model``, one is counted from all the documents.
 
-    A null or empty text has no words and no perplexity, and fails. Null is a language like any
+    A null or empty text has no words, and fails. Null is a language like any
     other; one without a passing text has no band. Long texts count whole. Every row gets its
     result, also repeated rows and rows with null ids, and equal texts get equal verdicts within a
     language. An empty table gives no rows. Results replace carried columns of the same name.
@@ -77,9 +78,11 @@ def judge_quality(
     texts = packed(documents, carry, text=text_or_empty(), language=language_key(F.col("lang")))
     words = F.col("n_words")
     base_failed = (words < MIN_WORDS) | (F.col("n_repeat_words") * 100 > words * MAX_REPEAT_PERCENT)
+    per_word = F.col("bits")[0] / F.greatest("n_spelt_words", F.lit(1))
+    measures = Measures([f"{name} bigint" for name in [*MEASURES, "n_spelt_words"]], _measures)
     scored = written_out(
-        model.with_code_lengths(_with_measures(texts)).withColumns(
-            {"base_failed": base_failed, "log_perplexity": F.try_divide(F.col("bits")[0], words)}
+        model.with_code_lengths(texts, also=measures).withColumns(
+            {"base_failed": base_failed, "log_perplexity": per_word}
         )
     )
     bands = written_out(_bands(scored.where(~F.col("base_failed")), band))
@@ -168,34 +171,37 @@ def _bands(scored: DataFrame, band: Band) -> DataFrame:
     )
 
 
-def _with_measures(texts: DataFrame) -> DataFrame:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for piece in pieces(batches):
-            raw = utf8_of(piece["text"])
-            words = [text.split() for text in raw]
-            lines = [list(filter(bytes.strip, text.split(b"\n"))) for text in raw]
-            yield [
-                *piece.columns,
-                list(map(len, words)),
-                [len(text.translate(None, _NOT_WORD_CHARS)) for text in raw],
-                [len(text) - len(text.translate(None, _SYMBOLS)) for text in raw],
-                [len(own) - len(set(own)) for own in lines],
-                _repeat_words(words),
-            ]
-
-    added = ", ".join(f"{name} bigint" for name in MEASURES)
-    return map_batches(texts, measure, texts.columns, added)
-
-
-def _repeat_words(texts: list[list[bytes]]) -> np.ndarray:
-    """For each text, how many of its words lie in a three-word window that it repeats."""
-    owner = np.repeat(np.arange(len(texts)), list(map(len, texts)))
-    words = pa.array(list(chain.from_iterable(texts)), pa.large_binary())
-    word = words.dictionary_encode().indices.to_numpy()
-    starts = np.flatnonzero(owner[:-2] == owner[2:])
-    window = owner[starts]
+def _measures(texts: pa.Array) -> list:
+    """The ``MEASURES`` of each text, and the number of its words that have a letter or digit."""
+    split = pc.ascii_split_whitespace(texts)
+    # White space at either end of a text leaves an empty part.
+    is_word = pc.not_equal(split.flatten(), "")
+    owners = split.value_parent_indices().filter(is_word).to_numpy().astype(np.int64)
+    encoded = split.flatten().filter(is_word).dictionary_encode()
+    words = encoded.indices.to_numpy()
+    is_spelt = pc.match_substring_regex(encoded.dictionary, r"[\pL\pN]").to_numpy(False)
+
+    raw = utf8_of(texts)
+    lines = (list(filter(bytes.strip, text.split(b"\n"))) for text in raw)
+    return [
+        np.bincount(owners, minlength=len(raw)),
+        [len(text.translate(None, _NOT_WORD_CHARS)) for text in raw],
+        [len(text) - len(text.translate(None, _SYMBOLS)) for text in raw],
+        [len(own) - len(set(own)) for own in lines],
+        np.bincount(owners[_in_repeated_window(owners, words)], minlength=len(raw)),
+        np.bincount(owners[is_spelt[words]], minlength=len(raw)),
+    ]
+
+
+def _in_repeated_window(owners: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which of the numbered words lie in a three-word window that their owner text repeats."""
+    starts = np.flatnonzero(owners[:-2] == owners[2:])
+    windows = owners[starts]
+    # The windows grow a word at a time, and only those that still have a twin go on.
     for step in range(3):
-        window = pd.factorize(window * len(word) + word[starts + step])[0]
-    repeated = starts[np.bincount(window)[window] > 1]
-    covered = np.unique([repeated, repeated + 1, repeated + 2])
-    return np.bincount(owner[covered], minlength=len(texts))
+        windows = pd.factorize(windows * len(words) + words[starts + step])[0]
+        has_twin = np.bincount(windows)[windows] > 1
+        starts, windows = starts[has_twin], windows[has_twin]
+    covered = np.zeros(len(words), bool)
+    covered[starts[:, None] + np.arange(3)] = True
+    return covered

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.markup import END, KIND_BITS, START, TEXT, Page
+from tillflow.llm.markup import END, KIND_BITS, START, TEXT, Page, page_reader
 from tillflow.llm.rows import map_batches, pieces, runs_of_weight
 from tillflow.scale.groups import first_rows
 from tillflow.scale.joins import lookup_join
@@ -128,8 +128,7 @@ def weigh_slots(
 def _outlines(pages: DataFrame) -> DataFrame:
     """The ``tokens`` of each distinct ``page`` of a host, and the ``prose`` characters of each."""
 
-    def outline(html: str) -> tuple[int, list[int], list[int]]:
-        page = Page(html)
+    def outline(page: Page) -> tuple[int, list[int], list[int]]:
         prose = [0] * len(page.tokens)
         for block in page.blocks:
             prose[block.place] = block.prose_chars
@@ -138,8 +137,10 @@ def _outlines(pages: DataFrame) -> DataFrame:
         return name, page.tokens, prose
 
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        read = page_reader()
         for piece in pieces(batches, "html"):
-            yield [piece["host"], *map(list, zip(*map(outline, piece["html"].to_pylist())))]
+            rows = [outline(read(html)) for html in piece["html"].to_pylist()]
+            yield [piece["host"], *map(list, zip(*rows))]
 
     added = "page bigint, tokens array<bigint>, prose array<int>"
     parsed = map_batches(pages.select("host", "html"), outlines, ["host"], added)
