@@ -71,9 +71,14 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def with_all_orders(counts: DataFrame, order: int) -> DataFrame:
-    """Repeat each full-order count for every ``order`` from 1, with the gram cut to that."""
+    """Repeat each full-order count for every ``order`` from 1, with the ``gram`` cut to that.
+
+    ``extended`` is the gram with the byte before it, where there is one.
+    """
     orders = counts.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(order))))
-    return orders.withColumn("gram", last_bytes(F.col("gram"), F.col("order")))
+    gram, length = F.col("gram"), F.col("order")
+    extended = last_bytes(gram, F.least(length + 1, F.lit(order)))
+    return orders.withColumns({"gram": last_bytes(gram, length), "extended": extended})
 
 
 class Measures(NamedTuple):

@@ -115,7 +115,7 @@ def fit_kneser_ney(documents: DataFrame, order: int = ORDER) -> ByteModel:
     texts = documents.select(
         text_or_empty().alias("text"), language_key(F.col("lang")).alias("language")
     )
-    adjusted = F.sum(F.when(F.col("order") == order, F.col("count")).otherwise(1))
+    adjusted = F.when(F.col("order") == order, F.sum("count")).otherwise(F.count_distinct("extended"))
     counts = written_out(
         with_all_orders(count_grams(texts, order), order)
         .groupBy("language", "order", "gram")
