@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.markup import END, KIND_BITS, START, TEXT, Page, page_reader
@@ -77,7 +77,7 @@ def nest_classes(
     """For each class in a page: a digest of its tokens' order, and whether it nests there.
 
     Each occurrence of a class must list all its tokens in that order. If two classes interleave,
-    the one with the higher number, which is the rarer, is to blame.
+    the one with the higher number, which is the rarer or smaller, is to blame.
     """
     sequences = defaultdict(list)
     for token in tokens:
@@ -148,7 +148,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
 
 def _equivalence_classes(outlines: DataFrame, criteria: TemplateCriteria) -> DataFrame:
-    """The ``members`` of each frequent ``class``; a class in more pages has a lower number.
+    """The ``members`` of each frequent ``class``, numbered by pages, then by tokens.
 
     A vector is never built. Its digest is an exclusive or over its pages, which every task can take
     for its own part of a large host.
@@ -170,7 +170,8 @@ def _equivalence_classes(outlines: DataFrame, criteria: TemplateCriteria) -> Dat
         # Text that recurs without an element of its own is a passage that articles share.
         .where(F.exists("members", lambda token: token.bitwiseAND(KIND_BITS) != TEXT))
     )
-    number = F.expr("row_number() OVER (PARTITION BY host ORDER BY support DESC, vector)")
+    by_weight = Window.partitionBy("host").orderBy(-F.col("support"), -F.size("members"), "vector")
+    number = F.row_number().over(by_weight)
     return classes.select("host", number.cast("long").alias("class"), "members")
 
 
