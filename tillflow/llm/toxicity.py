@@ -184,7 +184,7 @@ def _lexicon(counts: DataFrame, odds: _Odds, max_terms: int) -> dict[str, float]
 
 
 def _with_mentions(tokenized: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    """Replace ``tokens`` by ``mentions``, each with the tokens ``before`` and ``after`` it."""
+    """Replace ``tokens`` by their ``length`` and the ``mentions``, each with its window."""
 
     def mentions_in(texts: pa.ListArray, automaton: FuzzyLexicon) -> list[list[tuple]]:
         encoded = texts.flatten().dictionary_encode()
@@ -204,29 +204,35 @@ def _with_mentions(tokenized: DataFrame, lexicon: dict[str, float]) -> DataFrame
         automaton = FuzzyLexicon(lexicon)
         for batch in batches:
             for run in runs_of_weight(batch["tokens"].value_lengths().to_numpy(), _TOKENS_AT_ONCE):
-                piece = batch[run]
-                yield [piece["row"], piece["id"], mentions_in(piece["tokens"], automaton)]
+                row, doc_id, tokens = (batch[name][run] for name in ("row", "id", "tokens"))
+                yield [row, doc_id, tokens.value_lengths(), mentions_in(tokens, automaton)]
 
     mention = (
         "word: string, term: string, certainty: double, edits: int, "
         "before: array<string>, after: array<string>"
     )
-    return map_batches(tokenized, find, ["row", "id"], f"mentions array<struct<{mention}>>")
+    added = f"length int, mentions array<struct<{mention}>>"
+    return map_batches(tokenized, find, ["row", "id"], added)
 
 
 def _evidence(rows: DataFrame, counts: DataFrame, odds: _Odds) -> DataFrame:
     """Sum up each row's mentions, taking each spelling once, where its window is worst.
 
+    A word that merely looks like a term turns up in proportion to a text's length, so in a long text
+    a doubtful mention is more doubtful still.
+
     ``fresh_evidence`` is what a training document would get if it had not been counted itself.
     """
-    mentions = rows.select("serial", "label", F.inline("mentions"))
+    usual_length = rows.dropna(subset="label").agg(F.avg("length")).first()[0] or 1.0
+    dilution = F.log((F.col("length") / usual_length + 1) / 2)
+    mentions = rows.select("serial", "label", "length", F.inline("mentions"))
     spellings = written_out(counts.join(mentions.select("word").distinct(), "word"))
     belief = F.col("certainty") * F.pow(PER_EDIT, F.greatest("edits", F.lit(0.5)))
     prior = F.when(F.col("word") == F.col("term"), odds.prior).otherwise(F.log(belief / (1 - belief)))
 
     def weight(own_toxic: Column, own_clean: Column) -> Column:
         toxic, clean = F.zeroifnull("toxic") - own_toxic, F.zeroifnull("clean") - own_clean
-        scaled = _sigmoid(prior + odds.of_counts(toxic, clean)) * F.col("factor")
+        scaled = _sigmoid(prior + odds.of_counts(toxic, clean) - dilution) * F.col("factor")
         # Decimals add up to the same in any order.
         return F.max(scaled).cast("decimal(12, 9)")
 
