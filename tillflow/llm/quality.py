@@ -67,15 +67,23 @@ def judge_quality(
 
     The others are judged by ``log_perplexity``: their bits under their ``lang``'s model, for each
     word that has a letter or digit. It must lie from ``band_low`` to ``band_high``, which are set by
-    all such texts of the language. Without a ``model``, one is counted from all the documents.
+    all such texts of the language.
+
+    Without a ``model`` from a trusted corpus, the documents are halved by a hash of their texts, and
+    each half is judged by a model counted from the other, with bands of its own. A model that had
+    counted a text would know its gibberish, or its thousand copies, by heart.
 
     A null or empty text has no words, and fails. Null is a language like any
     other; one without a passing text has no band. Long texts count whole. Every row gets its
     result, also repeated rows and rows with null ids, and equal texts get equal verdicts within a
     language. An empty table gives no rows. Results replace carried columns of the same name.
     """
-    model = model or fit_kneser_ney(documents)
-    texts = packed(documents, carry, text=text_or_empty(), language=language_key(F.col("lang")))
+    language = language_key(F.col("lang"))
+    if model is None:
+        half = F.xxhash64(text_or_empty()) < 0
+        model = _fit(documents, F.xxhash64(language, half), ORDER)
+        language = F.xxhash64(language, ~half)
+    texts = packed(documents, carry, text=text_or_empty(), language=language)
     words = F.col("n_words")
     base_failed = (words < MIN_WORDS) | (F.col("n_repeat_words") * 100 > words * MAX_REPEAT_PERCENT)
     per_word = F.col("bits")[0] / F.greatest("n_spelt_words", F.lit(1))
@@ -112,9 +120,11 @@ def fit_kneser_ney(documents: DataFrame, order: int = ORDER) -> ByteModel:
     As in Chen and Goodman (1998), a shorter gram counts the distinct bytes that it follows, and
     each order has three discounts, for counts of 1, 2 and more.
     """
-    texts = documents.select(
-        text_or_empty().alias("text"), language_key(F.col("lang")).alias("language")
-    )
+    return _fit(documents, language_key(F.col("lang")), order)
+
+
+def _fit(documents: DataFrame, language: Column, order: int) -> ByteModel:
+    texts = documents.select(text_or_empty().alias("text"), language.alias("language"))
     adjusted = F.when(F.col("order") == order, F.sum("count")).otherwise(F.count_distinct("extended"))
     counts = written_out(
         with_all_orders(count_grams(texts, order), order)
