@@ -76,7 +76,7 @@ def test_sets_are_exact_with_a_basket_that_holds_every_frequent_item(spark):
     assert_rows(found, [(list(subset), n + 1) for subset, n in counts.items() if n + 1 >= 3])
 
 
-def test_many_rules_route_like_few(spark, awkward_dir, monkeypatch):
+def test_many_rules_route_as_if_tried_one_by_one(spark, awkward_dir, monkeypatch):
     rng = random.Random(3)
     departments = [None, "coffee", "COFFEE", "toys", "", "Electronics"]
     bounds = [math.nan, math.inf, 1e9, 6.25, 5.0, 5.0, 0.0, -0.0, -math.inf, None]
@@ -88,9 +88,21 @@ def test_many_rules_route_like_few(spark, awkward_dir, monkeypatch):
     ]
     rules = samples.frame(spark, "route_rules", listed)
     purchases = masked_purchases(read_purchases(spark, awkward_dir))
-    expected = rows_of(routing.route_by_rules(purchases, rules))
-    monkeypatch.setattr(routing, "MAX_INLINE_RULES", 2)
-    assert_rows(routing.route_by_rules(purchases, rules), expected)
+
+    def holds(rule, row):
+        name, bound, own = rule["department"], rule["price_above"], row["department"]
+        is_named = name is None or (own is not None and own.lower() == name.lower())
+        return is_named and (bound is None or row["price"] > bound)
+
+    expected = [
+        (row["record_id"], min(rule["rule_id"] for rule in listed if holds(rule, row)))
+        for row in samples.awkward_purchases()
+        if row["card_number"] is not None
+    ]
+    for limit in (joins.MAX_BROADCAST_BYTES, 0):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+        routed = routing.route_by_rules(purchases, rules)
+        assert_rows(routed.select("record_id", "rule_id"), expected)
 
 
 def test_copies_are_numbered_across_chunks(spark):

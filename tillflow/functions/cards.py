@@ -31,6 +31,11 @@ def card_identity(card: Column | str) -> Column:
     return F.when(F.length(digits) >= MIN_CARD_DIGITS, digits)
 
 
+def card_digest(card: Column | str) -> Column:
+    """The SHA-256 of :func:`card_identity`, which keeps plain digits out of working data."""
+    return F.unhex(F.sha2(card_identity(card), 256))
+
+
 def card_like_runs(text: Column | str) -> Column:
     """Count the digit runs long enough for a card; one space or hyphen may part two digits."""
     return F.when(

@@ -52,10 +52,13 @@ def double_text(value: Column) -> Column:
     """Print a double with the fewest digits that identify it: 5.0, 4.0E-4, 7.25E11, NaN.
 
     Before Java 19 a cast gives needless or inexact last digits for some very large and very small
-    numbers. The JSON library that Spark ships with has a writer that gets them right.
+    numbers. The JSON library that Spark ships with has a writer that gets them right, but it is
+    reached by reflection, so only those numbers go there.
     """
     writer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
-    return F.when(value.isNotNull(), F.java_method(writer, F.lit("toString"), value, F.lit(True)))
+    has_exponent = (value != 0) & ((F.abs(value) < 1e-3) | (F.abs(value) >= 1e7))
+    careful = F.java_method(writer, F.lit("toString"), value, F.lit(True))
+    return F.when(has_exponent, careful).otherwise(value.cast("string"))
 
 
 def value_text(field: Field) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.cards import card_identity
+from tillflow.functions.cards import card_digest
 from tillflow.scale.components import connected_components
 from tillflow.scale.joins import with_group_values
 from tillflow.session import checkpoint
@@ -20,7 +20,7 @@ def households(purchases: DataFrame) -> DataFrame:
     customer = F.col("customer_id")
     uses = checkpoint(
         purchases.where(customer != "")
-        .select(customer, card_identity("card_number").alias("card"))
+        .select(customer, card_digest("card_number").alias("card"))
         .distinct()
     )
     owned = with_group_values(uses.dropna(), ["card"], ["customer_id"], owner=F.min(customer))

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import rules
@@ -13,64 +10,32 @@ from tillflow.functions.money import is_above
 from tillflow.functions.text import fold_case
 from tillflow.scale.groups import each_record_once
 from tillflow.scale.joins import lookup_join
-from tillflow.scale.ordered import Ordering, running_min
 from tillflow.scale.partitions import with_computed_once
-from tillflow.session import checkpoint
 
-MAX_INLINE_RULES = 64
 MAX_TYPOS = 2
 
 
-def _try_each_rule(purchases: DataFrame, listed: Sequence[Row]) -> DataFrame:
-    """Find each purchase's ``_winner`` with one CASE expression, without a shuffle."""
-    winner = F.when(F.lit(False), F.lit(None).cast("struct<rule_id: bigint, topic: string>"))
-    for rule in listed:
-        holds = F.lit(True) if rule.department is None else F.col("_department") == rule.department
-        if rule.price_above is not None:
-            holds &= is_above(F.col("price"), rule.price_above)
-        outcome = F.struct(F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.topic).alias("topic"))
-        winner = winner.when(holds, outcome)
-    return with_computed_once(purchases, "_winner", winner)
-
-
-def _sweep_by_price(purchases: DataFrame, route_rules: DataFrame) -> DataFrame:
-    """Find each purchase's ``_winner`` among any number of rules.
-
-    Rules and purchases are lined up by price, and a purchase takes the lowest rule that lies before
-    it: first among the rules of its department, then among those that name none.
-    """
-    bounds = route_rules.select(
-        F.col("department").alias("_department"),
-        F.col("price_above").alias("_price"),
-        F.struct("rule_id", "topic").alias("_rule"),
-    )
-    # Null sorts first. So a rule without a price precedes all purchases, and a purchase, which has
-    # no ``_rule``, precedes a rule of its own price. Like NaN, -Infinity is above nothing.
-    purchases = purchases.withColumn("_price", F.nanvl("price", F.lit(-math.inf)))
-    for name, scope in [("_own", F.isnotnull("_department")), ("_any", F.isnull("_department"))]:
-        line_up = checkpoint(purchases.unionByName(bounds.where(scope), allowMissingColumns=True))
-        purchases = (
-            Ordering(line_up, ["_department"], ["_price", "_rule"])
-            .scan(line_up, **{name: running_min(F.col("_rule"))})
-            .where(F.isnull("_rule"))
-            .withColumn("_department", F.lit(None).cast("string"))
-        )
-    return purchases.withColumn("_winner", F.least("_own", "_any"))
-
-
 def route_by_rules(masked: DataFrame, route_rules: DataFrame) -> DataFrame:
     """Add the ``rule_id`` and ``topic`` of the lowest matching rule; drop unmatched purchases.
 
-    A rule names a department, a price to exceed, both or neither.
+    A rule names a department, a price to exceed, both or neither. Each purchase is joined to one
+    row with its department's rules, and tries those along with the rules that name none.
     """
-    route_rules = route_rules.withColumn("department", fold_case("department"))
-    purchases = masked.withColumn("_department", fold_case("department"))
-    listed = route_rules.orderBy("rule_id").take(MAX_INLINE_RULES + 1)
-    if len(listed) <= MAX_INLINE_RULES:
-        decided = _try_each_rule(purchases, listed)
-    else:
-        decided = _sweep_by_price(purchases, route_rules)
-    return decided.where(F.isnotnull("_winner")).select(*masked.columns, "_winner.*")
+
+    def holds(rule: Column) -> Column:
+        return rule.price_above.isNull() | is_above(F.col("price"), rule.price_above)
+
+    department = fold_case("department").alias("_department")
+    listed = F.collect_list(F.struct("rule_id", "topic", "price_above"))
+    own = route_rules.dropna(subset="department").groupBy(department).agg(listed.alias("_own"))
+    general = route_rules.where(F.isnull("department")).agg(listed).scalar()
+    candidates = lookup_join(
+        masked.select("*", department), own, ["_department"], ["record_id"], "left"
+    ).withColumn("_rules", F.concat(F.coalesce("_own", F.array()), general))
+    decided = with_computed_once(candidates, "_winner", F.array_min(F.filter("_rules", holds)))
+    return decided.where(F.isnotnull("_winner")).select(
+        *masked.columns, "_winner.rule_id", "_winner.topic"
+    )
 
 
 def watched_purchases(purchases: DataFrame, watch_list: DataFrame) -> DataFrame:

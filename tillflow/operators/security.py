@@ -127,17 +127,25 @@ def refund_outliers(purchases: DataFrame) -> DataFrame:
 
 
 def refunds_with_sales(purchases: DataFrame) -> DataFrame:
-    """Each refund beside the customer's latest sale of that item up to then, and a ``finding``."""
-    keys, order = ["customer_id", "item_purchased"], ["purchase_date", "is_refund", "record_id"]
+    """Each refund beside the buyer's latest sale of that item up to then, and a ``finding``.
+
+    A buyer is a customer id together with a card, since all walk-in buyers share one id.
+    """
+    keys = ["customer_id", "card", "item_purchased"]
+    order = ["purchase_date", "is_refund", "record_id"]
+    has_card = F.length("card") > 0
     deliveries = (
         purchases.where(F.col("quantity") != 0)
+        .withColumn("card", F.coalesce(F.hex(cards.card_digest("card_number")), F.lit("")))
         .dropna(subset=[*keys, "purchase_date"])
         .withColumn("is_refund", F.col("quantity") < 0)
+        .where(has_card | F.col("is_refund"))
         .select(*keys, *order, "employee_id", "price")
     )
     sale = F.when(~F.col("is_refund"), F.struct("purchase_date", "record_id", "price"))
     finding = (
-        F.when(F.isnull("sale"), "no_sale")
+        F.when(~has_card, "no_card")
+        .when(F.isnull("sale"), "no_sale")
         .when(money.is_above(F.col("price"), F.col("sale.price")), "above_sale_price")
         .otherwise("matched")
     )

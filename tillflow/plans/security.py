@@ -47,8 +47,9 @@ def employee_refund_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_sale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each refund to a sale, to catch money paid out for goods that were never bought.
 
-    The sale is the customer's latest of that item at or before the refund, in any store. The
-    finding is no_sale, above_sale_price if more per unit was refunded than paid, or else matched.
+    The sale is the customer's latest of that item on the same card, at or before the refund and in
+    any store. The finding is no_card if the refund names no whole card, no_sale, above_sale_price
+    if more per unit was refunded than paid, or else matched.
     """
     return security.refunds_with_sales(read_purchases(spark, data_dir))
 
