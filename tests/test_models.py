@@ -155,6 +155,20 @@ def test_offers_are_new_items_in_order_of_score(spark, tmp_path, items):
         assert own.score.is_monotonic_decreasing
 
 
+def test_tastes_are_learned_from_rarely_bought_items_too(spark):
+    shelves = {f"crowd{n}": [f"staple{item}" for item in range(330)] for n in range(8)}
+    for hobby in ("kites", "rakes"):
+        for n in range(6):
+            shelves[f"{hobby}{n}"] = ["staple0", *[f"{hobby} {k}" for k in range(6) if k != n]]
+    bought = [(customer, item) for customer, items in shelves.items() for item in items]
+    rows = [purchase(n, customer_id=c, item_purchased=item) for n, (c, item) in enumerate(bought)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(recommendations, "TASTES", 3)
+        offers = recommendations.recommend_items(samples.frame(spark, "purchase_records", rows))
+    best = dict(rows_of(offers.where("place = 1").select("customer_id", "item")))
+    assert (best["kites2"], best["rakes4"]) == ("kites 2", "rakes 4")
+
+
 def test_offers_depend_on_neither_later_purchases_nor_row_order(spark):
     rows, _ = samples.patterned_trade(customers=100)
     earlier = [row for row in rows[::-1] if row["arrived_at"] < midnight(recommendations.CUTOFF)]

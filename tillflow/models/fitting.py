@@ -43,8 +43,10 @@ def fit_chance(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return logistic.fit(examples).transform
 
 
-def with_clusters(points: DataFrame, key: str, clusters: int, name: str) -> DataFrame:
-    """Add the k-means cluster of each row's ``features``, from the best of several starts.
+def with_clusters(
+    points: DataFrame, key: str, clusters: int, name: str, starts: int = K_MEANS_STARTS
+) -> DataFrame:
+    """Add the k-means cluster of each row's ``features``, from the best of some ``starts``.
 
     Starting centres are drawn by position, so the rows are first laid out by their unique ``key``.
     The same points then give the same clusters, however the input files were arranged.
@@ -55,6 +57,6 @@ def with_clusters(points: DataFrame, key: str, clusters: int, name: str) -> Data
     points = checkpoint(points.repartition(tasks, key).sortWithinPartitions(key))
     # The default block solver fails on fewer distinct points than clusters.
     k_means = KMeans(k=clusters, maxIter=30, tol=0.01, solver="row", predictionCol=name)
-    fits = [partial(k_means.copy().setSeed(seed).fit, points) for seed in range(K_MEANS_STARTS)]
+    fits = [partial(k_means.copy().setSeed(seed).fit, points) for seed in range(starts)]
     models = run_together(points.sparkSession, fits)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -1,6 +1,6 @@
 """Offering each customer the items that customers of similar taste buy.
 
-Customers are clustered by which best sellers they have bought. Each cluster ranks the whole
+Customers are clustered by the items that they have bought. Each cluster ranks the whole
 catalogue, and a customer gets the first items of that ranking they do not have. No customer is
 compared with another customer, or scored against every item.
 """
@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,9 @@ from tillflow.sources.tables import read_purchases
 
 CUTOFF = dt.date(2024, 3, 25)
 MIN_CUSTOMERS = 3
-BEST_SELLERS = 320
+# The length of a customer's vector. In a catalogue that outgrows it, items share slots.
+MAX_SLOTS = 2**18
+_SLOTS_PER_ITEM = 8
 TASTES = 20
 # A taste's ranking starts from this many purchases spread like those of the whole chain.
 PRIOR_PURCHASES = 300
@@ -33,26 +34,26 @@ _NO_TASTE = TASTES
 
 
 def _tastes(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The taste cluster of each customer who has bought a best seller."""
-    best = catalogue.orderBy(F.desc("customers"), "item").take(BEST_SELLERS)
-    names = [row.item for row in best]
+    """The taste cluster of each customer who has bought any item of the catalogue.
+
+    Items are hashed into a sparse vector, so every one counts and no vocabulary is collected.
+    """
+    slots = min(MAX_SLOTS, _SLOTS_PER_ITEM * catalogue.count())
+    if not slots:
+        return owned.select("customer_id", F.lit(_NO_TASTE).alias("taste")).distinct()
     shelves = (
-        owned.where(F.col("item").isin(names))
+        lookup_join(owned, catalogue.select("item"), ["item"], ["customer_id"])
         .groupBy("customer_id")
-        .agg(F.collect_list("item").alias("items"))
-    )
-    if not best:
-        return shelves.select("customer_id", F.lit(_NO_TASTE).alias("taste"))
-    rarity = [row.customers**-0.5 for row in best]
-    embedding = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(names, inputCol="items", outputCol="bought"),
-            ElementwiseProduct(scalingVec=rarity, inputCol="bought", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
+        # Hashed before they are gathered, even the walk-in account's items make a bounded row.
+        .agg(F.collect_set(F.pmod(F.hash("item"), F.lit(4 * MAX_SLOTS))).alias("items"))
     )
-    points = embedding.transform(shelves).select("customer_id", "features")
-    return with_clusters(points, "customer_id", TASTES, "taste").select("customer_id", "taste")
+    hashing = HashingTF(inputCol="items", outputCol="bought", numFeatures=slots, binary=True)
+    bought = hashing.transform(shelves)
+    weighted = IDF(inputCol="bought", outputCol="weighted").fit(bought).transform(bought)
+    points = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
+    return with_clusters(
+        points.select("customer_id", "features"), "customer_id", TASTES, "taste", starts=1
+    ).select("customer_id", "taste")
 
 
 def _rankings(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
