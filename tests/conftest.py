@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from tillflow.session import build_session
+from tillflow.sinks import console
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +32,23 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def tables() -> Path:
     """The folder that holds the input tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def printed(tmp_path_factory: pytest.TempPathFactory, monkeypatch) -> Callable[[], list[str]]:
+    """Catches what the executors print. Calling it gives the text of each write so far."""
+    folder = tmp_path_factory.mktemp("printed")
+
+    def write(text: str) -> None:
+        (folder / uuid.uuid4().hex).write_bytes(text.encode())
+
+    monkeypatch.setattr(console, "standard_output", lambda: write)
+    return lambda: [file.read_bytes().decode() for file in folder.iterdir()]
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small input tables full of nulls, copies, ties and extreme values."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -13,13 +12,12 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 @contextmanager
 def failing_write(pattern: str) -> Iterator[None]:
-    """The enclosed run must fail at a matching path, leaving its files but no success marker."""
+    """The enclosed run must fail at a matching path, leaving its files there uncommitted."""
     write = DataFrameWriter.parquet
 
     def write_and_fail(writer: DataFrameWriter, path: str) -> None:
         write(writer, path)
         if re.search(pattern, path):
-            Path(path, "_SUCCESS").unlink()
             raise RuntimeError("staged failure")
 
     with pytest.MonkeyPatch.context() as patch:

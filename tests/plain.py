@@ -17,10 +17,17 @@ def _reject(constant: str) -> None:
     raise ValueError(f"{constant} is not standard JSON")
 
 
+class _Fraction(float):
+    """A JSON number with a point or an exponent, which remembers how it was spelt."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+
+
 def json_object(value: bytes | None) -> dict | None:
     """The one JSON object that a value holds, if it does."""
     try:
-        parsed = json.loads((value or b"").decode(), parse_constant=_reject)
+        parsed = json.loads((value or b"").decode(), parse_float=_Fraction, parse_constant=_reject)
     except ValueError:
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -45,6 +52,7 @@ def _instant(text: str) -> dt.datetime:
 
 
 def _typed(sent: object, kind: str) -> object:
+    sent = sent.text if isinstance(sent, _Fraction) else sent
     is_text = sent is None or isinstance(sent, str)
     text = sent if is_text else json.dumps(sent, separators=(",", ":"))
     if kind == "string":

@@ -1,8 +1,12 @@
 """Running the application: bounded runs, restarts, the console and the broker path."""
 
 import json
+import re
+import subprocess
+import sys
 import time
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -18,14 +22,17 @@ from tests import plain, samples
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.failures import failing_write
 from tests.samples import CARD, MASKED, NOON, message, payload
-from tillflow.operators.encoding import CONSOLE_LABELS
+from tillflow import cli
+from tillflow.operators.encoding import CONSOLE_LABELS, ENTRY_HEADER
 from tillflow.operators.outputs import OUTPUTS
-from tillflow.sinks.console import print_all
+from tillflow.sinks.console import print_outputs
+from tillflow.sinks.tables import read_stored
+from tillflow.sinks.upkeep import maintain_outputs, retention_report, upkeep_log
 from tillflow.sources.broker import Broker
 from tillflow.sources.tables import stream_messages
 from tillflow.specs import statements
+from tillflow.streaming import topics
 from tillflow.streaming.application import Application, deliveries, delivery_audit
-from tillflow.streaming.topics import console_feed_stream, transaction_fanout_stream
 
 
 @pytest.fixture
@@ -68,7 +75,7 @@ def test_a_bounded_run_commits_the_batch_in_hand_and_ends(spark, tmp_path, run):
         loads.append(load)
         time.sleep(5)
 
-    run(outputs=["rewards"], run_seconds=5, also=[outlast_the_run, print_all])
+    run(outputs=["rewards"], run_seconds=5, also=[outlast_the_run, print_outputs])
     assert len(loads) == 1 and not spark.streams.active
     assert run(outputs=["rewards"], also=[outlast_the_run]).read("rewards").count() == 1
     assert len(loads) == 1
@@ -89,22 +96,99 @@ def test_failing_fast_writes_nothing_of_the_batch_until_the_policy_is_eased(spar
     assert run().read("rewards").count() == 2
 
 
-def test_cards_are_masked_in_every_output_and_on_the_console(spark, tmp_path, capsys):
+def test_the_command_prints_every_record_and_notice_once(tmp_path):
+    values = [payload(employeeId="50"), payload(department="ELECTRONICS")]
+    rows = [message(n, values[n % 2], msg_key=b"%d" % n) for n in range(2000)]
+    for part in range(2):
+        samples.add_file(tmp_path, "txn_messages", rows[part::2])
+    folders = ["--data-dir", str(tmp_path), "--output-dir", str(tmp_path)]
+    command = [sys.executable, "-m", "tillflow", "application", *folders, "--until-done"]
+    run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, timeout=600)
+    assert run.returncode == 0, run.stderr[-2000:]
+
+    log = run.stderr.decode()
+    expected = Counter(
+        (CONSOLE_LABELS[topic], str(key))
+        for sent in rows
+        for topic, (key, _) in plain.topic_records(sent).items()
+    )
+    assert Counter(re.findall(r"\[(\w+)\]: (\d+), \w+\{[^{}]*\}\n", log)) == expected
+    assert log.count(f"{ENTRY_HEADER}\nThu Mar 07 12:00:00 UTC 2024\n50\nHouse Blend\n") == 1000
+
+
+@pytest.mark.parametrize(
+    ("job", "partly_blocked"),
+    [
+        (topics.patterns_topic_stream, []),
+        (topics.rewards_topic_stream, []),
+        (topics.purchases_topic_stream, [(5, "null_purchase_date")]),
+        (topics.department_topics_stream, [(3, "null_department")]),
+        (topics.security_table_stream, [(4, "null_employee"), (6, "null_purchase_date")]),
+    ],
+)
+def test_a_single_output_quarantines_only_what_it_cannot_take(spark, tmp_path, job, partly_blocked):
+    values = [None, b"{cut", payload(creditCardNumber=None)]
+    values += [payload(department=None), payload(employeeId=None), payload(purchaseDate=None)]
+    values += [payload(purchaseDate=None, price=5, employeeId="50"), payload()]
+    samples.add_file(tmp_path, "txn_messages", [message(*pair) for pair in enumerate(values)])
+    job(spark, str(tmp_path), f"{tmp_path}/out")
+
+    (quarantine,) = tmp_path.glob("out/*/quarantine")
+    blocked = [*enumerate(["null_value", "malformed_json", "null_credit_card"]), *partly_blocked]
+    assert_rows(
+        read_stored(spark, str(quarantine)),
+        [(0, n, NOON, b"k", values[n], [reason], n < 3) for n, reason in blocked],
+    )
+
+
+def test_the_strict_policy_quarantines_the_original_bytes(tmp_path, run):
+    odd = payload(till=1, storeId=[1], creditCardNumber=None)
+    rows = [message(0, odd, msg_key=b"\xff"), message(1, payload())]
+    samples.add_file(tmp_path, "txn_messages", rows)
+    folders = run(strict=True, outputs=["rewards"])
+    reasons = ["nested_value", "unknown_field"]
+    assert_rows(folders.quarantine.read(), [(0, 0, NOON, b"\xff", odd, reasons, True)])
+    assert_rows(folders.read("rewards").select("msg_offset"), [(1,)])
+
+
+def test_upkeep_survives_a_failure_and_a_replayed_batch(spark, tmp_path, run):
+    arrivals = [NOON, samples.at(microseconds=-1)]
+    for batch in range(2):
+        rows = [message(batch, payload(), msg_partition=n, arrived_at=arrivals[n]) for n in (0, 1)]
+        samples.add_file(tmp_path, "txn_messages", rows)
+        folders = run(outputs=["patterns", "rewards"])
+    with failing_write("/rewards/"):
+        maintain_outputs(folders, NOON)
+    assert [folders.read(name).count() for name in ("patterns", "rewards")] == [2, 4]
+
+    cli.main(["upkeep", "--output-dir", str(tmp_path), "--cutoff", "2024-03-07T12:00"])
+    (tmp_path / "tillflow/progress/commits/1").unlink()
+    (tmp_path / "tillflow/progress/commits/.1.crc").unlink()
+    run(outputs=["patterns", "rewards"])
+
+    partitions = [(0, 2, 0, NOON, NOON), (1, 0, 2, None, None)]
+    expected = [(name, *row) for name in ("patterns", "rewards") for row in partitions]
+    assert_rows(retention_report(folders), expected)
+    logged = upkeep_log(folders).read().where("output_name = 'rewards'")
+    assert_rows(logged, [("rewards", NOON, 4, 2, 2, 1)])
+
+
+def test_cards_are_masked_in_every_output_and_on_the_console(spark, tmp_path, printed):
     values = [payload(employeeId="50"), payload(department="ELECTRONICS")]
     samples.add_file(tmp_path, "txn_messages", [message(*pair) for pair in enumerate(values)])
-    transaction_fanout_stream(spark, str(tmp_path), str(tmp_path))
+    topics.transaction_fanout_stream(spark, str(tmp_path), str(tmp_path))
 
-    printed = capsys.readouterr().out
+    text = "".join(printed())
     for label in ("purchasePatterns", "rewardAccumulator", "purchases", "Coffe", "Electronics"):
-        assert f"[{label}]: " in printed
-    assert MASKED in printed and CARD not in printed
+        assert f"[{label}]: " in text
+    assert MASKED in text and ENTRY_HEADER in text and CARD not in text
     folders = Application(spark, str(tmp_path)).folders
     for name in OUTPUTS:
         stored = rows_of(folders.table(name).read())
         assert stored and CARD not in str(stored)
 
 
-def test_the_console_log_has_a_line_for_every_topic_record(spark, awkward_dir):
+def test_every_topic_record_is_logged_and_printed(spark, awkward_dir, printed):
     titles = {"patterns": "PurchasePattern", "rewards": "RewardAccumulator"}
     unquoted = {"quantity", "price", "purchaseDate", "date", "amount", "purchaseTotal"}
     unquoted |= {"totalRewardPoints", "currentRewardPoints"}
@@ -118,7 +202,10 @@ def test_the_console_log_has_a_line_for_every_topic_record(spark, awkward_dir):
             label = CONSOLE_LABELS[topic]
             line = f"[{label}]: {plain.printed(key)}, {body}"
             expected.append((sent["msg_partition"], sent["msg_offset"], label, line))
-    assert_rows(console_feed_stream(spark, awkward_dir), expected)
+    assert_rows(topics.console_feed_stream(spark, awkward_dir), expected)
+    writes = printed()
+    text, lines = "".join(writes), Counter(row[-1] for row in expected)
+    assert len(writes) == 2 and all(text.count(f"{line}\n") == n for line, n in lines.items())
 
 
 def folder_connector(records):

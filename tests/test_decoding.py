@@ -52,6 +52,14 @@ def test_fields_are_coerced_and_defaulted(spark):
         (payload(purchaseDate="2024-03-07T12:00:00"), "purchase_date", NOON),
         (payload(purchaseDate="Mar 7, 2024 12:00:00 PM"), "purchase_date", NOON),
         (b'{"price":"junk","price":3}', "price", 3.0),
+        (b'{"zipCode":12.50}', "zip_code", "12.50"),
+        (b'{"zipCode":1e3}', "zip_code", "1e3"),
+        (b'{"storeId":-0}', "store_id", "-0"),
+        (b'{"price":-0}', "price", -0.0),
+        (b'{"price":1e999}', "price", math.inf),
+        (b' {"a":[{"b":"]"},2],"c":"\\":1.0,","zipCode" :\n-1.0E+2 }', "zip_code", "-1.0E+2"),
+        (b'{"storeId":1.0,"zipCode":{"zipCode":7}}', "zip_code", '{"zipCode":7}'),
+        (b'{"zipCode":":1.50,","storeId":1.50}', "zip_code", ":1.50,"),
         (b'{"Price":3,"_unparsed":"x"}', "price", 0.0),
         (b' \n{"st\\u006freId":"}"}\t', "store_id", "}"),
         ('{"storeId":"\ufffd"}'.encode(), "store_id", "\ufffd"),
@@ -60,6 +68,7 @@ def test_fields_are_coerced_and_defaulted(spark):
     for row in decoded.toArrow().to_pylist():
         value, column, expected = cases[row["msg_offset"]]
         assert (row["status"], row[column]) == ("ok", expected), value
+        assert expected != 0 or repr(row[column]) == repr(expected), value
 
 
 def test_malformed_values_give_no_fields(spark):
@@ -67,6 +76,8 @@ def test_malformed_values_give_no_fields(spark):
         *[b"", b"  ", b"null", b"7", b"text", b"[]", b'[{"price":1}]', b'"{\\"price\\":1}"'],
         *[b"{'price':1}", b'{"price":NaN}', b'{"price":01}', b'{"price":1,}', b'{"a":"\n"}'],
         *[b"{}{}", b"{} x", b"{},{}", b"{}]", b"{}}", b"{},0]", b"\xef\xbb\xbf{}", b'{"a":"\xe9"}'],
+        *[b'{"zipCode":%s}' % number for number in (b"01.5", b"1.", b"+1.5", b"1e", b"1.5 2.5")],
+        *[b'{"a":1.5,"price":01}', b'{"a":1.5,2:3}'],
         *[payload(quantity=q) for q in (2**31, -(2**31) - 1, "two", " 2", "NaN", True, [1])],
         *[payload(price=p) for p in ("1,5", "1d", "nan", "0x1p3", "$4", False, {})],
         *[payload(purchaseDate=d) for d in ("2024-02-30T10:00:00Z", "2024-03-07", 1.5, "soon")],

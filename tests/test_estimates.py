@@ -59,7 +59,7 @@ def test_reach_is_close_to_the_distinct_count(spark, tmp_path):
         period = [seen[s, d] for s, d in seen if s == store and 0 <= (day - d).days < 28]
         for estimate, truth in [(daily, seen[store, day]), (rolling, set().union(*period))]:
             assert abs(estimate - len(truth)) <= 0.05 * len(truth)
-    sketches = spark.read.parquet(f"{tmp_path}/customer_sketches")
+    sketches = spark.read.parquet(f"{tmp_path}/customer_sketches/_loads/*")
     assert sketches.where("length(sketch) > 8300").isEmpty()
 
 
@@ -84,8 +84,8 @@ def test_frequent_patterns_keep_their_bounds_across_restarts(spark, tmp_path):
     for pair, (estimate, total) in listed.items():
         assert total == truth.total()
         assert max(error, truth[pair] - error) <= estimate <= truth[pair]
-    summaries = spark.read.parquet(f"{tmp_path}/frequent_patterns/summary").groupBy("load").count()
-    assert max(size for _, size in rows_of(summaries)) <= counters + 1 < len(truth)
+    summaries = tmp_path.glob("frequent_patterns/summary/_loads/*")
+    assert max(spark.read.parquet(str(s)).count() for s in summaries) <= counters + 1 < len(truth)
 
 
 def test_the_audit_sample_draws_each_cashiers_own_records_repeatably(spark, awkward_dir):

@@ -1,16 +1,20 @@
 """Users' own mappers, predicates and actions on the masked flow."""
 
+import json
+import math
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests import samples
-from tests.comparison import assert_rows
+from tests import plain, samples
+from tests.comparison import assert_rows, rows_of
+from tests.failures import failing_write
 from tests.samples import MASKED, purchase
 from tillflow.sinks.tables import Table
 from tillflow.sources.tables import read_table, stream_table
-from tillflow.streaming.flows import Flow, run_flows
+from tillflow.streaming.flows import Flow, run_flows, user_flow_publish_stream
 
 
 @pytest.mark.parametrize("read", [read_table, stream_table])
@@ -34,3 +38,43 @@ def test_a_flow_runs_alike_in_batch_and_as_a_stream(spark, tmp_path, read):
     assert_rows(tables["fair"].read(), [(2, "ks1", 12.5)])
     notes = {file.stem: file.read_text() for file in tmp_path.glob("*.note")}
     assert notes == dict.fromkeys("123", MASKED)
+
+
+def test_topic_and_print_endings_do_the_encoding(spark, printed):
+    purchases = samples.frame(spark, "purchase_records", [purchase(1, price=math.nan, zip_code=None)])
+    fields = {name: F.col(name) for name in ("masked_card", "price", "purchase_date", "zip_code")}
+    flow = Flow().select_key(-F.col("quantity")).select_values(**fields)
+    topics = run_flows(purchases, [flow.to_topic("mine"), flow.print("Mine")])
+
+    value = (
+        f'{{"masked_card":"{MASKED}","price":"NaN",'
+        f'"purchase_date":{samples.NOON_MILLIS},"zip_code":null}}'
+    )
+    assert_rows(topics.table("mine").read(), [(1, (-2).to_bytes(8, signed=True), value)])
+    assert printed() == [f"[Mine]: -2, {value}\n"]
+
+
+def test_refunds_and_sales_are_published_once_across_a_failure(spark, tmp_path, printed):
+    rows = samples.awkward_purchases()
+    samples.add_file(tmp_path, "purchase_records", rows[:500])
+    with failing_write("/topics/sales/"):
+        user_flow_publish_stream(spark, str(tmp_path), str(tmp_path))
+    samples.add_file(tmp_path, "purchase_records", rows[500:])
+    published = rows_of(user_flow_publish_stream(spark, str(tmp_path), str(tmp_path)))
+
+    carded = [row for row in rows if row["card_number"] is not None]
+    assert Counter(row[0] for row in published) == Counter(row["record_id"] for row in carded)
+    sources, text = {row["record_id"]: row for row in carded}, "".join(printed())
+    for record_id, topic, key_hex, value, item, date, amount, line in published:
+        row = sources[record_id]
+        if row["quantity"] < 0:
+            key = row["store_id"]
+            assert (topic, key_hex) == ("refunds", key and key.encode().hex().upper())
+        else:
+            key = record_id
+            assert (topic, key_hex) == ("sales", key.to_bytes(8, signed=True).hex().upper())
+        assert item == row["item_purchased"] and repr(amount) == repr(row["price"] * row["quantity"])
+        assert date == (row["purchase_date"] and plain.epoch_millis(row["purchase_date"]))
+        spelt = amount if math.isfinite(amount) else plain.printed(amount)
+        assert json.loads(value) == {"item": item, "date": date, "amount": spelt}
+        assert line == f"[{topic}]: {plain.printed(key)}, {value}" and f"{line}\n" in text

@@ -3,7 +3,8 @@
 from tests import plain, samples
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.samples import MASKED, NOON, at, message, payload
-from tillflow.plans.recovery import dead_letter_redrive, transaction_fanout_backfill
+from tillflow.plans.recovery import DailyOutputs, dead_letter_redrive, transaction_fanout_backfill
+from tillflow.sinks.tables import read_stored
 from tillflow.specs import statements
 
 
@@ -28,7 +29,36 @@ def test_a_topic_stored_in_no_order_gives_few_files(spark, tmp_path):
         rows = [message(n, None, msg_partition=partition, arrived_at=at(days=n)) for n in range(12)]
         samples.add_file(tmp_path, "txn_messages", rows)
     transaction_fanout_backfill(spark, str(tmp_path), str(tmp_path))
-    assert 12 <= len(list(tmp_path.glob("daily_rejected/**/*.parquet"))) < 16
+    assert 12 <= len(list(tmp_path.glob("daily/**/output_name=rejected/*/*.parquet"))) < 16
+
+
+def test_one_read_of_the_messages_fills_seven_typed_tables(spark, tmp_path):
+    values = [payload(employeeId="50"), payload(department="Electronics", price=1), b"{cut"]
+    messages = samples.frame(spark, "txn_messages", [message(*pair) for pair in enumerate(values)])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    outputs = DailyOutputs(spark, str(tmp_path))
+    outputs.reload(messages.mapInArrow(counted, messages.schema))
+    assert rows_read.value == len(values)
+
+    buyer, place = ("Ila", "Voss", "c1", MASKED, "House Blend"), (NOON, "01234", "s1")
+    coffee = (*buyer, "Coffee", "50", 2, 6.25, *place)
+    expected = {
+        "patterns": {n: ("k", "01234", "House Blend", NOON, x) for n, x in [(0, 12.5), (1, 2.0)]},
+        "rewards": {0: ("k", "Voss,Ila", 12.5, 12, 12), 1: ("k", "Voss,Ila", 2.0, 2, 2)},
+        "purchases": {0: (samples.NOON_MILLIS, *coffee)},
+        "coffee": {0: ("k", *coffee)},
+        "electronics": {1: ("k", *buyer, "Electronics", "7", 2, 1.0, *place)},
+        "security": {0: (NOON, "50", "House Blend")},
+        "rejected": {2: (b"k", b"{cut", ["malformed_json"])},
+    }
+    for name, rows in expected.items():
+        assert_rows(outputs.read(name), [(0, n, NOON, *row, NOON.date()) for n, row in rows.items()])
 
 
 def recovered_fields(value):
@@ -69,8 +99,8 @@ def test_a_second_redrive_adds_nothing_and_a_worse_repair_withdraws(spark, tmp_p
     recovered = [(0, 5, 1, "recovered", "Voss,Ila", 12.5, MASKED)]
     assert redrive((1, payload())) == recovered
     assert redrive() == recovered
-    assert spark.read.parquet(f"{tmp_path}/out/recovered_purchases").count() == 1
+    assert read_stored(spark, f"{tmp_path}/out/recovered_purchases").count() == 1
 
     assert redrive((2, None)) == [(0, 5, 2, "still_rejected", None, None, None)]
-    remaining = spark.read.parquet(f"{tmp_path}/out/remaining_quarantine")
+    remaining = read_stored(spark, f"{tmp_path}/out/remaining_quarantine")
     assert_rows(remaining.select("msg_value", "reasons"), [(b"", ["malformed_json"])])

@@ -12,9 +12,9 @@ from tests.failures import failing_write, lose_executor_data
 from tests.samples import at, purchase
 from tillflow.jobs import JOBS
 from tillflow.session import using
+from tillflow.sinks.tables import read_stored
 from tillflow.sources.tables import BATCH_BYTES_SETTING
 from tillflow.specs import statements
-from tillflow.streaming.deduplication import FORGET_AFTER_SETTING
 
 # Each job, and the table in whose write its second run fails.
 FAILING_TABLES = {
@@ -88,7 +88,7 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(tmp_path, feed):
 def test_late_purchases_are_set_aside_masked(spark, tmp_path, feed):
     rows = [purchase(1, arrived_at=at(days=1)), purchase(2, arrived_at=at(days=1, microseconds=1))]
     assert_rows(feed("department_hourly_stream", rows), [("coffee", at(), 1, 1, 12.5, 0.0)])
-    late = spark.read.parquet(f"{tmp_path}/out/department_takings/late_purchases")
+    late = read_stored(spark, f"{tmp_path}/out/department_takings/late_purchases")
     assert_rows(late.select("record_id", "masked_card"), [(2, samples.MASKED)])
 
 
@@ -129,14 +129,42 @@ def test_each_payload_is_passed_on_once_across_restarts(feed):
     assert all(payloads[row[2:]] == row[:2] for row in passed)
 
 
-@pytest.mark.parametrize(("horizon", "counted"), [("1 day", 2), ("1 millisecond", 3)])
-def test_a_copy_counts_again_only_beyond_the_horizon(spark, feed, horizon, counted):
-    job, years_ahead = "zip_demand_sliding_stream", purchase(3, purchase_date=at(days=6000))
-    with using(spark, {FORGET_AFTER_SETTING: horizon}):
-        feed(job, [purchase(1)])
-        feed(job, [years_ahead])
-        windows = feed(job, [purchase(1), purchase(2)])
-    assert_rows(windows.select("purchase_count"), [(1,), (counted,)] * 4)
+def test_a_copy_counts_once_however_late_it_comes(feed):
+    job = "zip_demand_sliding_stream"
+    feed(job, [purchase(1), purchase(3, purchase_date=at(days=6000))])
+    windows = feed(job, [purchase(1), purchase(2)])
+    assert_rows(windows.select("purchase_count"), [(1,), (2,)] * 4)
+
+
+def test_every_published_balance_includes_the_saved_one(spark, tmp_path, feed):
+    for number, account in enumerate(["Other,One", "Other,Two", "Voss,Ila"]):
+        saved = samples.row("reward_balances", number, at(), account, 0.0, 1000, 0)
+        samples.add_file(tmp_path, "reward_balances", [saved])
+    samples.add_file(tmp_path, "purchase_records", [purchase(1)])
+    with using(spark, {BATCH_BYTES_SETTING: "1"}):
+        feed("reward_accumulator_stream", [purchase(2)])
+    versions = read_stored(spark, f"{tmp_path}/out/reward_accumulator/balances")
+    assert_rows(versions.select("total_reward_points"), [(1012,), (1024,)])
+
+
+@pytest.mark.parametrize("name", ["security_table_merge", "purchases_latest_by_time_key"])
+def test_a_merge_opens_only_the_days_of_its_load(tmp_path, feed, name):
+    def sales(*days):
+        dates = [at(days=day) for day in days]
+        return [purchase(int(d.timestamp()), employee_id="50", purchase_date=d) for d in dates]
+
+    samples.add_file(tmp_path, "security_records", [])
+    feed(name, sales(-2, -1, 0))
+    # Corrupted on purpose: the second load would fail if it opened a file of these two days.
+    files = tmp_path.glob("out/**/purchase_day=2024-03-0[56]/*.parquet")
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    result = feed(name, sales(0, 0.25, -19790))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert len(contents) >= 2
+    assert_matches_sql(result, statements()[name], tmp_path)
 
 
 def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path, feed):
@@ -144,5 +172,5 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path, feed):
     samples.add_file(tmp_path, "purchase_records", [purchase(1)])
     with using(spark, {BATCH_BYTES_SETTING: "1"}):
         windows = feed(job, [purchase(2)])
-    assert len(list(tmp_path.glob("out/zip_demand/windows/load=*"))) == 2
+    assert len(list(tmp_path.glob("out/zip_demand/windows/_loads/*"))) == 2
     assert_matches_sql(windows, statements()[job], tmp_path)

@@ -4,11 +4,14 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.failures import failing_write
 from tests.samples import at
+from tillflow import filesystem
+from tillflow.sinks import tables
 from tillflow.sinks.tables import DailyTable, KeyedTable, Table
 
 SCHEMA = "key string, total bigint"
@@ -36,7 +39,7 @@ def test_a_load_name_cannot_leave_the_table(spark, tmp_path, rows):
 def test_an_interrupted_replacement_leaves_the_old_rows(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.append(rows(("old", 1)))
-    with failing_write("-full-"):
+    with failing_write("-reload-"):
         table.replace(rows(("new", 2)), "reload")
     assert_rows(table.read(), [("old", 1)])
     table.replace(rows(("new", 2)), "reload")
@@ -46,7 +49,7 @@ def test_an_interrupted_replacement_leaves_the_old_rows(spark, tmp_path, rows):
 def test_files_carry_the_time_range_by_which_readers_skip_them(spark, tmp_path):
     times = spark.createDataFrame([(at(days=1),), (at(),)], "time timestamp").coalesce(1)
     Table(spark, str(tmp_path), times.schema).append(times)
-    (file,) = tmp_path.glob("*/*.parquet")
+    (file,) = tmp_path.rglob("*.parquet")
     statistics = pq.read_metadata(file).row_group(0).column(0).statistics
     assert (statistics.min, statistics.max) == (at(), at(days=1))
 
@@ -63,18 +66,21 @@ def test_upserts_survive_compaction(spark, tmp_path, rows):
 def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
     table.upsert(spark.range(10_000).selectExpr("string(id) AS key", "id AS total"))
-    for total in (1, 2):
+    (large,) = table.versions.loads()
+    table.upsert(rows(("1", 0)).withColumn("deleted", F.lit(True)))
+    for total in (-1, -2):
         table.upsert(rows(("0", total)))
-    assert [load.extent for load in table.versions.loads()] == ["part"] * 3
+    assert table.versions.loads()[0] == large and len(table.versions.loads()) == 3
+    assert_rows(table.read().where("total < 3"), [("0", -2), ("2", 2)])
 
 
 def test_a_failure_after_compaction_merges_nothing_twice(spark, tmp_path, rows):
-    journal = Table(spark, f"{tmp_path}/log", SCHEMA)
+    journal = Table(spark, f"{tmp_path}/log", SCHEMA, keeps_loads=True)
     totals = KeyedTable(spark, f"{tmp_path}/totals", SCHEMA, ["key"], compact_after=2)
     summed = F.sum("total").alias("total")
 
     def catch_up():
-        totals.catch_up(journal, lambda new: new.groupBy("key").agg(summed), [summed])
+        totals.catch_up(journal, lambda new: totals.combined(new, [summed]))
 
     for entry in [("a", 1), (None, 10)]:
         journal.append(rows(entry))
@@ -82,7 +88,7 @@ def test_a_failure_after_compaction_merges_nothing_twice(spark, tmp_path, rows):
     journal.append(rows((None, 20)))
     with failing_write("journal-3"):
         catch_up()
-    assert [load.extent for load in totals.versions.loads()] == ["full"]
+    assert len(totals.versions.loads()) == 1
     catch_up()
     assert_rows(totals.read(), [("a", 1), (None, 30)])
 
@@ -90,8 +96,54 @@ def test_a_failure_after_compaction_merges_nothing_twice(spark, tmp_path, rows):
 def test_replacing_days_leaves_the_others(spark, tmp_path):
     schema = "total bigint, day date"
     first, second, third = (dt.date(2024, 3, day) for day in (1, 2, 3))
-    table = DailyTable(spark, str(tmp_path), schema, "day")
+    table = DailyTable(spark, str(tmp_path), schema, ["day"])
     everything = spark.createDataFrame([(1, first), (1, second), (1, third)], schema)
     table.replace_days(everything, None, None)
     table.replace_days(spark.createDataFrame([(2, third)], schema), second, None)
     assert_rows(table.read(), [(1, first), (2, third)])
+
+    for total in (3, 4):
+        table.replace_days(spark.createDataFrame([(total, third)], schema), third, third)
+    assert_rows(table.read(), [(1, first), (4, third)])
+    assert len(table.loads()) == len(table.read().inputFiles()) == 2
+
+
+def test_bookkeeping_does_not_grow_with_past_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AFTER", 3)
+    calls, locate = [], filesystem._locate
+    monkeypatch.setattr(filesystem, "_locate", lambda *given: calls.append(0) or locate(*given))
+
+    def calls_for(action, *arguments):
+        calls.clear()
+        action(*arguments)
+        return len(calls)
+
+    table, costs = Table(spark, str(tmp_path), "id bigint"), []
+    for batch in range(14):
+        row = spark.range(batch, batch + 1, numPartitions=1)
+        costs.append((calls_for(table.append, row, f"batch-{batch}"), calls_for(table.loads)))
+    assert costs[1] == costs[-1] and len({finding for _, finding in costs}) == 1
+    assert len(table.read().inputFiles()) == 4
+
+    table.append(spark.range(99), "batch-0")
+    assert_rows(table.read(), [(batch,) for batch in range(14)])
+
+
+def test_a_plain_reader_cannot_count_superseded_rows(spark, tmp_path, rows):
+    for _ in range(2):
+        tables.store(rows(("a", 1)), str(tmp_path))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+    assert len(pq.read_table(tmp_path)) == 0
+    assert_rows(tables.read_stored(spark, str(tmp_path)), [("a", 1)])
+
+
+def test_a_torn_hint_hides_no_load_and_a_second_writer_fails(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    table.append(rows(("a", 1)))
+    outdated = table.manifest()
+    table.append(rows(("b", 2)))
+    filesystem.write_text(spark, f"{tmp_path}/_manifests/newest", "")
+    with pytest.raises(FileExistsError, match="another writer"):
+        table.switch(outdated, [])
+    assert_rows(table.read(), [("a", 1), ("b", 2)])

@@ -14,12 +14,12 @@ from pyspark.sql import SparkSession
 
 from tillflow.jobs import JOBS, Job
 from tillflow.session import build_session
-from tillflow.sinks.console import print_all, print_preview
+from tillflow.sinks.console import print_outputs
+from tillflow.sinks.upkeep import maintain_outputs
 from tillflow.sources.broker import Broker
 from tillflow.sources.tables import stream_messages
 from tillflow.streaming.application import Application
 
-_CONSOLES = {"preview": [print_preview], "all": [print_all], "off": []}
 _OPTION_TYPES = {str: str, int: int, dt.date: dt.date.fromisoformat}
 _OPTION_HELP = {
     "data_dir": "folder that holds the input tables as <name>.parquet",
@@ -28,7 +28,7 @@ _OPTION_HELP = {
     "last_day": "last arrival day to reload, as YYYY-MM-DD",
     "cutoff": "learn only from what came before this day, as YYYY-MM-DD",
     "fail_fast": "fail the run at a malformed value, naming its partition and offset",
-    "echo": "also print every line to the output of the executor that holds it",
+    "partitions": "number of partitions of the topic",
     "counters": "number of counters to keep",
     "hours": "report silences longer than this",
     "seed": "seed of the draw",
@@ -40,16 +40,20 @@ def _run_application(
     data_dir: str | None,
     broker: str | None,
     broker_option: list[list[str]],
-    console: str,
+    quiet: bool,
     **settings,
 ) -> None:
-    application = Application(spark, also=_CONSOLES[console], **settings)
+    application = Application(spark, also=[] if quiet else [print_outputs], **settings)
     if broker:
         application.run_on_broker(Broker(broker, dict(broker_option)))
     else:
         application.run(stream_messages(spark, data_dir))
 
 
+def _run_upkeep(spark: SparkSession, cutoff: dt.datetime, **settings) -> None:
+    maintain_outputs(Application(spark, **settings).folders, cutoff)
+
+
 def _run_job(job: Job, spark: SparkSession, save: str | None, **options) -> None:
     result = job(spark, **options)
     if save:
@@ -58,6 +62,26 @@ def _run_job(job: Job, spark: SparkSession, save: str | None, **options) -> None
         result.show(truncate=60)
 
 
+def _describe_outputs(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output-dir", required=True, help=_OPTION_HELP["output_dir"])
+    command.add_argument(
+        "--application-id",
+        default=Application.application_id,
+        help="name under which outputs and progress are saved (default: %(default)s)",
+    )
+
+
+def _describe_upkeep(command: argparse.ArgumentParser) -> None:
+    _describe_outputs(command)
+    command.add_argument(
+        "--cutoff",
+        required=True,
+        type=dt.datetime.fromisoformat,
+        help="keep what arrived from this ISO day or time on; UTC unless it names an offset",
+    )
+    command.set_defaults(run=_run_upkeep)
+
+
 def _describe_application(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="follow txn_messages.parquet in this folder")
@@ -70,12 +94,7 @@ def _describe_application(command: argparse.ArgumentParser) -> None:
         metavar=("NAME", "VALUE"),
         help="an option of the Kafka connector, such as kafka.security.protocol SSL",
     )
-    command.add_argument("--output-dir", required=True, help=_OPTION_HELP["output_dir"])
-    command.add_argument(
-        "--application-id",
-        default=Application.application_id,
-        help="name under which progress is saved (default: %(default)s)",
-    )
+    _describe_outputs(command)
     length = command.add_mutually_exclusive_group()
     length.add_argument("--run-seconds", type=float, help="how long to run (default: %(default)s)")
     length.add_argument(
@@ -85,11 +104,9 @@ def _describe_application(command: argparse.ArgumentParser) -> None:
         const=None,
         help="end when the present input is done",
     )
+    command.add_argument("--quiet", action="store_true", help="print no records or notices")
     command.add_argument(
-        "--console",
-        choices=_CONSOLES,
-        default="preview",
-        help="print a few lines per batch here, every line on the executors, or nothing",
+        "--strict", action="store_true", help="reject English dates, nesting and unknown fields too"
     )
     command.add_argument(
         "--fail-fast", action="store_true", help="stop at a bad message instead of quarantining it"
@@ -113,7 +130,7 @@ def _describe_job(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command for the application and one for each job."""
+    """One command for the application, one for its upkeep and one for each job."""
     parser = argparse.ArgumentParser(prog="tillflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
@@ -122,6 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
         return commands.add_parser(name, help=text.splitlines()[0], description=text)
 
     _describe_application(add("application", Application.run))
+    _describe_upkeep(add("upkeep", maintain_outputs))
     for name, job in JOBS.items():
         _describe_job(add(name, job), job)
     return parser

@@ -5,15 +5,15 @@ It goes through Hadoop, so it works wherever Spark can read: local disks, HDFS,
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(address)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -23,10 +23,46 @@ def exists(spark: SparkSession, address: str) -> bool:
     return files.exists(path)
 
 
-def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names of the files and folders that match a glob, in descending order."""
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted, distinct names of the files and folders that match a glob."""
     files, glob = _locate(spark, pattern)
-    return (status.getPath().getName() for status in reversed(files.globStatus(glob) or []))
+    return sorted({status.getPath().getName() for status in files.globStatus(glob) or []})
+
+
+def size_of(spark: SparkSession, address: str) -> int:
+    """The bytes of all the files in a folder."""
+    files, path = _locate(spark, address)
+    return files.getContentSummary(path).getLength()
+
+
+def read_text(spark: SparkSession, address: str) -> str:
+    """The content of a small text file."""
+    files, path = _locate(spark, address)
+    stream = files.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, address: str, text: str) -> None:
+    """Make ``text`` the content of a file. A failure may leave only a part of it there."""
+    files, path = _locate(spark, address)
+    stream = files.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, draft: str, address: str) -> None:
+    """Give a finished file its final name, which must be free, and the present time."""
+    files, source = _locate(spark, draft)
+    _, target = _locate(spark, address)
+    files.setTimes(source, time.time_ns() // 10**6, -1)
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(f"could not publish {address}; is another writer at work?")
 
 
 def new_scratch_folder(spark: SparkSession, parent: str) -> str:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from tillflow.functions.money import is_finite
 from tillflow.functions.times import ENGLISH_FORMAT
-from tillflow.schemas import Layout
+from tillflow.schemas import Field, Layout
 
 
 def long_to_bytes(number: Column | str) -> Column:
@@ -20,6 +23,19 @@ def bytes_to_long(raw: Column | str) -> Column:
     return F.conv(F.hex(raw), 16, -10).cast("bigint")
 
 
+def key_bytes(key: StructField) -> Column:
+    """A key column of any type as bytes: eight for a whole number, else those of its text."""
+    if isinstance(key.dataType, IntegralType):
+        return long_to_bytes(F.col(key.name).cast("bigint"))
+    return F.col(key.name).cast("string").cast("binary")
+
+
+def value_json(fields: Sequence[StructField]) -> Column:
+    """Columns of any type as one JSON object, spelt as by :func:`topic_json`."""
+    layout = [Field(f"`{f.name}`", f.name, f.dataType.simpleString()) for f in fields]
+    return topic_json(Layout("Value", tuple(layout)))
+
+
 def topic_json(layout: Layout) -> Column:
     """A record as JSON with nulls written, dates in epoch milliseconds and NaN quoted."""
     fields = [

@@ -12,13 +12,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillflow.models import departments, forecast, recommendations, returns, segments, suspicion
-from tillflow.plans import demand, merges, messages, records, recovery, rewards, security
+from tillflow.plans import (
+    demand,
+    ledger,
+    merges,
+    messages,
+    records,
+    recovery,
+    replay,
+    rewards,
+    security,
+)
 from tillflow.streaming import aggregates, deduplication, flows, journeys, topics, watchlist
 
 Job = Callable[..., DataFrame]
 
 _STREAMS = (topics, flows, deduplication, aggregates, journeys, watchlist)
-_PLANS = (messages, records, recovery, merges, rewards, security, demand)
+_PLANS = (messages, records, recovery, replay, merges, ledger, rewards, security, demand)
 _MODELS = (departments, suspicion, segments, recommendations, forecast, returns)
 
 

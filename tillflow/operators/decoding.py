@@ -6,6 +6,8 @@ price and date can be read. Names are case-sensitive, and of repeated names the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,13 @@ _NUMBER = r"-?\d+(\.\d+)?([eE][+-]?\d+)?"
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 # Bad bytes read as U+FFFD, and nothing can trail an object whose only closing brace comes last.
 _FLAT_VALID_OBJECT = r"\A\{[^}\uFFFD]*\}\z"
+# A bare number that the parser would spell differently, such as 12.50, 1e3 or -0. An ordinary price
+# is read as a number anyway, which spares nearly all messages a rewrite.
+_RESPELT_NUMBER = (
+    r':(?!(?<="price":) ?-?\d{1,15}\.\d++[,}])\s*+(?:-0|-?\d++[.eE][\d.eE+-]*+)\s*+[,}]'
+)
+# Numbers are found behind values that are nested up to this deep.
+_NESTING = 32
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,7 +41,19 @@ _STANDARD_JSON = {
 }
 
 
-def _value_text() -> Column:
+def _with_numbers_quoted(text: Column) -> Column:
+    """Put an object's top-level numbers in quotes, so that they are read as they were sent."""
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    nested = "(?!)"
+    for _ in range(_NESTING):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
+    skipped = rf'(?:\A\s*+\{{)?+(?:[^"\[{{\d-]++|{string}|{nested})*+'
+    number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+    quoted = F.regexp_replace(text, rf"\G({skipped})({number})(?=\s*+[,}}])", '$1"$2"')
+    return F.when(text.rlike(_RESPELT_NUMBER), quoted).otherwise(text)
+
+
+def _value_text(rewrite: Callable[[Column], Column] = lambda text: text) -> Column:
     """The value as text, or null if it is not valid UTF-8 or holds more than one JSON value.
 
     ``from_json`` notices neither. Text is a single value if it counts as one element of an array
@@ -43,7 +64,7 @@ def _value_text() -> Column:
         F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]")
     )
     is_single = F.is_valid_utf8(text) & (alone == 1) & (followed == 2)
-    return F.when(text.rlike(_FLAT_VALID_OBJECT) | is_single, text)
+    return F.when(text.rlike(_FLAT_VALID_OBJECT) | is_single, rewrite(text))
 
 
 def _number(text: Column, shape: str) -> Column:
@@ -61,7 +82,8 @@ def decode_values(messages: DataFrame) -> DataFrame:
     # Fields are read as text first, because a typed parse would reject quoted numbers.
     as_text = ", ".join(f"{name} string" for name in [*KNOWN_NAMES, "_unparsed"])
     sent, typed = F.col("_sent"), F.col("_typed")
-    frame = messages.withColumn("_sent", F.from_json(_value_text(), as_text, _STANDARD_JSON))
+    parsed = F.from_json(_value_text(_with_numbers_quoted), as_text, _STANDARD_JSON)
+    frame = messages.withColumn("_sent", parsed)
     frame = frame.withColumn("_form", date_form(sent["purchaseDate"]))
 
     values = {field.column: sent[field.wire_name] for field in PURCHASE.fields}
@@ -154,6 +176,16 @@ def check_strictly(messages: DataFrame) -> DataFrame:
 
     Gives ``accepted``, the sorted ``reasons`` and the sorted ``unknown_fields``.
     """
+    return with_objections(decode_values(messages)).select(
+        *MESSAGE_ID,
+        (F.size("objections") == 0).alias("accepted"),
+        F.col("objections").alias("reasons"),
+        "unknown_fields",
+    )
+
+
+def with_objections(decoded: DataFrame) -> DataFrame:
+    """Add the strict policy's ``objections`` to decoded messages, and their ``unknown_fields``."""
     well_formed, text = F.col("status") == OK, F.col("msg_value").cast("string")
     unknown = F.sort_array(F.array_except(F.json_object_keys(text), F.lit(KNOWN_NAMES)))
 
@@ -172,9 +204,8 @@ def check_strictly(messages: DataFrame) -> DataFrame:
     )
     reasons = F.when(well_formed, F.array_compact(objections)).otherwise(F.array("status"))
     return (
-        _with_tagged_entries(decode_values(messages), suspect_text)
+        _with_tagged_entries(decoded, suspect_text)
         .withColumn("unknown_fields", F.when(well_formed, unknown).otherwise(F.array()))
-        .withColumn("reasons", reasons)
-        .withColumn("accepted", F.size("reasons") == 0)
-        .select(*MESSAGE_ID, "accepted", "reasons", "unknown_fields")
+        .withColumn("objections", reasons)
+        .drop("_entries")
     )

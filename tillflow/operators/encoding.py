@@ -83,6 +83,12 @@ def text_forms(masked: DataFrame, *keep: str) -> DataFrame:
     return _printed(with_derived_fields(masked)).select(*keep, *texts)
 
 
+def labelled_line(label: Column, key: Column, text: Column) -> Column:
+    """The printed ``line`` of a record: ``[label]: key, text``."""
+    shown = or_null_word(key.cast("string"))
+    return F.concat(F.lit("["), label, F.lit("]: "), shown, F.lit(", "), text).alias("line")
+
+
 def console_lines(fanned_out: DataFrame, *keep: str) -> DataFrame:
     """Print each row of a fan-out like ``[label]: key, Record{...}``."""
     label = _by_topic(CONSOLE_LABELS, F.lit)
@@ -91,9 +97,8 @@ def console_lines(fanned_out: DataFrame, *keep: str) -> DataFrame:
     )
     # A printed reward shows one field more than a published one.
     layouts = {**{name: OUTPUTS[name].layout for name in TOPICS}, "rewards": REWARD}
-    text = _by_topic(layouts, record_text)
-    line = F.concat(F.lit("["), label, F.lit("]: "), or_null_word(key), F.lit(", "), text)
-    return _printed(fanned_out).select(*keep, label.alias("label"), line.alias("line"))
+    line = labelled_line(label, key, _by_topic(layouts, record_text))
+    return _printed(fanned_out).select(*keep, label.alias("label"), line)
 
 
 def security_notices(masked: DataFrame, *keep: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import rules
-from tillflow.operators.decoding import OK, decode_messages, fail_at
+from tillflow.functions.text import utf8_text
+from tillflow.operators.decoding import OK, decode_messages, fail_at, with_objections
 from tillflow.operators.outputs import OUTPUTS, mask_cards
 from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, TABLES
 
@@ -31,19 +32,33 @@ def _partial_reasons(outputs: Collection[str]) -> Column:
     )
 
 
-def screen(messages: DataFrame, outputs: Collection[str] = tuple(OUTPUTS)) -> DataFrame:
+def payload_digest() -> Column:
+    """What raw messages share if they have the same key text and the same value bytes."""
+    key = F.concat(F.lit(":"), utf8_text(F.col("msg_key")))
+    return F.unhex(F.sha2(F.concat_ws("", F.sha2("msg_value", 256), key), 256))
+
+
+def screen(
+    messages: DataFrame, outputs: Collection[str] = tuple(OUTPUTS), strict: bool = False
+) -> DataFrame:
     """Decode and mask raw messages, and say what keeps each from the given outputs.
 
     ``reasons`` is null for a sound message. ``blocks_all`` marks null, malformed and cardless
-    ones, which reach no output. The raw bytes are kept only where there is a reason.
+    ones, which reach no output, and if ``strict`` also those with an English date, a nested value
+    or an unknown name. The raw bytes are kept only where there is a reason.
     """
-    fatal = F.when(F.col("status") != OK, F.col("status")).when(~rules.has_card(), NULL_CARD)
+    decoded = decode_messages(messages)
+    fatal = F.when(F.col("status") != OK, F.col("status"))
+    if strict:
+        decoded = with_objections(decoded).drop("unknown_fields")
+        fatal = fatal.when(F.size("objections") > 0, F.array_join("objections", ","))
+    fatal = fatal.when(~rules.has_card(), NULL_CARD)
     listed = F.coalesce(fatal, F.nullif(_partial_reasons(outputs), F.lit("")))
-    judged = decode_messages(messages).withColumns(
+    judged = decoded.withColumns(
         {"reasons": F.split(listed, ","), "blocks_all": fatal.isNotNull()}
     )
     raw = {name: F.when(F.isnotnull("reasons"), F.col(name)) for name in ("raw_key", "msg_value")}
-    return mask_cards(judged.withColumns(raw)).drop("status", "date_form")
+    return mask_cards(judged.withColumns(raw)).drop("status", "date_form", "objections")
 
 
 def require_sound(screened: DataFrame) -> DataFrame:

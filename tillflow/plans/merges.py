@@ -1,7 +1,7 @@
 """Loads of purchases merged into lasting tables.
 
 Loads may repeat, overlap, come in any order or be cut short. Where a table holds sums, the records
-not seen before are first added to a journal, and the table then catches up with that journal.
+not seen before are first added to a journal, from which the sums are then taken.
 """
 
 from __future__ import annotations
@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import utc_day
 from tillflow.operators import rewards
 from tillflow.operators.outputs import masked_purchases, output_records
 from tillflow.scale.groups import each_record_once
 from tillflow.schemas import MASKED_PURCHASE, SECURITY_ENTRY
-from tillflow.session import output_folder
-from tillflow.sinks.tables import KeyedTable, Table
+from tillflow.session import output_folder, written_out
+from tillflow.sinks.tables import KeyedTable, Table, days_in, same_key
 from tillflow.sources.tables import read_purchases, read_table
 
 OPENING = "opening"
+DAY = "purchase_day"
 
 
 def merge_balances(purchases: DataFrame, snapshots: DataFrame, root: str) -> DataFrame:
@@ -36,15 +38,17 @@ def merge_balances(purchases: DataFrame, snapshots: DataFrame, root: str) -> Dat
         balances.upsert(opening, OPENING)
 
     credits = rewards.earned_points(purchases, "arrived_at")
-    journal = Table(spark, f"{root}/balance_credits", credits.schema)
+    journal = Table(spark, f"{root}/balance_credits", credits.schema, keeps_loads=True)
     journal.insert_missing(credits, ["record_id"], "arrived_at")
-    balances.catch_up(
-        journal,
-        lambda new: new.groupBy("reward_id").agg(
+
+    def credited(new: DataFrame) -> DataFrame:
+        additions = new.groupBy("reward_id").agg(
             nothing.alias("previous_points"), F.sum("points").alias("earned_points")
-        ),
-        [F.sum(name).alias(name) for name in figures],
-    )
+        )
+        return balances.combined(additions, [F.sum(name).alias(name) for name in figures])
+
+    balances.catch_up(journal, credited)
+    journal.fold()
 
     previous, earned = (F.coalesce(name, F.lit(0)) for name in figures)
     action = (
@@ -62,38 +66,52 @@ def merge_balances(purchases: DataFrame, snapshots: DataFrame, root: str) -> Dat
 
 
 def merge_security_entries(purchases: DataFrame, existing: DataFrame, root: str) -> DataFrame:
-    """Insert the watched employee's entries that the security table does not hold yet."""
-    schema = f"{SECURITY_ENTRY.schema}, origin string"
-    table = Table(purchases.sparkSession, f"{root}/security_entries", schema)
-    table.append(existing.distinct().withColumn("origin", F.lit("existing")), OPENING)
-    entries = output_records(masked_purchases(purchases), "security").distinct()
-    inserted = entries.withColumn("origin", F.lit("inserted"))
-    table.insert_missing(inserted, SECURITY_ENTRY.columns, "purchase_date")
-    return table.read()
+    """Insert the watched employee's entries that the security table does not hold yet.
+
+    The table has a folder for each day of purchase, and a load opens only its own days.
+    """
+    schema = f"{SECURITY_ENTRY.schema}, origin string, {DAY} date"
+    table = Table(purchases.sparkSession, f"{root}/security_entries", schema, [DAY])
+
+    def of_origin(entries: DataFrame, origin: str) -> DataFrame:
+        added = {"origin": F.lit(origin), DAY: utc_day("purchase_date")}
+        return entries.distinct().withColumns(added)
+
+    table.append(of_origin(existing, "existing").hint("rebalance", DAY), OPENING)
+    entries = output_records(masked_purchases(purchases), "security")
+    table.insert_missing(of_origin(entries, "inserted"), SECURITY_ENTRY.columns, DAY)
+    return table.read().drop(DAY)
 
 
 def merge_by_time_key(purchases: DataFrame, root: str) -> DataFrame:
-    """Upsert a load into the table of each time key's latest arrival and number of records."""
+    """Upsert a load into the table of each time key's latest arrival and number of records.
+
+    Beside it, a journal holds just the ids of all records. Both have a folder for each day of
+    purchase, and a load opens only its own days.
+    """
     spark = purchases.sparkSession
     keyed = output_records(masked_purchases(purchases), "purchases", "record_id", "arrived_at")
-    records = each_record_once(keyed, "arrived_at", "time_key", *MASKED_PURCHASE.columns)
-    journal = Table(spark, f"{root}/time_keyed_records", records.schema)
-    journal.insert_missing(records, ["record_id"], "arrived_at")
-
     # Structs compare field by field, so the greatest is the latest arrival with the highest id.
-    purchase = F.struct("arrived_at", "record_id", *MASKED_PURCHASE.columns)
-    schema = (
-        "time_key bigint, record_count bigint, "
-        f"purchase struct<arrived_at timestamp, record_id bigint, {MASKED_PURCHASE.schema}>"
+    purchase = F.struct("arrived_at", "record_id", *MASKED_PURCHASE.columns).alias("purchase")
+    records = written_out(
+        keyed.select("record_id", "time_key", purchase, utc_day("purchase_date").alias(DAY))
     )
-    latest = KeyedTable(spark, f"{root}/latest_by_time_key", schema, ["time_key"])
-    latest.catch_up(
-        journal,
-        lambda new: new.groupBy("time_key").agg(
-            F.count("*").alias("record_count"), F.max(purchase).alias("purchase")
-        ),
-        [F.sum("record_count").alias("record_count"), F.max("purchase").alias("purchase")],
+    ids = each_record_once(records, "time_key", DAY)
+    journal = Table(spark, f"{root}/time_keyed_ids", ids.schema, [DAY])
+    journal.insert_missing(ids, ["record_id"], DAY)
+
+    schema = records.drop("record_id").schema.add("record_count", "long")
+    latest = KeyedTable(spark, f"{root}/latest_by_time_key", schema, ["time_key"], day=DAY)
+    stored = latest.matching(records)
+    counts = journal.read(days_in(records, DAY)).groupBy("time_key").count()
+    winners = (
+        records.unionByName(stored, allowMissingColumns=True)
+        .groupBy("time_key")
+        .agg(F.max("purchase").alias("purchase"), F.first(DAY).alias(DAY))
+        .join(counts.withColumnRenamed("count", "record_count"), "time_key")
     )
+    state = ["time_key", "record_count", "purchase.record_id"]
+    latest.upsert(same_key(winners, stored, state, "left_anti"))
     replaced = (F.col("record_count") - 1).alias("replaced_count")
     return latest.read().select("time_key", "purchase.*", replaced)
 

@@ -3,60 +3,80 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial, reduce
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import money, rules
 from tillflow.functions.times import utc_day, utc_midnight
-from tillflow.operators.outputs import OUTPUTS, output_records
+from tillflow.operators.outputs import OUTPUTS, with_derived_fields
 from tillflow.operators.validation import accepted, dead_letters, screen
 from tillflow.scale.groups import latest_rows
 from tillflow.scale.partitions import use_all_cores
-from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, MESSAGE_ID_SCHEMA
-from tillflow.session import checkpoint, output_folder, run_together, written_out
+from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, MESSAGE_ID_SCHEMA, TABLES
+from tillflow.session import checkpoint, output_folder
 from tillflow.sinks.tables import DailyTable, KeyedTable, store
 from tillflow.sources.tables import read_messages, read_table
 
+REJECTED = "rejected"
+_CONTENTS = {
+    **{name: [*filter(None, [o.key]), *o.layout.columns] for name, o in OUTPUTS.items()},
+    REJECTED: ["raw_key", "msg_value", "reasons"],
+}
 
-def _few_days_per_task(messages: DataFrame) -> DataFrame:
-    """Keep every task from writing a small file for every day.
 
-    A topic is usually stored in order of arrival, and then a large one is not shuffled.
-    """
-    order = ["arrived_at", *MESSAGE_ID]
-    files = messages.select(F.spark_partition_id(), utc_day("arrived_at")).toDF("task", "day")
-    fewest = F.count_distinct("task") + F.count_distinct("day")
-    (is_scattered,) = files.distinct().agg(F.count("*") > 2 * fewest).first()
-    return messages.repartitionByRange(*order) if is_scattered else use_all_cores(messages, *order)
+class DailyOutputs:
+    """The six typed outputs and the rejected messages, with a folder for each output and day.
 
+    They share one manifest, so a reload is one write and changes all seven at once.
+    """
 
-def reload_days(
-    messages: DataFrame,
-    root: str,
-    first_day: dt.date | None = None,
-    last_day: dt.date | None = None,
-) -> dict[str, DailyTable]:
-    """Rebuild a range of arrival days, by default all, in the six outputs and in "rejected"."""
-    spark, arrival = messages.sparkSession, F.col("arrived_at")
-    if first_day:
-        messages = messages.where(arrival >= utc_midnight(F.lit(first_day)))
-    if last_day:
-        messages = messages.where(arrival < utc_midnight(F.date_add(F.lit(last_day), 1)))
-
-    screened = written_out(screen(_few_days_per_task(messages)))
-    contents = {
-        name: output_records(accepted(screened), name, *MESSAGE_ID, arrival) for name in OUTPUTS
-    }
-    contents["rejected"] = dead_letters(screened).where("blocks_all").drop("blocks_all")
-    tables, writes = {}, []
-    for name, rows in contents.items():
-        dated = rows.withColumn("arrival_day", utc_day(arrival))
-        tables[name] = DailyTable(spark, f"{root}/daily_{name}", dated.schema, "arrival_day")
-        writes.append(partial(tables[name].replace_days, dated, first_day, last_day))
-    run_together(spark, writes)
-    return tables
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        no_messages = spark.read.schema(TABLES["txn_messages"]).parquet()
+        schema = _output_rows(no_messages).schema
+        self.table = DailyTable(spark, f"{root}/daily", schema, ["output_name", "arrival_day"])
+
+    def reload(
+        self, messages: DataFrame, first_day: dt.date | None = None, last_day: dt.date | None = None
+    ) -> None:
+        """Rebuild a range of arrival days, by default all, from one read of the messages."""
+        arrival = F.col("arrived_at")
+        if first_day:
+            messages = messages.where(arrival >= utc_midnight(F.lit(first_day)))
+        if last_day:
+            messages = messages.where(arrival < utc_midnight(F.date_add(F.lit(last_day), 1)))
+        # Gathered by day before they fan out, the messages make few files; a large day is split.
+        by_day = messages.withColumn("day", utc_day(arrival)).hint("rebalance", "day")
+        self.table.replace_days(_output_rows(by_day), first_day, last_day)
+
+    def read(self, name: str) -> DataFrame:
+        """One output under its own columns. Only its own files are read."""
+        rows = self.table.read().where(F.col("output_name") == name)
+        content = rows.select(*MESSAGE_ID, "arrived_at", *_CONTENTS[name], "arrival_day")
+        return content.withColumnRenamed("raw_key", "msg_key")
+
+
+def _output_rows(messages: DataFrame) -> DataFrame:
+    """A row for each message and output that it reaches. Other outputs' columns are null."""
+    name, is_rejected = F.col("output_name"), F.col("blocks_all")
+    reached = [F.when(~is_rejected & output.takes(), title) for title, output in OUTPUTS.items()]
+    owners = defaultdict(list)
+    for title, columns in _CONTENTS.items():
+        for column in columns:
+            owners[column].append(title)
+    return (
+        with_derived_fields(screen(messages, outputs=[]))
+        .withColumn("output_name", F.explode(F.array(*reached, F.when(is_rejected, REJECTED))))
+        .where(name.isNotNull())
+        .select(
+            *MESSAGE_ID,
+            "arrived_at",
+            *[F.when(name.isin(titles), F.col(c)).alias(c) for c, titles in owners.items()],
+            name,
+            utc_day("arrived_at").alias("arrival_day"),
+        )
+    )
 
 
 def transaction_fanout_backfill(
@@ -71,15 +91,10 @@ def transaction_fanout_backfill(
     The six outputs and the rejected messages each get a table with a folder per UTC arrival day.
     The chosen days, by default all, are replaced, and the other days stay as they are.
     """
-    root = output_folder(spark, output_dir)
-    tables = reload_days(read_messages(spark, data_dir), root, first_day, last_day)
-    contents = run_together(spark, [table.read for table in tables.values()])
-    stored = [
-        rows.select(F.lit(name).alias("output_name"), "arrival_day", "arrived_at")
-        for name, rows in zip(tables, contents)
-    ]
+    outputs = DailyOutputs(spark, output_folder(spark, output_dir))
+    outputs.reload(read_messages(spark, data_dir), first_day, last_day)
     return (
-        reduce(DataFrame.unionByName, stored)
+        outputs.table.read()
         .groupBy("output_name", "arrival_day")
         .agg(
             F.count("*").alias("row_count"),

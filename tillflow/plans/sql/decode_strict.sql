@@ -1,21 +1,2 @@
-WITH checked AS (
-    SELECT *,
-           ['firstName', 'lastName', 'customerId', 'creditCardNumber', 'itemPurchased',
-            'department', 'employeeId', 'zipCode', 'storeId'] AS text_names,
-           text_names || ['quantity', 'price', 'purchaseDate'] AS known_names,
-           list_sort(list_distinct(list_filter(
-               coalesce(json_keys(doc), []), lambda name: NOT list_contains(known_names, name)
-           ))) AS unknown_fields,
-           list_filter(text_names, lambda name: json_type(doc, name) IN ('OBJECT', 'ARRAY'))
-               AS nested
-    FROM decoded_messages
-), judged AS (
-    SELECT *, list_filter([
-        nullif(status, 'ok'),
-        if(date_form = 'english', 'english_date', NULL),
-        if(len(nested) > 0, 'nested_value', NULL),
-        if(len(unknown_fields) > 0, 'unknown_field', NULL)
-    ], lambda reason: reason IS NOT NULL) AS reasons
-    FROM checked
-)
-SELECT msg_partition, msg_offset, len(reasons) = 0 AS accepted, reasons, unknown_fields FROM judged
+SELECT msg_partition, msg_offset, len(reasons) = 0 AS accepted, reasons, unknown_fields
+FROM strict_verdicts

@@ -1,31 +1,56 @@
-"""Printing the five derived streams, each line with its stream's label and its key."""
+"""Printing records on the executors that hold them, so that no line has to be collected."""
 
 from __future__ import annotations
 
-from functools import reduce
+import os
+import sys
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillflow.operators.encoding import console_lines, security_notices
-from tillflow.operators.outputs import TOPICS, fan_out
+from tillflow.operators.outputs import fan_out
 from tillflow.operators.validation import accepted
 
-PREVIEW_LINES = 3
 
+def standard_output() -> Callable[[str], None]:
+    """The function with which tasks print. What they print ends up in their executor's log."""
 
-def print_preview(screened: DataFrame, load: str) -> None:
-    """Show a few lines of each stream's batch where the application was started."""
-    records = fan_out(accepted(screened))
-    leading = [records.where(F.col("topic") == name).limit(PREVIEW_LINES) for name in TOPICS]
-    lines = console_lines(reduce(DataFrame.union, leading)).collect()
-    print(f"Batch {load}", *(row.line for row in lines), sep="\n", flush=True)
+    def lock(mode: str) -> None:
+        # An executor's tasks share one pipe. Where it can be locked, their lines cannot mingle.
+        with suppress(AttributeError, OSError):
+            os.lockf(sys.stdout.fileno(), getattr(os, mode), 0)
 
+    def write(text: str) -> None:
+        lock("F_LOCK")
+        try:
+            sys.stdout.write(text)
+            sys.stdout.flush()
+        finally:
+            lock("F_ULOCK")
 
-def print_all(screened: DataFrame, load: str) -> None:
-    """Print every line, and every security notice, to the output of the executor that holds it."""
+    return write
+
+
+def print_lines(lines: DataFrame) -> None:
+    """Print every row of a frame of one text column, with one write for each Arrow batch.
+
+    A task or a batch that is run again prints its lines again.
+    """
+    write = standard_output()
+
+    def print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            write("\n".join([*batch.column(0).to_pylist(), ""]))
+        return iter(())
+
+    lines.mapInArrow(print_batches, lines.schema).write.format("noop").mode("append").save()
+
+
+def print_outputs(screened: DataFrame, load: str) -> None:
+    """Print each record of the five topics with its label and key, and each security notice."""
     masked = accepted(screened)
     lines = console_lines(fan_out(masked)).select("line")
-    lines.union(security_notices(masked).select("notice")).foreach(
-        lambda row: print(row.line + "\n", end="", flush=True)
-    )
+    print_lines(lines.union(security_notices(masked).select("notice")))

@@ -17,7 +17,7 @@ from tillflow.sinks.tables import Sink, Table
 class OutputFolders:
     """Writes screened messages under one root and reads the outputs back.
 
-    Every stored row names the partition and offset of the message it came from.
+    Every stored row names the partition, offset and arrival time of the message it came from.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -28,7 +28,8 @@ class OutputFolders:
     def table(self, name: str) -> Table:
         """An output as it is stored: key bytes and JSON value for a topic, else typed columns."""
         content = "key binary, value string" if name in TOPICS else OUTPUTS[name].layout.schema
-        return Table(self.spark, f"{self.root}/{name}", f"{MESSAGE_ID_SCHEMA}, {content}")
+        schema = f"{MESSAGE_ID_SCHEMA}, arrived_at timestamp, {content}"
+        return Table(self.spark, f"{self.root}/{name}", schema)
 
     def sinks(self, outputs: Collection[str] = tuple(OUTPUTS)) -> list[Sink]:
         """One sink of screened messages for each of these outputs, and one for the quarantine."""
@@ -36,9 +37,9 @@ class OutputFolders:
 
     def _write_output(self, name: str, screened: DataFrame, load: str) -> None:
         if name in TOPICS:
-            rows = topic_feed(accepted(screened), *MESSAGE_ID, topics=[name])
+            rows = topic_feed(accepted(screened), *MESSAGE_ID, "arrived_at", topics=[name])
         else:
-            rows = output_records(accepted(screened), name, *MESSAGE_ID)
+            rows = output_records(accepted(screened), name, *MESSAGE_ID, "arrived_at")
         self.table(name).append(rows, load)
 
     def _write_quarantine(self, screened: DataFrame, load: str) -> None:
@@ -46,5 +47,5 @@ class OutputFolders:
 
     def read(self, name: str, *keep: Column) -> DataFrame:
         """An output with typed columns, as a consumer would decode it."""
-        stored = self.table(name).read()
+        stored = self.table(name).read().drop("arrived_at")
         return parse_topic(stored, name, *MESSAGE_ID, *keep) if name in TOPICS else stored

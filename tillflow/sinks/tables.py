@@ -1,61 +1,64 @@
 """Parquet tables that can be written again after a failure without loss or doubles.
 
-Every write goes to a new numbered folder, ``load=<number>-<part|full>-<name>``, which counts once
-Spark has put its ``_SUCCESS`` marker there. So a write is visible whole or not at all, a write
-whose name is already there is skipped, and no file is ever overwritten or deleted. A ``full`` load
-supersedes those before it. A table has one writer at a time.
+Every write goes to a new folder in ``_loads``, and counts once the table's manifest lists it. So a
+write is visible whole or not at all, a write whose name is already there is skipped, and no data
+file is ever overwritten or deleted. Plain Parquet readers pass over the hidden folders, and so
+cannot mix current loads with superseded ones. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.filesystem import names_matching
+from tillflow import filesystem
 from tillflow.scale.groups import latest_rows
-from tillflow.scale.partitions import scanned_bytes
+from tillflow.sinks.manifest import Load, Manifest, commit, read_manifest
 
 log = logging.getLogger(__name__)
 
 Sink = Callable[[DataFrame, str], None]
 """Takes the rows of one batch and a name that stays the same if that batch is replayed."""
 
-
-class Load(NamedTuple):
-    """One write to a table."""
-
-    number: int
-    extent: str
-    name: str
-
-    @property
-    def label(self) -> str:
-        return f"{self.number:010d}-{self.extent}-{self.name}"
+# This many small loads of one age are folded into one, so a row is rewritten only a few times.
+FOLD_AFTER = 16
+SMALL_LOAD_BYTES = 1024**3
+FILE_BYTES = 128 * 1024**2
+# How Spark names the partition folder of a null.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else StructType([*schema])
 
 
-def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def same_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Semi or anti join in which null equals null."""
     key = F.struct(*keys)
     return left.join(right.select(key.alias("_key")), key == F.col("_key"), how)
 
 
+def days_in(rows: DataFrame, day: str) -> set[str]:
+    """The values of a date column, as they name partition folders. The calendar bounds them."""
+    names = rows.select(F.coalesce(F.col(day).cast("string"), F.lit(_NULL_PART))).distinct()
+    return {name for (name,) in names.collect()}
+
+
 class Table:
     """A table whose rows are appended, or replaced as a whole.
 
     ``partition_by`` gives each value a folder, and ``sort_by`` orders the rows within a file so
-    that a filter on those columns can skip most of it.
+    that a filter on those columns can skip most of it. Small loads are folded as they pile up,
+    unless ``keeps_loads`` says that readers depend on which load a row came in.
     """
 
     def __init__(
@@ -65,90 +68,149 @@ class Table:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        keeps_loads: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = _as_struct(schema)
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.keeps_loads = keeps_loads
 
-    def _attempts(self, name: str = "*") -> Iterator[Load]:
-        """The loads of this name that were begun, newest first."""
-        for folder in names_matching(self.spark, f"{self.path}/load={'?' * 10}-????-{name}"):
-            number, extent, load_name = folder.removeprefix("load=").split("-", 2)
-            yield Load(int(number), extent, load_name)
+    def manifest(self) -> Manifest:
+        """The table's present state."""
+        return read_manifest(self.spark, self.path)
 
-    def _folder(self, load: Load) -> str:
-        return f"{self.path}/load={load.label}"
+    def loads(self) -> list[Load]:
+        """The loads that make up the table now, oldest first."""
+        return self.manifest().loads
 
-    def finished(self, name: str = "*") -> Iterator[Load]:
-        """The finished loads whose name matches a glob, superseded ones included, newest first."""
-        for load in self._attempts(name):
-            if any(names_matching(self.spark, f"{self._folder(load)}/_SUCCESS")):
-                yield load
+    def has(self, name: str, state: Manifest | None = None) -> bool:
+        """Whether a load of this name was ever finished, even if it has been superseded since."""
+        is_listed = any(load.name == name for load in (state or self.manifest()).loads)
+        return is_listed or filesystem.exists(self.spark, self._retirement_mark(name))
 
-    def loads(self) -> list[Load]:
-        """The finished loads that make up the table now, oldest first and each name once."""
-        current: dict[str, Load] = {}
-        for load in self.finished():
-            current[load.name] = load
-            if load.extent == "full":
-                break
-        return sorted(current.values())
-
-    def has(self, name: str = "*") -> bool:
-        """Whether a load of this name, or by default of any name, has been finished."""
-        return any(self.finished(name))
-
-    def _write(self, rows: DataFrame, extent: str, name: str | None) -> None:
-        if name is None:
-            name = uuid.uuid4().hex
-        elif not re.fullmatch(r"[\w.-]+", name):
-            raise ValueError(f"a load name may hold only letters, digits and '_.-': {name!r}")
-        elif self.has(name):
-            log.info("%s has load %s already", self.path, name)
-            return
-        newest = next(self._attempts(), None)
-        load = Load(newest.number + 1 if newest else 1, extent, name)
-        rows = rows.select(*self.schema.names)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(self._folder(load))
-        log.info("wrote %s", self._folder(load))
+    def scan(self, loads: Sequence[Load], days: Collection[str] | None = None) -> DataFrame:
+        """The rows of these loads, each with the label of its ``load``.
 
-    def append(self, rows: DataFrame, name: str | None = None) -> None:
+        Given ``days`` of the last partition column, no other folder is even listed.
+        """
+        schema = _as_struct(self.schema).add("load", "string")
+        folders = [folder for load in loads for folder in self._folders(load, days)]
+        reader = self.spark.read.schema(schema)
+        if not folders:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", f"{self.path}/_loads").parquet(*folders)
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or only these days of it."""
+        return self.scan(self.loads(), days).select(*self.schema.names)
+
+    def within_span(self, rows: DataFrame, time: str) -> DataFrame:
+        """The stored rows from the first to the last timestamp ``time`` of ``rows``."""
+        span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+        return self.read().where(F.col(time).between(*[F.timestamp_micros(F.lit(t)) for t in span]))
+
+    def append(
+        self, rows: DataFrame, name: str | None = None, notes: Mapping[str, Any] | None = None
+    ) -> None:
         """Add rows, unless a load of this name is there already."""
-        self._write(rows, "part", name)
+        state = self.manifest()
+        if not self._is_replay(name, state):
+            state = state if self.keeps_loads else self.fold(state)
+            self.switch(state, [*state.loads, self.write_load(rows, state, name)], notes)
 
     def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Make these rows the whole table, unless a load of this name is there already."""
-        self._write(rows, "full", name)
+        state = self.manifest()
+        if not self._is_replay(name, state):
+            self.switch(state, [self.write_load(rows, state, name)])
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], time: str) -> None:
         """Append those of the distinct ``rows`` whose key the table does not hold yet.
 
-        Rows of one key must agree in the non-null timestamp ``time``. Only the stored rows from the
-        span of the new ones are read, so a daily load does not scan the whole history.
+        Rows of one key must agree in ``time``, so that a load need not scan the whole history. If
+        the table has a folder for each day of it, only the days of the new rows are read.
+        Otherwise it is a timestamp, and the stored rows from the span of the new ones are.
         """
-        if self.has():
-            span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-            in_span = F.col(time).between(*[F.timestamp_micros(F.lit(end)) for end in span])
-            rows = _same_key(rows, self.read().where(in_span), keys, "left_anti")
-        self.append(rows)
-
-    def scan(self, loads: Sequence[Load]) -> DataFrame:
-        """The rows of these loads, each with the label of its ``load``."""
-        schema = _as_struct(self.schema).add("load", "string")
-        if not loads:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, loads))
+        by_day = time in self.partition_by
+        if self.loads():
+            stored = self.read(days_in(rows, time)) if by_day else self.within_span(rows, time)
+            rows = same_key(rows, stored, keys, "left_anti")
+        self.append(rows.hint("rebalance", time) if by_day else rows)
+
+    def fold(self, state: Manifest | None = None) -> Manifest:
+        """Fold each pile of small loads that have been folded equally often into one load."""
+        state = state or self.manifest()
+        for age in sorted({load.folds for load in state.loads}):
+            pile = [x for x in state.loads if x.folds == age and x.size < SMALL_LOAD_BYTES]
+            if len(pile) >= FOLD_AFTER:
+                state = self.rewrite(state, pile)
+        return state
+
+    def rewrite(
+        self,
+        state: Manifest,
+        loads: Sequence[Load],
+        keep: Column | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Manifest:
+        """Put one load of few files in the place of these, with the rows to ``keep`` or all."""
+        rows = self.scan(loads) if keep is None else self.scan(loads).where(keep)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        else:
+            rows = rows.coalesce(math.ceil((1 + sum(load.size for load in loads)) / FILE_BYTES))
+        folded = self.write_load(rows, state)._replace(
+            number=max(load.number for load in loads), folds=1 + max(load.folds for load in loads)
+        )
+        return self.switch(state, [*(x for x in state.loads if x not in loads), folded], notes)
+
+    def write_load(self, rows: DataFrame, state: Manifest, name: str | None = None) -> Load:
+        """Write rows to a new folder, which no reader sees before :meth:`switch` lists it."""
+        number, attempt = state.version + 1, uuid.uuid4().hex[:12]
+        label = "-".join(filter(None, [f"{number:010d}", name, attempt]))
+        folder = self._folder(label)
+        rows = rows.select(*self.schema.names)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        log.info("wrote %s", folder)
+
+        load = Load(number, name or "", label, filesystem.size_of(self.spark, folder))
+        if not self.partition_by:
+            return load
+        leaves = filesystem.names_matching(self.spark, self._part_folders(label, "*"))
+        return load._replace(parts=[leaf.partition("=")[2] for leaf in leaves])
+
+    def switch(
+        self, state: Manifest, loads: Sequence[Load], notes: Mapping[str, Any] | None = None
+    ) -> Manifest:
+        """Make these the table's loads. Named ones that drop out leave a mark, for :meth:`has`."""
+        for name in {load.name for load in state.loads} - {"", *(load.name for load in loads)}:
+            filesystem.write_text(self.spark, self._retirement_mark(name), "")
+        return commit(self.spark, self.path, state, loads, notes or {})
+
+    def _is_replay(self, name: str | None, state: Manifest) -> bool:
+        if name is not None and not re.fullmatch(r"\w[\w.-]*", name):
+            raise ValueError(f"a load name may hold only letters, digits and '_.-': {name!r}")
+        return name is not None and self.has(name, state)
+
+    def _retirement_mark(self, name: str) -> str:
+        return f"{self.path}/_retired/{name}"
+
+    def _folder(self, label: str) -> str:
+        return f"{self.path}/_loads/load={label}"
 
-    def read(self) -> DataFrame:
-        """The table as it is now."""
-        return self.scan(self.loads()).select(*self.schema.names)
+    def _part_folders(self, label: str, pattern: str) -> str:
+        *outer, last = self.partition_by
+        return "/".join([self._folder(label), *[f"{name}=*" for name in outer], f"{last}={pattern}"])
+
+    def _folders(self, load: Load, days: Collection[str] | None) -> list[str]:
+        if days is None and load.is_whole:
+            return [self._folder(load.label)]
+        wanted = [part for part in load.parts if days is None or part in days]
+        return [self._part_folders(load.label, part) for part in wanted]
 
 
 def store(
@@ -160,12 +222,20 @@ def store(
     return table.read()
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows in the current loads of the table at ``path``, with the schema of its files."""
+    folders = [f"{path}/_loads/load={load.label}" for load in read_manifest(spark, path).loads]
+    return spark.read.option("basePath", f"{path}/_loads").parquet(*folders).drop("load")
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
-    An upsert writes only the changed rows, and a reader takes each key's newest version. The loads
-    are folded into one when there are ``compact_after`` of them and the changes have grown to a
-    quarter of the first, so small upserts never keep rewriting a large table.
+    An upsert writes only the changed rows, and a reader takes each key's newest version. When there
+    are ``compact_after`` loads, the later ones are folded into one. The first joins them only if
+    they have grown to a quarter of it, so small upserts never keep rewriting a large table.
+
+    With a ``day`` column, which the key must determine, each day has folders of its own.
     """
 
     def __init__(
@@ -175,88 +245,103 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         sort_by: Sequence[str] = (),
+        day: str | None = None,
         compact_after: int = 32,
     ) -> None:
         stored = _as_struct(schema).add("deleted", "boolean")
-        self.versions = Table(spark, path, stored, sort_by=sort_by)
+        self.versions = Table(spark, path, stored, [day] if day else [], sort_by, keeps_loads=True)
         self.keys = list(keys)
+        self.day = day
         self.compact_after = compact_after
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows.
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        days: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The current rows, or only those of some ``days``.
 
         ``narrow`` filters the stored versions before they are shuffled. If it keeps a version of a
         key, it must keep the key's newer versions too.
         """
         loads = self.versions.loads()
-        rows = narrow(self.versions.scan(loads))
+        rows = narrow(self.versions.scan(loads, days))
         if len(loads) > 1:
             rows = latest_rows(rows, self.keys, ["load"])
-        return rows.where(~F.col("deleted")).drop("deleted", "load")
+        return rows.where(~F.col("deleted")).select(*self.versions.schema.names[:-1])
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have the keys of ``rows``, read from the days of these only."""
+        days = days_in(rows, self.day) if self.day and not self.is_new() else None
+        return self.read(lambda stored: same_key(stored, rows, self.keys, "left_semi"), days)
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self.versions.has()
-
-    def _is_worth_compacting(self) -> bool:
-        loads = self.versions.loads()
-        if len(loads) < self.compact_after:
-            return False
-        first, later = (scanned_bytes(self.versions.scan(some)) for some in (loads[:1], loads[1:]))
-        return 4 * later >= first
+        return not self.versions.loads()
 
-    def upsert(self, changes: DataFrame, name: str | None = None) -> None:
+    def upsert(
+        self, changes: DataFrame, name: str | None = None, notes: Mapping[str, Any] | None = None
+    ) -> None:
         """Insert or replace one row per key. A true ``deleted`` column removes the key."""
-        if name and self.versions.has(name):
-            return
-        if self._is_worth_compacting():
-            self.versions.replace(self.read().withColumn("deleted", F.lit(False)))
+        self._compact()
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        self.versions.append(changes, name)
+        self.versions.append(self._by_day(changes), name, notes)
+
+    def combined(self, additions: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+        """The ``aggregates`` of each key's one row of ``additions`` and its stored row."""
+        if self.is_new():
+            return additions
+        groups = dict.fromkeys([*self.keys, *self.versions.partition_by])
+        return self.matching(additions).unionByName(additions).groupBy(*groups).agg(*aggregates)
 
     def merge(self, additions: DataFrame, aggregates: Sequence[Column], name: str) -> None:
-        """Upsert the ``aggregates`` of each key's stored row and its one row of ``additions``."""
-        if not self.is_new():
-            stored = self.read(lambda rows: _same_key(rows, additions, self.keys, "left_semi"))
-            additions = stored.unionByName(additions).groupBy(*self.keys).agg(*aggregates)
-        self.upsert(additions, name)
+        """Upsert what :meth:`combined` gives."""
+        self.upsert(self.combined(additions, aggregates), name)
 
-    def catch_up(
-        self,
-        journal: Table,
-        summarise: Callable[[DataFrame], DataFrame],
-        aggregates: Sequence[Column],
-    ) -> None:
-        """Merge in a summary of every load of ``journal`` that has not been merged yet."""
-        merged = next(self.versions.finished("journal-*"), None)
-        done = int(merged.name.removeprefix("journal-")) if merged else 0
+    def catch_up(self, journal: Table, changes: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert the ``changes`` that follow from the journal's loads not yet taken into account.
+
+        The journal may be folded only when all the tables that follow it have caught up.
+        """
+        done = self.versions.manifest().notes.get("journal", 0)
         pending = [load for load in journal.loads() if load.number > done]
         if pending:
-            additions = summarise(journal.scan(pending).drop("load"))
-            self.merge(additions, aggregates, f"journal-{pending[-1].number}")
+            newest = pending[-1].number
+            rows = changes(journal.scan(pending).drop("load"))
+            self.upsert(rows, f"journal-{newest}", {"journal": newest})
 
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.day) if self.day else rows
 
-class DailyTable:
-    """A table with a folder per day, in which a range of days can be replaced."""
+    def _compact(self) -> None:
+        state = self.versions.manifest()
+        if len(state.loads) < self.compact_after:
+            return
+        first, *later = state.loads
+        stays = [] if 4 * sum(load.size for load in later) >= first.size else [first]
+        rows = latest_rows(self.versions.scan(state.loads[len(stays) :]), self.keys, ["load"])
+        # A deletion has to be kept for as long as an older load may hold its key.
+        rows = self._by_day(rows if stays else rows.where(~F.col("deleted")))
+        self.versions.switch(state, [*stays, self.versions.write_load(rows, state)])
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day: str) -> None:
-        self.versions = Table(spark, path, schema, partition_by=[day])
-        self.day = day
+
+class DailyTable(Table):
+    """A table whose last partition column is a date, and in which a range of days can be replaced.
+
+    The manifest says which load holds each day, so a read costs the same after any number of
+    reloads.
+    """
 
     def replace_days(self, rows: DataFrame, first: dt.date | None, last: dt.date | None) -> None:
         """Make ``rows`` all the table holds from ``first`` to ``last``; None is an open end."""
-        write = self.versions.append if first or last else self.versions.replace
-        write(rows, f"{first or ''}_{last or ''}_{uuid.uuid4().hex}")
 
-    def read(self) -> DataFrame:
-        """Each day from the newest load that covers it. The other folders are not opened."""
-        loads = self.versions.loads()
-        day = F.col(self.day)
-        newest = F.when(F.lit(False), "")
-        for load in reversed(loads):
-            first, last, _ = load.name.split("_")
-            covers = (day >= (first or day)) & (day <= (last or day))
-            newest = newest.when(covers, load.label)
-        rows = self.versions.scan(loads).where(F.col("load") == newest)
-        return rows.select(*self.versions.schema.names)
+        def is_outside(day: str) -> bool:
+            return bool(first and day < first.isoformat() or last and day > last.isoformat())
+
+        state, remaining = self.manifest(), []
+        for load in state.loads:
+            if days := list(filter(is_outside, load.parts)):
+                is_whole = load.is_whole and days == load.parts
+                remaining.append(load._replace(parts=days, is_whole=is_whole))
+        self.switch(state, [*remaining, self.write_load(rows, state)])

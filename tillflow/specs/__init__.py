@@ -14,6 +14,7 @@ _JOB_PACKAGES = ("tillflow.plans", "tillflow.streaming")
 _SHARED = (
     "message_objects",
     "decoded_messages",
+    "strict_verdicts",
     "accepted_messages",
     "delivered_messages",
     "carded_rows",

@@ -13,15 +13,18 @@ from tillflow.functions import money, rules
 from tillflow.functions.times import DAY, HOUR, micros_between, period_start
 from tillflow.operators import sketches
 from tillflow.operators.outputs import masked_purchases
-from tillflow.operators.rewards import reward_columns
+from tillflow.operators.rewards import reward_columns, saved_balances
 from tillflow.schemas import MASKED_PURCHASE
-from tillflow.session import output_folder
+from tillflow.session import output_folder, written_out
 from tillflow.sinks.tables import KeyedTable, Table
-from tillflow.sources.tables import stream_table
+from tillflow.sources.tables import read_table, stream_table
 from tillflow.streaming.deduplication import first_deliveries
 from tillflow.streaming.runner import run_stream
 
 ALLOWED_LATENESS = DAY
+_BALANCE_SCHEMA = (
+    "reward_id string, purchase_count bigint, total_reward_points bigint, current_reward_points int"
+)
 _HOURS_SCHEMA = (
     "topic string, hour_start timestamp, purchase_count bigint, late_count bigint, "
     "sold_amount double, refunded_amount double"
@@ -29,29 +32,14 @@ _HOURS_SCHEMA = (
 _LATE_SCHEMA = f"record_id bigint, topic string, arrived_at timestamp, {MASKED_PURCHASE.schema}"
 
 
-def live_balances(purchases: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each buying account's latest saved balance plus the points of all its records.
-
-    Snapshots enter the same aggregation as the purchases, so a batch touches only the state of
-    its own accounts and never rereads the saved balances.
-    """
-    earned = first_deliveries(purchases.where(rules.has_card()), "arrived_at", *reward_columns())
-    credits = earned.select(
-        "reward_id", F.struct("arrived_at", "record_id", "points").alias("credit")
-    )
-    saved = snapshots.select(
-        "reward_id", F.struct("saved_at", "snapshot_id", "total_reward_points").alias("snapshot")
-    )
-    opening = F.coalesce(F.max("snapshot")["total_reward_points"], F.lit(0))
-    return (
-        credits.unionByName(saved, allowMissingColumns=True)
-        .groupBy("reward_id")
-        .agg(
-            F.count("credit").alias("purchase_count"),
-            (opening + F.sum("credit.points")).alias("total_reward_points"),
-            F.max("credit")["points"].alias("current_reward_points"),
-        )
-        .where(F.col("purchase_count") > 0)
+def live_earnings(purchases: DataFrame) -> DataFrame:
+    """Each account's records so far, the points that they have ``earned`` and those of the latest."""
+    credits = first_deliveries(purchases.where(rules.has_card()), "arrived_at", *reward_columns())
+    latest = F.max(F.struct("arrived_at", "record_id", "points"))
+    return credits.groupBy("reward_id").agg(
+        F.count("*").alias("purchase_count"),
+        F.sum("points").alias("earned"),
+        latest["points"].alias("current_reward_points"),
     )
 
 
@@ -64,12 +52,16 @@ def reward_accumulator_stream(
     is delivered. One row per account that has bought, with the points of its latest arrival.
     """
     root = f"{output_folder(spark, output_dir)}/reward_accumulator"
-    changes = live_balances(
-        stream_table(spark, data_dir, "purchase_records"),
-        stream_table(spark, data_dir, "reward_balances"),
-    )
-    balances = KeyedTable(spark, f"{root}/balances", changes.schema, ["reward_id"])
-    run_stream(changes, [balances.upsert], root, output_mode="update")
+    balances = KeyedTable(spark, f"{root}/balances", _BALANCE_SCHEMA, ["reward_id"])
+    opening = written_out(saved_balances(read_table(spark, data_dir, "reward_balances")))
+
+    def publish(changed: DataFrame, load: str) -> None:
+        total = F.zeroifnull("previous_points") + F.col("earned")
+        opened = changed.join(opening, "reward_id", "left")
+        balances.upsert(opened.withColumn("total_reward_points", total), load)
+
+    earnings = live_earnings(stream_table(spark, data_dir, "purchase_records"))
+    run_stream(earnings, [publish], root, output_mode="update")
     return balances.read()
 
 

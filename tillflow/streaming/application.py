@@ -14,7 +14,7 @@ from tillflow.operators.validation import require_sound, screen
 from tillflow.scale.partitions import use_all_cores
 from tillflow.schemas import MESSAGE_ID
 from tillflow.sinks.broker import producer, producer_records
-from tillflow.sinks.console import print_preview
+from tillflow.sinks.console import print_outputs
 from tillflow.sinks.folders import OutputFolders
 from tillflow.sinks.tables import Sink
 from tillflow.sources.broker import Broker, as_messages, subscribe
@@ -37,8 +37,10 @@ class Application:
     outputs: Collection[str] = tuple(OUTPUTS)
     fail_fast: bool = False
     """Stop at a message that some output cannot take, instead of quarantining it."""
-    also: Sequence[Sink] = (print_preview,)
-    """Further sinks that see every screened batch."""
+    strict: bool = False
+    """Also reject messages with an English date, a nested value or an unknown field."""
+    also: Sequence[Sink] = (print_outputs,)
+    """Further sinks that see every screened batch; by default, the console."""
 
     @property
     def folders(self) -> OutputFolders:
@@ -70,7 +72,7 @@ class Application:
         """Decode, screen and mask each batch of messages once, and hand it to these sinks."""
 
         def prepare(batch: DataFrame) -> DataFrame:
-            screened = screen(use_all_cores(batch), self.outputs)
+            screened = screen(use_all_cores(batch), self.outputs, self.strict)
             return require_sound(screened) if self.fail_fast else screened
 
         folders, sinks = self.folders, [*sinks, *self.also]

@@ -7,15 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import utf8_text
+from tillflow.operators.validation import payload_digest
 from tillflow.schemas import MESSAGE_ID, TABLES
 from tillflow.session import output_folder
 from tillflow.sinks.tables import Table
 from tillflow.sources.tables import stream_messages
 from tillflow.streaming.runner import run_stream
 
-# A session setting like "30 days". Without it, keys are remembered for ever and results are exact.
-FORGET_AFTER_SETTING = "spark.tillflow.forgetCopiesAfter"
-
 
 def first_of_each(stream: DataFrame, key: str) -> DataFrame:
     """Keep one row per value of ``key``. The state store holds the keys and nothing else.
@@ -29,13 +27,7 @@ def first_of_each(stream: DataFrame, key: str) -> DataFrame:
             keys = batch.column(key)
             yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
 
-    thinned = stream.mapInArrow(drop_nearby_copies, stream.schema)
-    horizon = stream.sparkSession.conf.get(FORGET_AFTER_SETTING, None)
-    if horizon is None:
-        return thinned.dropDuplicates([key])
-    # Keys age by the time of their batch, not by any till's clock, so no row is ever too late.
-    timed = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", horizon)
-    return timed.dropDuplicatesWithinWatermark([key]).drop("_seen")
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
 
 
 def first_deliveries(purchases: DataFrame, *columns: Column | str) -> DataFrame:
@@ -45,9 +37,7 @@ def first_deliveries(purchases: DataFrame, *columns: Column | str) -> DataFrame:
 
 def drop_resent(messages: DataFrame) -> DataFrame:
     """Keep one message per key text and value. Messages without a value are dropped."""
-    key = F.concat(F.lit(":"), utf8_text(F.col("msg_key")))
-    digest = F.unhex(F.sha2(F.concat_ws("", F.sha2("msg_value", 256), key), 256))
-    payloads = messages.where(F.isnotnull("msg_value")).withColumn("digest", digest)
+    payloads = messages.where(F.isnotnull("msg_value")).withColumn("digest", payload_digest())
     return first_of_each(payloads, "digest").drop("digest")
 
 

@@ -6,32 +6,51 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions import money
+from tillflow.functions import money, wire
+from tillflow.operators.encoding import labelled_line
 from tillflow.operators.outputs import masked_purchases
 from tillflow.scale.partitions import use_all_cores
 from tillflow.session import output_folder, run_together
+from tillflow.sinks.console import print_lines
 from tillflow.sinks.tables import Sink, Table
 from tillflow.sources.tables import stream_table
 from tillflow.streaming.runner import run_stream
 
 PREMIUM_AMOUNT = 100.0
-_TIER_SCHEMA = (
-    "record_id bigint, tier string, key string, item string, masked_card string, amount double"
-)
+# The columns that travel with a record without being fields of its value.
+ENVELOPE = ("record_id", "arrived_at", "key")
+
+
+@dataclass(frozen=True)
+class Topics:
+    """The topics that flows publish to, each a table in a folder of its name."""
+
+    spark: SparkSession
+    root: str
+
+    def table(self, name: str) -> Table:
+        """A topic's messages: the source ``record_id``, the ``key`` bytes and the JSON ``value``."""
+        schema = "record_id bigint, key binary, value string"
+        return Table(self.spark, f"{self.root}/topics/{name}", schema)
+
+
+Ending = Callable[[Topics, DataFrame, str], None]
+"""A finished flow. It takes the topics to publish to, and then what a sink takes."""
 
 
 @dataclass(frozen=True)
 class Flow:
-    """Steps applied to each batch of masked purchases, whose key is the column ``key``.
+    """Steps applied to each batch of masked purchases.
 
-    Mappers and predicates are columns, so they may be native expressions or pandas UDFs. A flow
-    ends in :meth:`to` or :meth:`for_each`, which give the sinks for :func:`run_flows`.
+    A record's key is the column ``key``, and its value is all columns but those of the
+    ``ENVELOPE``. Mappers and predicates are columns, so they may be native expressions or pandas
+    UDFs. A flow can have any number of endings, which are what :func:`run_flows` runs.
     """
 
     apply: Callable[[DataFrame], DataFrame] = lambda batch: batch
@@ -44,6 +63,10 @@ class Flow:
         """Add or replace fields of each record."""
         return self.transform(lambda batch: batch.withColumns(fields))
 
+    def select_values(self, **fields: Column) -> Flow:
+        """Make these fields the whole value of each record."""
+        return self.map_values(**fields).transform(lambda batch: batch.select(*ENVELOPE, *fields))
+
     def select_key(self, key: Column) -> Flow:
         """Give each record a new key, computed from its old key and its fields."""
         return self.map_values(key=key)
@@ -57,44 +80,74 @@ class Flow:
         first_match = F.coalesce(*[F.when(test, name) for name, test in predicates.items()])
         return {name: self.where(first_match == name) for name in predicates}
 
-    def to(self, sink: Sink) -> Sink:
+    def to(self, sink: Sink) -> Ending:
         """End in a sink, such as a table's ``append``."""
-        return lambda batch, load: sink(self.apply(batch), load)
+        return lambda topics, batch, load: sink(self.apply(batch), load)
+
+    def to_topic(self, name: str) -> Ending:
+        """End in a topic, which no other ending of the same run may name.
+
+        A whole number as key becomes eight big-endian bytes, and anything else its text. The value
+        becomes JSON with nulls written, instants in epoch milliseconds and NaN quoted.
+        """
+
+        def publish(topics: Topics, batch: DataFrame, load: str) -> None:
+            records = self.apply(batch)
+            key = wire.key_bytes(records.schema["key"]).alias("key")
+            topics.table(name).append(records.select("record_id", key, _value(records)), load)
+
+        return publish
+
+    def print(self, label: str) -> Ending:
+        """End in lines like ``[label]: key, {...}``, printed by the executors."""
+
+        def show(records: DataFrame, load: str) -> None:
+            print_lines(records.select(labelled_line(F.lit(label), F.col("key"), _value(records))))
+
+        return self.to(show)
 
-    def for_each(self, action: Callable[[Row], None]) -> Sink:
+    def for_each(self, action: Callable[[Row], None]) -> Ending:
         """End in an action that the executors call at least once for each record."""
         return self.to(lambda batch, load: batch.foreach(action))
 
 
+def _value(records: DataFrame) -> Column:
+    return wire.value_json([f for f in records.schema if f.name not in ENVELOPE]).alias("value")
+
+
 def run_flows(
     purchases: DataFrame,
-    sinks: Sequence[Sink],
+    endings: Sequence[Ending],
     output_dir: str | None = None,
     *,
     application_id: str = "flows",
     run_seconds: float | None = None,
-) -> None:
-    """Mask a table or a stream of purchases and feed every flow from it.
+) -> Topics:
+    """Mask a table or a stream of purchases, feed every flow from it, and return their topics.
 
-    A stream is read once, and keeps its progress in ``output_dir`` under the application id. A
-    table may be too large to cache, so each flow scans just the rows and columns that it needs.
+    Topics and a stream's progress are kept in ``output_dir`` under the application id. A stream is
+    read once. A table may be too large to cache, so each flow scans just the rows and columns that
+    it needs.
     """
+    spark = purchases.sparkSession
+    topics = Topics(spark, f"{output_folder(spark, output_dir)}/{application_id}")
+    sinks = [partial(ending, topics) for ending in endings]
     masked = masked_purchases(purchases).withColumnRenamed("msg_key", "key")
     if masked.isStreaming:
-        root = f"{output_folder(purchases.sparkSession, output_dir)}/{application_id}"
-        run_stream(masked, sinks, root, run_seconds=run_seconds, prepare=use_all_cores)
+        run_stream(masked, sinks, topics.root, run_seconds=run_seconds, prepare=use_all_cores)
     else:
         load = uuid.uuid4().hex
-        run_together(masked.sparkSession, [partial(sink, masked, load) for sink in sinks])
+        run_together(spark, [partial(sink, masked, load) for sink in sinks])
+    return topics
 
 
 def user_function_topology(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Sort purchases into refund, premium and regular feeds per store, using every kind of hook.
+    """Sort purchases into refund, premium and regular topics by store, using every kind of hook.
 
-    Amounts come from a native mapper and item names are normalised by a Python one. An action
-    logs the purchases whose amount is no finite number.
+    Amounts come from a native mapper and item names are normalised by a Python one. Refunds are
+    also printed, and an action logs the purchases whose amount is no finite number.
     """
 
     @F.pandas_udf("string")
@@ -106,17 +159,68 @@ def user_function_topology(
 
     amount = F.col("amount")
     priced = Flow().map_values(amount=money.amount()).select_key(F.col("store_id"))
-    tiers = priced.where(money.is_finite(amount)).branch(
+    branches = priced.where(money.is_finite(amount)).branch(
         refund=amount < 0, premium=amount >= PREMIUM_AMOUNT, regular=amount > 0
     )
-    root = output_folder(spark, output_dir)
-    tables = {tier: Table(spark, f"{root}/price_tiers/{tier}", _TIER_SCHEMA) for tier in tiers}
-    sinks = [
-        flow.map_values(tier=F.lit(tier), item=composed("item_purchased")).to(tables[tier].append)
-        for tier, flow in tiers.items()
+    value = {"item": composed("item_purchased"), "masked_card": F.col("masked_card")}
+    tiers = {tier: flow.select_values(**value, amount=amount) for tier, flow in branches.items()}
+    endings = [
+        *[flow.to_topic(tier) for tier, flow in tiers.items()],
+        tiers["refund"].print("refund"),
+        priced.where(~money.is_finite(amount)).for_each(report_unpriced),
     ]
-    sinks.append(priced.where(~money.is_finite(amount)).for_each(report_unpriced))
     purchases = stream_table(spark, data_dir, "purchase_records")
-    run_flows(purchases, sinks, root, application_id="price_tiers")
-    refunds, premium, regular = (table.read() for table in tables.values())
-    return refunds.unionByName(premium).unionByName(regular)
+    topics = run_flows(purchases, endings, output_dir, application_id="price_tiers")
+
+    fields = F.from_json("value", "item string, masked_card string, amount double")
+    return (
+        _published(topics, tiers)
+        .withColumns({"value": fields, "key": F.col("key").cast("string")})
+        .select("record_id", F.col("topic").alias("tier"), "key", "value.*")
+    )
+
+
+def user_flow_publish_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Split refunds from sales with two flows that each end in a topic and a labelled print.
+
+    Refunds, the rows with a negative quantity, are keyed by store and all others by record id. The
+    result shows each message as it is stored, its fields, and the line that was printed for it.
+    """
+    branches = Flow().branch(refunds=F.col("quantity") < 0, sales=F.lit(True))
+    keys = {"refunds": "store_id", "sales": "record_id"}
+    value = {
+        "item": F.col("item_purchased"),
+        "date": F.col("purchase_date"),
+        "amount": money.amount(),
+    }
+    endings = []
+    for name, branch in branches.items():
+        flow = branch.select_key(F.col(keys[name])).select_values(**value)
+        endings += [flow.to_topic(name), flow.print(name)]
+    purchases = stream_table(spark, data_dir, "purchase_records")
+    topics = run_flows(purchases, endings, output_dir, application_id="refunds_and_sales")
+
+    topic, fields = F.col("topic"), F.col("fields")
+    number = wire.bytes_to_long("key").cast("string")
+    key = F.when(topic == "sales", number).otherwise(F.col("key").cast("string"))
+    return (
+        _published(topics, branches)
+        .withColumn("fields", F.from_json("value", "item string, date bigint, amount double"))
+        .select(
+            "record_id",
+            topic,
+            F.hex("key").alias("key_hex"),
+            F.col("value").alias("payload"),
+            fields["item"].alias("item"),
+            fields["date"].alias("date_ms"),
+            fields["amount"].alias("amount"),
+            labelled_line(topic, key, F.col("value")),
+        )
+    )
+
+
+def _published(topics: Topics, names: Sequence[str]) -> DataFrame:
+    tables = [topics.table(name).read().withColumn("topic", F.lit(name)) for name in names]
+    return reduce(DataFrame.union, tables)

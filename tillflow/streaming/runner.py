@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillflow.filesystem import names_matching
+from tillflow.filesystem import exists
 from tillflow.session import run_together, using
 from tillflow.sinks.tables import Sink
 
@@ -82,7 +82,7 @@ def run_stream(
         query.awaitTermination(run_seconds)
         if in_hand is not None:
             commit, ended = f"{progress}/commits/{in_hand}", False
-            while not ended and not any(names_matching(spark, commit)):
+            while not ended and not exists(spark, commit):
                 ended = query.awaitTermination(0.05)
     finally:
         query.stop()

@@ -16,7 +16,7 @@ from tillflow.operators.outputs import fan_out
 from tillflow.operators.validation import accepted
 from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, MESSAGE_ID_SCHEMA
 from tillflow.session import output_folder
-from tillflow.sinks.console import print_all, print_preview
+from tillflow.sinks.console import print_outputs
 from tillflow.sinks.folders import OutputFolders
 from tillflow.sinks.tables import Table
 from tillflow.sources.tables import stream_messages
@@ -49,6 +49,25 @@ def transaction_fanout_stream(
     return deliveries(application.run(stream_messages(spark, data_dir)))
 
 
+def strict_fanout_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the whole application under the strict policy, and list where each message went.
+
+    Besides null, malformed and cardless messages, that policy quarantines those with an English
+    date, an object or array in a text field, or an unknown field. They are listed as "rejected",
+    with their reasons.
+    """
+    root = output_folder(spark, output_dir)
+    application = Application(spark, root, "strict", run_seconds=None, strict=True)
+    folders = application.run(stream_messages(spark, data_dir))
+    delivered = deliveries(folders).select("output_name", *MESSAGE_ID, "out_key")
+    rejected = folders.quarantine.read().where("blocks_all")
+    return delivered.withColumn("reasons", F.array().cast("array<string>")).union(
+        rejected.select(F.lit("rejected"), *MESSAGE_ID, utf8_text(F.col("msg_key")), "reasons")
+    )
+
+
 def patterns_topic_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -125,12 +144,12 @@ def dead_letter_stream(
 
 
 def console_feed_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, echo: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Show what flows into the five topics, as lines like ``[label]: key, Record{...}``.
 
-    All lines go to a log table, which is the result, and the first of each stream are shown on
-    screen. With ``echo``, the executors print every line instead.
+    The executors print every line, and every security notice. The lines also go to a log table,
+    which is the result.
     """
     application = _until_done("console_feed", spark, output_dir)
     schema = f"{MESSAGE_ID_SCHEMA}, label string, line string"
@@ -139,6 +158,5 @@ def console_feed_stream(
     def write_log(screened: DataFrame, load: str) -> None:
         log.append(console_lines(fan_out(accepted(screened)), *MESSAGE_ID), load)
 
-    console = print_all if echo else print_preview
-    application.run_into(stream_messages(spark, data_dir), [write_log, console])
+    application.run_into(stream_messages(spark, data_dir), [write_log, print_outputs])
     return log.read()
