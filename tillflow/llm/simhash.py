@@ -40,7 +40,7 @@ SLICE_SIZE = 256
 
 # Keys are made long enough for about 2**3 unrelated fingerprints to a bucket, if five blocks do.
 _CHANCE_BITS = 3
-_MAX_KEY_BLOCKS = 5
+_MIN_KEY_BLOCKS, _MAX_KEY_BLOCKS = 2, 5
 _PAIRS_AT_ONCE = 500_000
 
 
@@ -126,7 +126,7 @@ def bucket_masks(fingerprints: int, max_distance: int) -> list[int]:
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be from 0 to 63 bits")
     wanted_bits = fingerprints.bit_length() - _CHANCE_BITS
-    equal = 1
+    equal = _MIN_KEY_BLOCKS
     while equal < _MAX_KEY_BLOCKS and 64 * equal // (max_distance + equal) < wanted_bits:
         equal += 1
     count = max_distance + equal
