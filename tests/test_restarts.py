@@ -148,19 +148,23 @@ def test_every_published_balance_includes_the_saved_one(spark, tmp_path, feed):
 
 
 @pytest.mark.parametrize("name", ["security_table_merge", "purchases_latest_by_time_key"])
-def test_a_merge_opens_only_the_days_of_its_load(tmp_path, feed, name):
+def test_a_merge_opens_only_the_days_of_its_load(spark, tmp_path, feed, name):
     def sales(*days):
         dates = [at(days=day) for day in days]
         return [purchase(int(d.timestamp()), employee_id="50", purchase_date=d) for d in dates]
 
-    samples.add_file(tmp_path, "security_records", [])
+    second_load = tmp_path / "second"
+    for folder in (tmp_path, second_load):
+        samples.add_file(folder, "security_records", [])
     feed(name, sales(-2, -1, 0))
     # Corrupted on purpose: the second load would fail if it opened a file of these two days.
     files = tmp_path.glob("out/**/purchase_day=2024-03-0[56]/*.parquet")
     contents = {file: file.read_bytes() for file in files}
     for file, content in contents.items():
         file.write_bytes(bytes(len(content)))
-    result = feed(name, sales(0, 0.25, -19790))
+    for folder in (tmp_path, second_load):
+        samples.add_file(folder, "purchase_records", sales(0, 0.25, -19790))
+    result = JOBS[name](spark, str(second_load), f"{tmp_path}/out")
     for file, content in contents.items():
         file.write_bytes(content)
     assert len(contents) >= 2
