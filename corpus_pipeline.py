@@ -11,6 +11,8 @@ stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.llm.decontamination import drop_contaminated
@@ -19,7 +21,7 @@ from tillflow.llm.quality import drop_low_quality
 from tillflow.llm.sharding import assign_shards, stored_order
 from tillflow.llm.simhash import drop_near_duplicates
 from tillflow.llm.tables import read_table, spread
-from tillflow.session import output_folder
+from tillflow.session import build_session, output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", metavar="DATA_DIR", help="folder of the input tables")
+    parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="new folder for the stages")
+    run(build_session("corpus pipeline"), **vars(parser.parse_args()))

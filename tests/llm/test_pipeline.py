@@ -1,6 +1,5 @@
 """The pipeline from documents to shards, and what all corpus reports have in common."""
 
-import inspect
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -9,16 +8,11 @@ import pytest
 import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import document, prose
-from tillflow.llm import queries
+from tillflow.llm.__main__ import REPORTS, main
 from tillflow.llm.tables import TABLES
 
 ITEM = prose("a made-up benchmark item", 25)
 CLEAN = [document(n, prose(n, 120), source=f"source {n % 4}") for n in range(120)]
-REPORTS = [
-    member
-    for name, member in inspect.getmembers(queries, inspect.isfunction)
-    if member.__module__ == queries.__name__ and not name.startswith("_")
-]
 
 
 @pytest.fixture(scope="module")
@@ -67,8 +61,14 @@ def test_stages_return_the_columns_that_they_are_given(stages):
     corpus.assert_carried(stages[-1], replaced=["Size", "shard", "slot"])
 
 
-@pytest.mark.parametrize("report", [*REPORTS, corpus_pipeline.run])
+@pytest.mark.parametrize("report", [*REPORTS.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, report):
     for table in TABLES:
         corpus.write_table(tmp_path, [], table)
     assert report(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_saves_a_report(spark, tmp_path):
+    data_dir, result = corpus.write_table(tmp_path, CLEAN), str(tmp_path / "result")
+    main(["secret_findings", "--data-dir", data_dir, "--ledger", f"{tmp_path}/seen", "--save", result])
+    assert len(pq.read_table(result)) == len(pq.read_table(tmp_path / "seen")) == len(CLEAN)
