@@ -1,3 +1,10 @@
 """Batch and streaming jobs over a retail chain's purchases, built on PySpark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the helpers that they call, so only the submitting machine needs the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

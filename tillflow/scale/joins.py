@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.scale.partitions import shuffle_partitions
+from tillflow.scale.partitions import scanned_bytes, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
 
@@ -52,7 +52,13 @@ def salted_join(
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame by its length as JSON text and say whether it may be broadcast."""
+    """Measure a frame by its length as JSON text and say whether it may be broadcast.
+
+    A stored table whose compressed files are too large already is not read for that.
+    """
+    is_stored = frame._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    if is_stored and scanned_bytes(frame) > MAX_BROADCAST_BYTES:
+        return False
     size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
 
