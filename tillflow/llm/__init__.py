@@ -1,8 +1 @@
 """Operators that turn raw documents and web pages into a training corpus."""
-
-from pyspark import cloudpickle
-
-import tillflow
-
-# Tasks carry the helpers that they call, so only the submitting machine needs the package.
-cloudpickle.register_pickle_by_value(tillflow)

@@ -28,7 +28,7 @@ from tillflow.llm.rows import (
 )
 from tillflow.scale.components import connected_components, lowest_roots
 from tillflow.scale.groups import first_rows
-from tillflow.scale.joins import lookup_join
+from tillflow.scale.joins import lookup_join, salted_join, with_group_values
 from tillflow.scale.partitions import shuffle_partitions
 from tillflow.session import written_out
 
@@ -69,12 +69,20 @@ def near_duplicate_groups(
     texts = packed(documents, carry, id=F.col("doc_id"), text=text_or_empty())
     rows = written_out(map_batches(texts, fingerprints, ["row", "id"], "fingerprint bigint"))
     distinct = written_out(rows.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    labelled = written_out(_labelled(distinct, linked_fingerprints(distinct, max_distance)))
-    names = labelled.groupBy("component").agg(
-        F.min("id").alias("component_id"), F.min("fingerprint").alias("group")
+    components = linked_fingerprints(distinct, max_distance).toDF("fingerprint", "component")
+    linked = with_group_values(
+        written_out(components.join(distinct, "fingerprint")),
+        ["component"],
+        ["fingerprint"],
+        component_id=F.min("id"),
+        group=F.min("fingerprint"),
     )
-    named = lookup_join(labelled, names, ["component"], ["fingerprint"]).drop("component", "id")
-    grouped = lookup_join(rows, named, ["fingerprint"], ["id"])
+    named = distinct.join(linked.drop("id"), "fingerprint", "left").select(
+        "fingerprint",
+        F.coalesce("component_id", "id").alias("component_id"),
+        F.coalesce("group", "fingerprint").alias("group"),
+    )
+    grouped = salted_join(rows, named, ["fingerprint"], ["id"])
     return unpacked(grouped, "fingerprint", "component_id", "group")
 
 
@@ -168,17 +176,15 @@ def linked_fingerprints(
         return components
 
     components = written_out(components)
-    crowds = written_out(_labelled(members.dropna(subset="slices"), components))
+    crowds = written_out(
+        members.dropna(subset="slices")
+        .join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+        .withColumn("component", F.coalesce("component", "fingerprint"))
+    )
     further = _verified_links(_strays_with_slices(crowds), max_distance)
     return connected_components(further.union(components))
 
 
-def _labelled(frame: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each fingerprint's ``component``, which is the fingerprint itself if it has no link."""
-    joined = frame.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    return joined.withColumn("component", F.coalesce("component", "fingerprint"))
-
-
 def _strays_with_slices(crowds: DataFrame) -> DataFrame:
     """Join the strays of each slice, as ``left``, to each slice of their bucket, as ``right``."""
     largest = (
