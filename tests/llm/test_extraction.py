@@ -55,8 +55,10 @@ def test_articles_come_whole_from_hosts_of_any_size(spark, tmp_path):
     cases += [("http://alone.example", article("alone", 3000)), (None, article("no url", 2))]
     cases += [("not an address", article("odd url", 2))]
     rows = [page(n, url, marked_page(n, blocks)) for n, (url, blocks) in enumerate(cases)]
-    texts = ["\n".join(blocks) for _, blocks in cases]
-    rows += [rows[0], page(None, "https://big.example/", None), page(99, "https://big.example/", "")]
+    texts = ["\n".join(blocks) for _, blocks in cases[:12]]
+    # Only a template can tell that this unmarked line is no part of the article.
+    texts += ["\n".join([title, "Print this", *rest]) for _, (title, *rest) in cases[12:]]
+    rows += [rows[0], page(None, rows[0]["url"], None), page(99, rows[0]["url"], "")]
     texts += [texts[0], "", ""]
     assert_rows(
         page_articles(spark, corpus.write_table(tmp_path, rows, "pages")),
@@ -88,6 +90,7 @@ def test_the_template_alone_finds_the_article(spark, nothing_fits_broadcast):
         ("<div><a href=/>Home</a></div><p>Words with <a href=/>a link</a>.", "Words with a link."),
         ("<form><p>a<main class='with-sidebar'>b<button>c</button></main></form>", "b"),
         ("<h1>a</h1><p>b<article>c<footer>d</footer></article>", "a\nc"),
+        ("<div class='page-with-sidebar'><div class=post-header>a</div>b</div>", "a\nb"),
         ("<nav>a</nav><div class='cookie-notice'>b</div>", ""),
         ("<div>" * 20_000 + "deep" + "<a title='" * 20_000, "deep"),
     ],

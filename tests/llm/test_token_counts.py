@@ -17,8 +17,8 @@ from tillflow.llm.token_counts import count_tokens
 
 # Whatever a cut could spoil: contractions, runs of white space, special strings, combining marks.
 TRICKY_PARTS = [
-    *["we", "'ll", "'", "l", "12", "...", "😀", "漢字", "é", "<|endoftext|>", "<|", "</s>"],
-    *[" ", " ", " ", "   ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", " ", "᠎"],
+    *["we", "'ll", "'", "l", "12", "...", "😀", "漢字", "e\u0301", "<|endoftext|>", "<|", "</s>"],
+    *[" ", " ", " ", "   ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2028", "\u180e"],
 ]
 
 

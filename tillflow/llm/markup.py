@@ -46,8 +46,9 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
-# Class names that start like this describe a state or a topic, not the element's purpose.
-_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+# Words by which a name describes a layout or a topic, not the element's purpose.
+_DESCRIPTIVE_WORDS = frozenset("category has layout no tag with without".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -162,12 +163,12 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
     names = " ".join(map("".join, _NAMES.findall(attributes.lower()))).split() if attributes else ()
     words = [
         word
-        for name in names
-        if not name.startswith(_DESCRIPTIVE)
-        for word in _LETTER_RUN.findall(name)
+        for name in map(_LETTER_RUN.findall, names)
+        if _DESCRIPTIVE_WORDS.isdisjoint(name)
+        for word in name
     ]
     marks = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([tag])
-    if parent.landmark == "article":
+    if parent.landmark == "article" or _ARTICLE_WORDS.intersection(words):
         # An article's own header holds its title.
         marks -= {"header"}
     inherited, landmark = parent.furniture, parent.landmark
