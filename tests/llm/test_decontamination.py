@@ -93,7 +93,7 @@ def test_whole_and_nearly_whole_items_are_found_but_not_stock_phrases(spark):
     assert not similarities[f"{STOCK_PHRASE} {prose('clean', 40)}"]
 
 
-def test_the_index_finds_exactly_the_fingerprints_within_a_tight_radius(spark, nothing_fits_broadcast):
+def test_the_index_finds_exactly_what_lies_within_a_tight_radius(spark, nothing_fits_broadcast):
     assert_leaks_agree(spark, LeakCriteria(min_similarity=0.5, radius=11, blocks=4))
 
 

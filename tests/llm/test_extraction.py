@@ -24,7 +24,7 @@ def marked_page(number, blocks):
     title, *paragraphs = blocks
     return (
         f"<!DOCTYPE html><html><head><title>{title}</title><script>a='</p>'</script></head><body>"
-        f"<header><h1>The site</h1></header><nav><ul><li><a href=/>{prose(number, 2)}</a></ul></nav>"
+        f"<header><h1>Site</h1></header><nav><ul><li><a href=/>{prose(number, 2)}</a></ul></nav>"
         f'<div class="ad">{prose((number, "ad"), 60)}</div><article class="post-{number}">'
         f"<header><h1>{title}</h1></header><div class=tools>Print this</div>"
         f"<p>{'<p>'.join(paragraphs)}</article><aside>{prose(-number, 9)}</aside>"
@@ -38,7 +38,7 @@ def unmarked_page(number, blocks):
     title, *paragraphs = blocks
     promotion = "<div class=f>Only today: two for one</div>" * (number % 2)
     return (
-        f"<div class=a>{prose('terms of use', 300)}</div><div class=b>{prose((number, 'b'), 5)}</div>"
+        f"<div class=a>{prose('terms', 300)}</div><div class=b>{prose((number, 'b'), 5)}</div>"
         f"<div class=c><div class=d>{title}</div><div class=e>Read aloud</div>"
         + "".join(f"<div>{text}</div>" for text in paragraphs)
         + f"{promotion}</div><div class=g>{prose((number, 'g'), 4)}</div>"

@@ -41,13 +41,14 @@ def plain_probability(tree, context, byte):
 
 
 def test_code_lengths_agree_with_a_plain_coder(spark):
-    known = [document(n, prose(n, 40, lang), lang) for n, lang in enumerate([*corpus.SYLLABLES] * 4)]
+    langs = [*corpus.SYLLABLES] * 4
+    known = [document(n, prose(n, 40, lang), lang) for n, lang in enumerate(langs)]
     model = fit_language_model(corpus.frame(spark, [*known, document(50, None, "xx")]))
     trees = {
         lang: plain_tree(row["text"] for row in known if row["lang"] == lang)
         for lang in sorted(corpus.SYLLABLES)
     }
-    rows = [document(n, prose(-n, n, lang)) for n, lang in enumerate([*corpus.SYLLABLES] * 4)]
+    rows = [document(n, prose(-n, n, lang)) for n, lang in enumerate(langs)]
     rows += [document(60, "12 + 3 😀"), document(61, "Q"), *corpus.odd_documents()]
     documents = corpus.frame(spark, rows)
     predicted = dicts_of(identify_languages(documents, model, documents.columns))

@@ -17,7 +17,8 @@ def plain_targets(sizes):
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights, targets = dict(zip(names, cycle([5, 2, 1]))), {}
     while True:
-        level = (Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        unspent = Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())
+        level = unspent / sum(weights.values())
         full = [name for name, weight in weights.items() if weight * level > 2 * sizes[name]]
         if not full:
             return targets | {name: weight * level for name, weight in weights.items()}
@@ -29,7 +30,9 @@ def plain_targets(sizes):
 def test_each_source_comes_within_half_a_document_of_its_target(spark, tmp_path):
     rng = random.Random(0)
     sources = ["a", "B", "é", "￮", "😀", None, *["hot"] * 4]
-    rows = [document(n, prose(n, rng.randrange(200)), source=rng.choice(sources)) for n in range(600)]
+    rows = [
+        document(n, prose(n, rng.randrange(200)), source=rng.choice(sources)) for n in range(600)
+    ]
     rows += [*corpus.odd_documents(), document(700, "", source="no words")]
     plan = dicts_of(mixture_plan(spark, corpus.write_table(tmp_path / "first", rows)))
 
@@ -60,7 +63,8 @@ def test_the_order_follows_the_integrals_of_the_schedules(spark, nothing_fits_br
     assert [(row["source"], row["position"]) for row in unused] == [("unlisted", None)] * 300
     met = Counter()
     for row, end in zip(shown, accumulate(row["size"] for row in shown)):
-        assert 4500 * demand[row["source"]](row["progress"]) == pytest.approx(met[row["source"]] + 5)
+        asked = 4500 * demand[row["source"]](row["progress"])
+        assert asked == pytest.approx(met[row["source"]] + 5)
         assert row["epoch"] == met[row["source"]] // 3000
         assert row["position"] == pytest.approx(end - 5, abs=5.001)
         met[row["source"]] += 10

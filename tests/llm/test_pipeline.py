@@ -70,5 +70,6 @@ def test_empty_tables_give_no_rows(spark, tmp_path, report):
 
 def test_the_command_line_saves_a_report(spark, tmp_path):
     data_dir, result = corpus.write_table(tmp_path, CLEAN), str(tmp_path / "result")
-    main(["secret_findings", "--data-dir", data_dir, "--ledger", f"{tmp_path}/seen", "--save", result])
+    options = ["--data-dir", data_dir, "--ledger", f"{tmp_path}/seen", "--save", result]
+    main(["secret_findings", *options])
     assert len(pq.read_table(result)) == len(pq.read_table(tmp_path / "seen")) == len(CLEAN)

@@ -70,7 +70,8 @@ def plain_kneser_ney(texts):
         if not seen:
             return probability(gram[1:])
         count, freed = seen.get(gram, 0), sum(discount[min(c, 3)] for c in seen.values())
-        return (count - discount[min(count, 3)] + freed * probability(gram[1:])) / sum(seen.values())
+        kept = count - discount[min(count, 3)]
+        return (kept + freed * probability(gram[1:])) / sum(seen.values())
 
     return probability
 
@@ -133,7 +134,8 @@ def test_each_language_has_its_own_band_with_two_sides(spark, model):
 
 def test_a_model_too_large_to_broadcast_measures_new_texts_alike(spark, model, monkeypatch):
     monkeypatch.setattr(byte_models, "BLOCK_BYTES", 1000)
-    rows = [document(n, prose(-n, 9 * n, "br"), lang) for n, lang in enumerate(["ka", "zh", "?"] * 3)]
+    langs = ["ka", "zh", "unknown"] * 3
+    rows = [document(n, prose(-n, 9 * n, "br"), lang) for n, lang in enumerate(langs)]
     language = byte_models.language_key(F.col("lang")).alias("language")
     texts = corpus.frame(spark, rows).select("doc_id", "text", language)
     whole, in_blocks = (

@@ -59,8 +59,10 @@ def test_written_shards_hold_the_texts_in_the_chosen_order(spark, tmp_path):
 def test_one_hot_key_is_summed_by_many_tasks(spark):
     rows = spark.range(4000).select(F.lit("hot").alias("key"), F.lit(3).alias("size"))
     with using(spark, {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}):
-        summed = dicts_of(with_prefix_sums(rows, ["key"]).withColumn("task", F.spark_partition_id()))
-    assert [(r["rows_before"], r["size_before"]) for r in summed] == [(n, 3 * n) for n in range(4000)]
+        by_task = with_prefix_sums(rows, ["key"]).withColumn("task", F.spark_partition_id())
+        summed = dicts_of(by_task)
+    sums = [(row["rows_before"], row["size_before"]) for row in summed]
+    assert sums == [(n, 3 * n) for n in range(4000)]
     assert max(Counter(row["task"] for row in summed).values()) < 1200
 
 

@@ -40,7 +40,7 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, context_bytes: int = CONTEXT_BYTES) -> LanguageModel:
-    """Count a context tree for each ``lang`` from every whole ``text``; nulls in either are skipped.
+    """Count a context tree for each ``lang`` from every whole ``text``, skipping nulls.
 
     Escapes follow method C (Moffat, 1990): a node with ``n`` bytes of ``d`` kinds escapes with
     probability ``d / (n + d)``. After an escape, the bytes that the node had seen are excluded at

@@ -24,8 +24,8 @@ _UNSHOWN = "script style title textarea noscript template iframe svg".split()
 _BREAKS = frozenset("br hr".split())
 _BLOCKS = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre "
-    "section select summary table tbody td tfoot th thead tr ul".split()
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
+    "pre section select summary table tbody td tfoot th thead tr ul".split()
 )
 # The open elements that a start tag closes; any other block closes only a paragraph.
 _IMPLIED_ENDS = {
@@ -41,10 +41,10 @@ _IMPLIED_ENDS = {
 # Elements, and words in a class, id or role, by which pages mark what surrounds their article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies footer header masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
 # Words by which a name describes a layout or a topic, not the element's purpose.
 _DESCRIPTIVE_WORDS = frozenset("category has layout no tag with without".split())

@@ -37,8 +37,8 @@ def _fold(folds: int) -> Column:
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Say where each document holds secrets, as ``kind:start:end``, and count the basic kinds.
 
-    ``base_sha256`` is a digest of the spans of those kinds, by which two scans can be compared. With
-    a ``ledger`` folder, a later run scans only the texts that are new.
+    ``base_sha256`` is a digest of the spans of those kinds, by which two scans can be compared.
+    With a ``ledger`` folder, a later run scans only the texts that are new.
     """
     kinds = [rule.kind for rule in BASE_RULES]
 
@@ -83,7 +83,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash, and the smallest id among its near duplicates."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return near_duplicate_groups(_documents(spark, data_dir)).select("doc_id", digits, "component_id")
+    groups = near_duplicate_groups(_documents(spark, data_dir))
+    return groups.select("doc_id", digits, "component_id")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -152,4 +153,5 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = _documents(spark, data_dir)
     predicted = identify_languages(documents, fit_language_model(documents.where(_fold(5) != 0)))
-    return predicted.select("doc_id", _fold(5).eqNullSafe(0).alias("held_out"), "lang_pred", "score")
+    held_out = _fold(5).eqNullSafe(0).alias("held_out")
+    return predicted.select("doc_id", held_out, "lang_pred", "score")

@@ -60,7 +60,9 @@ BASE_RULES = (
 # Those, and a PEM private key, a JSON web token and the password in an address.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]+-----"),
+    Rule(
+        "private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]+-----"
+    ),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s:/@]+:([^\s/@]+)(?=@)", group=1, min_length=3),
 )
@@ -127,7 +129,7 @@ def _one_text_each(texts: DataFrame, unseen: DataFrame) -> DataFrame:
 
 
 def _matches(rule: Rule) -> Column:
-    """For each match of a rule that is due: how far it ends after the last, and its secret's size."""
+    """For each match of a due rule: how far it ends after the last, and its secret's size."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, pattern).alias("gap"),

@@ -2,8 +2,8 @@
 
 After Arasu and Garcia-Molina (2003). A token's *occurrence vector* says how often it occurs in each
 page of a host. Tokens that one piece of a template writes share their vector, and form a *class*.
-A class is *valid* if it is frequent, has several tokens, keeps their order, and lies within one slot
-of whichever class encloses it. The valid classes are the template; all else fills its slots.
+A class is *valid* if it is frequent, has several tokens, keeps their order, and lies within one
+slot of whichever class encloses it. The valid classes are the template; all else fills its slots.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ class TemplateCriteria:
     content_share: float = 0.75
 
 
-def deduce_templates(pages: DataFrame, criteria: TemplateCriteria = TemplateCriteria()) -> DataFrame:
+def deduce_templates(pages: DataFrame, criteria: TemplateCriteria) -> DataFrame:
     """One row for each ``host`` whose ``html`` pages show a template.
 
     ``classes`` maps each template token to its class. ``content`` is the start token of the
@@ -48,9 +48,9 @@ def deduce_templates(pages: DataFrame, criteria: TemplateCriteria = TemplateCrit
     """
     outlines = written_out(_outlines(pages.dropna(subset="host")))
     classes = written_out(_equivalence_classes(outlines, criteria))
-    verdicts = _per_page(outlines, classes, nest_classes, "class bigint, order bigint, nests boolean")
     valid = (
-        verdicts.groupBy("host", "class")
+        _per_page(outlines, classes, nest_classes, "class bigint, order bigint, nests boolean")
+        .groupBy("host", "class")
         .agg((F.every("nests") & (F.min("order") == F.max("order"))).alias("valid"))
         .where("valid")
     )

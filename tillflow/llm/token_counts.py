@@ -1,8 +1,8 @@
 """Exact token counts, with huge documents shared between tasks.
 
 A huge document is cut into overlapping chunks, and each is encoded by itself. Near its edges a
-chunk's tokens can be wrong, so two neighbours are spliced at a *stable boundary*: an offset in their
-overlap at which both begin a word, out of reach of either edge.
+chunk's tokens can be wrong, so two neighbours are spliced at a *stable boundary*: an offset in
+their overlap at which both begin a word, out of reach of either edge.
 
 That is exact. Words are split from left to right without looking back, and each is encoded alone.
 The first chunk starts where the document does, so its words are the true ones until its cut-off end
@@ -44,7 +44,7 @@ def count_tokens(
 ) -> DataFrame:
     """Give each row its UTF-8 ``n_bytes``, its ``n_tokens`` and the ``n_chunks`` that it took.
 
-    ``tokenizer_path`` is a file on the submitting machine. Texts of more than one chunk are spliced.
+    ``tokenizer_path`` is a file on the submitting machine. Texts of several chunks are spliced.
     If some overlap of a text holds no stable boundary, the text is cut again with wider overlaps,
     up to a single chunk for a text that is one word.
 
@@ -60,7 +60,8 @@ def count_tokens(
     is_huge = F.length("text") > chunk_chars + overlap_chars
     results = [_count_whole(texts.where(~is_huge), load)]
 
-    pending = written_out(texts.where(is_huge).withColumn("serial", F.monotonically_increasing_id()))
+    serial = F.monotonically_increasing_id()
+    pending = written_out(texts.where(is_huge).withColumn("serial", serial))
     while True:
         chunks = _chunks(pending, max(chunk_chars, overlap_chars), overlap_chars)
         spliced = written_out(_spliced(_encoded(chunks, overlap_chars, load)))
@@ -105,7 +106,8 @@ def _chunks(texts: DataFrame, step: int, overlap: int) -> DataFrame:
                 parts = [text[start : start + step + overlap] for start in starts]
                 yield [[serial] * len(starts), list(starts), parts]
 
-    chunks = map_batches(texts.select("serial", "text"), cut, ["serial"], "start bigint, text string")
+    added = "start bigint, text string"
+    chunks = map_batches(texts.select("serial", "text"), cut, ["serial"], added)
     return chunks.repartition(shuffle_partitions(texts), "serial", "start")
 
 
@@ -139,7 +141,7 @@ def _encoded(chunks: DataFrame, overlap: int, load: Callable[[], Encoder]) -> Da
 
 
 def _spliced(encoded: DataFrame) -> DataFrame:
-    """Sum each document's chunks, less what their overlaps repeat, if all of them are ``aligned``."""
+    """Sum each document's chunks, less what their overlaps repeat, if all are ``aligned``."""
     head, tail = F.col("next_head"), F.col("tail")
     seam = F.array_min(F.array_intersect(F.map_keys(tail), F.map_keys(head)))
     own_tokens = F.when(head.isNull(), F.col("tokens")).otherwise(tail[seam] - head[seam])

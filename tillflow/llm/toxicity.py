@@ -218,8 +218,8 @@ def _with_mentions(tokenized: DataFrame, lexicon: dict[str, float]) -> DataFrame
 def _evidence(rows: DataFrame, counts: DataFrame, odds: _Odds) -> DataFrame:
     """Sum up each row's mentions, taking each spelling once, where its window is worst.
 
-    A word that merely looks like a term turns up in proportion to a text's length, so in a long text
-    a doubtful mention is more doubtful still.
+    A word that merely looks like a term turns up in proportion to a text's length, so in a long
+    text a doubtful mention is more doubtful still.
 
     ``fresh_evidence`` is what a training document would get if it had not been counted itself.
     """
@@ -228,7 +228,8 @@ def _evidence(rows: DataFrame, counts: DataFrame, odds: _Odds) -> DataFrame:
     mentions = rows.select("serial", "label", "length", F.inline("mentions"))
     spellings = written_out(counts.join(mentions.select("word").distinct(), "word"))
     belief = F.col("certainty") * F.pow(PER_EDIT, F.greatest("edits", F.lit(0.5)))
-    prior = F.when(F.col("word") == F.col("term"), odds.prior).otherwise(F.log(belief / (1 - belief)))
+    is_exact = F.col("word") == F.col("term")
+    prior = F.when(is_exact, odds.prior).otherwise(F.log(belief / (1 - belief)))
 
     def weight(own_toxic: Column, own_clean: Column) -> Column:
         toxic, clean = F.zeroifnull("toxic") - own_toxic, F.zeroifnull("clean") - own_clean
