@@ -113,7 +113,7 @@ def test_two_customers_make_a_collision_but_an_unknown_one_does_not(run):
 
 
 def test_a_microsecond_can_make_an_account_a_retained_one(run):
-    visits = [("a", LAST_OF_MARCH), ("b", LAST_OF_MARCH), ("a", FIRST_OF_APRIL), ("c", FIRST_OF_APRIL)]
+    visits = zip("abac", [LAST_OF_MARCH, LAST_OF_MARCH, FIRST_OF_APRIL, FIRST_OF_APRIL])
     rows = numbered({"last_name": name, "arrived_at": time} for name, time in visits)
     expected = [(MARCH, 0, 2, 2, 1.0), (MARCH, 1, 1, 2, 0.5), (APRIL, 0, 1, 1, 1.0)]
     assert_rows(run("reward_cohort_retention", rows), expected)
@@ -130,7 +130,8 @@ def test_four_digits_are_an_epoch_date_and_not_a_year(run):
 
 def test_a_price_of_exactly_five_is_reconciled_as_low(run):
     values = [None, b"[]", b"{}", payload(price=5, department="electronics", employeeId="50")]
-    values += [payload(price=5.01), payload(purchaseDate=None, department=" coffee", employeeId="50")]
+    undated = payload(purchaseDate=None, department=" coffee", employeeId="50")
+    values += [payload(price=5.01), undated]
     rows = [message(*pair) for pair in enumerate(values)]
     expected = [(0, 6, 1, 1, 1, 3, 1, 1, 1, 1, 1, 1, 1)]
     assert_rows(run("output_reconciliation", rows, "txn_messages"), expected)

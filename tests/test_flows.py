@@ -41,7 +41,8 @@ def test_a_flow_runs_alike_in_batch_and_as_a_stream(spark, tmp_path, read):
 
 
 def test_topic_and_print_endings_do_the_encoding(spark, printed):
-    purchases = samples.frame(spark, "purchase_records", [purchase(1, price=math.nan, zip_code=None)])
+    odd = purchase(1, price=math.nan, zip_code=None)
+    purchases = samples.frame(spark, "purchase_records", [odd])
     fields = {name: F.col(name) for name in ("masked_card", "price", "purchase_date", "zip_code")}
     flow = Flow().select_key(-F.col("quantity")).select_values(**fields)
     topics = run_flows(purchases, [flow.to_topic("mine"), flow.print("Mine")])
@@ -73,7 +74,8 @@ def test_refunds_and_sales_are_published_once_across_a_failure(spark, tmp_path,
         else:
             key = record_id
             assert (topic, key_hex) == ("sales", key.to_bytes(8, signed=True).hex().upper())
-        assert item == row["item_purchased"] and repr(amount) == repr(row["price"] * row["quantity"])
+        assert item == row["item_purchased"]
+        assert repr(amount) == repr(row["price"] * row["quantity"])
         assert date == (row["purchase_date"] and plain.epoch_millis(row["purchase_date"]))
         spelt = amount if math.isfinite(amount) else plain.printed(amount)
         assert json.loads(value) == {"item": item, "date": date, "amount": spelt}

@@ -58,7 +58,8 @@ def test_one_read_of_the_messages_fills_seven_typed_tables(spark, tmp_path):
         "rejected": {2: (b"k", b"{cut", ["malformed_json"])},
     }
     for name, rows in expected.items():
-        assert_rows(outputs.read(name), [(0, n, NOON, *row, NOON.date()) for n, row in rows.items()])
+        placed = [(0, offset, NOON, *row, NOON.date()) for offset, row in rows.items()]
+        assert_rows(outputs.read(name), placed)
 
 
 def recovered_fields(value):

@@ -76,7 +76,7 @@ class SalesLedger:
         self.check()
 
     def check(self) -> None:
-        """Fail unless every message ever loaded is an entry, a copy of one, or in the quarantine."""
+        """Fail unless every message ever loaded is an entry, a copy of one, or quarantined."""
         loaded = self.journal.read().where("is_first").count()
         held = self.days.read().agg(F.sum(F.col("purchase_count") + F.col("copy_count"))).first()[0]
         rejected = self.quarantine.read().count()
@@ -143,7 +143,8 @@ class SalesLedger:
             .groupBy("entry", utc_month("purchase.purchase_date").alias("purchase_month"))
             .agg(*totals)
         )
-        return self.entries.combined(additions, totals).withColumn("deleted", F.col("messages") == 0)
+        entries = self.entries.combined(additions, totals)
+        return entries.withColumn("deleted", F.col("messages") == 0)
 
     def _restated_days(self, postings: DataFrame) -> DataFrame:
         """Sum up anew each store day that a posting touches, from the months that hold these."""
@@ -176,7 +177,7 @@ class SalesLedger:
 
 
 def _screened(messages: DataFrame) -> DataFrame:
-    """Screen messages or repairs, and add the entry that each has ``supplied`` if it is accepted."""
+    """Screen messages or repairs, and add the entry that each accepted one has ``supplied``."""
     purchase = F.struct("msg_key", *MASKED_PURCHASE.columns).alias("purchase")
     return screen(messages.withColumn("entry", payload_digest()), outputs=[]).withColumn(
         "supplied", F.when(~F.col("blocks_all"), F.struct("entry", purchase))

@@ -23,7 +23,10 @@ _ARRIVAL_ORDER = ["arrived_at", "record_id"]
 
 
 def produce_messages(
-    purchases: DataFrame, data_dir: str, partitions: int = PARTITIONS, instalments: int = INSTALMENTS
+    purchases: DataFrame,
+    data_dir: str,
+    partitions: int = PARTITIONS,
+    instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """Add the records that it lacks to the input topic in ``data_dir``, and read that topic back.
 
@@ -78,7 +81,7 @@ def purchase_replay_producer(
     """Write the stored purchases as input messages, so that history can be run through again.
 
     Each record becomes one message, with its card unmasked. The key chooses the partition, and
-    offsets follow the order of arrival. Point the application at ``<output-dir>/replay`` to read it.
+    offsets follow the order of arrival. The application can read it from ``<output-dir>/replay``.
     """
     folder = f"{output_folder(spark, output_dir)}/replay"
     return produce_messages(read_purchases(spark, data_dir), folder, partitions).select(

@@ -204,7 +204,7 @@ class Table:
 
     def _part_folders(self, label: str, pattern: str) -> str:
         *outer, last = self.partition_by
-        return "/".join([self._folder(label), *[f"{name}=*" for name in outer], f"{last}={pattern}"])
+        return f"{self._folder(label)}/{'*=*/' * len(outer)}{last}={pattern}"
 
     def _folders(self, load: Load, days: Collection[str] | None) -> list[str]:
         if days is None and load.is_whole:

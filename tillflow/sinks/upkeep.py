@@ -1,4 +1,4 @@
-"""Keeping a long-running application's outputs small: old rows expire, and small loads are folded."""
+"""Upkeep of a long-running application's outputs: old rows expire, and small loads are folded."""
 
 from __future__ import annotations
 

@@ -33,7 +33,7 @@ _LATE_SCHEMA = f"record_id bigint, topic string, arrived_at timestamp, {MASKED_P
 
 
 def live_earnings(purchases: DataFrame) -> DataFrame:
-    """Each account's records so far, the points that they have ``earned`` and those of the latest."""
+    """Each account's records so far, the points that they ``earned`` and those of the latest."""
     credits = first_deliveries(purchases.where(rules.has_card()), "arrived_at", *reward_columns())
     latest = F.max(F.struct("arrived_at", "record_id", "points"))
     return credits.groupBy("reward_id").agg(

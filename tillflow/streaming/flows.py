@@ -35,7 +35,7 @@ class Topics:
     root: str
 
     def table(self, name: str) -> Table:
-        """A topic's messages: the source ``record_id``, the ``key`` bytes and the JSON ``value``."""
+        """A topic's messages: the source ``record_id``, ``key`` bytes and JSON ``value``."""
         schema = "record_id bigint, key binary, value string"
         return Table(self.spark, f"{self.root}/topics/{name}", schema)
 
