@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 # How much text a task works on at once. A longer text makes a piece of its own.
 PIECE_BYTES = 3 * 1024**2
+# Spark's own limit of 64 MB is held several times over, outside the executor's heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 * 1024**2
 
 
 def packed(frame: DataFrame, carry: Sequence[str], **inputs: Column) -> DataFrame:
@@ -77,13 +79,18 @@ def map_batches(
 ) -> DataFrame:
     """Run ``work`` over the Arrow batches of each partition.
 
-    It yields lists of columns: those named in ``keep``, then those declared in ``added``.
+    It yields lists of columns: those named in ``keep``, then those declared in ``added``. If the
+    session sets no limit on the bytes of a batch, it is given one that suits long texts.
     """
+    settings = frame.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
     schema = StructType([*frame.select(*keep).schema, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, idle, beside tasks that need the memory.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
