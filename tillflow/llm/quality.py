@@ -20,7 +20,7 @@ from tillflow.llm.byte_models import (
     language_key,
     with_all_orders,
 )
-from tillflow.llm.rows import packed, text_or_empty, unpacked, utf8_of
+from tillflow.llm.rows import content_address, packed, text_or_empty, unpacked, utf8_of
 from tillflow.scale.joins import lookup_join
 from tillflow.session import written_out
 
@@ -110,8 +110,13 @@ def drop_low_quality(
     documents: DataFrame, model: ByteModel | None = None, band: Band = Band()
 ) -> DataFrame:
     """Keep the rows, with all their columns, that :func:`judge_quality` accepts."""
-    whole = packed(documents, documents.columns, text=F.col("text"), lang=F.col("lang"))
-    return unpacked(judge_quality(whole, model, band, ["row"]).where("kept"))
+    # Text and language decide, so a digest of them can stand for the row while it is judged.
+    case = F.struct(content_address(text_or_empty()), language_key(F.col("lang")))
+    cases = documents.select("text", "lang", case.alias("case"))
+    judged = judge_quality(cases, model, band, ["case"])
+    rejected = written_out(judged.where(~F.col("kept")).select("case").distinct())
+    rows = packed(documents, documents.columns, id=F.col("doc_id"), case=case)
+    return unpacked(lookup_join(rows, rejected, ["case"], ["id"], "left_anti"))
 
 
 def fit_kneser_ney(documents: DataFrame, order: int = ORDER) -> ByteModel:
