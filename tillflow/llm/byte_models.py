@@ -117,7 +117,7 @@ class ByteModel:
 
         columns = estimates.select("language", "order", "gram", "probability", "backoff")
         table = map_batches(columns, entries, [], "key bigint, value double")
-        return cls(written_out(table.sortWithinPartitions("key")), order, interpolated)
+        return cls(written_out(table), order, interpolated)
 
     def with_code_lengths(
         self,
@@ -134,9 +134,10 @@ class ByteModel:
         """
         coder = _Coder(self.order, self.interpolated, languages, also)
         kept = [name for name in texts.columns if name != "text"]
-        if self.table.count() > max_broadcast_entries:
+        entries = self.table.count()
+        if entries > max_broadcast_entries:
             return self._measured_in_blocks(texts, kept, coder)
-        arrays = texts.sparkSession.sparkContext.broadcast(_sorted_arrays(self.table.toArrow()))
+        arrays = texts.sparkSession.sparkContext.broadcast(self._whole_arrays(entries))
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for batch in batches:
@@ -144,6 +145,21 @@ class ByteModel:
 
         return map_batches(texts, measure, kept, coder.added)
 
+    def _whole_arrays(self, entries: int) -> tuple[np.ndarray, np.ndarray]:
+        """Have Spark sort the table, and fetch it a run at a time, so that it is held only once."""
+
+        def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for batch in batches:
+                yield [[column.to_numpy().tobytes()] for column in batch.columns]
+
+        in_order = map_batches(self.table.orderBy("key"), runs, [], "keys binary, values binary")
+        keys, values, end = np.empty(entries, np.int64), np.empty(entries), 0
+        for run_keys, run_values in in_order.toLocalIterator():
+            start, end = end, end + len(run_keys) // keys.itemsize
+            keys[start:end] = np.frombuffer(run_keys, np.int64)
+            values[start:end] = np.frombuffer(run_values)
+        return keys, values
+
     def _measured_in_blocks(self, texts: DataFrame, kept: list[str], coder: _Coder) -> DataFrame:
         size = texts.agg(F.sum(F.octet_length("text") + self.order)).first()[0] or 0
         block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(size // BLOCK_BYTES + 1))
@@ -271,8 +287,7 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
 
 def _sorted_arrays(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys, values = entries["key"].to_numpy(), entries["value"].to_numpy()
-    # The stored table consists of sorted runs, which this sort merges.
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     return keys[order], values[order]
 
 
