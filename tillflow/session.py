@@ -105,7 +105,7 @@ def written_out(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = filesystem.new_scratch_folder(spark, shared_folder(spark))
-    frame.write.mode("append").parquet(path)
+    frame.write.mode("append").option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
