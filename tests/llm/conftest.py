@@ -1,7 +1,9 @@
 """Fixtures for the corpus operators."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.failures import lose_executor_data
 from tillflow.scale import joins
 
 
@@ -9,3 +11,15 @@ from tillflow.scale import joins
 def nothing_fits_broadcast(monkeypatch):
     """Make every measured lookup take the way that it would take on a huge corpus."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def executors_keep_dying(spark, monkeypatch):
+    """Lose all cached blocks and shuffle output after each write of a working table."""
+    write = DataFrameWriter.parquet
+
+    def write_and_lose(writer, path):
+        write(writer, path)
+        lose_executor_data(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)

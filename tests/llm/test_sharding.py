@@ -27,7 +27,7 @@ def assert_cut_evenly(rows, shards):
         before += row["size"]
 
 
-def test_the_manifest_cuts_the_id_order_into_forty(spark, tmp_path):
+def test_the_manifest_cuts_the_id_order_into_forty(spark, tmp_path, executors_keep_dying):
     rng = random.Random(0)
     rows = [document(n, "é" * rng.randrange(3000)) for n in rng.sample(range(900), 900)]
     rows += corpus.odd_documents()

@@ -46,7 +46,7 @@ def documents_with_near_copies():
     return [document(*pair) for pair in enumerate(texts)] + corpus.odd_documents()
 
 
-def test_components_agree_with_all_pairs(spark, tmp_path):
+def test_components_agree_with_all_pairs(spark, tmp_path, executors_keep_dying):
     rows = documents_with_near_copies()
     prints = [(row["doc_id"], plain_fingerprint(row["text"])) for row in rows]
     groups = plain_groups(value for _, value in prints)

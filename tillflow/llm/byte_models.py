@@ -92,8 +92,8 @@ class Measures(NamedTuple):
 class ByteModel:
     """Frozen statistics: a ``table`` of ``key`` and ``value``, and how to combine the orders.
 
-    An ``interpolated`` model adds the shorter context's share to a gram's own probability. Any other
-    turns to the shorter context only for a gram that it has not seen.
+    An ``interpolated`` model adds the shorter context's share to a gram's own probability. Any
+    other turns to the shorter context only for a gram that it has not seen.
     """
 
     table: DataFrame
@@ -104,8 +104,8 @@ class ByteModel:
     def from_estimates(cls, estimates: DataFrame, order: int, interpolated: bool) -> ByteModel:
         """Hash and store a model.
 
-        ``estimates`` has a ``probability`` for each ``language``, ``order`` and ``gram``. One gram of
-        each context has that context's ``backoff`` weight, and the others null.
+        ``estimates`` has a ``probability`` for each ``language``, ``order`` and ``gram``. One gram
+        of each context has that context's ``backoff`` weight, and the others null.
         """
 
         def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -129,8 +129,8 @@ class ByteModel:
         """Replace ``text`` by ``bits``: its code length, end included, under each of the languages.
 
         Without ``languages`` the array has one element, for the row's own ``language``. Nothing is
-        pruned from a model that is too large to broadcast. Instead, each block of texts is joined to
-        just those entries that it can ask for, with the same result.
+        pruned from a model that is too large to broadcast. Instead, each block of texts is joined
+        to just those entries that it can ask for, with the same result.
         """
         coder = _Coder(self.order, self.interpolated, languages, also)
         kept = [name for name in texts.columns if name != "text"]
@@ -291,7 +291,9 @@ def _sorted_arrays(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], values[order]
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _look_up(
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
+) -> np.ndarray:
     found = np.full(len(wanted), default)
     if len(keys):
         # Searching in sorted order stays in the processor's cache.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.rows import content_address, packed, text_or_empty, unpacked
 from tillflow.scale.groups import first_rows
 from tillflow.scale.joins import lookup_join
-from tillflow.scale.partitions import shuffle_partitions, with_computed_once
+from tillflow.scale.partitions import with_computed_once
 from tillflow.session import written_out
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -188,10 +188,8 @@ def _possible_windows(texts: DataFrame, vocabulary: DataFrame, criteria: LeakCri
 def _window_shingles(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     """The shingles of each possible window, read from one copy of its text."""
     copies = lookup_join(texts, suspects, ["blob"], ["doc_id"])
-    # Few bytes make much work here, so the partitions are not left to be coalesced by size.
-    once = first_rows(copies, ["blob"], ["blob"], 1).repartition(shuffle_partitions(texts), "blob")
     windows = (
-        _with_words(once, width)
+        _with_words(first_rows(copies, ["blob"], ["blob"], 1), width)
         .select("blob", "words", "count", F.inline("windows"))
         .withColumn("span", F.least("length", "count"))
         .withColumn("start", F.explode("starts"))

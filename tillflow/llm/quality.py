@@ -66,12 +66,12 @@ def judge_quality(
     ``base_failed`` marks texts of under 50 words, or with over half of them in repeats.
 
     The others are judged by ``log_perplexity``: their bits under their ``lang``'s model, for each
-    word that has a letter or digit. It must lie from ``band_low`` to ``band_high``, which are set by
-    all such texts of the language.
+    word that has a letter or digit. It must lie from ``band_low`` to ``band_high``, which are set
+    by all such texts of the language.
 
-    Without a ``model`` from a trusted corpus, the documents are halved by a hash of their texts, and
-    each half is judged by a model counted from the other, with bands of its own. A model that had
-    counted a text would know its gibberish, or its thousand copies, by heart.
+    Without a ``model`` from a trusted corpus, the documents are halved by a hash of their texts,
+    and each half is judged by a model counted from the other, with bands of its own. A model that
+    had counted a text would know its gibberish, or its thousand copies, by heart.
 
     A null or empty text has no words, and fails. Null is a language like any
     other; one without a passing text has no band. Long texts count whole. Every row gets its
@@ -130,7 +130,8 @@ def fit_kneser_ney(documents: DataFrame, order: int = ORDER) -> ByteModel:
 
 def _fit(documents: DataFrame, language: Column, order: int) -> ByteModel:
     texts = documents.select(text_or_empty().alias("text"), language.alias("language"))
-    adjusted = F.when(F.col("order") == order, F.sum("count")).otherwise(F.count_distinct("extended"))
+    continuations = F.count_distinct("extended")
+    adjusted = F.when(F.col("order") == order, F.sum("count")).otherwise(continuations)
     counts = written_out(
         with_all_orders(count_grams(texts, order), order)
         .groupBy("language", "order", "gram")
@@ -141,7 +142,8 @@ def _fit(documents: DataFrame, language: Column, order: int) -> ByteModel:
     context = Window.partitionBy("language", "order", context_of(F.col("gram")))
     total = F.sum("count").over(context)
     leads = F.col("gram") == F.min("gram").over(context)
-    estimates = lookup_join(counts, _discounts(counts), ["language", "order"], ["gram"]).withColumns(
+    discounted = lookup_join(counts, _discounts(counts), ["language", "order"], ["gram"])
+    estimates = discounted.withColumns(
         {
             "probability": (F.col("count") - discount) / total,
             "backoff": F.when(leads, F.sum(discount).over(context) / total),
