@@ -12,7 +12,7 @@ from tests import samples
 from tests.comparison import assert_rows, rows_of
 from tillflow.operators import routing
 from tillflow.operators.outputs import masked_purchases
-from tillflow.scale import joins
+from tillflow.scale import components, joins
 from tillflow.scale.components import connected_components
 from tillflow.scale.cooccurrence import Baskets
 from tillflow.scale.groups import group_exactly
@@ -36,7 +36,9 @@ def test_a_lookup_of_any_size_joins_like_a_plain_join(spark, monkeypatch, limit)
     assert_rows(joined, rows_of(rows.join(lookup, "key", "left")))
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(spark):
+@pytest.mark.parametrize("chunk", [100, 100_000])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, monkeypatch, chunk):
+    monkeypatch.setattr(components, "_EDGES_PER_CHUNK", chunk)
     groups = [range(0, 2000), range(2000, 3000), *[range(n, n + 2) for n in range(3000, 3100, 2)]]
     edges = [(2500, leaf) for leaf in groups[1]]
     edges += [edge for group in (groups[0], *groups[2:]) for edge in itertools.pairwise(group)]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -19,8 +18,6 @@ from pyspark.sql import functions as F
 
 from tillflow.session import written_out
 
-# Ten Arrow batches of the default size make one chunk.
-_BATCHES_PER_CHUNK = 10
 _EDGES_PER_CHUNK = 100_000
 
 
@@ -35,12 +32,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while remaining := edges.count():
         chunks = edges.coalesce(math.ceil(remaining / _EDGES_PER_CHUNK))
-        roots = written_out(_local_roots(chunks, seed=len(passes)).withColumns(choice))
+        roots = _local_roots(chunks, seed=len(passes))
+        if remaining <= _EDGES_PER_CHUNK:
+            # The pieces of a single chunk are whole components.
+            passes.append(written_out(roots))
+            break
+        roots = written_out(roots.withColumns(choice))
         passes.append(roots.where(F.col("place") == 1).select("vertex", "root"))
         edges = written_out(_simplify(roots.select("root", "chosen").toDF("a", "b")))
 
     # Folded from the last pass back, so that each join is only as large as its own pass.
-    components = edges.toDF("vertex", "component")
+    components = (passes.pop() if remaining else edges).toDF("vertex", "component")
     for roots in reversed(passes):
         components = roots.join(components.toDF("root", "component"), "root", "left").select(
             "vertex", F.coalesce("component", "root").alias("component")
@@ -64,12 +66,24 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Gather batches until they fill a chunk."""
+    taken, rows = [], 0
+    for batch in batches:
+        taken.append(batch)
+        rows += len(batch)
+        if rows >= _EDGES_PER_CHUNK:
+            yield pd.concat(taken)
+            taken, rows = [], 0
+    if taken:
+        yield pd.concat(taken)
+
+
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """One row per ``vertex`` and chunk of edges, with the ``root`` of its piece there."""
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while taken := list(islice(batches, _BATCHES_PER_CHUNK)):
-            chunk = pd.concat(taken)
+        for chunk in _chunks(batches):
             # Number the vertices in order of their hash.
             ends = np.concatenate([chunk.a, chunk.b])
             by_hash = np.argsort(np.concatenate([chunk.hash_a, chunk.hash_b]))
