@@ -146,19 +146,19 @@ class ByteModel:
         return map_batches(texts, measure, kept, coder.added)
 
     def _whole_arrays(self, entries: int) -> tuple[np.ndarray, np.ndarray]:
-        """Have Spark sort the table, and fetch it a run at a time, so that it is held only once."""
+        """Fetch the table a partition at a time, so that no second copy of it piles up."""
 
         def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for batch in batches:
                 yield [[column.to_numpy().tobytes()] for column in batch.columns]
 
-        in_order = map_batches(self.table.orderBy("key"), runs, [], "keys binary, values binary")
+        packed_runs = map_batches(self.table, runs, [], "keys binary, values binary")
         keys, values, end = np.empty(entries, np.int64), np.empty(entries), 0
-        for run_keys, run_values in in_order.toLocalIterator():
+        for run_keys, run_values in packed_runs.toLocalIterator():
             start, end = end, end + len(run_keys) // keys.itemsize
             keys[start:end] = np.frombuffer(run_keys, np.int64)
             values[start:end] = np.frombuffer(run_values)
-        return keys, values
+        return _sorted_by_key(keys, values)
 
     def _measured_in_blocks(self, texts: DataFrame, kept: list[str], coder: _Coder) -> DataFrame:
         size = texts.agg(F.sum(F.octet_length("text") + self.order)).first()[0] or 0
@@ -171,7 +171,7 @@ class ByteModel:
             return pa.table({"block": pa.repeat(rows["block"][0], len(keys)), "key": keys})
 
         def measure(rows: pa.Table, excerpt: pa.Table) -> pa.Table:
-            arrays = _sorted_arrays(excerpt)
+            arrays = _sorted_by_key(excerpt["key"].to_numpy().copy(), excerpt["value"].to_numpy())
             return pa.concat_tables(
                 pa.table(columns, schema=to_arrow_schema(schema))
                 for batch in rows.to_batches()
@@ -285,10 +285,11 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
     return (bits ^ bits >> 31).view(np.int64)
 
 
-def _sorted_arrays(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = entries["key"].to_numpy(), entries["value"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], values[order]
+def _sorted_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys, sorted in place, and their values."""
+    values = values[np.argsort(keys)]
+    keys.sort()
+    return keys, values
 
 
 def _look_up(
