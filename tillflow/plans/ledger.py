@@ -19,7 +19,7 @@ from tillflow.scale.joins import lookup_join
 from tillflow.scale.partitions import use_all_cores
 from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, MESSAGE_ID_SCHEMA, TABLES
 from tillflow.session import output_folder, run_together, written_out
-from tillflow.sinks.tables import KeyedTable, Table, days_in, same_key
+from tillflow.sinks.tables import KeyedTable, Table, days_in
 from tillflow.sources.tables import read_messages, read_table
 
 _PLACE = list(MESSAGE_ID)

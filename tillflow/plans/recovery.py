@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import money, rules
 from tillflow.functions.times import utc_day, utc_midnight
 from tillflow.operators.outputs import OUTPUTS, with_derived_fields
-from tillflow.operators.validation import accepted, dead_letters, screen
+from tillflow.operators.validation import dead_letters, screen
 from tillflow.scale.groups import latest_rows
 from tillflow.scale.partitions import use_all_cores
 from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, MESSAGE_ID_SCHEMA, TABLES
