@@ -73,10 +73,10 @@ def judge_quality(
     and each half is judged by a model counted from the other, with bands of its own. A model that
     had counted a text would know its gibberish, or its thousand copies, by heart.
 
-    A null or empty text has no words, and fails. Null is a language like any
-    other; one without a passing text has no band. Long texts count whole. Every row gets its
-    result, also repeated rows and rows with null ids, and equal texts get equal verdicts within a
-    language. An empty table gives no rows. Results replace carried columns of the same name.
+    A null or empty text has no words, and fails. Null is a language like any other; one without a
+    passing text has no band. Long texts count whole. Every row gets its result, also repeated rows
+    and rows with null ids, and equal texts get equal verdicts within a language. An empty table
+    gives no rows. Results replace carried columns of the same name.
     """
     language = language_key(F.col("lang"))
     if model is None:
@@ -153,7 +153,7 @@ def _fit(documents: DataFrame, language: Column, order: int) -> ByteModel:
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
-    """The three ``discounts`` of each language and order, from how many grams occur 1 to 4 times."""
+    """The three ``discounts`` of each language and order, from its counts of counts."""
     n = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
     y = F.try_divide(n[1], n[1] + 2 * n[2])
     # Multiples of 2**-20 add up exactly in any order, so that a rerun gives the same model.
