@@ -31,6 +31,16 @@ def test_a_named_load_is_written_once(spark, tmp_path, rows):
     assert_rows(table.read(), [("a", 1), ("b", 3)])
 
 
+def test_a_small_load_of_many_days_is_written_by_several_tasks(spark, tmp_path):
+    days = spark.range(60).select("id", F.date_from_unix_date(F.col("id") % 20).alias("day"))
+    settings = spark.conf.getAll
+    Table(spark, str(tmp_path), days.schema, ["day"]).insert_missing(days, ["id"], "day")
+
+    tasks = [file.name.split("-")[1] for file in tmp_path.glob("**/day=*/*.parquet")]
+    assert len(tasks) == 20 and len(set(tasks)) > 1
+    assert spark.conf.getAll == settings
+
+
 def test_a_load_name_cannot_leave_the_table(spark, tmp_path, rows):
     with pytest.raises(ValueError, match="load name"):
         Table(spark, str(tmp_path), SCHEMA).append(rows(), "../elsewhere")

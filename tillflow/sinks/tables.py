@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillflow import filesystem
 from tillflow.scale.groups import latest_rows
+from tillflow.session import using
 from tillflow.sinks.manifest import Load, Manifest, commit, read_manifest
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,8 @@ SMALL_LOAD_BYTES = 1024**3
 FILE_BYTES = 128 * 1024**2
 # How Spark names the partition folder of a null.
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+# A partitioned load costs by its files, not its bytes, so even a small one should use all cores.
+_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 def _as_struct(schema: StructType | str) -> StructType:
@@ -174,7 +177,8 @@ class Table:
         rows = rows.select(*self.schema.names)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        with using(rows.sparkSession, _ALL_CORES if self.partition_by else {}):
+            rows.write.partitionBy(*self.partition_by).parquet(folder)
         log.info("wrote %s", folder)
 
         load = Load(number, name or "", label, filesystem.size_of(self.spark, folder))
