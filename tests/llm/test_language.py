@@ -10,6 +10,7 @@ from tests.llm import corpus
 from tests.llm.corpus import dicts_of, document, prose
 from tillflow.llm.language import CONTEXT_BYTES, fit_language_model, identify_languages
 from tillflow.llm.queries import language_predictions
+from tillflow.llm.rows import PIECE_BYTES
 
 
 def steps_of(text):
@@ -70,6 +71,16 @@ def test_code_lengths_agree_with_a_plain_coder(spark):
     corpus.assert_carried(predicted, replaced=["score", "bits", "lang_pred"])
 
 
+def test_a_text_longer_than_a_piece_is_counted_and_coded_whole(spark):
+    text = "kato mi " * (PIECE_BYTES // 8) + prose("tail", 50, "br")
+    documents = corpus.frame(spark, [document(1, text)])
+    (row,) = dicts_of(identify_languages(documents, fit_language_model(documents)))
+
+    tree, steps = plain_tree([text]), steps_of(text).items()
+    bits = -sum(times * math.log2(plain_probability(tree, *step)) for step, times in steps)
+    assert row["bits"] == pytest.approx(bits)
+
+
 def test_held_out_documents_are_recognised_and_never_learned_from(spark, tmp_path):
     truth = dict(enumerate([*corpus.SYLLABLES] * 40))
     held_out = {n for n in truth if zlib.crc32(str(n).encode()) % 5 == 0}

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillflow.llm.rows import map_batches, pieces
+from tillflow.llm.rows import PIECE_BYTES, map_batches, pieces
 from tillflow.scale.joins import salted_join
 from tillflow.session import written_out
 
@@ -62,8 +62,9 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
         for batch in batches:
             for language, rows in _rows_by_language(batch):
                 for piece in pieces([batch.take(rows)]):
-                    grams, counts = np.unique(_grams(piece["text"], order)[0], return_counts=True)
-                    yield [np.full(len(grams), language), grams, counts]
+                    for run, _ in _gram_runs(piece["text"], order):
+                        grams, counts = np.unique(run, return_counts=True)
+                        yield [np.full(len(grams), language), grams, counts]
 
     added = "language bigint, gram bigint, count bigint"
     partial = map_batches(texts.select("language", "text"), partial_counts, [], added)
@@ -200,15 +201,15 @@ class _Coder:
     def measured(
         self, batch: pa.RecordBatch, kept: list[str], keys: np.ndarray, values: np.ndarray
     ) -> Iterator[list]:
-        """The kept columns and code lengths of a batch. A piece looks each gram up only once."""
+        """The kept columns and code lengths of a batch. A run looks each gram up only once."""
         for piece, languages in self._pieces(batch):
-            grams, starts = _grams(piece["text"], self.order)
-            places, distinct = pd.factorize(grams)
-            levels = self._levels(distinct)
-            bits = np.empty((len(piece), len(languages)))
-            for column, language in enumerate(languages):
-                cost = -np.log2(self._probabilities(language, levels, keys, values))
-                bits[:, column] = np.add.reduceat(cost[places], starts)
+            bits = np.zeros((len(piece), len(languages)))
+            for grams, starts in _gram_runs(piece["text"], self.order):
+                places, distinct = pd.factorize(grams)
+                levels = self._levels(distinct)
+                for column, language in enumerate(languages):
+                    cost = -np.log2(self._probabilities(language, levels, keys, values))
+                    bits[:, column] += np.add.reduceat(cost[places], starts)
             rows = pa.ListArray.from_arrays(np.arange(len(bits) + 1) * len(languages), bits.ravel())
             yield [*piece.select(kept).columns, rows, *self.also.take(piece["text"])]
 
@@ -216,8 +217,8 @@ class _Coder:
         """All the keys that measuring these texts will look up."""
         for batch in batches:
             for piece, languages in self._pieces(batch):
-                distinct = pd.unique(_grams(piece["text"], self.order)[0])
-                for order, grams, _ in self._levels(distinct):
+                runs = [pd.unique(run) for run, _ in _gram_runs(piece["text"], self.order)]
+                for order, grams, _ in self._levels(pd.unique(np.concatenate(runs))):
                     for language in languages:
                         yield _keys(language, order, _GRAM, grams)
                         yield _keys(language, order, _CONTEXT, pd.unique(grams >> 8))
@@ -257,8 +258,11 @@ def _rows_by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]
     return ((language, np.flatnonzero(languages == language)) for language in np.unique(languages))
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gram at each byte and end of the texts, and where each text's grams start."""
+def _gram_runs(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The gram at each byte and end of a piece's texts, and where each text's grams start.
+
+    Grams take many times the room of their text, so one longer than a piece comes in several runs.
+    """
     front, end, nothing = (
         pa.scalar(part, pa.large_binary()) for part in (_START * MAX_ORDER, _END, b"")
     )
@@ -267,8 +271,10 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     # The eight bytes up to each position, less the positions that lie in padding.
     windows = np.ndarray(bounds[-1] - MAX_ORDER, ">i8", padded.buffers()[2], strides=1)
     in_padding = (bounds[1:-1, None] - np.arange(1, MAX_ORDER + 1)).ravel()
-    grams = np.delete(windows & (256**order - 1), in_padding)
-    return grams, bounds[:-1] - MAX_ORDER * np.arange(len(texts))
+    starts = bounds[:-1] - MAX_ORDER * np.arange(len(texts))
+    step = PIECE_BYTES + 1 if len(texts) == 1 else len(windows)
+    for first in range(0, len(windows), step):
+        yield np.delete(windows[first : first + step] & (256**order - 1), in_padding), starts
 
 
 def _keys(
