@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.markup import END, Block, Page, page_reader
-from tillflow.llm.rows import map_batches, packed, pieces, text_or_empty, unpacked
+from tillflow.llm.rows import decodable_text, map_batches, packed, pieces, unpacked
 from tillflow.llm.templates import TemplateCriteria, classes_of_rows, deduce_templates
 from tillflow.scale.joins import lookup_join
 
@@ -24,7 +24,7 @@ def extract_articles(
     """Give each row the main ``text`` of its ``html``, one block to a line.
 
     Character references are decoded, and white space inside a block becomes one space. A line
-    break element starts a new block.
+    break element starts a new block, and bytes that are not UTF-8 read as U+FFFD.
 
     A page whose ``url`` is null, or whose host has too few pages for a template, is read by its own
     markup alone. Null or empty html, or a page without an article, gives the empty text. Long pages
@@ -39,8 +39,8 @@ def extract_articles(
             texts = map(article_text, parsed, classes_of_rows(piece), piece["content"].to_pylist())
             yield [piece["row"], list(texts)]
 
-    url = text_or_empty("url")
-    rows = packed(pages, carry, url=url, host=host_of(url), html=text_or_empty("html"))
+    url = decodable_text("url")
+    rows = packed(pages, carry, url=url, host=host_of(url), html=decodable_text("html"))
     known = lookup_join(rows, deduce_templates(rows, criteria), ["host"], ["url", "html"], "left")
     return unpacked(map_batches(known.drop("url"), extract, ["row"], "text string"), "text")
 

@@ -43,6 +43,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def decodable_text(name: str = "text") -> Column:
+    """Like :func:`text_or_empty`, with U+FFFD for bytes that Python would refuse as UTF-8."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def content_address(text: Column) -> Column:
     """The 32 bytes of a text's SHA-256, which stand for it in joins."""
     return F.unhex(F.sha2(text, 256))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.encoders import ENCODERS, Encoder
-from tillflow.llm.rows import map_batches, packed, pieces, text_or_empty, unpacked
+from tillflow.llm.rows import decodable_text, map_batches, packed, pieces, text_or_empty, unpacked
 from tillflow.scale.partitions import shuffle_partitions
 from tillflow.session import written_out
 
@@ -48,15 +48,15 @@ def count_tokens(
     If some overlap of a text holds no stable boundary, the text is cut again with wider overlaps,
     up to a single chunk for a text that is one word.
 
-    A null text counts as empty: no bytes and no tokens. Every row gets its result, also repeated
-    rows and rows with null ids. An empty table gives no rows. Results replace carried columns of
-    the same name.
+    A null text counts as empty: no bytes and no tokens. Bytes that are not UTF-8 are encoded as
+    U+FFFD. Every row gets its result, also repeated rows and rows with null ids. An empty table
+    gives no rows. Results replace carried columns of the same name.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
     load = _encoder_loader(documents.sparkSession, Path(tokenizer_path))
     n_bytes = F.octet_length(text_or_empty()).cast("long")
-    texts = packed(documents, carry, text=text_or_empty(), n_bytes=n_bytes)
+    texts = packed(documents, carry, text=decodable_text(), n_bytes=n_bytes)
     is_huge = F.length("text") > chunk_chars + overlap_chars
     results = [_count_whole(texts.where(~is_huge), load)]
 
