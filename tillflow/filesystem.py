@@ -26,7 +26,13 @@ def exists(spark: SparkSession, address: str) -> bool:
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted, distinct names of the files and folders that match a glob."""
     files, glob = _locate(spark, pattern)
-    return sorted({status.getPath().getName() for status in files.globStatus(glob) or []})
+    found = files.globStatus(glob)
+    if not found:
+        return []
+    # Fetched as one text, since each call into the JVM costs more than listing a folder does.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listing = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted({path.rpartition("/")[2] for path in listing.mkString("\0").split("\0")})
 
 
 def size_of(spark: SparkSession, address: str) -> int:
@@ -65,6 +71,12 @@ def publish(spark: SparkSession, draft: str, address: str) -> None:
         raise FileExistsError(f"could not publish {address}; is another writer at work?")
 
 
+def omit_local_checksum_files(spark: SparkSession) -> None:
+    """Stop this JVM from writing a hidden ``.crc`` file beside each file on its own disks."""
+    files, _ = _locate(spark, "file:///")
+    files.setWriteChecksum(False)
+
+
 def new_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder of a new name in ``parent``. That folder alone is removed at exit."""
     address = f"{parent}/scratch-{uuid.uuid4().hex}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -30,14 +31,20 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.hadoop.parquet.page.verify-checksum.enabled": "true",
 }
+# Without its native library, Hadoop runs chmod for each local file and folder that it makes. By
+# default Java would start a second, helping process every time.
+_LOCAL_LINUX = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork"}
 
 
 def build_session(
     name: str = "tillflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the recommended settings. The jobs also run on any other session."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    launch = _LOCAL_LINUX if sys.platform == "linux" and (master or "").startswith("local") else {}
+    chosen = {**SETTINGS, **launch, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     if _is_local(spark):
         # One machine needs no more partitions than cores, and lists folders fastest by itself.
@@ -47,6 +54,8 @@ def build_session(
         }
         for key, default in local.items():
             spark.conf.set(key, spark.conf.get(key, default))
+        # Parquet pages carry checksums of their own, which the settings have readers verify.
+        filesystem.omit_local_checksum_files(spark)
     return spark
 
 
