@@ -14,15 +14,20 @@ from tillflow.operators.outputs import OUTPUTS, with_derived_fields
 from tillflow.operators.validation import dead_letters, screen
 from tillflow.scale.groups import latest_rows
 from tillflow.scale.partitions import use_all_cores
-from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, MESSAGE_ID_SCHEMA, TABLES
+from tillflow.schemas import MASKED_PURCHASE, MESSAGE_ID, MESSAGE_ID_SCHEMA
 from tillflow.session import checkpoint, output_folder
 from tillflow.sinks.tables import DailyTable, KeyedTable, store
 from tillflow.sources.tables import read_messages, read_table
 
 REJECTED = "rejected"
+_KEY_COLUMNS = {None: {}, "msg_key": {"msg_key": "string"}, "time_key": {"time_key": "bigint"}}
+# The columns of each output, with their types.
 _CONTENTS = {
-    **{name: [*filter(None, [o.key]), *o.layout.columns] for name, o in OUTPUTS.items()},
-    REJECTED: ["raw_key", "msg_value", "reasons"],
+    **{
+        name: _KEY_COLUMNS[output.key] | {f.column: f.kind for f in output.layout.fields}
+        for name, output in OUTPUTS.items()
+    },
+    REJECTED: {"raw_key": "binary", "msg_value": "binary", "reasons": "array<string>"},
 }
 
 
@@ -33,8 +38,12 @@ class DailyOutputs:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        no_messages = spark.read.schema(TABLES["txn_messages"]).parquet()
-        schema = _output_rows(no_messages).schema
+        kinds = {column: kind for own in _CONTENTS.values() for column, kind in own.items()}
+        content = ", ".join(f"{column} {kind}" for column, kind in kinds.items())
+        schema = (
+            f"{MESSAGE_ID_SCHEMA}, arrived_at timestamp, {content}, "
+            "output_name string, arrival_day date"
+        )
         self.table = DailyTable(spark, f"{root}/daily", schema, ["output_name", "arrival_day"])
 
     def reload(
