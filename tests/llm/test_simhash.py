@@ -11,7 +11,12 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import dicts_of, document, prose
 from tillflow.llm.queries import near_duplicates
-from tillflow.llm.simhash import bucket_masks, drop_near_duplicates, linked_fingerprints
+from tillflow.llm.simhash import (
+    bucket_masks,
+    drop_near_duplicates,
+    fingerprint,
+    linked_fingerprints,
+)
 
 
 def plain_fingerprint(text):
@@ -46,6 +51,12 @@ def documents_with_near_copies():
     return [document(*pair) for pair in enumerate(texts)] + corpus.odd_documents()
 
 
+@pytest.mark.parametrize("words", [16_386, 16_387, 16_388, 70_000])
+def test_every_shingle_of_a_very_long_text_votes(words):
+    for text in (prose(words, words), "same " * words):
+        assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
+
+
 def test_components_agree_with_all_pairs(spark, tmp_path, executors_keep_dying):
     rows = documents_with_near_copies()
     prints = [(row["doc_id"], plain_fingerprint(row["text"])) for row in rows]

@@ -42,6 +42,8 @@ SLICE_SIZE = 256
 _CHANCE_BITS = 3
 _MIN_KEY_BLOCKS, _MAX_KEY_BLOCKS = 2, 5
 _PAIRS_AT_ONCE = 500_000
+# A hash takes 64 bytes while its bits are counted. The votes of this many fit 16 bits.
+_HASHES_AT_ONCE = 16_384
 
 
 def near_duplicate_groups(
@@ -125,7 +127,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     shifted = [islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 
