@@ -12,6 +12,7 @@ from tests import samples
 from tests.comparison import assert_rows, rows_of
 from tests.samples import purchase
 from tillflow.models import departments, forecast, recommendations, returns, segments, suspicion
+from tillflow.session import using
 from tillflow.sources.tables import read_purchases, read_table
 
 
@@ -44,6 +45,13 @@ def area_under_roc(scores, labels):
     return (scores.rank()[labels].mean() - (positives + 1) / 2) / (len(labels) - positives)
 
 
+def shuffled_bytes(plan):
+    """The uncompressed size of the rows that the exchanges of an executed plan moved."""
+    size, children = plan.metrics().get("dataSize"), plan.children()
+    below = sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+    return below + (size.get().value() if size.isDefined() else 0)
+
+
 def test_hidden_departments_are_guessed_back(spark, trade_dir):
     hidden = F.when(F.col("record_id") % 10 != 0, F.col("department"))
     purchases = read_purchases(spark, trade_dir).withColumn("department", hidden)
@@ -68,6 +76,20 @@ def test_unseen_items_are_decided_by_their_words(spark):
     assert_rows(guesses(unknown), [(item, None) for item in expected])
 
 
+def test_a_long_item_is_not_copied_for_each_of_its_words(spark):
+    note = " ".join(f"word{n}" for n in range(2000))
+    known = [("Oak Lamp", "home"), ("Kite", "toys"), *[("Dark Blend", "coffee")] * 3]
+    pairs = [(f"{note} lamp", None), (f"{note} kite", None), *known]
+    rows = [purchase(n, item_purchased=i, department=d) for n, (i, d) in enumerate(pairs)]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with using(spark, settings):
+        predicted = departments.predict_departments(samples.frame(spark, "purchase_records", rows))
+        guesses = sorted(predicted.collect())
+
+    assert guesses == [(0, f"{note} lamp", "home", 0.5), (1, f"{note} kite", "toys", 0.5)]
+    assert 0 < shuffled_bytes(predicted._jdf.queryExecution().executedPlan()) < 200 * len(note)
+
+
 def test_later_verdicts_are_foreseen(spark, trade_dir):
     scores = as_pandas(suspicion.suspicious_purchase_scores(spark, trade_dir), "record_id")
     reviews = pd.read_parquet(f"{trade_dir}/purchase_reviews.parquet").dropna()

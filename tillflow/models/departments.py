@@ -20,6 +20,11 @@ def _words() -> Column:
     return F.explode(F.array_distinct(words)).alias("word")
 
 
+def _with_digest(texts: DataFrame) -> DataFrame:
+    """Add the SHA-256 of each text, 32 bytes that stand for it in joins."""
+    return texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+
+
 def _verdicts(votes: DataFrame, *clue: str) -> DataFrame:
     """Each clue's leading label. One extra vote against it keeps rare clues from looking sure."""
     leader = F.max(F.struct("votes", "label"))
@@ -43,16 +48,17 @@ def predict_departments(purchases: DataFrame) -> DataFrame:
     by_word = _verdicts(by_text.select(_words(), "verdict.label", F.lit(1).alias("votes")), "word")
 
     records = each_record_once(named.where(F.isnull("department")), "item_purchased", text)
-    texts = records.select("text").distinct()
+    # Were each word to carry its text, a long note would take the square of its length.
+    words = _with_digest(records.select("text").distinct()).select("digest", _words())
     best_word = (
-        salted_join(texts.select("text", _words()), by_word, ["word"], ["text"])
-        .groupBy("text")
+        salted_join(words, by_word, ["word"], ["digest"])
+        .groupBy("digest")
         .agg(F.max("verdict").alias("word_verdict"))
     )
-    guesses = by_text.join(best_word, "text", "full")
+    guesses = _with_digest(by_text).drop("text").join(best_word, "digest", "full")
     verdict = F.coalesce("verdict", "word_verdict", _verdicts(votes).scalar())
     return (
-        salted_join(records, guesses, ["text"], ["record_id"], "left")
+        salted_join(_with_digest(records), guesses, ["digest"], ["record_id"], "left")
         .withColumn("verdict", verdict)
         .select(
             "record_id",
